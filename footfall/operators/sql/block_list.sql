@@ -1,0 +1 @@
+SELECT member_id FROM members WHERE status <> 0

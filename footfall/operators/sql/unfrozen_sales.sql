@@ -1,0 +1,2 @@
+-- uses: block_list
+SELECT * FROM shop_sales ANTI JOIN block_list USING (member_id) WHERE invoice_original_amount > 0
