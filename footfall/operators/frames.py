@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.measures import total
+
 
 def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a ``summary`` that was just aggregated by that key.
@@ -19,11 +21,37 @@ def lookup(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") ->
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal some row of ``keys`` in all of its columns, null being equal to null."""
+    return _filtered_by(rows, keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that ``having_keys`` leaves out."""
+    return _filtered_by(rows, keys, "left_anti")
+
+
+def _filtered_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    equal = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*[f"_other_{name}" for name in keys.columns]), equal, how)
+
+
+def distinct_values(rows: DataFrame, value: Column | str) -> list:
+    """Fetch the values that occur. Only for days, weeks or months, of which there are never many."""
+    return [row[0] for row in rows.select(value).distinct().collect()]
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``frames``, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def added_up(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Sum all other columns of ``frames`` by ``keys``. A frame adds nothing to a column that it lacks."""
+    rows = stacked(frames)
+    return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in rows.columns if name not in keys])
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, which in a source table may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

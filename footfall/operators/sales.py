@@ -44,11 +44,9 @@ def once_each(sales: DataFrame, *columns: Column | str) -> DataFrame:
     return sales.select("sales_id", *columns).distinct()
 
 
-def with_copy_count(sales: DataFrame, *columns: str) -> DataFrame:
-    """Like ``once_each``, plus ``n_copies``. A join on ``sales_id`` that follows needs no new shuffle."""
-    return sales.groupBy("sales_id").agg(
-        *[F.first(name).alias(name) for name in columns], F.count("*").alias("n_copies")
-    )
+def with_copy_count(sales: DataFrame, *columns: str, by: Sequence[str] = ("sales_id",)) -> DataFrame:
+    """Like ``once_each``, plus ``n_copies``. A join on the columns ``by`` that follows needs no new shuffle."""
+    return sales.groupBy(*by).agg(*[F.first(name).alias(name) for name in columns], F.count("*").alias("n_copies"))
 
 
 def invoiced_in(sales: DataFrame, period: Period) -> DataFrame:

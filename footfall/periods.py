@@ -53,12 +53,6 @@ class Period:
         end = as_date(end)
         return cls(end - timedelta(days), end)
 
-    @classmethod
-    def month_before(cls, day: date | str) -> Period:
-        """The calendar month before the one that holds ``day``."""
-        end = as_date(day).replace(day=1)
-        return cls((end - timedelta(1)).replace(day=1), end)
-
     @property
     def days(self) -> int:
         return (self.end - self.start).days
@@ -80,7 +74,7 @@ class Period:
         precedes it; otherwise it is the whole month before. Only month numbers are compared, not years.
         """
         if self.start.month == self.end.month:
-            return Period.month_before(self.start)
+            return Month.before(self.start)
         return Period(self.start.replace(day=1), self.start)
 
     @property
@@ -96,3 +90,19 @@ class Period:
         if self.days == 0 or self.days % 7:
             raise ValueError(f"{self} is not a whole number of weeks")
         return [self.start + timedelta(offset) for offset in range(7, self.days + 1, 7)]
+
+
+class Month(Period):
+    """A calendar month. It is compared with the whole month before, whatever their lengths."""
+
+    @classmethod
+    def before(cls, day: date | str) -> Month:
+        """The month before the one that holds ``day``."""
+        end = as_date(day).replace(day=1)
+        return cls((end - timedelta(1)).replace(day=1), end)
+
+    @property
+    def previous(self) -> Period:
+        return Month.before(self.start)
+
+    last_month = previous

@@ -5,18 +5,22 @@ Members of any status count. Those without a sign-up time cannot be placed on a
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import before, day_of, within
+from footfall.functions.parsing import date_from, time_parts, timestamp_from
 from footfall.operators.series import fill_gaps, running_total, to_wide
 from footfall.periods import Period
 from footfall.presets import REPORT_WEEK
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Measures of a sign-up series, with the suffixes of their columns in the member report.
 REPORT_MEASURES = {"member_count": "member", "cum_sum": "cum"}
 
@@ -60,6 +64,27 @@ def period_signups(tables: Tables, period: Period) -> DataFrame:
     return joined.select("member_id", "member_source", "status", "created_datetime")
 
 
+def parse_signup_times(tables: Tables) -> DataFrame:
+    """Read the sign-up time that each change carries as text, in any layout that ``time_parts`` knows.
+
+    A date alone gives only ``created_date``, and anything unreadable gives null in both columns.
+    """
+    texts = tables["member_changes"].select("change_id", "created_text").distinct()
+    return texts.withColumn("parts", time_parts("created_text")).select(
+        *texts.columns,
+        timestamp_from(F.col("parts")).alias("created_datetime"),
+        date_from(F.col("parts")).alias("created_date"),
+    )
+
+
+def report_parse_failures(parsed: DataFrame) -> int:
+    """Log and return how many sign-up texts ``parse_signup_times`` could not read. A missing text is no failure."""
+    n_texts, n_read = parsed.agg(F.count("created_text"), F.count("created_date")).first()
+    n_failed = n_texts - n_read
+    log.log(logging.WARNING if n_failed else logging.INFO, "%d of %d sign-up times failed to parse", n_failed, n_texts)
+    return n_failed
+
+
 def _growth(members: DataFrame, period: Period) -> DataFrame:
     """All history before the period is folded into one opening day, which only feeds the lifetime total."""
     opening = period.start - timedelta(1)
@@ -85,3 +110,9 @@ def signup_full_history_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_signups_query(spark: SparkSession, folder: str) -> DataFrame:
     return period_signups(Tables.from_folder(spark, folder), REPORT_WEEK)
+
+
+def parse_signup_times_query(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = parse_signup_times(Tables.from_folder(spark, folder))
+    report_parse_failures(parsed)
+    return parsed

@@ -20,7 +20,7 @@ from footfall.operators.sales import PAID, SOLD_AT, once_each, per_member, purch
 from footfall.operators.sequences import with_session
 from footfall.operators.series import MONTHLY, WEEKLY, each_date, fill_gaps
 from footfall.operators.shops import at_malls
-from footfall.periods import Period
+from footfall.periods import Month, Period
 from footfall.presets import ALL_WEEKS
 from footfall.sources.tables import Tables
 
@@ -97,7 +97,7 @@ def month_to_date_backfill(tables: Tables, weeks: Period) -> DataFrame:
         .withColumn("day", each_date(F.col("last_month_start"), F.date_sub("period_end", 1)))
     )
 
-    covered = Period(Period.month_before(weeks.start).start, weeks.end)
+    covered = Period(Month.before(weeks.start).start, weeks.end)
     rows = at_malls(purchase_rows(tables["shop_sales"]).where(within(SOLD_AT, covered)), tables)
     purchases = once_each(rows, "mall_id", "member_id", day_of(SOLD_AT).alias("day"), PAID)
     arrivals = (

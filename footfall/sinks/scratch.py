@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sinks.files import Location
+from footfall.sinks.store import Store
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,6 +30,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Location(spark, shared_folder(spark)).temporary_subfolder(label).path
 
 
+def scratch_store(spark: SparkSession, label: str) -> Store:
+    return Store(spark, scratch_folder(spark, label))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
@@ -43,3 +50,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, so that the plan of an iteration does not keep growing."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the several actions of one block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

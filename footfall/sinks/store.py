@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -25,15 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.frames import column_named
+from footfall.functions.predicates import holds
+from footfall.operators.frames import column_named, distinct_values, having_keys, lacking_keys, stacked
 from footfall.sinks.files import Location
 from footfall.sinks.formats import PARQUET, FileFormat
 
 Partitions = Collection[date | int | str | None]
 
-# A partition that is spread over more revisions than this is rewritten as one.
-MAX_FRAGMENTS = 16
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REMOVED = "_removed"
 
@@ -45,7 +43,7 @@ class Dataset:
     Attributes:
         columns: The schema as DDL. With it, rows are cast to it, and the dataset reads as empty until written.
         key: With a key, a row replaces any row with that key from an earlier revision.
-        partition_by: A date or integer column that divides the files. A key's rows must agree in it.
+        partition_by: A date or integer column that divides the files. All rows of a key must agree in it.
     """
 
     name: str
@@ -55,40 +53,100 @@ class Dataset:
     file_format: FileFormat = PARQUET
 
 
-class Store:
-    """The datasets under ``root``, as of the newest complete revision. It expects one writer at a time."""
+class Listing:
+    """Read access to datasets, given the schema and the folders of each."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: Location, datasets: dict[str, dict]):
         self.spark = spark
-        self.root = Location(spark, root)
-        self.revision = self._newest_complete()
-        self._datasets: dict[str, dict] = {}
-        self.notes: dict[str, Any] = {}
-        if self.revision:
-            listing = json.loads((self._folder(self.revision) / "_SUCCESS").read_text())
-            self._datasets, self.notes = listing["datasets"], listing["notes"]
+        self.root = root
+        self.datasets = datasets
 
     def read(
         self, dataset: Dataset, partitions: Partitions | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """The current rows; only those in ``partitions``, or whose key columns match a row of ``matching``."""
-        if dataset.name in self._datasets:
-            entry = self._datasets[dataset.name]
-            schema, folders = StructType.fromJson(entry["schema"]), _select(entry["folders"], partitions)
-        elif dataset.columns:
-            schema, folders = StructType.fromDDL(dataset.columns), []
-        else:
-            raise FileNotFoundError(f"{self.root.path} holds no complete dataset {dataset.name}")
-        rows = self._scan(dataset, schema, folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if dataset.key and folders:
-            if len({_revision_of(folder) for folder in folders}) > 1:
-                others = [name for name in schema.names if name not in dataset.key]
-                newest = F.max_by(F.struct(*others, _REMOVED), F.struct("revision", ~F.col(_REMOVED))).alias("newest")
-                rows = rows.groupBy(*dataset.key).agg(newest).select(*dataset.key, "newest.*")
-            rows = rows.where(~F.col(_REMOVED))
-        return rows.select(*map(column_named, schema.names))
+        folders = self._folders(dataset, partitions)
+
+        def scan(part: list[str]) -> DataFrame:
+            rows = self._scan(dataset, part)
+            return rows if matching is None else having_keys(rows, matching)
+
+        revisions = sorted({_revision_of(folder) for folder in folders})
+        if not dataset.key or len(revisions) < 2:
+            return self._visible(dataset, scan(folders))
+        # The oldest revision usually holds most rows, so it is only filtered; the later ones are merged by key.
+        oldest = scan([folder for folder in folders if _revision_of(folder) == revisions[0]])
+        later = scan([folder for folder in folders if _revision_of(folder) != revisions[0]])
+        unchanged = lacking_keys(oldest, later.select(*dataset.key))
+        if len(revisions) > 2:
+            newest = F.max_by(F.struct("*"), F.struct("revision", ~F.col(_REMOVED)))
+            later = later.groupBy(*dataset.key).agg(newest.alias("newest")).select("newest.*")
+        return self._visible(dataset, unchanged.unionByName(later))
+
+    def unseen(self, dataset: Dataset, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose columns ``by`` match no stored row. Only the partitions they fall into are read."""
+        if not self._folders(dataset):
+            return rows
+        partitions = distinct_values(rows, dataset.partition_by) if dataset.partition_by else None
+        return lacking_keys(rows, self.read(dataset, partitions).select(*by))
+
+    def partitions(self, dataset: Dataset) -> list[str]:
+        return sorted({_partition_of(folder) for folder in self._folders(dataset)})
+
+    def paths(self, dataset: Dataset) -> list[str]:
+        """The folders that hold the dataset now, for tools that read the files themselves."""
+        return [f"{self.root.path}/{folder}" for folder in self._folders(dataset)]
+
+    def _folders(self, dataset: Dataset, partitions: Partitions | None = None) -> list[str]:
+        folders = self.datasets.get(dataset.name, {}).get("folders", [])
+        if partitions is None:
+            return folders
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in folders if _partition_of(folder) in wanted]
+
+    def _schema(self, dataset: Dataset) -> StructType:
+        if dataset.name in self.datasets:
+            return StructType.fromJson(self.datasets[dataset.name]["schema"])
+        if dataset.columns:
+            return StructType.fromDDL(dataset.columns)
+        raise FileNotFoundError(f"{self.root.path} holds no complete dataset {dataset.name}")
+
+    def _scan(self, dataset: Dataset, folders: list[str]) -> DataFrame:
+        schema = self._schema(dataset)
+        if dataset.key:
+            schema.add(_REMOVED, "boolean")
+        if not folders:
+            blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(*blanks).limit(0)
+        reader = self.spark.read.schema(schema).options(**dataset.file_format.read_options)
+        if dataset.key or dataset.partition_by:
+            reader = reader.option("basePath", self.root.path)
+        return reader.load([f"{self.root.path}/{folder}" for folder in folders], dataset.file_format.source)
+
+    def _visible(self, dataset: Dataset, scanned: DataFrame) -> DataFrame:
+        rows = scanned.where(~F.col(_REMOVED)) if dataset.key else scanned
+        return rows.select(*map(column_named, self._schema(dataset).names))
+
+
+class Store(Listing):
+    """The datasets under ``root``, as of the newest complete revision. It expects one writer at a time.
+
+    A partition that comes to be spread over more than ``max_fragments`` revisions is rewritten as one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, max_fragments: int = 16):
+        super().__init__(spark, Location(spark, root), {})
+        self._max_fragments = max(max_fragments, 1)
+        self.notes: dict[str, Any] = {}
+        self.revision = self._newest_complete()
+        if self.revision:
+            listed = json.loads((self._folder(self.revision) / "_SUCCESS").read_text())
+            self.datasets, self.notes = listed["datasets"], listed["notes"]
+
+    @property
+    def path(self) -> str:
+        """The folder of the newest complete revision."""
+        return self._folder(self.revision).path
 
     @contextmanager
     def revise(self, **notes: Any) -> Iterator[Revision]:
@@ -99,29 +157,25 @@ class Store:
         yield revision
         if self._newest_complete() != self.revision:
             raise RuntimeError(f"another run changed {self.root.path} meanwhile; start this one again")
-        listing = {"notes": self.notes | notes, "datasets": revision.datasets}
-        (folder / "_SUCCESS").create_at_once(json.dumps(listing))
-        self.revision, self._datasets, self.notes = revision.number, listing["datasets"], listing["notes"]
-
-    def compact(self, *datasets: Dataset, max_fragments: int = MAX_FRAGMENTS) -> None:
-        """Rewrite the partitions that many small changes have made slow to read; usually there are none."""
-        for dataset in datasets:
-            folders = self._datasets.get(dataset.name, {}).get("folders", [])
-            fragments = Counter(_partition_of(folder) for folder in folders)
-            if crowded := [partition for partition, count in fragments.items() if count > max_fragments]:
-                with self.revise() as revision:
-                    revision.replace(dataset, self.read(dataset, crowded), crowded)
-
-    def paths(self, dataset: Dataset) -> list[str]:
-        """The folders that hold the dataset now, for tools that read the files themselves."""
-        return [f"{self.root.path}/{folder}" for folder in self._datasets[dataset.name]["folders"]]
+        notes = self.notes | notes
+        (folder / "_SUCCESS").create_at_once(json.dumps({"notes": notes, "datasets": revision.datasets}))
+        self.revision, self.datasets, self.notes = revision.number, revision.datasets, notes
+        for dataset in revision.changed:
+            self._compact(dataset)
 
     def superseded(self) -> list[str]:
         """The folders of earlier revisions that no dataset uses any more, for a retention policy to expire."""
-        used = {_revision_of(folder) for entry in self._datasets.values() for folder in entry["folders"]}
+        used = {_revision_of(folder) for entry in self.datasets.values() for folder in entry["folders"]}
         unused = [number for number in self._revisions() if number < self.revision and number not in used]
         return [self._folder(number).path for number in unused]
 
+    def _compact(self, dataset: Dataset) -> None:
+        """Rewrite the partitions that many small changes have made slow to read; usually there are none."""
+        fragments = Counter(_partition_of(folder) for folder in self._folders(dataset))
+        if crowded := [partition for partition, count in fragments.items() if count > self._max_fragments]:
+            with self.revise() as revision:
+                revision.replace(dataset, self.read(dataset, crowded), crowded)
+
     def _folder(self, revision: int) -> Location:
         return self.root / f"revision={revision}"
 
@@ -132,61 +186,53 @@ class Store:
         complete = (number for number in reversed(self._revisions()) if (self._folder(number) / "_SUCCESS").exists())
         return next(complete, 0)
 
-    def _scan(self, dataset: Dataset, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*blanks).limit(0)
-        if dataset.key:
-            schema = StructType(list(schema)).add(_REMOVED, "boolean")
-        reader = self.spark.read.schema(schema).options(**dataset.file_format.read_options)
-        if dataset.key or dataset.partition_by:
-            reader = reader.option("basePath", self.root.path)
-        return reader.load([f"{self.root.path}/{folder}" for folder in folders], dataset.file_format.source)
 
+class Revision(Listing):
+    """The changes of one ``Store.revise`` block. Reading from it shows them before the store does.
 
-class Revision:
-    """The changes of one ``Store.revise`` block. Each dataset can be written once.
-
-    Every method returns the rows that it wrote, read back, so that a later step need not compute them again.
+    Each dataset can be written once. Every write returns its own rows read back, so that a later step need not
+    compute them again.
     """
 
     def __init__(self, store: Store, number: int):
-        self._store = store
+        super().__init__(store.spark, store.root, dict(store.datasets))
         self.number = number
-        self.datasets = dict(store._datasets)
+        self.changed: list[Dataset] = []
 
     def replace(self, dataset: Dataset, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
         """Replace the whole dataset, or the named partitions, including those for which ``rows`` has nothing."""
-        replaced = set(_select(self._folders(dataset), partitions))
+        replaced = set(self._folders(dataset, partitions))
         return self._write(dataset, rows, [folder for folder in self._folders(dataset) if folder not in replaced])
 
     def append(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         return self._write(dataset, rows, self._folders(dataset))
 
-    def upsert(self, dataset: Dataset, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Set the row of each key in ``rows``, and drop the other keys in ``removed``. Only these are written."""
+    def upsert(
+        self, dataset: Dataset, rows: DataFrame, remove_if: Column | None = None, replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """Set the row of each key in ``rows``, or remove the key if its row meets ``remove_if``.
+
+        The keys of the stored rows ``replacing`` are removed too, unless ``rows`` sets them again. Rows of other
+        keys are not written.
+        """
         if not dataset.key:
             raise ValueError(f"dataset {dataset.name} has no key to upsert by")
-        return self._write(dataset, rows, self._folders(dataset), removed)
-
-    def _folders(self, dataset: Dataset) -> list[str]:
-        return self.datasets.get(dataset.name, {}).get("folders", [])
+        if remove_if is not None:
+            rows = rows.withColumn(_REMOVED, remove_if)
+        if replacing is not None:
+            located_by = dict.fromkeys(name for name in (*dataset.key, dataset.partition_by) if name)
+            rows = stacked([rows, replacing.select(*located_by, F.lit(True).alias(_REMOVED))])
+        return self._write(dataset, rows, self._folders(dataset))
 
-    def _write(
-        self, dataset: Dataset, rows: DataFrame, kept: list[str], removed: DataFrame | None = None
-    ) -> DataFrame:
-        if dataset.columns:
-            rows = rows.select(*[F.col(c.name).cast(c.dataType) for c in StructType.fromDDL(dataset.columns)])
-        schema = rows.schema
+    def _write(self, dataset: Dataset, rows: DataFrame, kept: list[str]) -> DataFrame:
+        schema = StructType.fromDDL(dataset.columns) if dataset.columns else rows.drop(_REMOVED).schema
+        columns = [column_named(column.name).cast(column.dataType) for column in schema]
         if dataset.key:
-            rows = rows.withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            located_by = dict.fromkeys(name for name in (*dataset.key, dataset.partition_by) if name)
-            marks = removed.select(*located_by, F.lit(True).alias(_REMOVED))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
+            columns.append((holds(F.col(_REMOVED)) if _REMOVED in rows.columns else F.lit(False)).alias(_REMOVED))
+        rows = rows.select(*columns)
 
         folder = f"revision={self.number}/dataset={dataset.name}"
-        target = self._store.root / folder
+        target = self.root / folder
         if dataset.partition_by:
             # Rebalancing gathers a small partition into one file, and still spreads a large one over many tasks.
             writer = rows.hint("rebalance", dataset.partition_by).write.partitionBy(dataset.partition_by)
@@ -200,17 +246,8 @@ class Revision:
         if dataset.partition_by:
             written = [f"{folder}/{name}" for name in target.names(f"{dataset.partition_by}=")]
         self.datasets[dataset.name] = {"schema": schema.jsonValue(), "folders": kept + written}
-        stored = self._store._scan(dataset, schema, written)
-        if dataset.key and written:
-            stored = stored.where(~F.col(_REMOVED))
-        return stored.select(*map(column_named, schema.names))
-
-
-def _select(folders: list[str], partitions: Partitions | None) -> list[str]:
-    if partitions is None:
-        return folders
-    wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if _partition_of(folder) in wanted]
+        self.changed.append(dataset)
+        return self._visible(dataset, self._scan(dataset, written))
 
 
 def _partition_of(folder: str) -> str:
