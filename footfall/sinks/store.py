@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -152,13 +152,12 @@ class Store(Listing):
     def revise(self, **notes: Any) -> Iterator[Revision]:
         """Change datasets and ``notes`` together. Nothing takes effect unless the block ends without an error."""
         revision = Revision(self, max(self._revisions(), default=0) + 1)
-        folder = self._folder(revision.number)
-        (folder / "_STARTED").create()
+        (revision.folder / "_STARTED").create()
         yield revision
         if self._newest_complete() != self.revision:
             raise RuntimeError(f"another run changed {self.root.path} meanwhile; start this one again")
         notes = self.notes | notes
-        (folder / "_SUCCESS").create_at_once(json.dumps({"notes": notes, "datasets": revision.datasets}))
+        (revision.folder / "_SUCCESS").create_at_once(json.dumps({"notes": notes, "datasets": revision.datasets}))
         self.revision, self.datasets, self.notes = revision.number, revision.datasets, notes
         for dataset in revision.changed:
             self._compact(dataset)
@@ -197,6 +196,7 @@ class Revision(Listing):
     def __init__(self, store: Store, number: int):
         super().__init__(store.spark, store.root, dict(store.datasets))
         self.number = number
+        self.folder = store.root / f"revision={number}"
         self.changed: list[Dataset] = []
 
     def replace(self, dataset: Dataset, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
