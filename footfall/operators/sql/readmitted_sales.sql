@@ -1,5 +1,2 @@
--- uses: block_list
-SELECT *
-FROM shop_sales SEMI JOIN block_list USING (member_id)
-WHERE invoice_original_amount > 0 AND shop_id = 144
-  AND transaction_datetime >= '2015-12-07' AND transaction_datetime < '2015-12-12'
+-- uses: corrected_sales, block_list
+SELECT * FROM corrected_sales SEMI JOIN block_list USING (member_id)

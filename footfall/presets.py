@@ -10,5 +10,8 @@ REPORT_WEEK = Period.between("2016-02-06", "2016-02-13")
 # Every report week since sales began.
 ALL_WEEKS = Period.between("2015-01-03", "2016-03-05")
 
+# A week after the last sale.
+IDLE_WEEK = Period.between("2016-04-02", "2016-04-09")
+
 # The eight weeks that the member models predict, and never see while they learn.
 HOLDOUT = Period.between("2016-01-09", "2016-03-05")
