@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType, StringType
+from pyspark.sql.types import DecimalType
 
 TOTAL_AMOUNT = DecimalType(28, 4)
 
@@ -49,10 +49,4 @@ def decode(code: str, labels: Mapping[int, str]) -> Column:
 
 def zero_filled(report: DataFrame) -> DataFrame:
     """Show every missing number as 0 and all missing text as ``'0'``, as readers of the reports expect."""
-    fills = {}
-    for column in report.schema:
-        if isinstance(column.dataType, NumericType):
-            fills[column.name] = F.coalesce(column.name, F.lit(0).cast(column.dataType))
-        elif isinstance(column.dataType, StringType):
-            fills[column.name] = F.coalesce(column.name, F.lit(MISSING_TEXT))
-    return report.withColumns(fills)
+    return report.fillna(0).fillna(MISSING_TEXT)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import side_by_side
 from footfall.sources.schemas import conform
 
 
@@ -36,8 +37,7 @@ class Tables:
 
     def check(self, names: Iterable[str]) -> None:
         """Open the named tables now, so that a bad schema stops a job before it has written anything."""
-        for name in names:
-            self[name]
+        side_by_side(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped, for example for one batch of a stream."""
