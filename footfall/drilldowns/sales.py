@@ -15,6 +15,7 @@ from footfall.operators.sales import (
     SALE_COLUMNS,
     SOLD_AT,
     counted_sales,
+    once_each,
     repeated_keys,
     with_copy_count,
 )
@@ -89,7 +90,7 @@ def corrected_history_query(spark: SparkSession, folder: str, period: Period = R
     sales = tables["shop_sales"].where(is_invoiced()).select(*SALE_COLUMNS)
     regular = without_frozen(sales.where(before(SOLD_AT, period.end)), tables["members"])
     readmitted = only_frozen(sales.where(is_corrected(DEFAULT_RULES)), tables["members"])
-    return regular.unionByName(readmitted).dropDuplicates(["sales_id"]).select(*SALE_COLUMNS)
+    return once_each(regular.unionByName(readmitted), *SALE_COLUMNS[1:])
 
 
 def sales_with_malls_query(spark: SparkSession, folder: str) -> DataFrame:

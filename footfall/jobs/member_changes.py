@@ -68,6 +68,12 @@ def merge_member_changes(changes: DataFrame, store: Store) -> DataFrame:
     return store.read(MEMBERS).where(~F.col("deleted")).drop("changed_datetime", "deleted", "preloaded")
 
 
+def upsert_members(tables: Tables, store: Store) -> DataFrame:
+    """Merge the change log into the stored member table, which the first run starts from the source's members."""
+    preload_members(tables["members"], store)
+    return merge_member_changes(tables["member_changes"], store)
+
+
 def status_spans(state_changes: DataFrame) -> DataFrame:
     """One row for each run of a member's changes in one state. Of changes at one instant, the last id counts."""
     instants = state_changes.groupBy("member_id", F.col("changed_datetime").alias("valid_from")).agg(
@@ -96,9 +102,7 @@ def update_status_history(changes: DataFrame, store: Store) -> DataFrame:
 
 
 def member_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
-    tables, store = Tables.from_folder(spark, folder), scratch_store(spark, "members")
-    preload_members(tables["members"], store)
-    return merge_member_changes(tables["member_changes"], store)
+    return upsert_members(Tables.from_folder(spark, folder), scratch_store(spark, "members"))
 
 
 def member_status_history_query(spark: SparkSession, folder: str) -> DataFrame:

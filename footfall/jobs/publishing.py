@@ -20,7 +20,7 @@ from footfall.presets import ALL_WEEKS, REPORT_WEEK
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.session import side_by_side
 from footfall.sinks.archive import Archive
-from footfall.sinks.formats import PARQUET, REPORT_CSV, FileFormat
+from footfall.sinks.formats import CSV, PARQUET, FileFormat
 from footfall.sinks.scratch import scratch_folder
 from footfall.sinks.store import Dataset
 from footfall.sources.schemas import REPORT_TABLES
@@ -76,16 +76,12 @@ def publish_reports(
     """
     tables.check(REPORT_TABLES)
     store = Archive(tables.spark, output)[run_date]
+    plans = {Dataset(prefix + name, file_format=file_format): plan for name, plan in REPORTS.items()}
     with store.revise(**{f"{prefix}period": str(period)}) as revision:
-
-        def publish(name: str) -> DataFrame:
-            dataset = Dataset(prefix + name, file_format=file_format)
-            return revision.replace(dataset, REPORTS[name](tables, period, rules))
-
-        published = side_by_side(tables.spark, publish, REPORTS)
+        side_by_side(tables.spark, lambda dataset: revision.replace(dataset, plans[dataset](tables, period, rules)), plans)
     warn_of_duplicate_grants(tables, period)
     log.info("Published the reports for %s in %s; finished at %s", period, store.path, f"{datetime.now():%F %T}")
-    return {prefix + name: report for name, report in zip(REPORTS, published)}
+    return {dataset.name: store.read(dataset) for dataset in plans}
 
 
 def control_totals(reports: Mapping[str, DataFrame], run_date: date) -> DataFrame:
@@ -132,7 +128,7 @@ def monthly_report_bundle_query(spark: SparkSession, folder: str) -> DataFrame:
 def report_csv_export_query(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the report week as CSV files, and return the tenant report as read back from them."""
     tables, output = Tables.from_folder(spark, folder), scratch_folder(spark, "csv-reports")
-    return publish_reports(tables, output, REPORT_WEEK, REPORT_WEEK.end, file_format=REPORT_CSV)["tenant_report"]
+    return publish_reports(tables, output, REPORT_WEEK, REPORT_WEEK.end, file_format=CSV)["tenant_report"]
 
 
 def dated_snapshot_rerun_query(spark: SparkSession, folder: str) -> DataFrame:

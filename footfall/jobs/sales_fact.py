@@ -11,20 +11,19 @@ from footfall.operators.members import with_frozen_flag
 from footfall.operators.sales import PAID, SOLD_AT, with_copy_count
 from footfall.operators.shops import with_mall_check
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.sinks.scratch import cached, scratch_store
+from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
 COUNTED_SALES = Dataset("counted_sales", partition_by="sale_month")
-QUARANTINED_SALES = Dataset("quarantined_sales")
+QUARANTINED_SALES = Dataset("quarantined_sales", partition_by="sale_month")
 
 
 def sales_facts(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per sale. Its ``outcome`` is ``counted``, or the first reason why the reports leave it out."""
-    rows = with_frozen_flag(tables["shop_sales"], tables["members"]).withColumns(
-        {"sale_date": day_of(SOLD_AT), "invoiced": holds(is_invoiced())}
-    )
-    sales = with_copy_count(rows, "sale_date", "shop_id", "member_id", PAID, "invoiced", "frozen")
+    tables.check(["shop_sales", "point_issues", "coupons", "members", "shops", "malls"])
+    rows = tables["shop_sales"].withColumns({"sale_date": day_of(SOLD_AT), "invoiced": holds(is_invoiced())})
+    sales = with_copy_count(rows, "sale_date", "shop_id", "member_id", PAID, "invoiced")
     points = tables["point_issues"].groupBy("sales_id").agg(F.sum("point").alias("points"))
     coupons = tables["coupons"].groupBy(F.col("redeem_sales_id").alias("sales_id")).agg(F.count("*").alias("n_coupons"))
     outcome = (
@@ -36,8 +35,9 @@ def sales_facts(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .otherwise("counted")
     )
     described = ("sales_id", "sale_date", "shop_id", "mall_id", "category_id", "member_id", PAID)
+    sales = sales.join(points, "sales_id", "left").join(coupons, "sales_id", "left")
     return (
-        with_mall_check(sales.join(points, "sales_id", "left").join(coupons, "sales_id", "left"), tables)
+        with_mall_check(with_frozen_flag(sales, tables["members"]), tables)
         .fillna(0, ["points", "n_coupons"])
         .select(*described, "points", "n_coupons", "n_copies", outcome.alias("outcome"))
     )
@@ -45,11 +45,10 @@ def sales_facts(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def load_sales_facts(tables: Tables, store: Store, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace the counted sales, divided by month, and the quarantine of all others; return both read back."""
-    counted = F.col("outcome") == "counted"
-    with cached(sales_facts(tables, rules)) as facts, store.revise() as revision:
-        revision.replace(COUNTED_SALES, facts.where(counted).withColumn("sale_month", month_start("sale_date")))
-        revision.replace(QUARANTINED_SALES, facts.where(~counted))
-    return store.read(COUNTED_SALES).drop("sale_month").unionByName(store.read(QUARANTINED_SALES))
+    facts = sales_facts(tables, rules).withColumn("sale_month", month_start("sale_date"))
+    with store.revise() as revision:
+        revision.replace_split(facts, F.col("outcome") == "counted", COUNTED_SALES, QUARANTINED_SALES)
+    return store.read(COUNTED_SALES).unionByName(store.read(QUARANTINED_SALES)).drop("sale_month")
 
 
 def sales_fact_load_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ TOTALS_BY_LOAD = Dataset(
 )
 
 
-def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int) -> None:
+def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int, **notes: object) -> None:
     """Store the totals after load ``load_no``, from the stored state and that load's ``sales`` alone.
 
     Loads are numbered from 1, and one that is done already is skipped. All copies of a sale must be in one load,
@@ -41,7 +41,7 @@ def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int)
     purchases = once_each(purchase_rows(sales, having=["shop_id"]), "shop_id", "member_id", PAID)
     with (
         cached(without_frozen(per_member(purchases, "shop_id"), members)) as activity,
-        store.revise(loads_done=load_no) as revision,
+        store.revise(loads_done=load_no, **notes) as revision,
     ):
         buyers = activity.where(F.col("member_id").isNotNull())
         new_buyers = revision.append(SHOP_BUYERS, store.unseen(SHOP_BUYERS, buyers, ["shop_id", "member_id"]))
@@ -53,25 +53,27 @@ def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int)
         revision.append(TOTALS_BY_LOAD, added_up(parts, ["shop_id"]).withColumn("load_no", F.lit(load_no)))
 
 
-def loads_by_posting_time(sales: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """Cut the sales at the ascending ``cutoffs``. Sales without a posting time belong to the first load."""
-    loads = []
-    for cutoff in cutoffs:
-        arrived = F.col("posted_datetime").isNull() | before("posted_datetime", cutoff)
-        loads.append(sales.where(arrived))
-        sales = sales.where(~arrived)
-    return [*loads, sales]
-
+def update_shop_totals(tables: Tables, store: Store, cutoffs: Sequence[date]) -> DataFrame:
+    """Apply one load of sales per cutoff, from the first unfinished one on; return the totals after each load.
 
-def update_shop_totals(loads: Sequence[DataFrame], members: DataFrame, store: Store) -> DataFrame:
-    """Apply the loads from the first unfinished one on, and return the totals as they stood after each."""
-    for load_no, sales in enumerate(loads, start=1):
-        apply_load(sales, members, store, load_no)
+    A load holds what was posted from the cutoff before it up to its own. Sales without a posting time belong to
+    the first, and ``date.max`` takes all that is left. Later runs may add cutoffs but not change those that are done.
+    """
+    bounds = [cutoff.isoformat() for cutoff in cutoffs]
+    done = store.notes.get("cutoffs", [])
+    if bounds != sorted(set(bounds)) or bounds[: len(done)] != done[: len(bounds)]:
+        raise ValueError(f"cutoffs must ascend and begin with those already applied, {done}; got {bounds}")
+    waiting = tables["shop_sales"]
+    for load_no, cutoff in enumerate(cutoffs, start=1):
+        arrived = F.col("posted_datetime").isNull() | before("posted_datetime", cutoff)
+        if cutoff == date.max:
+            arrived = F.lit(True)
+        apply_load(waiting.where(arrived), tables["members"], store, load_no, cutoffs=bounds[:load_no])
+        waiting = waiting.where(~arrived)
     return store.read(TOTALS_BY_LOAD)
 
 
 def incremental_shop_totals_query(spark: SparkSession, folder: str) -> DataFrame:
     """Four loads: all that was posted before the report week, that week, the next week, and the rest."""
-    tables = Tables.from_folder(spark, folder)
-    loads = loads_by_posting_time(tables["shop_sales"], [REPORT_WEEK.start + timedelta(days) for days in (0, 7, 14)])
-    return update_shop_totals(loads, tables["members"], scratch_store(spark, "shop-totals"))
+    cutoffs = [REPORT_WEEK.start, REPORT_WEEK.end, REPORT_WEEK.end + timedelta(7), date.max]
+    return update_shop_totals(Tables.from_folder(spark, folder), scratch_store(spark, "shop-totals"), cutoffs)

@@ -101,6 +101,12 @@ def merge_till_lines(lines: DataFrame, store: Store) -> DataFrame:
     return store.read(SALES).select(*SALE_COLUMNS, origin.alias("origin"))
 
 
+def upsert_till_sales(tables: Tables, store: Store) -> DataFrame:
+    """Merge the uploaded lines into the stored sales table, which the first run starts from the source's sales."""
+    preload_sales(tables["shop_sales"], store)
+    return merge_till_lines(tables["till_lines"], store)
+
+
 def _is_accepted() -> Column:
     return F.col("reject_reason").isNull()
 
@@ -119,6 +125,4 @@ def till_file_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def till_sales_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
-    tables, store = Tables.from_folder(spark, folder), scratch_store(spark, "till-sales")
-    preload_sales(tables["shop_sales"], store)
-    return merge_till_lines(tables["till_lines"], store)
+    return upsert_till_sales(Tables.from_folder(spark, folder), scratch_store(spark, "till-sales"))

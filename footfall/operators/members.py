@@ -33,12 +33,10 @@ def only_in_good_standing(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(members.where(~holds(is_frozen())), "member_id", "left_semi")
 
 
-def with_frozen_flag(
-    rows: DataFrame, members: DataFrame, name: str = "frozen", member: str = "member_id"
-) -> DataFrame:
-    """Add a column, never null, that tells whether the member in column ``member`` is frozen."""
-    flags = block_list(members).select(F.col("member_id").alias(member), F.lit(True).alias(name))
-    return rows.join(flags, member, "left").withColumn(name, holds(F.col(name)))
+def with_frozen_flag(rows: DataFrame, members: DataFrame, name: str = "frozen") -> DataFrame:
+    """Add a column, never null, that tells whether the row's member is frozen."""
+    flags = block_list(members).withColumn(name, F.lit(True))
+    return rows.join(flags, "member_id", "left").fillna({name: False})
 
 
 def last_changes(changes: DataFrame) -> DataFrame:

@@ -28,12 +28,13 @@ def shared_owners(
     into slabs of owners and tiles of items; each piece is of bounded size, and only its totals are shuffled.
     """
     n_rows, n_items = holdings.agg(F.count("*"), F.approx_count_distinct(item)).first()
-    slabs, tiles = max(1, ceil(n_rows / rows_per_slab)), max(1, ceil(n_items / items_per_tile))
+    slabs = max(holdings.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / rows_per_slab))
+    tiles = max(1, ceil(n_items / items_per_tile))
     cells = holdings.select(
         F.col(owner).alias("owner"),
         F.col(item).alias("item"),
         *([clock_micros(since).alias("since")] if since else []),
-        F.pmod(F.xxhash64(owner), F.lit(slabs)).alias("slab"),
+        F.pmod(F.hash(owner), F.lit(slabs)).alias("slab"),
         F.pmod(F.hash(item), F.lit(tiles)).alias("tile"),
         F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
     )
@@ -41,6 +42,7 @@ def shared_owners(
     counts = ["n_common", "n_first_at_a"] if since else ["n_common"]
     return (
         pieces.drop("partner")
+        .repartitionById(slabs, "slab")
         .groupBy("slab", "low_tile", "high_tile")
         .applyInArrow(count_shared_owners, "item_a long, item_b long, n_common long, n_first_at_a long")
         .groupBy("item_a", "item_b")

@@ -40,12 +40,15 @@ def purchase_rows(sales: DataFrame, having: Sequence[str] = ()) -> DataFrame:
 
 
 def once_each(sales: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per sale, with its id and ``columns``. Copies collapse before the shuffle, however many."""
-    return sales.select("sales_id", *columns).distinct()
+    """One row per sale, with its id and ``columns``. Copies collapse before the shuffle, however many.
+
+    The result is partitioned by the id alone, so a join on ``sales_id`` that follows needs no new shuffle.
+    """
+    return sales.select("sales_id", *columns).dropDuplicates(["sales_id"])
 
 
 def with_copy_count(sales: DataFrame, *columns: str, by: Sequence[str] = ("sales_id",)) -> DataFrame:
-    """Like ``once_each``, plus ``n_copies``. A join on the columns ``by`` that follows needs no new shuffle."""
+    """Like ``once_each``, plus ``n_copies``. ``by`` may name further columns that a join will need."""
     return sales.groupBy(*by).agg(*[F.first(name).alias(name) for name in columns], F.count("*").alias("n_copies"))
 
 

@@ -86,7 +86,8 @@ def point_sharing_rings(tables: Tables) -> DataFrame:
 
     Each member gets the ring's smallest member id, its size, and how many of the ring are frozen already.
     """
-    buyers = once_each(tables["shop_sales"].where(F.col("member_id").isNotNull()), F.col("member_id").alias("buyer"))
+    # Unlike once_each, this leaves the join its own shuffle, which Spark can split for a sale with many grants.
+    buyers = tables["shop_sales"].select("sales_id", F.col("member_id").alias("buyer")).distinct()
     recipients = tables["point_issues"].select("sales_id", F.col("member_id").alias("recipient"))
     links = recipients.join(buyers, "sales_id").where(F.col("buyer") != F.col("recipient"))
     ringed = connected_components(links.select("buyer", "recipient")).withColumnRenamed("node", "member_id")

@@ -140,8 +140,8 @@ def source_column_profile(tables: Tables, names: Sequence[str] = LARGE_TABLES) -
 
 def receipt_audit_sample(tables: Tables, one_in: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable random sample of one in ``one_in`` purchases of every shop, to check against paper receipts."""
-    purchases = once_each(purchase_rows(tables["shop_sales"], having=["shop_id"]), "shop_id", PAID)
-    return stratified_sample(purchases, ["shop_id"], "sales_id", one_in, seed)
+    rows = purchase_rows(tables["shop_sales"], having=["shop_id"]).select("sales_id", "shop_id", PAID)
+    return stratified_sample(rows, ["shop_id"], "sales_id", one_in, seed)
 
 
 def report_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:

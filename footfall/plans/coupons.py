@@ -10,7 +10,7 @@ from footfall.functions.measures import total_amount
 from footfall.functions.predicates import holds
 from footfall.operators.frames import lookup
 from footfall.operators.members import without_frozen
-from footfall.operators.sales import INVOICED, PAID, SOLD_AT, counted_sales, purchase_rows, with_copy_count
+from footfall.operators.sales import INVOICED, PAID, SOLD_AT, counted_sales, once_each, purchase_rows
 from footfall.operators.shops import at_malls
 from footfall.periods import Period
 from footfall.presets import REPORT_WEEK
@@ -46,11 +46,11 @@ def coupon_share_by_mall(tables: Tables) -> DataFrame:
         .groupBy(F.col("redeem_sales_id").alias("sales_id"))
         .agg(F.collect_set(week_start("coupon_redeem_datetime")).alias("redeemed_in"))
     )
-    rows = at_malls(purchase_rows(tables["shop_sales"]), tables).withColumn("week_start", week_start(SOLD_AT))
-    purchases = with_copy_count(without_frozen(rows, tables["members"]), "week_start", "mall_id", PAID)
+    rows = at_malls(purchase_rows(tables["shop_sales"]), tables)
+    purchases = once_each(rows, week_start(SOLD_AT).alias("week_start"), "mall_id", "member_id", PAID)
     couponed = holds(F.array_contains("redeemed_in", F.col("week_start")))
     return (
-        purchases.join(redemptions, "sales_id", "left")
+        without_frozen(purchases.join(redemptions, "sales_id", "left"), tables["members"])
         .groupBy("week_start", "mall_id")
         .agg(
             F.count("*").alias("n_purchases"),

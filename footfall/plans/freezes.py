@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import total_amount
 from footfall.functions.predicates import holds, is_corrected, leaves_frozen
 from footfall.operators.members import last_changes, only_frozen, with_frozen_flag
-from footfall.operators.sales import PAID, SOLD_AT, once_each, per_member, purchase_rows, with_copy_count
+from footfall.operators.sales import PAID, SOLD_AT, once_each, per_member, purchase_rows
 from footfall.operators.sequences import as_of
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sinks.scratch import materialize
@@ -23,7 +23,7 @@ def frozen_member_sales(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
     """
     described = ("member_id", "shop_id", SOLD_AT, PAID)
     rows = only_frozen(purchase_rows(tables["shop_sales"]), tables["members"])
-    purchases = materialize(with_copy_count(rows, *described).drop("n_copies"))
+    purchases = materialize(once_each(rows, *described))
     changes = only_frozen(tables["member_changes"], tables["members"]).select(
         "member_id",
         F.col("changed_datetime").alias(SOLD_AT),

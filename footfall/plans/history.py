@@ -13,7 +13,7 @@ from footfall.functions.dates import before, week_end_in
 from footfall.functions.measures import TOTAL_AMOUNT, total, total_amount
 from footfall.functions.predicates import is_corrected, is_invoiced
 from footfall.operators.members import with_frozen_flag
-from footfall.operators.sales import PAID, SOLD_AT, with_copy_count
+from footfall.operators.sales import PAID, SOLD_AT, purchase_rows, with_copy_count
 from footfall.operators.series import WEEKLY, fill_gaps, running_total
 from footfall.periods import Period
 from footfall.plans.mall_report import counted_grants, laid_out, member_activity, period_measures
@@ -49,11 +49,9 @@ def weekly_shop_metrics(tables: Tables, weeks: Period, rules: Rules = DEFAULT_RU
     """``shop_period_metrics`` for each of the back-to-back ``weeks``, for the shops with a sale by its end."""
     corrected = is_corrected(rules)
     copies = F.col("n_copies")
+    rows = purchase_rows(tables["shop_sales"], having=["shop_id"]).where(before(SOLD_AT, weeks.end) | corrected)
     member_weeks = (
-        tables["shop_sales"]
-        .where(is_invoiced() & F.col("shop_id").isNotNull() & (before(SOLD_AT, weeks.end) | corrected))
-        .groupBy("sales_id", "shop_id", "member_id", SOLD_AT, PAID)
-        .agg(F.count("*").alias("n_copies"))
+        with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID)
         .groupBy("shop_id", "member_id", week_end_in(SOLD_AT, weeks).alias("period_end"))
         .agg(
             total_amount(PAID).alias("amount"),

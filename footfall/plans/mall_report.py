@@ -32,6 +32,7 @@ def sales_report(
 
     Earlier sales only matter for the lifetime buyers, so they are read without amounts and skip the points join.
     """
+    tables.check(["shop_sales", "point_issues", "members", "shops", "malls"])
     if malls_only:
         tables = tables.replacing(malls=tables["malls"].where(is_real_mall()))
     points = counted_grants(tables, period).groupBy("sales_id").agg(F.sum("point").alias("points"))
@@ -128,8 +129,9 @@ def warn_of_duplicate_grants(tables: Tables, period: Period) -> int:
 
 def sales_report_query(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables.from_folder(spark, folder)
+    report = sales_report(tables, REPORT_WEEK)
     warn_of_duplicate_grants(tables, REPORT_WEEK)
-    return sales_report(tables, REPORT_WEEK)
+    return report
 
 
 def sales_report_malls_only_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from footfall.functions.dates import day_of, week_start
 from footfall.functions.measures import total
 from footfall.functions.predicates import holds, is_invoiced, is_non_shop
 from footfall.operators.members import with_frozen_flag, without_frozen
-from footfall.operators.sales import SOLD_AT, with_copy_count
+from footfall.operators.sales import SOLD_AT, once_each
 from footfall.operators.series import WEEKLY, fill_gaps, running_total
 from footfall.operators.shops import with_mall_check
 from footfall.rules import DEFAULT_RULES, Rules
@@ -63,10 +63,12 @@ def points_reconciliation(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataF
         .groupBy("sales_id", week_start("created_datetime").alias("week_start"), "to_frozen")
         .agg(F.count("*").alias("n_grants"), total("point").alias("points"))
     )
-    sale_rows = with_frozen_flag(with_mall_check(tables["shop_sales"], tables), members, "by_frozen").withColumns(
-        {"eligible": holds(is_invoiced() & F.col("has_mall") & ~is_non_shop(rules)), "sale_week": week_start(SOLD_AT)}
+    sales = once_each(
+        with_mall_check(tables["shop_sales"], tables),
+        "member_id",
+        holds(is_invoiced() & F.col("has_mall") & ~is_non_shop(rules)).alias("eligible"),
+        week_start(SOLD_AT).alias("sale_week"),
     )
-    sales = with_copy_count(sale_rows, "eligible", "by_frozen", "sale_week")
     outcome = (
         F.when(F.col("week_start").isNull(), "no_time")
         .when(F.col("eligible").isNull(), "no_sale")
@@ -76,7 +78,7 @@ def points_reconciliation(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataF
         .otherwise("other_week")
     )
     return (
-        grants.join(sales, "sales_id", "left")
+        with_frozen_flag(grants.join(sales, "sales_id", "left"), members, "by_frozen")
         .groupBy("week_start", outcome.alias("outcome"))
         .agg(total("n_grants").alias("n_grants"), total("points").alias("points"))
     )

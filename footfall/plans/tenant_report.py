@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import before, within
 from footfall.functions.measures import decode, ratio, total, total_amount, zero_filled
-from footfall.functions.predicates import is_corrected, is_invoiced, is_real_mall
+from footfall.functions.predicates import is_corrected, is_real_mall
 from footfall.operators.members import with_frozen_flag
-from footfall.operators.sales import PAID, SOLD_AT
+from footfall.operators.sales import PAID, SOLD_AT, purchase_rows, with_copy_count
 from footfall.operators.shops import active_links, at_reported_malls
 from footfall.periods import Period
 from footfall.presets import REPORT_WEEK
@@ -17,11 +17,13 @@ from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.tables import Tables
 
 RANGES = ("last", "current", "cum")
+DIRECTORY_TABLES = ("shops", "malls", "shop_categories", "contracts", "contract_shops")
 DIRECTORY_COLUMNS = ("mall_name", "shop_code", "shop_id", "shop_name", "contract_type", "category_sc")
 
 
 def tenant_directory(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per link between an active contract and a shop that has a category and lies in a real mall."""
+    tables.check(DIRECTORY_TABLES)
     shops = tables["shops"].select("shop_id", "shop_code", F.col("name_sc").alias("shop_name"))
     categories = tables["shop_categories"].select("category_id", F.col("name_sc").alias("category_sc"))
     return (
@@ -53,19 +55,15 @@ def shop_period_metrics(
     }
     corrected = is_corrected(rules)
     if_frozen = {f"frozen_{name}": corrected & regular[name] if monthly else corrected for name in ("last", "cum")}
-    sales = (
-        tables["shop_sales"]
-        .where(is_invoiced() & F.col("shop_id").isNotNull() & (regular["last"] | regular["cum"] | corrected))
-        .groupBy("sales_id", "shop_id", "member_id", SOLD_AT, PAID)
-        .agg(F.count("*").alias("n_copies"))
-    )
+    rows = purchase_rows(tables["shop_sales"], having=["shop_id"]).where(regular["last"] | regular["cum"] | corrected)
+    sales = with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID)
 
     # Both outcomes are added up before the block list says which applies, so that it meets one row per buyer.
     sums = []
     for name, condition in (regular | if_frozen).items():
-        weight = F.col("n_copies") if name == "current" else F.lit(1)
-        sums.append(total_amount(F.col(PAID) * weight, condition).alias(f"{name}_amount"))
-        sums.append(total(weight, condition).alias(f"{name}_transactions"))
+        paid, count = (F.col(PAID) * F.col("n_copies"), "n_copies") if name == "current" else (F.col(PAID), F.lit(1))
+        sums.append(F.sum(F.when(condition, paid)).alias(f"{name}_amount"))
+        sums.append(total(count, condition).alias(f"{name}_transactions"))
     buyers = with_frozen_flag(sales.groupBy("shop_id", "member_id").agg(*sums), tables["members"])
 
     def applying(name: str, measure: str) -> Column:
@@ -90,6 +88,7 @@ def tenant_report(
     A shop with several active contracts repeats its full figures on each row, so column totals count it several
     times. Idle tenants show zeros, or are left out with ``trading_only``.
     """
+    tables.check(["shop_sales", "members", *DIRECTORY_TABLES])
     metrics = shop_period_metrics(tables, period, rules, monthly)
     rows = tenant_directory(tables, rules).join(metrics, "shop_id", "left")
     if trading_only:

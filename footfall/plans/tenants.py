@@ -53,9 +53,9 @@ def same_shop_growth(tables: Tables, period: Period) -> DataFrame:
     The spend of shops that have opened or closed in between is shown apart, so that it does not pass for growth.
     """
     now, then = within(SOLD_AT, period), within(SOLD_AT, period.shifted(-_TRADING_YEAR_DAYS))
-    rows = without_frozen(purchase_rows(tables["shop_sales"]).where(now | then), tables["members"])
+    purchases = once_each(purchase_rows(tables["shop_sales"]).where(now | then), "shop_id", "member_id", SOLD_AT, PAID)
     shops = (
-        once_each(rows, "shop_id", SOLD_AT, PAID)
+        without_frozen(purchases, tables["members"])
         .groupBy("shop_id")
         .agg(_amount_if_traded(now).alias("amount"), _amount_if_traded(then).alias("amount_before"))
     )

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FileFormat:
     """A Spark data source with the options for writing it and for reading it back unchanged."""
 
@@ -23,14 +23,15 @@ _CSV_DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# For reports, which hold no nulls. Spark would read empty text as null, so null is given another spelling: a
-# Unicode noncharacter, which is reserved for just such internal use.
-REPORT_CSV = FileFormat(
+# Null is written as nothing and empty text as "". Spark reads both as null unless it is given another spelling of
+# null to use internally, and Unicode reserves a noncharacter for just such purposes.
+CSV = FileFormat(
     "csv",
-    write_options={**_CSV_DIALECT, "quoteAll": True},
-    read_options={**_CSV_DIALECT, "multiLine": True, "nullValue": "￿", "enforceSchema": False, "mode": "FAILFAST"},
+    write_options=_CSV_DIALECT,
+    read_options={**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff", "enforceSchema": False, "mode": "FAILFAST"},
 )

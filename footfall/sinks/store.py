@@ -88,7 +88,7 @@ class Listing:
         if not self._folders(dataset):
             return rows
         partitions = distinct_values(rows, dataset.partition_by) if dataset.partition_by else None
-        return lacking_keys(rows, self.read(dataset, partitions).select(*by))
+        return lacking_keys(rows, self.read(dataset, partitions, matching=rows.select(*by)).select(*by))
 
     def partitions(self, dataset: Dataset) -> list[str]:
         return sorted({_partition_of(folder) for folder in self._folders(dataset)})
@@ -189,8 +189,7 @@ class Store(Listing):
 class Revision(Listing):
     """The changes of one ``Store.revise`` block. Reading from it shows them before the store does.
 
-    Each dataset can be written once. Every write returns its own rows read back, so that a later step need not
-    compute them again.
+    Each dataset can be written once.
     """
 
     def __init__(self, store: Store, number: int):
@@ -199,17 +198,27 @@ class Revision(Listing):
         self.folder = store.root / f"revision={number}"
         self.changed: list[Dataset] = []
 
-    def replace(self, dataset: Dataset, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+    def replace(self, dataset: Dataset, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Replace the whole dataset, or the named partitions, including those for which ``rows`` has nothing."""
         replaced = set(self._folders(dataset, partitions))
-        return self._write(dataset, rows, [folder for folder in self._folders(dataset) if folder not in replaced])
+        self._write(dataset, rows, [folder for folder in self._folders(dataset) if folder not in replaced])
+
+    def replace_split(self, rows: DataFrame, condition: Column, chosen: Dataset, rest: Dataset) -> None:
+        """Replace two datasets in one pass: ``chosen`` by the rows that meet ``condition``, ``rest`` by the others."""
+        if rest != Dataset(rest.name, partition_by=chosen.partition_by, file_format=chosen.file_format) or chosen.key:
+            raise ValueError(f"datasets {chosen.name} and {rest.name} must be laid out alike, and have no key")
+        named = rows.withColumn("dataset", F.when(condition, chosen.name).otherwise(rest.name))
+        _save(named, chosen, self.folder, ["dataset"])
+        for dataset in (chosen, rest):
+            self._register(dataset, rows.schema, [])
 
     def append(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        return self._write(dataset, rows, self._folders(dataset))
+        """Add ``rows``, and return them read back, so that a later step need not compute them again."""
+        return self._visible(dataset, self._scan(dataset, self._write(dataset, rows, self._folders(dataset))))
 
     def upsert(
         self, dataset: Dataset, rows: DataFrame, remove_if: Column | None = None, replacing: DataFrame | None = None
-    ) -> DataFrame:
+    ) -> None:
         """Set the row of each key in ``rows``, or remove the key if its row meets ``remove_if``.
 
         The keys of the stored rows ``replacing`` are removed too, unless ``rows`` sets them again. Rows of other
@@ -222,32 +231,36 @@ class Revision(Listing):
         if replacing is not None:
             located_by = dict.fromkeys(name for name in (*dataset.key, dataset.partition_by) if name)
             rows = stacked([rows, replacing.select(*located_by, F.lit(True).alias(_REMOVED))])
-        return self._write(dataset, rows, self._folders(dataset))
+        self._write(dataset, rows, self._folders(dataset))
 
-    def _write(self, dataset: Dataset, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(self, dataset: Dataset, rows: DataFrame, kept: list[str]) -> list[str]:
         schema = StructType.fromDDL(dataset.columns) if dataset.columns else rows.drop(_REMOVED).schema
         columns = [column_named(column.name).cast(column.dataType) for column in schema]
         if dataset.key:
             columns.append((holds(F.col(_REMOVED)) if _REMOVED in rows.columns else F.lit(False)).alias(_REMOVED))
-        rows = rows.select(*columns)
+        _save(rows.select(*columns), dataset, self.folder / f"dataset={dataset.name}")
+        return self._register(dataset, schema, kept)
 
+    def _register(self, dataset: Dataset, schema: StructType, kept: list[str]) -> list[str]:
+        """Make the dataset consist of ``kept`` and the folders just written, and return the latter."""
+        if dataset in self.changed:
+            raise ValueError(f"dataset {dataset.name} was written twice in one revision")
         folder = f"revision={self.number}/dataset={dataset.name}"
-        target = self.root / folder
-        if dataset.partition_by:
-            # Rebalancing gathers a small partition into one file, and still spreads a large one over many tasks.
-            writer = rows.hint("rebalance", dataset.partition_by).write.partitionBy(dataset.partition_by)
-        else:
-            writer = rows.write
-        # A dataset must not look finished before its whole revision is.
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.options(**dataset.file_format.write_options).save(target.path, dataset.file_format.source)
-
         written = [folder]
         if dataset.partition_by:
-            written = [f"{folder}/{name}" for name in target.names(f"{dataset.partition_by}=")]
+            written = [f"{folder}/{name}" for name in (self.root / folder).names(f"{dataset.partition_by}=")]
         self.datasets[dataset.name] = {"schema": schema.jsonValue(), "folders": kept + written}
         self.changed.append(dataset)
-        return self._visible(dataset, self._scan(dataset, written))
+        return written
+
+
+def _save(rows: DataFrame, dataset: Dataset, target: Location, divided_by: Sequence[str] = ()) -> None:
+    divided_by = [*divided_by, *filter(None, [dataset.partition_by])]
+    # Rebalancing gathers a small partition into one file, and still spreads a large one over many tasks.
+    writer = rows.hint("rebalance", *divided_by).write.partitionBy(divided_by) if divided_by else rows.write
+    # A dataset must not look finished before its whole revision is.
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.options(**dataset.file_format.write_options).save(target.path, dataset.file_format.source, mode="append")
 
 
 def _partition_of(folder: str) -> str:

@@ -45,11 +45,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    """The same column names, types and rows as ``sql`` gives on the tables in ``folder``."""
+def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> int:
+    """The same column names, types and rows as ``sql`` gives on the tables in ``folder``. Returns how many rows."""
     described = [(name, kind.lower()) for name, kind, *_ in sql_rows(folder, f"DESCRIBE {sql}")]
     assert frame.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in described]
-    assert_same_rows(frame, sql_rows(folder, sql))
+    expected = sql_rows(folder, sql)
+    assert_same_rows(frame, expected)
+    return len(expected)
 
 
 def _sort_key(row: tuple) -> list:
