@@ -108,3 +108,11 @@ PLANS: list[Callable] = [
     recommendations.shop_recommendations,
     forecast.mall_traffic_forecast,
 ]
+
+# What to log about the data after a command. A finding never fails the run.
+CHECKS: dict[Callable, Callable] = {
+    publishing.file_mall_report: mall_report.warn_of_duplicate_grants,
+    mall_report.sales_report: mall_report.warn_of_duplicate_grants,
+    mall_report.duplicate_grant_audit: mall_report.warn_of_duplicate_grants,
+    signups.parse_signup_times: signups.report_parse_failures,
+}

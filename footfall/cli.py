@@ -13,13 +13,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.catalog import JOBS, PLANS
+from footfall.catalog import CHECKS, JOBS, PLANS
 from footfall.jobs.extract import open_snapshot
 from footfall.periods import Period, as_date
 from footfall.rules import NON_SHOPS, Rules
-from footfall.session import open_session
+from footfall.session import open_session, size_shuffles
 from footfall.sinks.archive import Archive
-from footfall.sinks.formats import CSV, PARQUET
+from footfall.sinks.files import Location
+from footfall.sinks.formats import FORMATS
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.database import Database
 from footfall.sources.feeds import Feeds
@@ -28,8 +29,6 @@ from footfall.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_FORMATS = {"parquet": PARQUET, "csv": CSV}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Bad options end it with status 2 before Spark starts, and a bad input table with 1."""
@@ -83,7 +82,7 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
     if "rules" in takes:
         command.add_argument("--non-shops", nargs="*", type=int, metavar="ID", default=NON_SHOPS)
     if "file_format" in takes or function in PLANS:
-        command.add_argument("--format", choices=_FORMATS, default="parquet")
+        command.add_argument("--format", choices=FORMATS, default="parquet")
     if "feeds" in takes:
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--poll-every", metavar="INTERVAL", help="keep running, for example '5 minutes'")
@@ -109,7 +108,7 @@ def _checked_values(options: Namespace) -> dict[str, object]:
         "snapshot_date": run_date,
         "cutoffs": [as_date(cutoff) for cutoff in given.get("cutoffs", [])],
         "rules": Rules(non_shops=given.get("non_shops", NON_SHOPS)),
-        "file_format": _FORMATS[given.get("format", "parquet")],
+        "file_format": FORMATS[given.get("format", "parquet")],
     }
 
 
@@ -123,21 +122,25 @@ def _run(spark: SparkSession, options: Namespace, values: dict[str, object]) ->
         "store": lambda: Store(spark, options.output),
         "archive": lambda: Archive(spark, options.output),
     }
-    takes = inspect.signature(options.function).parameters.keys()
-    arguments = {name: values[name] for name in takes & values} | {name: inputs[name]() for name in takes & inputs}
-    result = options.function(**arguments)
+
+    def call(function: Callable) -> object:
+        takes = inspect.signature(function).parameters.keys()
+        return function(**{name: inputs[name]() if name in inputs else values[name] for name in takes & (inputs | values)})
+
+    result = call(options.function)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif options.function in PLANS:
         with Store(spark, options.output).revise() as revision:
             revision.replace(Dataset(options.command, file_format=values["file_format"]), result)
         log.info("Stored %s in %s", options.command, revision.folder.path)
+    if options.function in CHECKS:
+        call(CHECKS[options.function])
 
 
 def _open_tables(spark: SparkSession, values: dict) -> Tables:
     if "database" in values:
         return Database(**json.loads(Path(values["database"]).read_text(encoding="utf-8"))).tables(spark)
-    if "snapshot" in values:
-        folder, day = values["snapshot"]
-        return open_snapshot(spark, folder, as_date(day))
-    return Tables.from_folder(spark, values["source"])
+    folder, day = values.get("snapshot") or (values["source"], None)
+    size_shuffles(spark, Location(spark, f"{folder}/snapshot_date={as_date(day)}" if day else folder).size())
+    return open_snapshot(spark, folder, as_date(day)) if day else Tables.from_folder(spark, folder)

@@ -30,7 +30,7 @@ STATUS_HISTORY = Dataset(
 
 def preload_members(members: DataFrame, store: Store) -> None:
     """Start the stored member table from ``members``, unless it exists already."""
-    if MEMBERS.name not in store.datasets:
+    if MEMBERS not in store:
         unchanged = {"last_change_id": None, "changed_datetime": None, "deleted": False, "preloaded": True}
         with store.revise() as revision:
             revision.replace(MEMBERS, members.withColumns({name: F.lit(value) for name, value in unchanged.items()}))

@@ -72,7 +72,7 @@ def ingest_till_lines(lines: DataFrame, store: Store) -> DataFrame:
 
 def preload_sales(sales: DataFrame, store: Store) -> None:
     """Start the stored sales table from ``sales``, each once, unless it exists already."""
-    if SALES.name not in store.datasets:
+    if SALES not in store:
         unamended = {"received_datetime": F.lit(None), "line_id": F.lit(None), "preloaded": F.lit(True)}
         with store.revise() as revision:
             revision.replace(SALES, once_each(sales, *SALE_COLUMNS[1:]).withColumns(unamended))

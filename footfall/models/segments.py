@@ -30,7 +30,8 @@ def member_segments(tables: Tables, store: Store, as_of: date, n_segments: int =
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
-    clusters = KMeans(k=n_segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
+    # The block solver gains nothing in three dimensions, and fails when there are fewer buyers than segments.
+    clusters = KMeans(k=n_segments, seed=seed, maxIter=100, tol=5e-3, solver="row", predictionCol="segment")
     model = Pipeline(stages=[scaler, clusters]).fit(_with_logarithms(profiles))
     save_model(model, store, learned_before=as_of.isoformat())
     return assign_segments(profiles, model)

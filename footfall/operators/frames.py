@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import total
@@ -52,6 +52,11 @@ def added_up(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[total(name).alias(name) for name in rows.columns if name not in keys])
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which to select or explode constants."""
+    return spark.range(0, 1, numPartitions=1).drop("id")
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, which in a source table may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

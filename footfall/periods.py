@@ -73,9 +73,8 @@ class Period:
         If the period ends in another month than it starts in, this is the part of the starting month that
         precedes it; otherwise it is the whole month before. Only month numbers are compared, not years.
         """
-        if self.start.month == self.end.month:
-            return Month.before(self.start)
-        return Period(self.start.replace(day=1), self.start)
+        before = Month.before(self.start)
+        return Period(before.start, before.end) if self.start.month == self.end.month else Period(before.end, self.start)
 
     @property
     def current_month(self) -> Period:

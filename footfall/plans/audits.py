@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from footfall.functions.dates import day_of, week_start
-from footfall.functions.measures import TOTAL_AMOUNT, total, total_amount
+from footfall.functions.measures import TOTAL_AMOUNT, total, total_amount, zero_filled
 from footfall.functions.predicates import holds, is_real_mall
-from footfall.operators.frames import column_named, stacked
+from footfall.operators.frames import column_named, one_row, stacked
 from footfall.operators.ranking import stratified_sample
 from footfall.operators.sales import PAID, SOLD_AT, counted_sales, once_each, purchase_rows
 from footfall.operators.shops import active_links
@@ -88,54 +90,72 @@ def late_sales_audit(tables: Tables) -> DataFrame:
 def orphan_key_audit(tables: Tables) -> DataFrame:
     """For each foreign key, the rows where it is null or names an id that its target lacks.
 
-    All that point at one target are counted per id together with the target's own ids. That takes one
-    aggregation per target and no join, and a frequent id costs one row per task.
+    Pointers are counted per id together with their target's own ids. That takes one scan of each table and no
+    join between them, and a frequent id costs one row per task.
     """
-    audits = []
-    for target in dict.fromkeys(target for _, _, target in FOREIGN_KEYS):
-        pointers = [(table, column) for table, column, pointed_at in FOREIGN_KEYS if pointed_at == target]
-        sides = [(target, SCHEMAS[target][0].name), *pointers]
-        ids = stacked(
-            tables[table].select(F.col(column).alias("id"), F.lit(side).alias("side"))
-            for side, (table, column) in enumerate(sides)
+    targets = list(dict.fromkeys(target for _, _, target in FOREIGN_KEYS))
+    # Side 0 of a target is its own id column; the others are the columns that point at it.
+    sides = {target: [(target, SCHEMAS[target][0].name)] for target in targets}
+    for table, column, target in FOREIGN_KEYS:
+        sides[target].append((table, column))
+    ids_in, names = defaultdict(list), []
+    for number, target in enumerate(targets):
+        for side, (table, column) in enumerate(sides[target]):
+            place = (F.lit(number).alias("target"), F.lit(side).alias("side"))
+            ids_in[table].append(F.struct(*place, F.col(column).alias("id")))
+            names.append(F.struct(*place, F.lit(f"{table}.{column}").alias("reference")))
+
+    tables.check(ids_in)
+    rows_by_side = F.array(*[F.count_if(F.col("side") == side) for side in range(max(map(len, sides.values())))])
+    orphaned = F.col("id").isNotNull() & (F.col("rows_by_side")[0] == 0)
+    findings = (
+        stacked(tables[table].select(F.inline(F.array(*ids))) for table, ids in ids_in.items())
+        .groupBy("target", "id")
+        .agg(rows_by_side.alias("rows_by_side"))
+        .select("*", F.posexplode("rows_by_side").alias("side", "n_rows"))
+        .where(F.col("n_rows") > 0)
+        .groupBy("target", "side")
+        .agg(
+            total("n_rows").alias("n_rows"),
+            total("n_rows", F.col("id").isNull()).alias("n_null"),
+            total("n_rows", orphaned).alias("n_orphan_rows"),
+            F.count_if(orphaned).alias("n_orphan_keys"),
         )
-        counts = ids.groupBy("id").agg(*[F.count_if(F.col("side") == n).alias(f"rows{n}") for n in range(len(sides))])
-        unknown = F.col("id").isNotNull() & (F.col("rows0") == 0)
-        findings = [
-            F.struct(
-                F.lit(f"{table}.{column}").alias("reference"),
-                total(f"rows{side}").alias("n_rows"),
-                total(f"rows{side}", F.col("id").isNull()).alias("n_null"),
-                total(f"rows{side}", unknown).alias("n_orphan_rows"),
-                F.count_if(unknown & (F.col(f"rows{side}") > 0)).alias("n_orphan_keys"),
-            )
-            for side, (table, column) in enumerate(pointers, start=1)
-        ]
-        audits.append(counts.agg(F.array(*findings).alias("findings")).select(F.inline("findings")))
-    return stacked(audits)
+    )
+    listed = one_row(tables.spark).select(F.inline(F.array(*names))).where(F.col("side") > 0)
+    return zero_filled(listed.join(findings, ["target", "side"], "left").drop("target", "side"))
 
 
 def source_column_profile(tables: Tables, names: Sequence[str] = LARGE_TABLES) -> DataFrame:
-    """Nulls, exact distinct values and the size of the most frequent value, for every column of the named tables.
+    """Nulls, exact distinct values and the size of the most frequent value, for every column of the named tables."""
+    tables.check(names)
+    return stacked(_column_profile(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in names)
 
-    Each column is counted on its own and in its own type. Columnar files are still read only once in all.
-    """
-    filled = F.col("value").isNotNull()
-    return stacked(
-        tables[name]
-        .groupBy(column_named(column).alias("value"))
+
+def _column_profile(table: DataFrame) -> DataFrame:
+    """One scan turns rows into cells. A cell has a field per type, so that values need not be compared as text."""
+    types = list(dict.fromkeys(column.dataType for column in table.schema))
+    fields = [f"value{number}" for number in range(len(types))]
+
+    def cell(position: int, column: StructField) -> Column:
+        values = [column_named(column.name) if kind == column.dataType else F.lit(None).cast(kind) for kind in types]
+        return F.struct(F.lit(position).alias("position"), *[value.alias(name) for value, name in zip(values, fields)])
+
+    filled = F.greatest(F.lit(False), *[F.col(name).isNotNull() for name in fields])
+    profile = (
+        table.select(F.inline(F.array(*[cell(*numbered) for numbered in enumerate(table.schema)])))
+        .groupBy("position", *fields)
         .agg(F.count("*").alias("n_rows"))
+        .groupBy("position")
         .agg(
-            F.lit(name).alias("table_name"),
-            F.lit(column).alias("column_name"),
             total("n_rows").alias("n_rows"),
             total("n_rows", ~filled).alias("n_null"),
             F.count_if(filled).alias("n_distinct"),
-            F.coalesce(F.max(F.when(filled, F.col("n_rows"))), F.lit(0)).alias("top_count"),
+            F.max(F.when(filled, F.col("n_rows"))).alias("top_count"),
         )
-        for name in names
-        for column in tables[name].columns
     )
+    listed = one_row(table.sparkSession).select(F.posexplode(F.lit(table.columns)).alias("position", "column_name"))
+    return zero_filled(listed.join(profile, "position", "left").drop("position"))
 
 
 def receipt_audit_sample(tables: Tables, one_in: int = 50, seed: int = 0) -> DataFrame:

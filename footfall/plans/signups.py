@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import before, day_of, within
 from footfall.functions.parsing import date_from, time_parts, timestamp_from
+from footfall.operators.frames import one_row
 from footfall.operators.series import fill_gaps, running_total, to_wide
 from footfall.periods import Period
 from footfall.presets import REPORT_WEEK
@@ -53,7 +54,7 @@ def member_report(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES)
     codes = list(rules.source_labels)
     members = tables["members"].where(F.col("member_source").isin(codes) & before("created_datetime", period.end))
     # An undated row lists a source without being counted, so the days appear even if nobody has joined.
-    listed = tables.spark.range(0, 1, 1, 1).select(F.explode(F.lit(codes)).alias("member_source"))
+    listed = one_row(tables.spark).select(F.explode(F.lit(codes)).alias("member_source"))
     growth = _growth(members.unionByName(listed, allowMissingColumns=True), period)
     return to_wide(growth, "member_source", "mydate", rules.source_labels, REPORT_MEASURES).orderBy("mydate")
 
@@ -77,9 +78,9 @@ def parse_signup_times(tables: Tables) -> DataFrame:
     )
 
 
-def report_parse_failures(parsed: DataFrame) -> int:
+def report_parse_failures(tables: Tables) -> int:
     """Log and return how many sign-up texts ``parse_signup_times`` could not read. A missing text is no failure."""
-    n_texts, n_read = parsed.agg(F.count("created_text"), F.count("created_date")).first()
+    n_texts, n_read = parse_signup_times(tables).agg(F.count("created_text"), F.count("created_date")).first()
     n_failed = n_texts - n_read
     log.log(logging.WARNING if n_failed else logging.INFO, "%d of %d sign-up times failed to parse", n_failed, n_texts)
     return n_failed
@@ -113,6 +114,6 @@ def period_signups_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_signup_times_query(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_signup_times(Tables.from_folder(spark, folder))
-    report_parse_failures(parsed)
-    return parsed
+    tables = Tables.from_folder(spark, folder)
+    report_parse_failures(tables)
+    return parse_signup_times(tables)

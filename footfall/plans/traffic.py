@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import day_of, last_month_bounds, month_start, time_slot, week_start, within
 from footfall.functions.measures import total, total_amount, zero_filled
+from footfall.operators.frames import one_row
 from footfall.operators.members import without_frozen
 from footfall.operators.sales import PAID, SOLD_AT, once_each, per_member, purchase_rows
 from footfall.operators.sequences import with_session
@@ -91,7 +92,7 @@ def month_to_date_backfill(tables: Tables, weeks: Period) -> DataFrame:
     period_ends = each_date(week_ends[0], weeks.end, WEEKLY).alias("period_end")
     bounds = last_month_bounds(F.date_sub("period_end", 7), F.col("period_end"))
     range_days = (
-        tables.spark.range(0, 1, 1, 1)
+        one_row(tables.spark)
         .select(period_ends)
         .withColumns(bounds)
         .withColumn("day", each_date(F.col("last_month_start"), F.date_sub("period_end", 1)))

@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Parquet grows about fourfold as shuffled rows, so this much of it fills a task's memory comfortably.
+_INPUT_PER_PARTITION = 128 * 2**20
+
 
 def open_session(app_name: str = "footfall", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with ``settings``, and fill in the recommended ones where nobody set them."""
@@ -33,6 +36,16 @@ def open_session(app_name: str = "footfall", settings: Mapping[str, str] | None
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for this much Parquet, unless somebody has chosen their number.
+
+    Adaptive execution merges partitions that turn out small but never adds any, so this errs on the high side.
+    """
+    first_guess = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if all(spark.conf.get(name, None) is None for name in (first_guess, "spark.sql.shuffle.partitions")):
+        spark.conf.set(first_guess, max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_PER_PARTITION))
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

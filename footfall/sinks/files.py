@@ -25,7 +25,11 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isDirectory()
 
-    def names(self, prefix: str) -> list[str]:
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)

@@ -35,3 +35,5 @@ CSV = FileFormat(
     write_options=_CSV_DIALECT,
     read_options={**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff", "enforceSchema": False, "mode": "FAILFAST"},
 )
+
+FORMATS = {file_format.source: file_format for file_format in (PARQUET, CSV)}

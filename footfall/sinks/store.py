@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from footfall.functions.predicates import holds
 from footfall.operators.frames import column_named, distinct_values, having_keys, lacking_keys, stacked
 from footfall.sinks.files import Location
-from footfall.sinks.formats import PARQUET, FileFormat
+from footfall.sinks.formats import FORMATS, PARQUET, FileFormat
 
 Partitions = Collection[date | int | str | None]
 
@@ -44,6 +44,7 @@ class Dataset:
         columns: The schema as DDL. With it, rows are cast to it, and the dataset reads as empty until written.
         key: With a key, a row replaces any row with that key from an earlier revision.
         partition_by: A date or integer column that divides the files. All rows of a key must agree in it.
+        file_format: How to write it. A store remembers that, so a reader need not know.
     """
 
     name: str
@@ -61,6 +62,9 @@ class Listing:
         self.root = root
         self.datasets = datasets
 
+    def __contains__(self, dataset: Dataset) -> bool:
+        return dataset.name in self.datasets
+
     def read(
         self, dataset: Dataset, partitions: Partitions | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
@@ -105,7 +109,7 @@ class Listing:
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
     def _schema(self, dataset: Dataset) -> StructType:
-        if dataset.name in self.datasets:
+        if dataset in self:
             return StructType.fromJson(self.datasets[dataset.name]["schema"])
         if dataset.columns:
             return StructType.fromDDL(dataset.columns)
@@ -118,10 +122,11 @@ class Listing:
         if not folders:
             blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*blanks).limit(0)
-        reader = self.spark.read.schema(schema).options(**dataset.file_format.read_options)
+        file_format = FORMATS[self.datasets[dataset.name]["format"]]
+        reader = self.spark.read.schema(schema).options(**file_format.read_options)
         if dataset.key or dataset.partition_by:
             reader = reader.option("basePath", self.root.path)
-        return reader.load([f"{self.root.path}/{folder}" for folder in folders], dataset.file_format.source)
+        return reader.load([f"{self.root.path}/{folder}" for folder in folders], file_format.source)
 
     def _visible(self, dataset: Dataset, scanned: DataFrame) -> DataFrame:
         rows = scanned.where(~F.col(_REMOVED)) if dataset.key else scanned
@@ -249,7 +254,11 @@ class Revision(Listing):
         written = [folder]
         if dataset.partition_by:
             written = [f"{folder}/{name}" for name in (self.root / folder).names(f"{dataset.partition_by}=")]
-        self.datasets[dataset.name] = {"schema": schema.jsonValue(), "folders": kept + written}
+        self.datasets[dataset.name] = {
+            "format": dataset.file_format.source,
+            "schema": schema.jsonValue(),
+            "folders": kept + written,
+        }
         self.changed.append(dataset)
         return written
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sinks.files import Location
-from footfall.sources.schemas import SCHEMAS
+from footfall.sources.schemas import SCHEMAS, conform
 
 
 @dataclass(frozen=True)
@@ -26,15 +26,15 @@ class Feeds:
     poll_every: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark skips a file that is a week older than the newest, but a late file must still count.
-        reader = reader.option("maxFileAge", "36500d")
         table = Location(self.spark, self.folder) / f"{name}.parquet"
         if not table.exists():
             raise FileNotFoundError(table.path)
-        if table.is_folder():
-            return reader.parquet(table.path)
+        # Under a declared schema a missing column would read as null, so the files already there are checked first.
+        if any(not entry.startswith(("_", ".")) for entry in table.names()):
+            conform(self.spark.read.parquet(table.path), name)
+        # By default Spark skips a file that is a week older than the newest, but a late file must still count.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream needs a folder or a pattern, so a single file is named by a pattern that matches only itself.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.parquet(table.path if table.is_folder() else f"{self.folder}/{{{name}}}.parquet")

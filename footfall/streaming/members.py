@@ -50,7 +50,7 @@ def follow_signups(feeds: Feeds, store: Store, rules: Rules = DEFAULT_RULES) ->
 
 def follow_frozen_list(feeds: Feeds, tables: Tables, store: Store) -> StreamingQuery:
     """Keep ``FROZEN_LIST``: the members who are frozen by their last change or, without one, on file."""
-    if FROZEN_LIST.name not in store.datasets:
+    if FROZEN_LIST not in store:
         with store.revise() as first:
             first.replace(FROZEN_LIST, frozen_on_file(tables["members"]))
 

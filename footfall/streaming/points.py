@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.dates import day_of, interval, month_start
 from footfall.functions.measures import total
 from footfall.operators.frames import distinct_values, stacked
-from footfall.operators.sales import SOLD_AT, purchase_rows
+from footfall.operators.sales import SOLD_AT, once_each, purchase_rows
 from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
@@ -56,7 +56,8 @@ def follow_points(feeds: Feeds, store: Store) -> StreamingQuery:
         grant_months = {*sale_months, *((month + timedelta(31)).replace(day=1) for month in sale_months)}
         touched = batch.select("sales_id").distinct()
         stored = store.read(MATCHED_PURCHASES, sale_months, touched).select(*_PURCHASE)
-        affected = stored.unionByName(batch.where(F.col(SOLD_AT).isNotNull()).select(*_PURCHASE)).distinct()
+        arriving = batch.where(F.col(SOLD_AT).isNotNull()).select(*_PURCHASE)
+        affected = once_each(stored.unionByName(arriving), "member_id", SOLD_AT)
         matched = match_grants(affected, revision.read(GRANTS, grant_months))
         revision.upsert(MATCHED_PURCHASES, matched.withColumn("month", month_start(SOLD_AT)))
 

@@ -14,7 +14,7 @@ from footfall.operators.sales import PAID, SOLD_AT, per_member, purchase_rows, r
 from footfall.operators.shops import at_reported_malls, under_report_names
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sinks.scratch import cached, scratch_store
-from footfall.sinks.store import Dataset, Listing, Revision, Store
+from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.sources.tables import Tables
 from footfall.streaming.landing import first_deliveries
@@ -63,46 +63,51 @@ def follow_mall_weeks(feeds: Feeds, tables: Tables, store: Store, rules: Rules =
 
 
 def follow_shop_totals(feeds: Feeds, tables: Tables, store: Store) -> StreamingQuery:
-    """Keep ``SHOP_TOTALS`` from sales and member changes: a freeze withdraws a member's history, a release restores it.
+    """Keep ``SHOP_TOTALS``: each shop's lifetime figures, from the streams of sales and of member changes.
 
-    A batch takes out what the members it names contributed before it, and puts in what they contribute after it.
+    A freeze withdraws a member's whole history and a release restores it. So a batch takes out all that the members
+    it names contributed before it, and puts in what they contribute after it.
     """
-    if MEMBER_STATUS.name not in store.datasets:
+    if MEMBER_STATUS not in store:
         with store.revise() as first:
             first.replace(MEMBER_STATUS, frozen_on_file(tables["members"]))
-    sales = purchase_rows(feeds["shop_sales"], having=["shop_id"]).select("sales_id", "shop_id", "member_id", SOLD_AT, PAID)
-    changes = feeds["member_changes"].select(
-        "member_id", "changed_datetime", "change_id", F.when(~is_deletion(), F.col("status")).alias("status")
-    )
+    purchases = purchase_rows(feeds["shop_sales"], having=["shop_id"])
+    sales = purchases.select("sales_id", "shop_id", "member_id", SOLD_AT, PAID)
+    status = F.when(~is_deletion(), F.col("status")).alias("status")
+    changes = feeds["member_changes"].select("member_id", "changed_datetime", "change_id", status)
 
     def apply(batch: DataFrame, revision: Revision) -> None:
-        is_sale = F.col("sales_id").isNotNull()
-        _record_purchases(batch.where(is_sale).select(*sales.columns), revision)
+        is_sale, touched = F.col("sales_id").isNotNull(), batch.select("member_id").distinct()
         _record_statuses(batch.where(~is_sale).select(*changes.columns), revision)
-        touched = batch.select("member_id").distinct()
-        before, after = _contribution(store, touched), _contribution(revision, touched)
-        withdrawn = before.withColumns({name: -F.col(name) for name in before.columns if name != "shop_id"})
-        totals = added_up([store.read(SHOP_TOTALS), withdrawn, after], ["shop_id"])
-        revision.replace(SHOP_TOTALS, totals.where(F.col("cum_transactions") > 0))
+        with (
+            first_deliveries(batch.where(is_sale).select(*sales.columns), revision) as fresh,
+            cached(_with_purchases(store.read(MEMBER_LEDGER, matching=touched), fresh)) as ledger,
+        ):
+            revision.upsert(MEMBER_LEDGER, ledger.where(F.col("transactions") > F.col("transactions_before")))
+            was = ledger.withColumns({name: F.col(f"{name}_before") for name in ("amount", "transactions")})
+            before = _contribution(was.where(F.col("transactions") > 0), store.read(MEMBER_STATUS, matching=touched))
+            after = _contribution(ledger, revision.read(MEMBER_STATUS, matching=touched))
+            withdrawn = before.withColumns({name: -F.col(name) for name in before.columns if name != "shop_id"})
+            totals = added_up([store.read(SHOP_TOTALS), withdrawn, after], ["shop_id"])
+            revision.replace(SHOP_TOTALS, totals.where(F.col("cum_transactions") > 0))
 
     return follow(feeds, stacked([sales, changes]), store, apply)
 
 
-def _record_purchases(sales: DataFrame, revision: Revision) -> None:
-    with first_deliveries(sales, revision) as fresh:
-        added = per_member(fresh, "shop_id")
-        stored = revision.read(MEMBER_LEDGER, matching=added.select(*MEMBER_LEDGER.key))
-        revision.upsert(MEMBER_LEDGER, added_up([stored, added], MEMBER_LEDGER.key))
-
-
 def _record_statuses(changes: DataFrame, revision: Revision) -> None:
     known = revision.read(MEMBER_STATUS, matching=changes.select("member_id").distinct()).unionByName(changes)
     latest = known.groupBy("member_id").agg(F.max(F.struct("changed_datetime", "change_id", "status")).alias("latest"))
     revision.upsert(MEMBER_STATUS, latest.select("member_id", "latest.*"))
 
 
-def _contribution(state: Listing, members: DataFrame) -> DataFrame:
-    ledger, statuses = (state.read(dataset, matching=members) for dataset in (MEMBER_LEDGER, MEMBER_STATUS))
+def _with_purchases(ledger: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The ledger rows with ``purchases`` added, and their earlier values in columns that end in ``_before``."""
+    earlier = ledger.withColumns({f"{name}_before": F.col(name) for name in ("amount", "transactions")})
+    added = purchases.select(*MEMBER_LEDGER.key, F.col(PAID).alias("amount"), F.lit(1).alias("transactions"))
+    return added_up([earlier, added], MEMBER_LEDGER.key)
+
+
+def _contribution(ledger: DataFrame, statuses: DataFrame) -> DataFrame:
     return rolled_up(without_frozen(ledger, statuses), "shop_id", prefix="cum_")
 
 

@@ -107,8 +107,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         (number, member(), pick("IUUUDd"), source(), status(), pick(SIGNUP_TEXTS), time())
         for number in chance.sample(range(1000), 120)
     ]
+    amended = [sales_id for sales_id, *_ in sales[:30] if sales_id >= 0]
     lines = [
-        f" {pick([pick(sales[:30])[0], 10**6 + chance.randrange(20)])} ,007,{pick(['', ' ', 3])},"
+        f" {pick([pick(amended), 10**6 + chance.randrange(20)])} ,007,{pick(['', ' ', 3])},"
         f"{time():%F %T},{pick(['1', '-0.5', '99999999999999.9999'])},{pick(['', '2.25 '])}"
         for _ in range(90)
     ]

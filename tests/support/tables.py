@@ -11,7 +11,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.sources.schemas import SCHEMAS
 
@@ -26,18 +28,30 @@ def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
 
 
 def deliver(folder: Path | str, name: str, rows: Rows) -> None:
-    """Add one file to a table. Times may be ISO text, amounts plain numbers, and trailing nulls left out."""
-    schema = to_arrow_schema(SCHEMAS[name])
-    records = [{field.name: _typed(value, field.type) for field, value in zip_longest(schema, row)} for row in rows]
+    """Add one file to a table. It is hidden until it is whole, as a running stream requires."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow_table(SCHEMAS[name], rows), target / "_arriving")
+    (target / "_arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
+
+
+def frame_of(spark: SparkSession, columns: str, rows: Rows) -> DataFrame:
+    """A DataFrame whose ``columns`` are given as DDL, or as the name of one of the programme's tables."""
+    schema = SCHEMAS[columns] if columns in SCHEMAS else StructType.fromDDL(columns)
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def _arrow_table(schema: StructType, rows: Rows) -> pa.Table:
+    """Times may be ISO text, amounts plain numbers, and trailing nulls left out."""
+    fields = to_arrow_schema(schema)
+    records = [{field.name: _typed(value, field.type) for field, value in zip_longest(fields, row)} for row in rows]
+    return pa.Table.from_pylist(records, fields)
+
+
 def _typed(value: object, kind: pa.DataType) -> object:
     if isinstance(value, str) and pa.types.is_timestamp(kind):
         return at(value)
