@@ -73,8 +73,10 @@ PLANS: list[Callable] = [
     coupons.non_coupon_sales,
     coupons.fully_couponed_sales,
     coupons.coupon_share_by_mall,
+    coupons.coupon_uptake,
     points.points_issued_and_redeemed,
     points.member_points_ledger,
+    points.points_ageing,
     points.points_reconciliation,
     spending.sales_rollup,
     spending.ticket_percentiles,
@@ -89,6 +91,7 @@ PLANS: list[Callable] = [
     freezes.frozen_member_sales,
     freezes.freeze_restatement,
     audits.report_reconciliation,
+    audits.refund_audit,
     audits.late_sales_audit,
     audits.orphan_key_audit,
     audits.source_column_profile,

@@ -124,8 +124,8 @@ def _run(spark: SparkSession, options: Namespace, values: dict[str, object]) ->
     }
 
     def call(function: Callable) -> object:
-        takes = inspect.signature(function).parameters.keys()
-        return function(**{name: inputs[name]() if name in inputs else values[name] for name in takes & (inputs | values)})
+        takes = inspect.signature(function).parameters.keys() & (inputs | values)
+        return function(**{name: inputs[name]() if name in inputs else values[name] for name in takes})
 
     result = call(options.function)
     if isinstance(result, StreamingQuery):

@@ -42,7 +42,8 @@ def labels_by_run_date_query(spark: SparkSession, folder: str, days: int = 7) ->
     """The month labels that the tenant report carries if it is run on the morning after each trading day."""
     ends = _transactions(spark, folder, F.date_add(day_of(SOLD_AT), 1).alias("period_end")).drop("n_transaction")
     labelled = ends.withColumns(last_month_bounds(F.date_sub("period_end", days), F.col("period_end")))
-    return labelled.withColumns({"current_month_start": F.col("last_month_end"), "current_month_end": F.col("period_end")})
+    current_month = {"current_month_start": F.col("last_month_end"), "current_month_end": F.col("period_end")}
+    return labelled.withColumns(current_month)
 
 
 def _transactions(spark: SparkSession, folder: str, by: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from footfall.operators.members import without_frozen
 from footfall.operators.sales import PAID, SOLD_AT, counted_sales, per_member, rolled_up, with_copy_count
 from footfall.operators.shops import at_reported_malls
 from footfall.periods import Period
-from footfall.plans.mall_report import counted_grants, sales_report
+from footfall.plans.mall_report import counted_grants, dated_sales_report
 from footfall.presets import IDLE_WEEK, REPORT_WEEK
 from footfall.rules import DEFAULT_RULES
 from footfall.sources.tables import Tables
@@ -56,7 +56,7 @@ def chosen_mall_reports_query(
 ) -> DataFrame:
     """The mall reports of any periods below each other. One without a sale adds no rows, whatever came before it."""
     tables = Tables.from_folder(spark, folder)
-    return stacked(sales_report(tables, period).select(F.lit(period.end).alias("period_end"), "*") for period in periods)
+    return stacked(dated_sales_report(tables, period) for period in periods)
 
 
 def _buyers(tables: Tables, sold_when: Column, name: str) -> DataFrame:

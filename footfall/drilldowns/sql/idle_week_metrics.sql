@@ -1,11 +1,13 @@
 -- uses: unfrozen_sales, readmitted_sales
 WITH ranged AS (
-  SELECT 'last' AS range, * FROM (FROM unfrozen_sales WHERE transaction_datetime < '2016-04-02' UNION FROM readmitted_sales)
+  SELECT 'last' AS range, *
+  FROM (FROM unfrozen_sales WHERE transaction_datetime < '2016-04-02' UNION FROM readmitted_sales)
   UNION ALL
   SELECT 'current', * FROM unfrozen_sales
   WHERE transaction_datetime >= '2016-04-02' AND transaction_datetime < '2016-04-09'
   UNION ALL
-  SELECT 'cum', * FROM (FROM unfrozen_sales WHERE transaction_datetime < '2016-04-09' UNION FROM readmitted_sales)
+  SELECT 'cum', *
+  FROM (FROM unfrozen_sales WHERE transaction_datetime < '2016-04-09' UNION FROM readmitted_sales)
 )
 SELECT shop_id,
        count(DISTINCT member_id) FILTER (range = 'last') AS last_unique_purchaser,

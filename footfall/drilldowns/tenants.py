@@ -37,7 +37,8 @@ def idle_week_metrics_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_shop_metrics_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
     """The nine measures with the report's spacer columns and period labels."""
-    return shop_period_metrics_query(spark, folder, period).select("shop_id", *spaced_measures(), *period_labels(period))
+    metrics = shop_period_metrics_query(spark, folder, period)
+    return metrics.select("shop_id", *spaced_measures(), *period_labels(period))
 
 
 def shop_totals_on_previous_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:

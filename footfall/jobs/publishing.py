@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType, LongType
 from footfall.functions.measures import TOTAL_AMOUNT, total_amount
 from footfall.operators.frames import stacked
 from footfall.periods import Month, Period, as_date
-from footfall.plans.mall_report import sales_report, warn_of_duplicate_grants
+from footfall.plans.mall_report import dated_sales_report, sales_report, warn_of_duplicate_grants
 from footfall.plans.signups import member_report
 from footfall.plans.tenant_report import tenant_report
 from footfall.presets import ALL_WEEKS, REPORT_WEEK
@@ -78,7 +78,11 @@ def publish_reports(
     store = Archive(tables.spark, output)[run_date]
     plans = {Dataset(prefix + name, file_format=file_format): plan for name, plan in REPORTS.items()}
     with store.revise(**{f"{prefix}period": str(period)}) as revision:
-        side_by_side(tables.spark, lambda dataset: revision.replace(dataset, plans[dataset](tables, period, rules)), plans)
+
+        def write(dataset: Dataset) -> None:
+            revision.replace(dataset, plans[dataset](tables, period, rules))
+
+        side_by_side(tables.spark, write, plans)
     warn_of_duplicate_grants(tables, period)
     log.info("Published the reports for %s in %s; finished at %s", period, store.path, f"{datetime.now():%F %T}")
     return {dataset.name: store.read(dataset) for dataset in plans}
@@ -107,7 +111,7 @@ def file_mall_report(
     tables: Tables, archive: Archive, run_date: date, period: Period, rules: Rules = DEFAULT_RULES
 ) -> None:
     """File the period's mall report under the run date. It replaces that date's report, even if it has no rows."""
-    report = sales_report(tables, period, rules).select(F.lit(period.end).alias("period_end"), "*")
+    report = dated_sales_report(tables, period, rules)
     with archive[run_date].revise() as revision:
         revision.replace(FILED_MALL_REPORT, report)
 

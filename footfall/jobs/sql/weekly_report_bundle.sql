@@ -16,7 +16,8 @@ WITH totals AS (
   UNION ALL
   SELECT 'tenant_report' AS report, * FROM (
     UNPIVOT (
-      SELECT count(*) AS n_rows, CAST(coalesce(sum(COLUMNS('^[a-z]+_(unique_purchaser|amount|transactions)$')), 0) AS DECIMAL(28,4))
+      SELECT count(*) AS n_rows,
+             CAST(coalesce(sum(COLUMNS('^[a-z]+_(unique_purchaser|amount|transactions)$')), 0) AS DECIMAL(28,4))
       FROM tenant_report
     ) ON COLUMNS(* EXCLUDE n_rows) INTO NAME column_name VALUE total
   )

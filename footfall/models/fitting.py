@@ -47,7 +47,9 @@ def load_model(store: Store) -> PipelineModel:
     return PipelineModel.load(f"{store.path}/model")
 
 
-def _fit(learner: Estimator, examples: DataFrame, features: Sequence[str], label: Column, weight: Column) -> PipelineModel:
+def _fit(
+    learner: Estimator, examples: DataFrame, features: Sequence[str], label: Column, weight: Column
+) -> PipelineModel:
     """Two faint prior observations give a defined, neutral model where there is too little history to learn from."""
     columns = [*features, label.cast("double").alias("label"), weight.cast("double").alias("weight")]
     outcome = F.col("id").cast("double")

@@ -19,7 +19,7 @@ BASELINE_DAYS = 28
 # A mall's own weekday pattern counts as much as that of all malls once it rests on this many purchases.
 _POOLED_PATTERN_WEIGHT = 1000
 
-# Days of history whose spread it takes for a trend to be believed by half.
+# A trend is believed by half when the days it rests on have this standard deviation, and hardly at all below.
 _TREND_CAUTION_DAYS = 14
 
 
@@ -33,36 +33,46 @@ def mall_traffic_forecast(tables: Tables, period: Period, half_life_days: float
     """
     rows = at_malls(purchase_rows(tables["shop_sales"]).where(before(SOLD_AT, period.end)), tables)
     counts = once_each(rows, "mall_id", day_of(SOLD_AT).alias("mydate")).groupBy("mall_id", "mydate").count()
-    day, seen = F.col("day"), F.col("seen")
-    days = (
-        fill_gaps(counts.withColumnRenamed("count", "actual"), ["mall_id"], "mydate", last=period.last_day)
-        .withColumns({"day": F.datediff("mydate", F.lit(period.start)), "weekday": F.dayofweek("mydate")})
-        .withColumn("seen", F.when(day < 0, F.col("actual")))
-    )
+    series = fill_gaps(counts.withColumnRenamed("count", "actual"), ["mall_id"], "mydate", last=period.last_day)
+    # Days are numbered from the start of the period. Only the counts in "seen" may be learned from.
+    day = F.datediff("mydate", F.lit(period.start))
+    days = series.withColumns({"day": day, "seen": F.when(day < 0, F.col("actual"))})
 
-    mall, mall_weekday = Window.partitionBy("mall_id"), Window.partitionBy("mall_id", "weekday")
-    weekday = Window.partitionBy("weekday")
-    days = days.withColumn("usual", F.when(day < 0, F.avg(seen).over(mall)))
-    pooled = F.coalesce(ratio(F.sum(seen).over(weekday), F.sum("usual").over(weekday)), F.lit(1.0))
-    own, expected = (F.coalesce(F.sum(name).over(mall_weekday), F.lit(0)) for name in ("seen", "usual"))
-    days = days.withColumn("factor", (own + _POOLED_PATTERN_WEIGHT * pooled) / (expected + _POOLED_PATTERN_WEIGHT))
-
-    weight = F.when(day < 0, F.pow(F.lit(2.0), day / half_life_days) * F.col("factor"))
-    adjusted = ratio(seen, "factor")
-    moments = {"day": day, "square": day.cast("double") * day, "level": adjusted, "product": day * adjusted}
-    days = days.withColumns(
-        {f"mean_{name}": ratio(F.sum(weight * value).over(mall), F.sum(weight).over(mall)) for name, value in moments.items()}
-    )
-    mean_day, mean_level = F.col("mean_day"), F.col("mean_level")
-    spread = F.col("mean_square") - mean_day * mean_day + _TREND_CAUTION_DAYS**2
-    line = mean_level + (F.col("mean_product") - mean_day * mean_level) / spread * (day - mean_day)
-    baseline = F.sum(F.when(day >= -BASELINE_DAYS, seen)).over(mall) / BASELINE_DAYS
-    forecast = F.greatest(line * F.col("factor"), F.lit(0.0))
-    return days.select("mall_id", "mydate", forecast.alias("forecast"), baseline.alias("baseline"), "actual").where(
-        (F.col("mydate") >= period.start) & F.col("baseline").isNotNull()
+    recent = F.when(F.col("day") >= -BASELINE_DAYS, F.col("seen"))
+    return (
+        _with_trend_line(_with_weekday_factor(days), half_life_days)
+        .withColumn("forecast", F.greatest(F.col("line") * F.col("factor"), F.lit(0.0)))
+        .withColumn("baseline", F.sum(recent).over(Window.partitionBy("mall_id")) / BASELINE_DAYS)
+        .where((F.col("day") >= 0) & F.col("baseline").isNotNull())
+        .select("mall_id", "mydate", "forecast", "baseline", "actual")
     )
 
 
+def _with_weekday_factor(days: DataFrame) -> DataFrame:
+    """Add ``factor``: how busy the weekday is at the mall, drawn towards all malls' pattern where data is thin."""
+    usual = F.when(F.col("day") < 0, F.avg("seen").over(Window.partitionBy("mall_id")))
+    everywhere, here = Window.partitionBy("weekday"), Window.partitionBy("weekday", "mall_id")
+    pooled = F.coalesce(ratio(F.sum("seen").over(everywhere), F.sum("usual").over(everywhere)), F.lit(1.0))
+    observed = F.coalesce(F.sum("seen").over(here), F.lit(0)) + _POOLED_PATTERN_WEIGHT * pooled
+    expected = F.coalesce(F.sum("usual").over(here), F.lit(0)) + _POOLED_PATTERN_WEIGHT
+    with_weekday = days.withColumns({"weekday": F.dayofweek("mydate"), "usual": usual})
+    return with_weekday.withColumn("factor", observed / expected)
+
+
+def _with_trend_line(days: DataFrame, half_life_days: float) -> DataFrame:
+    """Add ``line``: the mall's weighted least-squares line through its counts with the weekday taken out."""
+    mall = Window.partitionBy("mall_id")
+    x, y = F.col("day").cast("double"), ratio("seen", "factor")
+    weight = F.when(x < 0, F.pow(F.lit(2.0), x / half_life_days) * F.col("factor"))
+    means = {
+        f"mean_{name}": ratio(F.sum(weight * value).over(mall), F.sum(weight).over(mall))
+        for name, value in {"x": x, "y": y, "xx": x * x, "xy": x * y}.items()
+    }
+    mean_x, mean_y, mean_xx, mean_xy = map(F.col, means)
+    slope = (mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x + _TREND_CAUTION_DAYS**2)
+    return days.withColumns(means).withColumn("line", mean_y + slope * (x - mean_x))
+
+
 def mall_traffic_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast the last two weeks of sales."""
     return mall_traffic_forecast(Tables.from_folder(spark, folder), Period.ending(ALL_WEEKS.end, 14))

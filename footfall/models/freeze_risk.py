@@ -18,8 +18,9 @@ from footfall.sources.tables import Tables
 def buying_patterns(sales: DataFrame) -> DataFrame:
     """Per member, the marks of purchases booked for their points: runs at one shop, and invoices in whole hundreds."""
     rows = purchase_rows(sales, having=["member_id"])
+    in_whole_hundreds = (F.col(INVOICED) % 100 == 0).alias("even")
     shop_days = (
-        once_each(rows, "member_id", "shop_id", day_of(SOLD_AT).alias("day"), (F.col(INVOICED) % 100 == 0).alias("even"))
+        once_each(rows, "member_id", "shop_id", day_of(SOLD_AT).alias("day"), in_whole_hundreds)
         .groupBy("member_id", "shop_id", "day")
         .agg(F.count("*").alias("n_purchases"), F.count_if("even").alias("n_even"))
     )

@@ -61,7 +61,7 @@ def train_lapse_model(tables: Tables, store: Store, period: Period) -> PipelineM
 
 
 def predict_lapses(tables: Tables, model: PipelineModel, period: Period) -> DataFrame:
-    """Each earlier buyer's ``lapse_probability`` for the period, and whether they have ``lapsed`` by the data so far."""
+    """Each earlier buyer's ``lapse_probability`` for the period, and whether they have ``lapsed`` so far."""
     scored = model.transform(buyer_histories(tables, period).withColumns(_lapse_features()))
     return scored.select("member_id", probability().alias("lapse_probability"), _lapsed().alias("lapsed"))
 

@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = layers.pop()
     for finer in reversed(layers):
         coarser = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        labels = lookup(finer, coarser, "component").select("node", F.coalesce("merged", "component").alias("component"))
+        linked = lookup(finer, coarser, "component")
+        labels = linked.select("node", F.coalesce("merged", "component").alias("component"))
     return materialize(labels) if layers else labels
 
 

@@ -74,7 +74,9 @@ class Period:
         precedes it; otherwise it is the whole month before. Only month numbers are compared, not years.
         """
         before = Month.before(self.start)
-        return Period(before.start, before.end) if self.start.month == self.end.month else Period(before.end, self.start)
+        if self.start.month == self.end.month:
+            return Period(before.start, before.end)
+        return Period(before.end, self.start)
 
     @property
     def current_month(self) -> Period:

@@ -52,8 +52,8 @@ def mall_buyer_overlap(tables: Tables, as_of: date) -> DataFrame:
     malls = buyers.groupBy(F.col("mall_id").alias("mall")).agg(F.count("*").alias("buyers"))
     shared = shared_owners(buyers, "member_id", "mall_id", "since").toDF("mall_a", "mall_b", "n_common", "n_first_at_a")
     pairs = zero_filled(comparison_table(malls, "mall").join(shared, ["mall_a", "mall_b"], "left"))
-    jaccard = ratio("n_common", F.col("buyers_a") + F.col("buyers_b") - F.col("n_common"))
-    return pairs.select("mall_a", "mall_b", "buyers_a", "buyers_b", "n_common", jaccard.alias("jaccard"), "n_first_at_a")
+    jaccard = ratio("n_common", F.col("buyers_a") + F.col("buyers_b") - F.col("n_common")).alias("jaccard")
+    return pairs.select("mall_a", "mall_b", "buyers_a", "buyers_b", "n_common", jaccard, "n_first_at_a")
 
 
 def shop_moves(tables: Tables) -> DataFrame:

@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from footfall.functions.dates import day_of, week_start
-from footfall.functions.measures import TOTAL_AMOUNT, total, total_amount, zero_filled
-from footfall.functions.predicates import holds, is_real_mall
+from footfall.functions.dates import day_of, week_start, within
+from footfall.functions.measures import TOTAL_AMOUNT, ratio, total, total_amount, zero_filled
+from footfall.functions.predicates import holds, is_invoiced, is_real_mall
 from footfall.operators.frames import column_named, one_row, stacked
+from footfall.operators.members import without_frozen
 from footfall.operators.ranking import stratified_sample
-from footfall.operators.sales import PAID, SOLD_AT, counted_sales, once_each, purchase_rows
-from footfall.operators.shops import active_links
+from footfall.operators.sales import INVOICED, PAID, SOLD_AT, counted_sales, once_each, purchase_rows
+from footfall.operators.shops import active_links, at_reported_malls
 from footfall.periods import Period
-from footfall.presets import REPORT_WEEK
+from footfall.presets import ALL_WEEKS, REPORT_WEEK
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.schemas import SCHEMAS
 from footfall.sources.tables import Tables
@@ -67,6 +68,26 @@ def report_reconciliation(tables: Tables, period: Period, rules: Rules = DEFAULT
     )
 
 
+def refund_audit(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How far the reports overstate each refunding shop's spend, since they drop refunds instead of netting them.
+
+    A refund is a negative invoice. Otherwise the rows count as they do in the mall report.
+    """
+    rows = tables["shop_sales"].where(within(SOLD_AT, period) & (F.col(INVOICED) != 0))
+    reported, net = total_amount(PAID, is_invoiced()), total_amount(PAID)
+    return (
+        without_frozen(at_reported_malls(rows, tables, rules), tables["members"])
+        .groupBy("mall_id", "shop_id")
+        .agg(
+            F.count_if(~is_invoiced()).alias("n_refunds"),
+            reported.alias("reported_amount"),
+            net.alias("net_amount"),
+            ratio(reported - net, reported).alias("overstated_share"),
+        )
+        .where(F.col("n_refunds") > 0)
+    )
+
+
 def late_sales_audit(tables: Tables) -> DataFrame:
     """By shop and week, the purchases that reached the database after that week's report had been run."""
     rows = purchase_rows(tables["shop_sales"], having=["shop_id"])
@@ -168,6 +189,10 @@ def report_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
     return report_reconciliation(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
+def refund_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    return refund_audit(Tables.from_folder(spark, folder), ALL_WEEKS)
+
+
 def late_sales_audit_query(spark: SparkSession, folder: str) -> DataFrame:
     return late_sales_audit(Tables.from_folder(spark, folder))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import week_start, within
-from footfall.functions.measures import total_amount
+from footfall.functions.dates import day_of, month_start, week_start, within
+from footfall.functions.measures import ratio, total_amount
 from footfall.functions.predicates import holds
 from footfall.operators.frames import lookup
 from footfall.operators.members import without_frozen
@@ -62,6 +62,23 @@ def coupon_share_by_mall(tables: Tables) -> DataFrame:
     )
 
 
+def coupon_uptake(tables: Tables) -> DataFrame:
+    """For each month of issue and price in points, how many coupons were redeemed, and how soon."""
+    waited = F.datediff(day_of("coupon_redeem_datetime"), day_of("issue_datetime"))
+    return (
+        tables["coupons"]
+        .where(F.col("issue_datetime").isNotNull())
+        .groupBy(month_start("issue_datetime").alias("issue_month"), "point_cost")
+        .agg(
+            F.count("*").alias("n_issued"),
+            F.count(waited).alias("n_redeemed"),
+            F.count_if(waited <= 7).alias("n_within_7_days"),
+            ratio(F.count(waited), F.count("*")).alias("redemption_rate"),
+            F.median(waited).alias("median_wait_days"),
+        )
+    )
+
+
 def _couponed_sale_ids(tables: Tables, period: Period) -> DataFrame:
     return coupon_redemptions(tables, period).select(F.col("redeem_sales_id").alias("sales_id")).distinct()
 
@@ -80,3 +97,7 @@ def fully_couponed_sales_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def coupon_share_by_mall_query(spark: SparkSession, folder: str) -> DataFrame:
     return coupon_share_by_mall(Tables.from_folder(spark, folder))
+
+
+def coupon_uptake_query(spark: SparkSession, folder: str) -> DataFrame:
+    return coupon_uptake(Tables.from_folder(spark, folder))

@@ -14,6 +14,7 @@ from footfall.operators.pairs import comparison_table
 from footfall.operators.sales import PAID, SOLD_AT, purchase_rows
 from footfall.operators.shops import at_malls
 from footfall.plans.spending import TICKET_QUANTILES
+from footfall.sources.schemas import AMOUNT
 from footfall.sources.tables import Tables
 
 # A theta sketch keeps the 2^14 smallest hashes of its members. It is exact up to that many, has a standard error
@@ -58,15 +59,27 @@ def approx_category_reach(tables: Tables) -> DataFrame:
 def approx_ticket_quantiles(tables: Tables, rank_error: float = 0.001) -> DataFrame:
     """The median and upper quantiles of the amount paid on each shop's invoiced rows.
 
-    Each is an amount that occurs at the shop, at most ``rank_error`` of its rows away from the true position.
+    Each is an amount that occurs at the shop, at most ``rank_error`` of its rows away from the true position. The
+    sketch keeps 15 digits, which suffices for any real amount; a longer one is exact if it is the shop's extreme.
     """
     shares = [float(share) for share in TICKET_QUANTILES.values()]
+
+    def as_amount(estimate: Column) -> Column:
+        extremes = [F.when(estimate == F.col(name).cast("double"), F.col(name)) for name in ("lowest", "highest")]
+        return F.coalesce(*extremes, estimate.try_cast(AMOUNT))
+
     return (
         tables["shop_sales"]
         .where(is_invoiced() & F.col("shop_id").isNotNull() & F.col(PAID).isNotNull())
         .groupBy("shop_id")
-        .agg(F.count("*").alias("n_rows"), F.percentile_approx(PAID, shares, ceil(1 / rank_error)).alias("found"))
-        .select("shop_id", "n_rows", *[F.col("found")[at].alias(name) for at, name in enumerate(TICKET_QUANTILES)])
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(PAID).alias("lowest"),
+            F.max(PAID).alias("highest"),
+            F.percentile_approx(F.col(PAID).cast("double"), shares, ceil(1 / rank_error)).alias("estimates"),
+        )
+        .withColumns({name: as_amount(F.col("estimates")[at]) for at, name in enumerate(TICKET_QUANTILES)})
+        .select("shop_id", "n_rows", *TICKET_QUANTILES)
     )
 
 

@@ -49,6 +49,11 @@ def sales_report(
     return laid_out(by_mall).orderBy("mall_name")
 
 
+def dated_sales_report(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``sales_report`` with its ``period_end`` in front, for keeping beside those of other periods."""
+    return sales_report(tables, period, rules).select(F.lit(period.end).alias("period_end"), "*")
+
+
 def counted_grants(tables: Tables, period: Period) -> DataFrame:
     """The period's grants of points on a sale, except those to frozen members."""
     return without_frozen(_grants_on_sales(tables, period), tables["members"])

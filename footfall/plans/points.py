@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import day_of, week_start
+from footfall.functions.dates import day_of, month_start, week_start
 from footfall.functions.measures import total
 from footfall.functions.predicates import holds, is_invoiced, is_non_shop
 from footfall.operators.members import with_frozen_flag, without_frozen
 from footfall.operators.sales import SOLD_AT, once_each
 from footfall.operators.series import WEEKLY, fill_gaps, running_total
 from footfall.operators.shops import with_mall_check
+from footfall.presets import REPORT_WEEK
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.tables import Tables
 
@@ -55,6 +58,32 @@ def member_points_ledger(tables: Tables) -> DataFrame:
     return balances.withColumn("lowest_balance", F.min("balance").over(so_far))
 
 
+def points_ageing(tables: Tables, as_of: date) -> DataFrame:
+    """The points that unfrozen members still hold, by the month they were earned in: what an expiry would cancel.
+
+    Points are used oldest first. A month whose grants add up to less than nothing, through refunds, uses up points
+    as a coupon does. A member who has used more than they earned holds nothing.
+    """
+    movements = point_movements(tables).where(F.col("member_id").isNotNull() & (F.col("mydate") < as_of))
+    months = movements.groupBy("member_id", month_start("mydate").alias("month_start")).agg(
+        F.greatest(total("earned"), F.lit(0)).alias("earned"),
+        (total("spent") - F.least(total("earned"), F.lit(0))).alias("used"),
+    )
+    member = Window.partitionBy("member_id")
+    left_by_then = F.sum("earned").over(member.orderBy("month_start")) - F.sum("used").over(member)
+    return (
+        without_frozen(months, tables["members"])
+        .withColumn("held", F.greatest(F.least("earned", left_by_then), F.lit(0)))
+        .where(F.col("earned") > 0)
+        .groupBy("month_start")
+        .agg(
+            total("earned").alias("points_earned"),
+            total("held").alias("points_held"),
+            F.count_if(F.col("held") > 0).alias("n_holders"),
+        )
+    )
+
+
 def points_reconciliation(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Account for every grant by week: ``reported`` in that week's mall report, or the first reason why not."""
     members = tables["members"]
@@ -92,5 +121,9 @@ def member_points_ledger_query(spark: SparkSession, folder: str) -> DataFrame:
     return member_points_ledger(Tables.from_folder(spark, folder))
 
 
+def points_ageing_query(spark: SparkSession, folder: str) -> DataFrame:
+    return points_ageing(Tables.from_folder(spark, folder), REPORT_WEEK.end)
+
+
 def points_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
     return points_reconciliation(Tables.from_folder(spark, folder))

@@ -23,8 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Parquet grows about fourfold as shuffled rows, so this much of it fills a task's memory comfortably.
-_INPUT_PER_PARTITION = 128 * 2**20
+# A shuffle carries a few columns of one table, so this much input makes a partition of a few hundred megabytes.
+_INPUT_PER_PARTITION = 512 * 2**20
 
 
 def open_session(app_name: str = "footfall", settings: Mapping[str, str] | None = None) -> SparkSession:

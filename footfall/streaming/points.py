@@ -27,7 +27,9 @@ MATCHED_PURCHASES = Dataset(
 
 # Grants are kept because their sale may be yet to come.
 GRANTS = Dataset(
-    "grants", "sales_id long, created_datetime timestamp_ntz, n_grants long, points long, month date", partition_by="month"
+    "grants",
+    "sales_id long, created_datetime timestamp_ntz, n_grants long, points long, month date",
+    partition_by="month",
 )
 
 _PURCHASE = ("sales_id", "member_id", SOLD_AT)

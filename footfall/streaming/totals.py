@@ -35,7 +35,9 @@ SHOP_TOTALS = Dataset(
 )
 # What each member has bought at each shop, frozen or not, so that it can be withdrawn and restored.
 MEMBER_LEDGER = Dataset(
-    "member_ledger", "shop_id long, member_id long, amount decimal(28,4), transactions long", key=("shop_id", "member_id")
+    "member_ledger",
+    "shop_id long, member_id long, amount decimal(28,4), transactions long",
+    key=("shop_id", "member_id"),
 )
 MEMBER_STATUS = Dataset(
     "member_status", "member_id long, changed_datetime timestamp_ntz, change_id long, status int", key=("member_id",)

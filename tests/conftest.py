@@ -14,7 +14,7 @@ from footfall.session import open_session
 from footfall.sinks.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.example import example_tables
-from tests.support.tables import write_tables
+from tests.support.tables import Rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -101,7 +101,11 @@ def example(spark: SparkSession, example_folder: str) -> Tables:
 @pytest.fixture
 def make_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Tables]:
     """The worked example with some tables replaced by lists of rows."""
-    return lambda **rows: Tables.from_folder(spark, write_tables(tmp_path_factory.mktemp("tables"), example_tables() | rows))
+
+    def make(**rows: Rows) -> Tables:
+        return Tables.from_folder(spark, write_tables(tmp_path_factory.mktemp("tables"), example_tables() | rows))
+
+    return make
 
 
 @pytest.fixture

@@ -87,7 +87,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     for sales_id in chance.sample(range(-70_000, 200_000), 900):
         sold, shop = time(), maybe(pick([*shop_ids, 7, 7, 7, 7, 144, 144, 999]))
         posted = maybe(sold + timedelta(days=pick([0, 0, 0, -1, 7, 40])))
-        sales.append((sales_id, shop, maybe(member()), maybe(sold), pick(_AMOUNTS), pick(_AMOUNTS), posted, pick(NAMES)))
+        sale = (sales_id, shop, maybe(member()), maybe(sold), pick(_AMOUNTS), pick(_AMOUNTS))
+        sales.append((*sale, posted, pick(NAMES)))
 
     # A quick run of equal receipts across midnight, the last exactly an hour after the first.
     for number, minutes in enumerate([-30, -20, -5, -5, 0, 10, 30]):
@@ -98,7 +99,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         sales_id, _, buyer, sold, *_ = pick([pick(sales)] * 9 + [sales[0]])
         return maybe(pick([sales_id] * 9 + [10**9])), pick([buyer] * 19 + [member()]), maybe(near(sold or time()))
 
-    grants = [(sale, buyer, pick([0, 1, 25, -5, None]), when) for sale, buyer, when in (on_a_sale() for _ in range(600))]
+    grants = [
+        (sale, buyer, pick([0, 1, 25, -5, None]), when) for sale, buyer, when in (on_a_sale() for _ in range(600))
+    ]
     coupons = [
         (number, holder, pick([0, 20, None]), maybe(time()), sale, when)
         for number, (sale, holder, when) in enumerate(on_a_sale() for _ in range(300))
@@ -126,7 +129,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             else (shop, maybe(f"00{shop}"), name, maybe(pick([1, 2, 3, 4, 5, 6, 7, 77])), maybe(pick([1, 2, 3, 3, 88])))
             for shop, name in zip([*shop_ids, *range(20, 39)], NAMES * 3)
         ],
-        "malls": [(1, "Alpha", 1), (2, "Alpha", 1), (3, None, 1), (4, "0", 1), (5, "alpha ", 1), (6, "Web", 0), (7, "", None), (8, "Unused", 1)],
+        "malls": [
+            *((1, "Alpha", 1), (2, "Alpha", 1), (3, None, 1), (4, "0", 1), (5, "alpha ", 1)),
+            *((6, "Web", 0), (7, "", None), (8, "Unused", 1)),
+        ],
         "shop_categories": [(1, "Food"), (2, None), (3, "Food"), (4, "Unused")],
         "contracts": [(n, pick([0, 1, 2, 3, 4, 9, None]), pick([0, 0, 0, 0, 1, None])) for n in range(40)],
         "contract_shops": with_copies(

@@ -24,5 +24,8 @@ def stopped_at_commit(number: int = 1, just_after: bool = False) -> Iterator[Non
         if due:
             raise OSError("stopped by the test")
 
-    with patch.object(Location, "create_at_once", failing_commit), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        patch.object(Location, "create_at_once", failing_commit),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield

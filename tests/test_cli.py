@@ -9,7 +9,6 @@ import pytest
 from footfall import cli
 from footfall.catalog import JOBS, PLANS
 from footfall.sinks.archive import Archive
-from footfall.sinks.formats import CSV
 from footfall.sinks.store import Dataset, Store
 from footfall.streaming.landing import LANDED_SALES
 from tests.support.compare import rows_of
@@ -28,13 +27,15 @@ def test_reports_are_published_from_a_snapshot(spark, example_folder, tmp_path):
     assert run("publish_weekly_reports", "--snapshot", snapshots, "2016-03-05", "--output", reports, *period) == 0
     published = Archive(spark, str(reports))[date(2016, 3, 6)]
     assert published.notes == {"period": "[2016-02-08, 2016-02-10)"}
-    assert rows_of(published.read(Dataset("sales_report")).select("mall_name", "total_purchase")) == [("Alpha", 999), ("Beta", 0)]
+    spend = published.read(Dataset("sales_report")).select("mall_name", "total_purchase")
+    assert rows_of(spend) == [("Alpha", 999), ("Beta", 0)]
 
 
 def test_a_plan_takes_its_own_options_and_is_stored_under_its_name(spark, example_folder, tmp_path):
     options = ["--end", "2016-02-13", "--places", 1, "--format", "csv"]
     assert run("top_tenants", "--source", example_folder, "--output", tmp_path, *options) == 0
-    stored = Store(spark, str(tmp_path)).read(Dataset("top_tenants", file_format=CSV))
+    stored = Store(spark, str(tmp_path)).read(Dataset("top_tenants"))
+    assert all(path.endswith(".csv") for path in stored.inputFiles())
     assert sorted(rows_of(stored.select("mall_id", "shop_id"))) == [(1, 10), (3, 12), (4, 11)]
 
 

@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import accumulate, combinations
 
 import pytest
@@ -66,9 +67,14 @@ def test_category_reach(tables, folder):
 
 def test_sketches_stay_small_and_close_with_far_more_buyers_than_they_hold(spark, example, store):
     def sales(first, last, shop, day):
-        constants = example["shop_sales"].first().asDict() | {"shop_id": shop, "transaction_datetime": day}
-        columns = {name: F.lit(constants[name]).cast(kind) for name, kind in example["shop_sales"].dtypes}
-        return spark.range(first, last).withColumns(columns | {"sales_id": F.col("id") * shop, "member_id": F.col("id")})
+        return spark.range(first, last).selectExpr(
+            f"100 * id + {shop} AS sales_id",
+            f"{shop} AS shop_id",
+            "id AS member_id",
+            f"TIMESTAMP_NTZ '{day}' AS transaction_datetime",
+            "5 AS invoice_original_amount",
+            "5 AS sales_settlement_amount",
+        )
 
     busy = sales(1000, 201_000, 10, "2016-02-01").union(sales(151_000, 301_000, 14, "2016-02-08"))
     shops = example["shops"].withColumn("category_id", F.when(F.col("shop_id") == 10, 1).otherwise(2))
@@ -77,7 +83,8 @@ def test_sketches_stay_small_and_close_with_far_more_buyers_than_they_hold(spark
     assert [row[2:] for row in estimates] == [(close_to(200_000),) * 2, (close_to(150_000), close_to(300_000))]
     assert store.read(BUYER_SKETCHES).agg(F.max(F.length("sketch"))).first()[0] < 129 * 1024
     assert rows_of(approx_category_reach(tables)) == [(1, 2, close_to(300_000), close_to(50_000, 300_000))]
-    assert_same_rows(update_buyer_estimates(tables.replacing(shop_sales=busy.union(busy).repartition(3)), store), estimates)
+    repeated = tables.replacing(shop_sales=busy.union(busy).repartition(3))
+    assert_same_rows(update_buyer_estimates(repeated, store), estimates)
 
 
 def test_ticket_quantiles(tables, folder):
@@ -95,6 +102,12 @@ def test_ticket_quantiles(tables, folder):
             assert first <= last and first - slack <= share * n_rows <= last + slack
 
 
+def test_ticket_quantiles_cope_with_the_largest_amounts(make_tables):
+    largest = Decimal("99999999999999.9999")
+    sales = [(n, 10, 1, None, 1, amount) for n, amount in enumerate([-largest] * 6 + [7] * 3 + [largest])]
+    assert rows_of(approx_ticket_quantiles(make_tables(shop_sales=sales))) == [(10, 10, -largest, 7, largest)]
+
+
 def test_heavy_cards(tables, folder):
     by_card = """
         SELECT shop_id, member_id, count(*), sum(count(*)) OVER (PARTITION BY shop_id) AS shop_rows FROM shop_sales

@@ -81,15 +81,15 @@ def test_status_history_is_the_same_in_any_batches(spark, awkward_folder, store)
 def test_a_late_change_splits_and_joins_spans(spark, store):
     def after(*changes):
         rows = [(change_id, 1, "U", "08", status, None, f"2016-01-0{day}") for change_id, status, day in changes]
-        history = update_status_history(frame_of(spark, "member_changes", rows), store)
-        return [(state, start.day, end and end.day) for _, state, start, end, _ in rows_of(history.orderBy("valid_from"))]
+        history = update_status_history(frame_of(spark, "member_changes", rows), store).orderBy("valid_from")
+        return [(state, start.day, end and end.day) for _, state, start, end, _ in rows_of(history)]
 
     assert after((1, 0, 1), (2, 0, 5)) == [("active", 1, None)]
     assert after((3, 2, 3)) == [("active", 1, 3), ("frozen", 3, 5), ("active", 5, None)]
     assert after((4, None, 3)) == [("active", 1, None)]
 
 
-def test_shop_totals_resume_at_the_first_unfinished_load_without_reading_old_sales(spark, awkward, awkward_folder, store):
+def test_shop_totals_resume_where_they_stopped_without_reading_old_sales(spark, awkward, awkward_folder, store):
     with stopped_at_commit(3):
         update_shop_totals(awkward, store, CUTOFFS)
     store = Store(spark, store.root.path)
@@ -97,7 +97,8 @@ def test_shop_totals_resume_at_the_first_unfinished_load_without_reading_old_sal
 
     only_new = awkward.replacing(shop_sales=awkward["shop_sales"].where("posted_datetime >= '2016-02-13'"))
     update_shop_totals(only_new, store, CUTOFFS)
-    assert_matches_sql(update_shop_totals(awkward, store, CUTOFFS), awkward_folder, plain_sql("incremental_shop_totals"))
+    applied_again = update_shop_totals(awkward, store, CUTOFFS)
+    assert_matches_sql(applied_again, awkward_folder, plain_sql("incremental_shop_totals"))
     with pytest.raises(ValueError, match="already applied"):
         update_shop_totals(awkward, store, CUTOFFS[1:])
 

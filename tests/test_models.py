@@ -73,7 +73,8 @@ def test_lapse_predictions_beat_the_baselines_without_seeing_the_future(sample,
     ids, days_away, _, later = zip(*sql_rows(sample_folder, OUTCOMES))
     assert (tuple(result.member_id), list(result.lapsed)) == (ids, [amount == 0 for amount in later])
     assert result.lapse_probability.between(0, 1).all()
-    assert area_under_curve(result.lapse_probability, result.lapsed) >= area_under_curve(days_away, result.lapsed) - 0.03
+    by_recency = area_under_curve(days_away, result.lapsed)
+    assert area_under_curve(result.lapse_probability, result.lapsed) >= by_recency - 0.03
     assert ((result.lapse_probability - result.lapsed) ** 2).mean() <= 0.85 * result.lapsed.var(ddof=0)
 
     stored = predict_lapses(sample, load_model(store), HOLDOUT)
@@ -84,7 +85,8 @@ def test_lapse_predictions_beat_the_baselines_without_seeing_the_future(sample,
 
 def test_value_predictions_add_up_and_pick_the_best_without_seeing_the_future(sample, sample_folder, store):
     predictions = member_value_prediction(sample, store, HOLDOUT)
-    assert_same_rows(predictions.drop("predicted_amount"), [(row[0], *row[2:]) for row in sql_rows(sample_folder, OUTCOMES)])
+    amounts = [(member, past, actual) for member, _, past, actual in sql_rows(sample_folder, OUTCOMES)]
+    assert_same_rows(predictions.drop("predicted_amount"), amounts)
     result = by_member(predictions).astype(float)
     assert (result.predicted_amount >= 0).all()
     assert result.predicted_amount.sum() == pytest.approx(result.actual_amount.sum(), rel=0.35)
@@ -99,7 +101,9 @@ def test_value_predictions_add_up_and_pick_the_best_without_seeing_the_future(sa
 
 def test_freeze_risk_finds_frozen_members_without_using_their_own_status(sample, sample_folder):
     result = by_member(freeze_risk_scores(sample))
-    labels = f"SELECT member_id, coalesce(status <> 0, false) FROM members SEMI JOIN ({plain_sql('purchases')}) USING (member_id)"
+    labels = f"""
+        SELECT member_id, coalesce(status <> 0, false)
+        FROM members SEMI JOIN ({plain_sql("purchases")}) USING (member_id)"""
     assert_same_rows(zip(result.member_id, result.frozen), sql_rows(sample_folder, labels))
     assert result.risk.between(0, 1).all()
     assert area_under_curve(result.risk, result.frozen) >= 0.65
@@ -114,7 +118,7 @@ def test_freeze_risk_finds_frozen_members_without_using_their_own_status(sample,
 
 @pytest.mark.parametrize("n_sales", [1, 3])
 def test_models_cope_with_next_to_no_history(make_tables, store, n_sales):
-    tables = make_tables(shop_sales=[(n, 10, member, "2016-01-05", 5, 5) for n, member in enumerate([1, 2, 7][:n_sales])])
+    tables = make_tables(shop_sales=[(member, 10, member, "2016-01-05", 5, 5) for member in [1, 2, 7][:n_sales]])
     assert {row.segment for row in member_segments(tables, store, REPORT_WEEK.end).collect()} == {0}
     for result, column in [
         (member_lapse_prediction(tables, store, HOLDOUT), "lapse_probability"),
@@ -167,7 +171,7 @@ def test_recommendations_beat_the_most_popular_shops(sample, sample_folder):
 
 
 @pytest.mark.parametrize(("tables", "error_allowed"), [("sample_folder", 1.25), ("large_folder", 0.85)])
-def test_the_traffic_forecast_holds_up_against_a_flat_mean_without_seeing_the_future(spark, request, tables, error_allowed):
+def test_the_traffic_forecast_is_accurate_without_seeing_the_future(spark, request, tables, error_allowed):
     tables = Tables.from_folder(spark, request.getfixturevalue(tables))
     forecast = mall_traffic_forecast(tables, FORTNIGHT)
     days = forecast.toArrow().to_pandas()
@@ -178,7 +182,8 @@ def test_the_traffic_forecast_holds_up_against_a_flat_mean_without_seeing_the_fu
 
 def test_the_traffic_forecast_covers_every_mall_with_a_past(awkward, awkward_folder):
     expected = f"""
-        SELECT mall_id, mydate, count(*) FILTER (day >= '2016-01-23' AND day < '2016-02-20') / 28, count(*) FILTER (day = mydate)
+        SELECT mall_id, mydate, count(*) FILTER (day >= '2016-01-23' AND day < '2016-02-20') / 28,
+               count(*) FILTER (day = mydate)
         FROM (SELECT mall_id, CAST(transaction_datetime AS DATE) AS day,
                      DATE '2016-02-20' + CAST(unnest(range(14)) AS INT) AS mydate
               FROM ({plain_sql("mall_purchases")}))

@@ -30,13 +30,15 @@ def chance():
 
 def some_time(chance):
     """A time in three days around a clock change, often on a whole quarter hour or a microsecond beside it."""
-    return datetime(2015, 10, 17) + timedelta(minutes=15 * chance.randrange(288), microseconds=chance.choice([0, 0, -1]))
+    offset = timedelta(minutes=15 * chance.randrange(288), microseconds=chance.choice([0, 0, -1]))
+    return datetime(2015, 10, 17) + offset
 
 
 def test_gaps_are_filled_out_to_the_given_bounds(spark):
-    series = frame_of(spark, "key string, month date, n long", [(None, date(2016, 1, 1), 4), (None, date(2016, 3, 1), 6)])
+    rows = [(None, date(2016, 1, 1), 4), (None, date(2016, 3, 1), 6)]
+    series = frame_of(spark, "key string, month date, n long", rows)
     filled = fill_gaps(series, ["key"], "month", MONTHLY, first=date(2015, 12, 1), last=date(2016, 4, 1))
-    assert [(month.month, n) for _, month, n in rows_of(filled.orderBy("month"))] == [(12, 0), (1, 4), (2, 0), (3, 6), (4, 0)]
+    assert_same_rows(filled.select(F.month("month"), "n"), [(12, 0), (1, 4), (2, 0), (3, 6), (4, 0)])
 
 
 def test_reversed_bounds_give_no_dates(spark):
@@ -45,7 +47,8 @@ def test_reversed_bounds_give_no_dates(spark):
 
 def test_the_previous_event_is_found_across_instants_and_id_blocks(spark, chance):
     instants = [some_time(chance) for _ in range(6)]
-    events = [(chance.choice([1, 1, 2]), chance.choice(instants), n) for n in chance.sample(range(-300_000, 300_000), 800)]
+    ids = chance.sample(range(-300_000, 300_000), 800)
+    events = [(chance.choice([1, 1, 2]), chance.choice(instants), event_id) for event_id in ids]
     in_order = sorted(events)
     expected = [
         (*event, before[2] if before and before[0] == event[0] else None)
@@ -84,14 +87,15 @@ def test_as_of_finds_the_latest_version_however_far_back(spark, chance):
 
 def test_positions_and_quantiles_are_exact_for_any_sign_and_size(spark, chance):
     def value():
-        return chance.choice([0, 7, chance.randrange(-50, 50), 10**6 + chance.randrange(3000), -(2**62) - chance.randrange(9)])
+        spread = chance.randrange(3000)
+        return chance.choice([0, 7, spread % 100 - 50, 10**6 + spread, -(2**62) - spread % 9])
 
     groups = {key: sorted(value() for _ in range(size)) for key, size in [("a", 1000), (None, 100), ("b", 1)]}
     rows = [(key, number) for key, values in groups.items() for number in [*values, None]]
     frame = frame_of(spark, "key string, value long", rows)
     assert_same_rows(
         value_positions(frame, ["key"], "value"),
-        [(key, v, values.count(v), values.index(v), len(values)) for key, values in groups.items() for v in set(values)],
+        [(key, v, group.count(v), group.index(v), len(group)) for key, group in groups.items() for v in set(group)],
     )
     shares = {"low": Fraction(7, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
     assert_same_rows(
@@ -104,7 +108,8 @@ def test_a_stratified_sample_takes_exactly_the_lowest_tickets_of_each_group(spar
     sizes = [1, 9, 10, 11, 30, 40_000]
     ids = iter(range(10**6))
     frame = frame_of(spark, "size long, id long", [(size, next(ids)) for size in sizes for _ in range(size)])
-    tickets = sorted((size, ticket % 2**64, n) for size, n, ticket in rows_of(frame.select("*", F.xxhash64(F.lit(5), "id"))))
+    hashed = rows_of(frame.select("*", F.xxhash64(F.lit(5), "id")))
+    tickets = sorted((size, ticket % 2**64, n) for size, n, ticket in hashed)
     expected = []
     for size in sizes:
         quota = math.ceil(size / 10)
@@ -184,5 +189,6 @@ def test_shop_flow_rank_solves_the_flow_equations(spark, request, tables):
     for source, target, weight in moves:
         moves_out[source] += weight
         moves_in[target] += weight
-    expected = [(shop, moves_in[shop], moves_out[shop], score) for shop, score in solved_page_rank(shops, moves).items()]
+    scores = solved_page_rank(shops, moves)
+    expected = [(shop, moves_in[shop], moves_out[shop], scores[shop]) for shop in shops]
     assert_same_rows(shop_flow_rank_query(spark, folder), expected)

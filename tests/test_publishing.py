@@ -68,7 +68,8 @@ def test_the_monthly_set_covers_the_last_whole_month(example, tmp_path):
     )
     cafe = reports["monthly_tenant_report"].where("shop_id = 10").first()
     assert (cafe.last_amount, cafe.current_amount, cafe.cum_amount) == (90, 130, 220)
-    assert (cafe.last_month_start, cafe.last_month_end, cafe.current_month_end) == ("2016-01-01", "2016-02-01", "2016-03-01")
+    assert (cafe.last_month_start, cafe.last_month_end) == ("2016-01-01", "2016-02-01")
+    assert (cafe.current_month_start, cafe.current_month_end) == ("2016-02-01", "2016-03-01")
     totals = rows_of(control_totals(reports, RUN_DATE))
     assert len(totals) == 26
     assert (RUN_DATE, "monthly_sales_report", "total_purchase", 3, 215) in totals

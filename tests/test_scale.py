@@ -17,6 +17,7 @@ from footfall.plans.spending import spend_concentration, ticket_percentiles
 from footfall.plans.tenant_report import tenant_report
 from footfall.plans.tenants import top_tenants
 from footfall.presets import ALL_WEEKS, REPORT_WEEK
+from footfall.session import size_shuffles
 from tests.support.compare import assert_matches_sql
 from tests.support.queries import ready_made_queries
 
@@ -115,6 +116,16 @@ def test_a_busy_card_is_split_where_single_rows_meet_a_block_list_too_large_to_b
     assert joins == ["SortMergeJoin(skew=true) [member_id"]
 
 
+def test_shuffles_are_sized_by_the_input_unless_somebody_chose(spark):
+    first_guess = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    session = spark.newSession()
+    size_shuffles(session, 100 * 2**40)
+    assert session.conf.get(first_guess, None) is None
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, 100 * 2**40)
+    assert session.conf.get(first_guess) == "204800"
+
+
 @pytest.mark.parametrize("name", ["sales_report", "tenant_report", "non_coupon_sales", "spend_concentration"])
 def test_nothing_depends_on_a_broadcast(spark, awkward_folder, configure, name):
     configure(NO_BROADCASTS)

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import Period, SchemaError
+from footfall import Period, SchemaError, Tables
 from footfall.jobs.extract import extract_snapshot, open_snapshot
+from footfall.plans.signups import member_report
 from footfall.plans.tenant_report import tenant_report
 from footfall.sources.database import DATABASE_NAMES, Database
 from footfall.sources.feeds import Feeds
@@ -64,6 +65,17 @@ def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path)
         Feeds(spark, str(tmp_path))["members"]
 
 
+def test_a_feed_whose_files_lack_a_column_is_refused(spark, example, tmp_path):
+    example["members"].drop("status").write.parquet(str(tmp_path / "members.parquet"))
+    with pytest.raises(SchemaError, match="table members: column status is missing"):
+        Feeds(spark, str(tmp_path))["members"]
+
+
+def test_a_source_need_only_hold_the_tables_that_a_plan_reads(spark, example):
+    tables = Tables.from_frames(spark, {"members": example["members"]})
+    assert member_report(tables, Period.ending("2016-02-13")).count() == 7
+
+
 def test_growing_tables_are_read_from_a_database_in_parallel(spark, database, example):
     tables = database.tables(spark)
     assert tables["shop_sales"].rdd.getNumPartitions() == 3

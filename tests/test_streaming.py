@@ -28,7 +28,11 @@ STREAMS = {
     "stream_sales_dedup": (without_tables(landing.follow_sales), landing.LANDED_SALES, ["shop_sales"]),
     "stream_mall_weekly_sales": (totals.follow_mall_weeks, totals.MALL_WEEKS, ["shop_sales"]),
     "stream_member_visits": (visits.follow_visits, visits.VISITS, ["shop_sales"]),
-    "stream_shop_totals_with_freezes": (totals.follow_shop_totals, totals.SHOP_TOTALS, ["shop_sales", "member_changes"]),
+    "stream_shop_totals_with_freezes": (
+        totals.follow_shop_totals,
+        totals.SHOP_TOTALS,
+        ["shop_sales", "member_changes"],
+    ),
     "stream_sales_points_match": (
         without_tables(points.follow_points),
         points.MATCHED_PURCHASES,
@@ -43,13 +47,14 @@ class Job:
     def __init__(self, spark, home, name, rows):
         self.follow, self.dataset, self.streamed = STREAMS[name]
         self.spark, self.output = spark, str(home / "store")
-        self.folder = write_tables(home / "tables", {table: rows[table] for table in rows if table not in self.streamed})
+        self.folder = write_tables(home / "tables", rows | dict.fromkeys(self.streamed, []))
 
     def run(self, **arrivals):
         for name, rows in arrivals.items():
             deliver(self.folder, name, rows)
         store = Store(self.spark, self.output, max_fragments=3)
-        self.follow(Feeds(self.spark, self.folder), Tables.from_folder(self.spark, self.folder), store).awaitTermination()
+        tables = Tables.from_folder(self.spark, self.folder)
+        self.follow(Feeds(self.spark, self.folder), tables, store).awaitTermination()
         return store.read(self.dataset).drop(self.dataset.partition_by or "")
 
 
