@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import before
 from footfall.operators.frames import added_up
 from footfall.operators.members import without_frozen
-from footfall.operators.sales import PAID, once_each, per_member, purchase_rows
+from footfall.operators.sales import PAID, once_each, purchase_rows
 from footfall.presets import REPORT_WEEK
-from footfall.sinks.scratch import cached, scratch_store
+from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
@@ -38,17 +38,15 @@ def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int,
         return
     if load_no > loads_done + 1:
         raise ValueError(f"load {load_no} cannot be applied before load {loads_done + 1}")
-    purchases = once_each(purchase_rows(sales, having=["shop_id"]), "shop_id", "member_id", PAID)
-    with (
-        cached(without_frozen(per_member(purchases, "shop_id"), members)) as activity,
-        store.revise(loads_done=load_no, **notes) as revision,
-    ):
-        buyers = activity.where(F.col("member_id").isNotNull())
-        new_buyers = revision.append(SHOP_BUYERS, store.unseen(SHOP_BUYERS, buyers, ["shop_id", "member_id"]))
+    rows = purchase_rows(sales, having=["shop_id"])
+    buyers = without_frozen(rows.select("shop_id", "member_id").dropna().distinct(), members)
+    purchases = without_frozen(once_each(rows, "shop_id", "member_id", PAID), members)
+    with store.revise(loads_done=load_no, **notes) as revision:
+        new_buyers = revision.append(SHOP_BUYERS, store.unseen(SHOP_BUYERS, buyers, buyers.columns))
         parts = [
             store.read(TOTALS_BY_LOAD, [loads_done]).drop("load_no"),
             new_buyers.select("shop_id", F.lit(1).alias("cum_unique_purchaser")),
-            activity.drop("member_id").toDF("shop_id", "cum_amount", "cum_transactions"),
+            purchases.select("shop_id", F.col(PAID).alias("cum_amount"), F.lit(1).alias("cum_transactions")),
         ]
         revision.append(TOTALS_BY_LOAD, added_up(parts, ["shop_id"]).withColumn("load_no", F.lit(load_no)))
 

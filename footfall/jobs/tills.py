@@ -9,7 +9,7 @@ from footfall.functions.dates import month_start
 from footfall.functions.parsing import parse_amount, parse_exact_timestamp, parse_id
 from footfall.functions.predicates import holds
 from footfall.operators.sales import INVOICED, PAID, SALE_COLUMNS, SOLD_AT, once_each
-from footfall.sinks.scratch import cached, materialize, scratch_store
+from footfall.sinks.scratch import scratch_store, staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.tables import Tables
 
@@ -63,7 +63,7 @@ def ingest_till_lines(lines: DataFrame, store: Store) -> DataFrame:
 
     Returns all stored lines of both kinds.
     """
-    with cached(parse_till_lines(lines)) as parsed, store.revise() as revision:
+    with staged(parse_till_lines(lines)) as parsed, store.revise() as revision:
         _add_new_lines(revision, ACCEPTED_LINES, parsed.where(_is_accepted()).drop("raw_line", "reject_reason"))
         _quarantine(revision, parsed)
     stored = store.read(ACCEPTED_LINES).unionByName(store.read(REJECTED_LINES), allowMissingColumns=True)
@@ -83,18 +83,15 @@ def merge_till_lines(lines: DataFrame, store: Store) -> DataFrame:
 
     Only the sales that the lines name are written. Returns the whole table, with the ``origin`` of each sale.
     """
-    parsed = materialize(parse_till_lines(lines))
-    valid = parsed.where(_is_accepted()).drop("raw_line", "reject_reason").withColumn("preloaded", F.lit(False))
-    merged = (
-        store.read(SALES, matching=valid.select("sales_id").distinct())
-        .unionByName(valid)
-        .groupBy("sales_id")
-        .agg(
-            F.max(F.struct("received_datetime", "line_id", *SALE_COLUMNS[1:])).alias("latest"),
-            F.bool_or("preloaded").alias("preloaded"),
+    version = F.struct("received_datetime", "line_id", *SALE_COLUMNS[1:])
+    with staged(parse_till_lines(lines)) as parsed, store.revise() as revision:
+        valid = parsed.where(_is_accepted()).drop("raw_line", "reject_reason").withColumn("preloaded", F.lit(False))
+        merged = (
+            store.read(SALES, matching=valid.select("sales_id").distinct())
+            .unionByName(valid)
+            .groupBy("sales_id")
+            .agg(F.max(version).alias("latest"), F.bool_or("preloaded").alias("preloaded"))
         )
-    )
-    with store.revise() as revision:
         revision.upsert(SALES, merged.select("sales_id", "latest.*", "preloaded"))
         _quarantine(revision, parsed)
     origin = F.when(~F.col("preloaded"), "inserted").when(F.col("line_id").isNotNull(), "updated").otherwise("kept")

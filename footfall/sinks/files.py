@@ -57,9 +57,15 @@ class Location:
         if self.exists() or not self._files.rename(pending._path, self._path):
             raise FileExistsError(self.path)
 
-    def temporary_subfolder(self, label: str) -> Location:
-        """Make a new folder with a unique name in this one. It is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name inside ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

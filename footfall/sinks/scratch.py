@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sinks.files import Location
+from footfall.sinks.files import TemporaryFolder
 from footfall.sinks.store import Store
 
 
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared one, which lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).temporary_subfolder(label).path
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def scratch_store(spark: SparkSession, label: str) -> Store:
@@ -40,10 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and Spark learns the true size, so that it broadcasts the rows
     if they are few and never if they are many.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block only, so that a long-running job leaves nothing behind."""
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), "step")
+    try:
+        yield _through_files(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -52,10 +59,6 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of one block. What a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _through_files(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.dates import month_start
 from footfall.operators.sales import SOLD_AT
-from footfall.sinks.scratch import cached, scratch_store
+from footfall.sinks.scratch import scratch_store, staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.streaming.runner import follow
@@ -38,7 +38,7 @@ def follow_sales(feeds: Feeds, store: Store) -> StreamingQuery:
 @contextmanager
 def first_deliveries(batch: DataFrame, revision: Revision) -> Iterator[DataFrame]:
     """The sales of ``batch`` that no earlier batch held, each once. Their ids are recorded in the revision."""
-    with cached(_not_yet_in(SEEN_SALES, batch, revision)) as fresh:
+    with staged(_not_yet_in(SEEN_SALES, batch, revision)) as fresh:
         revision.append(SEEN_SALES, fresh)
         yield fresh
 

@@ -10,10 +10,10 @@ from footfall.functions.dates import month_start, week_start
 from footfall.functions.predicates import is_deletion
 from footfall.operators.frames import added_up, stacked
 from footfall.operators.members import without_frozen
-from footfall.operators.sales import PAID, SOLD_AT, per_member, purchase_rows, rolled_up
+from footfall.operators.sales import PAID, SOLD_AT, purchase_rows, rolled_up
 from footfall.operators.shops import at_reported_malls, under_report_names
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.sinks.scratch import cached, scratch_store
+from footfall.sinks.scratch import scratch_store, staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.sources.tables import Tables
@@ -46,22 +46,23 @@ MEMBER_STATUS = Dataset(
 
 def follow_mall_weeks(feeds: Feeds, tables: Tables, store: Store, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Keep ``MALL_WEEKS``: the mall report's buyers, spend and transactions, each sale in the week it was made."""
-    mall_week = MALL_WEEKS.key
+    mall_week, members = MALL_WEEKS.key, tables["members"]
 
     def apply(batch: DataFrame, revision: Revision) -> None:
         sales = under_report_names(at_reported_malls(batch, tables, rules))
-        by_member = per_member(sales.withColumn("week_start", week_start(SOLD_AT)), *mall_week)
-        with cached(without_frozen(by_member, tables["members"])) as activity:
-            buyers = activity.where(F.col("member_id").isNotNull()).withColumn("month", month_start("week_start"))
-            unseen = store.unseen(MALL_WEEK_BUYERS, buyers, [*mall_week, "member_id"])
-            parts = [
-                store.read(MALL_WEEKS, matching=activity.select(*mall_week).distinct()),
-                revision.append(MALL_WEEK_BUYERS, unseen).select(*mall_week, F.lit(1).alias("n_uniq_member")),
-                activity.drop("member_id").toDF(*mall_week, "total_purchase", "n_transaction"),
-            ]
-            revision.upsert(MALL_WEEKS, added_up(parts, mall_week))
+        buyers = sales.select(*mall_week, "member_id").dropna().distinct()
+        buyers = without_frozen(buyers, members).withColumn("month", month_start("week_start"))
+        unseen = store.unseen(MALL_WEEK_BUYERS, buyers, [*mall_week, "member_id"])
+        spend = {"total_purchase": F.col(PAID), "n_transaction": F.lit(1), "n_arrived": F.lit(1)}
+        parts = [
+            store.read(MALL_WEEKS),
+            revision.append(MALL_WEEK_BUYERS, unseen).select(*mall_week, F.lit(1).alias("n_uniq_member")),
+            without_frozen(sales, members).withColumns(spend).select(*mall_week, *spend),
+        ]
+        revision.upsert(MALL_WEEKS, added_up(parts, mall_week).where(F.col("n_arrived") > 0))
 
-    return follow(feeds, purchase_rows(feeds["shop_sales"]).select("shop_id", "member_id", SOLD_AT, PAID), store, apply)
+    weekly = purchase_rows(feeds["shop_sales"]).withColumn("week_start", week_start(SOLD_AT))
+    return follow(feeds, weekly.select("week_start", "shop_id", "member_id", PAID), store, apply)
 
 
 def follow_shop_totals(feeds: Feeds, tables: Tables, store: Store) -> StreamingQuery:
@@ -83,7 +84,7 @@ def follow_shop_totals(feeds: Feeds, tables: Tables, store: Store) -> StreamingQ
         _record_statuses(batch.where(~is_sale).select(*changes.columns), revision)
         with (
             first_deliveries(batch.where(is_sale).select(*sales.columns), revision) as fresh,
-            cached(_with_purchases(store.read(MEMBER_LEDGER, matching=touched), fresh)) as ledger,
+            staged(_with_purchases(store.read(MEMBER_LEDGER, matching=touched), fresh)) as ledger,
         ):
             revision.upsert(MEMBER_LEDGER, ledger.where(F.col("transactions") > F.col("transactions_before")))
             was = ledger.withColumns({name: F.col(f"{name}_before") for name in ("amount", "transactions")})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.sinks.formats import CSV
-from footfall.sinks.scratch import materialize, shared_folder
+from footfall.sinks.scratch import materialize, shared_folder, staged
 from footfall.sinks.store import Dataset, Store
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_commit
@@ -114,6 +114,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_staged_rows_are_removed_after_their_block_and_nothing_else_is(spark):
+    kept = materialize(spark.range(3))
+    with staged(spark.range(5)) as rows:
+        files = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
+        assert rows.count() == 5 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
