@@ -12,7 +12,6 @@ from footfall.plans.estimates import buyers_from_sketches, weekly_buyer_sketches
 from footfall.plans.history import weekly_sales_reports, weekly_shop_metrics
 from footfall.presets import ALL_WEEKS
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
@@ -57,12 +56,12 @@ def update_buyer_estimates(tables: Tables, store: Store, weeks: Period | None =
 
 
 def sales_report_backfill_query(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill_sales_reports(Tables.from_folder(spark, folder), scratch_store(spark, "sales-reports"), ALL_WEEKS)
+    return backfill_sales_reports(Tables.from_folder(spark, folder), Store.scratch(spark, "sales-reports"), ALL_WEEKS)
 
 
 def tenant_metrics_backfill_query(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill_shop_metrics(Tables.from_folder(spark, folder), scratch_store(spark, "shop-metrics"), ALL_WEEKS)
+    return backfill_shop_metrics(Tables.from_folder(spark, folder), Store.scratch(spark, "shop-metrics"), ALL_WEEKS)
 
 
 def approx_lifetime_buyers_query(spark: SparkSession, folder: str) -> DataFrame:
-    return update_buyer_estimates(Tables.from_folder(spark, folder), scratch_store(spark, "buyer-sketches"))
+    return update_buyer_estimates(Tables.from_folder(spark, folder), Store.scratch(spark, "buyer-sketches"))

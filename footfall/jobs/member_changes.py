@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import time_slot
 from footfall.functions.predicates import is_deletion, is_frozen
 from footfall.operators.sequences import SLOT, with_neighbour
-from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
@@ -94,7 +93,7 @@ def update_status_history(changes: DataFrame, store: Store) -> DataFrame:
     state = F.when(is_deletion(), "deleted").when(is_frozen(), "frozen").otherwise("active")
     arriving = changes.select("member_id", "changed_datetime", "change_id", state.alias("state")).distinct()
     with store.revise() as revision:
-        added = revision.append(STATE_CHANGES, store.unseen(STATE_CHANGES, arriving, ["change_id"]))
+        added = revision.append_new(STATE_CHANGES, arriving, by=["change_id"])
         touched = added.select("member_id").distinct()
         spans = status_spans(revision.read(STATE_CHANGES, matching=touched))
         revision.upsert(STATUS_HISTORY, spans, replacing=store.read(STATUS_HISTORY, matching=touched))
@@ -102,9 +101,9 @@ def update_status_history(changes: DataFrame, store: Store) -> DataFrame:
 
 
 def member_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert_members(Tables.from_folder(spark, folder), scratch_store(spark, "members"))
+    return upsert_members(Tables.from_folder(spark, folder), Store.scratch(spark, "members"))
 
 
 def member_status_history_query(spark: SparkSession, folder: str) -> DataFrame:
     changes = Tables.from_folder(spark, folder)["member_changes"]
-    return update_status_history(changes, scratch_store(spark, "status-history"))
+    return update_status_history(changes, Store.scratch(spark, "status-history"))

@@ -11,7 +11,6 @@ from footfall.operators.members import with_frozen_flag
 from footfall.operators.sales import PAID, SOLD_AT, with_copy_count
 from footfall.operators.shops import with_mall_check
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
@@ -52,4 +51,4 @@ def load_sales_facts(tables: Tables, store: Store, rules: Rules = DEFAULT_RULES)
 
 
 def sales_fact_load_query(spark: SparkSession, folder: str) -> DataFrame:
-    return load_sales_facts(Tables.from_folder(spark, folder), scratch_store(spark, "sales-facts"))
+    return load_sales_facts(Tables.from_folder(spark, folder), Store.scratch(spark, "sales-facts"))

@@ -13,7 +13,6 @@ from footfall.operators.frames import added_up
 from footfall.operators.members import without_frozen
 from footfall.operators.sales import PAID, once_each, purchase_rows
 from footfall.presets import REPORT_WEEK
-from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
@@ -42,7 +41,7 @@ def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int,
     buyers = without_frozen(rows.select("shop_id", "member_id").dropna().distinct(), members)
     purchases = without_frozen(once_each(rows, "shop_id", "member_id", PAID), members)
     with store.revise(loads_done=load_no, **notes) as revision:
-        new_buyers = revision.append(SHOP_BUYERS, store.unseen(SHOP_BUYERS, buyers, buyers.columns))
+        new_buyers = revision.append_new(SHOP_BUYERS, buyers, by=buyers.columns)
         parts = [
             store.read(TOTALS_BY_LOAD, [loads_done]).drop("load_no"),
             new_buyers.select("shop_id", F.lit(1).alias("cum_unique_purchaser")),
@@ -74,4 +73,4 @@ def update_shop_totals(tables: Tables, store: Store, cutoffs: Sequence[date]) ->
 def incremental_shop_totals_query(spark: SparkSession, folder: str) -> DataFrame:
     """Four loads: all that was posted before the report week, that week, the next week, and the rest."""
     cutoffs = [REPORT_WEEK.start, REPORT_WEEK.end, REPORT_WEEK.end + timedelta(7), date.max]
-    return update_shop_totals(Tables.from_folder(spark, folder), scratch_store(spark, "shop-totals"), cutoffs)
+    return update_shop_totals(Tables.from_folder(spark, folder), Store.scratch(spark, "shop-totals"), cutoffs)

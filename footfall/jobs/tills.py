@@ -9,7 +9,7 @@ from footfall.functions.dates import month_start
 from footfall.functions.parsing import parse_amount, parse_exact_timestamp, parse_id
 from footfall.functions.predicates import holds
 from footfall.operators.sales import INVOICED, PAID, SALE_COLUMNS, SOLD_AT, once_each
-from footfall.sinks.scratch import scratch_store, staged
+from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.tables import Tables
 
@@ -113,13 +113,12 @@ def _quarantine(revision: Revision, parsed: DataFrame) -> None:
 
 
 def _add_new_lines(revision: Revision, dataset: Dataset, lines: DataFrame) -> None:
-    lines = lines.withColumn("received_month", month_start("received_datetime"))
-    revision.append(dataset, revision.unseen(dataset, lines, ["line_id"]))
+    revision.append_new(dataset, lines.withColumn("received_month", month_start("received_datetime")), by=["line_id"])
 
 
 def till_file_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_till_lines(Tables.from_folder(spark, folder)["till_lines"], scratch_store(spark, "till-lines"))
+    return ingest_till_lines(Tables.from_folder(spark, folder)["till_lines"], Store.scratch(spark, "till-lines"))
 
 
 def till_sales_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert_till_sales(Tables.from_folder(spark, folder), scratch_store(spark, "till-sales"))
+    return upsert_till_sales(Tables.from_folder(spark, folder), Store.scratch(spark, "till-sales"))

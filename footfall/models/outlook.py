@@ -19,7 +19,7 @@ from footfall.operators.members import only_in_good_standing
 from footfall.operators.sales import INVOICED, SOLD_AT, once_each, purchase_rows
 from footfall.periods import Period
 from footfall.presets import HOLDOUT
-from footfall.sinks.scratch import materialize, scratch_store
+from footfall.sinks.scratch import materialize
 from footfall.sinks.store import Store
 from footfall.sources.tables import Tables
 
@@ -117,8 +117,8 @@ def _value_features() -> dict[str, Column]:
 
 
 def member_lapse_prediction_query(spark: SparkSession, folder: str) -> DataFrame:
-    return member_lapse_prediction(Tables.from_folder(spark, folder), scratch_store(spark, "lapse-model"), HOLDOUT)
+    return member_lapse_prediction(Tables.from_folder(spark, folder), Store.scratch(spark, "lapse-model"), HOLDOUT)
 
 
 def member_value_prediction_query(spark: SparkSession, folder: str) -> DataFrame:
-    return member_value_prediction(Tables.from_folder(spark, folder), scratch_store(spark, "value-model"), HOLDOUT)
+    return member_value_prediction(Tables.from_folder(spark, folder), Store.scratch(spark, "value-model"), HOLDOUT)

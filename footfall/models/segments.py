@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.models.fitting import save_model
 from footfall.plans.membership import buyer_profiles
 from footfall.presets import REPORT_WEEK
-from footfall.sinks.scratch import materialize, scratch_store
+from footfall.sinks.scratch import materialize
 from footfall.sinks.store import Store
 from footfall.sources.tables import Tables
 
@@ -47,4 +47,4 @@ def _with_logarithms(profiles: DataFrame) -> DataFrame:
 
 
 def member_segments_query(spark: SparkSession, folder: str) -> DataFrame:
-    return member_segments(Tables.from_folder(spark, folder), scratch_store(spark, "segments"), REPORT_WEEK.end)
+    return member_segments(Tables.from_folder(spark, folder), Store.scratch(spark, "segments"), REPORT_WEEK.end)

@@ -13,7 +13,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EDGES_AT_ONCE = 4_000_000
-_OWNERS_AT_ONCE = 4096
 
 
 def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,27 +58,26 @@ def settle_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
 
 
 def count_shared_owners(holdings: pa.Table) -> pa.Table:
-    """Multiply one slab of the owner-by-item matrix with itself, for one tile of items or between two."""
-    holdings = holdings.sort_by("owner")
-    items, seen_at, column = np.unique(holdings["item"].to_numpy(), return_index=True, return_inverse=True)
-    line = np.unique(holdings["owner"].to_numpy(), return_inverse=True)[1]
+    """Multiply one slab of the sparse owner-by-item matrix with itself, within one tile of items or between two."""
+    holdings = holdings.sort_by([("owner", "ascending"), ("item", "ascending")])
+    owner = holdings["owner"].to_numpy()
     since = holdings["since"].to_numpy() if "since" in holdings.column_names else None
-    common = np.zeros((len(items), len(items)), np.int64)
-    earlier = np.zeros_like(common)
-    for first in range(0, line[-1] + 1, _OWNERS_AT_ONCE):
-        part = slice(*np.searchsorted(line, [first, first + _OWNERS_AT_ONCE]))
-        cells = (line[part] - first, column[part])
-        held = np.zeros((cells[0][-1] + 1, len(items)), np.float32)
-        held[cells] = 1
-        common += (held.T @ held).astype(np.int64)
+    items, seen_at, column = np.unique(holdings["item"].to_numpy(), return_index=True, return_inverse=True)
+    common, earlier = np.zeros((2, len(items) ** 2), np.int64)
+
+    # Each entry meets its owner's next entry, then the one after, so no step holds more than the slab itself.
+    owner_ends = np.searchsorted(owner, owner, side="right")
+    entries, distance = np.arange(len(owner)), 1
+    while len(entries := entries[entries + distance < owner_ends[entries]]):
+        cells = column[entries] * len(items) + column[entries + distance]
+        np.add.at(common, cells, 1)
         if since is not None:
-            times = np.full(held.shape, np.iinfo(np.int64).min)
-            times[cells] = since[part]
-            for item in range(len(items)):
-                of_holders = times[held[:, item] > 0]
-                earlier[item] += (of_holders[:, [item]] < of_holders).sum(axis=0)
-    tile = holdings["tile"].to_numpy()[seen_at]
+            np.add.at(earlier, cells[since[entries] < since[entries + distance]], 1)
+        distance += 1
+
+    cells = np.flatnonzero(common)
     if holdings["low_tile"][0] != holdings["high_tile"][0]:
-        common[tile[:, None] == tile] = 0
-    a, b = np.nonzero(np.triu(common, 1))
-    return pa.table({"item_a": items[a], "item_b": items[b], "n_common": common[a, b], "n_first_at_a": earlier[a, b]})
+        tile = holdings["tile"].to_numpy()[seen_at]
+        cells = cells[tile[cells // len(items)] != tile[cells % len(items)]]
+    a, b = np.divmod(cells, len(items))
+    return pa.table({"item_a": items[a], "item_b": items[b], "n_common": common[cells], "n_first_at_a": earlier[cells]})

@@ -24,8 +24,8 @@ def shared_owners(
     ``holdings`` has one row per owner and item, and should be materialized because it is read twice. With
     ``since``, ``n_first_at_a`` counts the shared owners whose time is strictly earlier at ``item_a``.
 
-    No owner's pairs are ever listed. The counts are the product of the owner-by-item matrix with itself, cut
-    into slabs of owners and tiles of items; each piece is of bounded size, and only its totals are shuffled.
+    An owner's pairs never become rows. The counts are the product of the sparse owner-by-item matrix with itself,
+    cut into slabs of owners and tiles of items; each piece is of bounded size, and only its totals are shuffled.
     """
     n_rows, n_items = holdings.agg(F.count("*"), F.approx_count_distinct(item)).first()
     slabs = max(holdings.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / rows_per_slab))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from fractions import Fraction
+from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from footfall.functions.dates import before, day_of
 from footfall.functions.measures import ratio, total, zero_filled
 from footfall.operators.frames import stacked
 from footfall.operators.graphs import page_rank
+from footfall.operators.itemsets import frequent_sets
 from footfall.operators.members import without_frozen
 from footfall.operators.pairs import comparison_table, shared_owners
 from footfall.operators.sales import SOLD_AT, once_each, purchase_rows
@@ -89,27 +91,15 @@ def frequent_shop_sets(tables: Tables, min_baskets: int = 3, one_in: int = 5000)
     baskets = materialize(
         purchase_rows(tables["shop_sales"], having=_CARD_AT_SHOP)
         .groupBy("member_id", day_of(SOLD_AT))
-        .agg(F.collect_set("shop_id").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_set("shop_id")).alias("items"))
+        .select(F.monotonically_increasing_id().alias("basket"), "items")
     )
-    several = F.array_size("items") > 1
-    n_baskets, n_mined = baskets.agg(F.count("*"), F.count_if(several)).first()
-    needed = max(min_baskets, -(-n_baskets // one_in))
-    # Baskets of one shop only count towards the total. Half a basket of slack keeps the threshold clear of
-    # floating-point error, and the filter below applies it exactly.
-    miner = FPGrowth(
-        minSupport=min(1.0, (needed - 0.5) / max(n_mined, 1)),
-        numPartitions=tables.spark.sparkContext.defaultParallelism,
-    )
-    return (
-        miner.fit(baskets.where(several))
-        .freqItemsets.where(several & (F.col("freq") >= needed))
-        .select(
-            F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("shop_ids"),
-            F.array_size("items").alias("n_shops"),
-            F.col("freq").alias("n_baskets"),
-            ratio("freq", F.lit(n_baskets)).alias("support"),
-        )
+    n_baskets = baskets.count()
+    return frequent_sets(baskets, needed=max(min_baskets, ceil(Fraction(n_baskets, one_in)))).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("shop_ids"),
+        F.array_size("items").alias("n_shops"),
+        "n_baskets",
+        ratio("n_baskets", F.lit(n_baskets)).alias("support"),
     )
 
 

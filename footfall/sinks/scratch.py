@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sinks.files import TemporaryFolder
-from footfall.sinks.store import Store
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +29,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
-def scratch_store(spark: SparkSession, label: str) -> Store:
-    return Store(spark, scratch_folder(spark, label))
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 

@@ -29,6 +29,7 @@ from footfall.functions.predicates import holds
 from footfall.operators.frames import column_named, distinct_values, having_keys, lacking_keys, stacked
 from footfall.sinks.files import Location
 from footfall.sinks.formats import FORMATS, PARQUET, FileFormat
+from footfall.sinks.scratch import scratch_folder, staged
 
 Partitions = Collection[date | int | str | None]
 
@@ -88,7 +89,10 @@ class Listing:
         return self._visible(dataset, unchanged.unionByName(later))
 
     def unseen(self, dataset: Dataset, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose columns ``by`` match no stored row. Only the partitions they fall into are read."""
+        """The ``rows`` whose columns ``by`` match no stored row. They are read several times, so stage them first.
+
+        Only the partitions that they fall into are read, and while they are few, no stored row is shuffled.
+        """
         if not self._folders(dataset):
             return rows
         partitions = distinct_values(rows, dataset.partition_by) if dataset.partition_by else None
@@ -148,6 +152,11 @@ class Store(Listing):
             listed = json.loads((self._folder(self.revision) / "_SUCCESS").read_text())
             self.datasets, self.notes = listed["datasets"], listed["notes"]
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, label: str) -> Store:
+        """A new store in the shared scratch space, which lasts as long as the application."""
+        return cls(spark, scratch_folder(spark, label))
+
     @property
     def path(self) -> str:
         """The folder of the newest complete revision."""
@@ -221,6 +230,13 @@ class Revision(Listing):
         """Add ``rows``, and return them read back, so that a later step need not compute them again."""
         return self._visible(dataset, self._scan(dataset, self._write(dataset, rows, self._folders(dataset))))
 
+    def append_new(self, dataset: Dataset, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``append`` the rows whose columns ``by`` match no stored row."""
+        if not self._folders(dataset):
+            return self.append(dataset, rows)
+        with staged(rows) as arriving:
+            return self.append(dataset, self.unseen(dataset, arriving, by))
+
     def upsert(
         self, dataset: Dataset, rows: DataFrame, remove_if: Column | None = None, replacing: DataFrame | None = None
     ) -> None:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.dates import month_start
 from footfall.operators.sales import SOLD_AT
-from footfall.sinks.scratch import scratch_store, staged
+from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.streaming.runner import follow
@@ -30,7 +30,7 @@ def follow_sales(feeds: Feeds, store: Store) -> StreamingQuery:
     """Keep ``LANDED_SALES``: every sale exactly once, however often and however late it is delivered."""
 
     def apply(batch: DataFrame, revision: Revision) -> None:
-        revision.append(LANDED_SALES, _not_yet_in(LANDED_SALES, batch, revision))
+        revision.append_new(LANDED_SALES, _with_month(batch.distinct()), by=["sales_id"])
 
     return follow(feeds, feeds["shop_sales"], store, apply)
 
@@ -38,17 +38,20 @@ def follow_sales(feeds: Feeds, store: Store) -> StreamingQuery:
 @contextmanager
 def first_deliveries(batch: DataFrame, revision: Revision) -> Iterator[DataFrame]:
     """The sales of ``batch`` that no earlier batch held, each once. Their ids are recorded in the revision."""
-    with staged(_not_yet_in(SEEN_SALES, batch, revision)) as fresh:
+    with ExitStack() as staging:
+        fresh = staging.enter_context(staged(_with_month(batch.dropDuplicates(["sales_id"]))))
+        if SEEN_SALES in revision:
+            fresh = staging.enter_context(staged(revision.unseen(SEEN_SALES, fresh, ["sales_id"])))
         revision.append(SEEN_SALES, fresh)
         yield fresh
 
 
-def _not_yet_in(dataset: Dataset, batch: DataFrame, revision: Revision) -> DataFrame:
+def _with_month(sales: DataFrame) -> DataFrame:
     """Copies of a sale are identical, so an earlier delivery can only lie in the month of the sale itself."""
-    return revision.unseen(dataset, batch.distinct().withColumn("sale_month", month_start(SOLD_AT)), ["sales_id"])
+    return sales.withColumn("sale_month", month_start(SOLD_AT))
 
 
 def stream_sales_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = scratch_store(spark, "landed-sales")
+    store = Store.scratch(spark, "landed-sales")
     follow_sales(Feeds(spark, folder), store).awaitTermination()
     return store.read(LANDED_SALES).drop("sale_month")

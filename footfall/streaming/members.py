@@ -15,7 +15,6 @@ from footfall.operators.sales import SOLD_AT, purchase_rows
 from footfall.operators.shops import at_malls
 from footfall.plans.signups import daily_signups, with_lifetime_total
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.sources.tables import Tables
@@ -85,18 +84,18 @@ def follow_first_purchases(feeds: Feeds, tables: Tables, store: Store) -> Stream
 
 
 def stream_signup_totals_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = scratch_store(spark, "signup-totals")
+    store = Store.scratch(spark, "signup-totals")
     follow_signups(Feeds(spark, folder), store).awaitTermination()
     return store.read(SIGNUP_TOTALS)
 
 
 def stream_frozen_list_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = scratch_store(spark, "frozen-list")
+    store = Store.scratch(spark, "frozen-list")
     follow_frozen_list(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(FROZEN_LIST)
 
 
 def stream_first_purchases_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = scratch_store(spark, "buyer-register")
+    store = Store.scratch(spark, "buyer-register")
     follow_first_purchases(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(BUYER_REGISTER)

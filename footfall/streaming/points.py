@@ -12,7 +12,6 @@ from footfall.functions.dates import day_of, interval, month_start
 from footfall.functions.measures import total
 from footfall.operators.frames import distinct_values, stacked
 from footfall.operators.sales import SOLD_AT, once_each, purchase_rows
-from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.streaming.runner import follow
@@ -90,6 +89,6 @@ def match_grants(purchases: DataFrame, grants: DataFrame) -> DataFrame:
 
 
 def stream_sales_points_match_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = scratch_store(spark, "matched-purchases")
+    store = Store.scratch(spark, "matched-purchases")
     follow_points(Feeds(spark, folder), store).awaitTermination()
     return store.read(MATCHED_PURCHASES).drop("month")

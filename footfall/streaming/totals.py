@@ -13,7 +13,7 @@ from footfall.operators.members import without_frozen
 from footfall.operators.sales import PAID, SOLD_AT, purchase_rows, rolled_up
 from footfall.operators.shops import at_reported_malls, under_report_names
 from footfall.rules import DEFAULT_RULES, Rules
-from footfall.sinks.scratch import scratch_store, staged
+from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.sources.tables import Tables
@@ -52,11 +52,11 @@ def follow_mall_weeks(feeds: Feeds, tables: Tables, store: Store, rules: Rules =
         sales = under_report_names(at_reported_malls(batch, tables, rules))
         buyers = sales.select(*mall_week, "member_id").dropna().distinct()
         buyers = without_frozen(buyers, members).withColumn("month", month_start("week_start"))
-        unseen = store.unseen(MALL_WEEK_BUYERS, buyers, [*mall_week, "member_id"])
+        new_buyers = revision.append_new(MALL_WEEK_BUYERS, buyers, by=[*mall_week, "member_id"])
         spend = {"total_purchase": F.col(PAID), "n_transaction": F.lit(1), "n_arrived": F.lit(1)}
         parts = [
             store.read(MALL_WEEKS),
-            revision.append(MALL_WEEK_BUYERS, unseen).select(*mall_week, F.lit(1).alias("n_uniq_member")),
+            new_buyers.select(*mall_week, F.lit(1).alias("n_uniq_member")),
             without_frozen(sales, members).withColumns(spend).select(*mall_week, *spend),
         ]
         revision.upsert(MALL_WEEKS, added_up(parts, mall_week).where(F.col("n_arrived") > 0))
@@ -115,12 +115,12 @@ def _contribution(ledger: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def stream_mall_weekly_sales_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = scratch_store(spark, "mall-weeks")
+    store = Store.scratch(spark, "mall-weeks")
     follow_mall_weeks(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(MALL_WEEKS)
 
 
 def stream_shop_totals_with_freezes_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = scratch_store(spark, "live-shop-totals")
+    store = Store.scratch(spark, "live-shop-totals")
     follow_shop_totals(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(SHOP_TOTALS)

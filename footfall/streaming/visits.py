@@ -18,7 +18,6 @@ from footfall.operators.sales import PAID, SOLD_AT, purchase_rows
 from footfall.operators.sequences import with_session
 from footfall.operators.shops import at_malls
 from footfall.plans.traffic import VISIT_GAP
-from footfall.sinks.scratch import scratch_store
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.sources.tables import Tables
@@ -83,6 +82,6 @@ def _months_within_reach(purchases: DataFrame, store: Store, gap: timedelta) ->
 
 
 def stream_member_visits_query(spark: SparkSession, folder: str) -> DataFrame:
-    store = scratch_store(spark, "visits")
+    store = Store.scratch(spark, "visits")
     follow_visits(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(VISITS).drop("end_month")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import graphs
+from footfall.operators.itemsets import frequent_sets
 from footfall.operators.pairs import shared_owners
 from footfall.operators.ranking import exact_quantiles, stratified_sample, value_positions
 from footfall.operators.sequences import as_of, trailing_counts, with_previous_event
@@ -134,6 +135,14 @@ def test_shared_owners_are_counted_once_across_slabs_and_tiles(spark, chance):
         assert_same_rows(counted, [(*pair, common[pair], first[pair]) for pair in common])
 
 
+def test_frequent_sets_of_every_size_are_found(spark, chance):
+    baskets = [sorted({*chance.sample(range(-2, 12), chance.randrange(1, 5)), 10}) for _ in range(200)]
+    baskets += [list(range(3, 9))] * 4 + [list(range(-2, 12))]
+    counts = Counter(subset for items in baskets for size in range(2, 15) for subset in combinations(items, size))
+    found = frequent_sets(frame_of(spark, "basket long, items array<long>", list(enumerate(baskets))), needed=5)
+    assert_same_rows(found, [(list(subset), count) for subset, count in counts.items() if count >= 5])
+
+
 def test_components_are_found_in_few_passes_when_no_task_sees_a_whole_one(spark, configure, chance, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain, star = list(range(3000)), list(range(-500, 0))
