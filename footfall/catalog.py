@@ -107,6 +107,9 @@ PLANS: list[Callable] = [
     estimates.approx_category_reach,
     estimates.approx_ticket_quantiles,
     estimates.approx_heavy_cards,
+    segments.assign_segments,
+    outlook.predict_lapses,
+    outlook.predict_values,
     freeze_risk.freeze_risk_scores,
     recommendations.shop_recommendations,
     forecast.mall_traffic_forecast,

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.catalog import CHECKS, JOBS, PLANS
 from footfall.jobs.extract import open_snapshot
+from footfall.models.fitting import load_model
 from footfall.periods import Period, as_date
 from footfall.rules import NON_SHOPS, Rules
 from footfall.session import open_session, size_shuffles
@@ -79,6 +80,8 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
         command.add_argument("--run-date", metavar="DATE", help="date to file the output under (default: today)")
     if "cutoffs" in takes:
         command.add_argument("--cutoffs", nargs="+", metavar="DATE", required=True, help="ends of all loads so far")
+    if "model" in takes:
+        command.add_argument("--model", metavar="FOLDER", required=True, help="output of the run that trained it")
     if "rules" in takes:
         command.add_argument("--non-shops", nargs="*", type=int, metavar="ID", default=NON_SHOPS)
     if "file_format" in takes or function in PLANS:
@@ -120,6 +123,7 @@ def _run(spark: SparkSession, options: Namespace, values: dict[str, object]) ->
         "changes": lambda: tables["member_changes"],
         "feeds": lambda: Feeds(spark, options.source, options.files_per_batch, options.poll_every),
         "store": lambda: Store(spark, options.output),
+        "model": lambda: load_model(Store(spark, options.model)),
         "archive": lambda: Archive(spark, options.output),
     }
 

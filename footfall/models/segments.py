@@ -34,11 +34,15 @@ def member_segments(tables: Tables, store: Store, as_of: date, n_segments: int =
     clusters = KMeans(k=n_segments, seed=seed, maxIter=100, tol=5e-3, solver="row", predictionCol="segment")
     model = Pipeline(stages=[scaler, clusters]).fit(_with_logarithms(profiles))
     save_model(model, store, learned_before=as_of.isoformat())
-    return assign_segments(profiles, model)
+    return _segmented(profiles, model)
 
 
-def assign_segments(profiles: DataFrame, model: PipelineModel) -> DataFrame:
-    """Place ``buyer_profiles`` of any date in the segments of a stored model."""
+def assign_segments(tables: Tables, model: PipelineModel, as_of: date) -> DataFrame:
+    """Place the buyers, as they look on any date, in the segments of a stored model."""
+    return _segmented(buyer_profiles(tables, as_of), model)
+
+
+def _segmented(profiles: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(_with_logarithms(profiles)).select("member_id", *TRAITS, "segment")
 
 

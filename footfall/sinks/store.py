@@ -14,7 +14,6 @@ nothing and can simply be started again. Nothing is deleted; ``Store.superseded`
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -70,23 +69,7 @@ class Listing:
         self, dataset: Dataset, partitions: Partitions | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """The current rows; only those in ``partitions``, or whose key columns match a row of ``matching``."""
-        folders = self._folders(dataset, partitions)
-
-        def scan(part: list[str]) -> DataFrame:
-            rows = self._scan(dataset, part)
-            return rows if matching is None else having_keys(rows, matching)
-
-        revisions = sorted({_revision_of(folder) for folder in folders})
-        if not dataset.key or len(revisions) < 2:
-            return self._visible(dataset, scan(folders))
-        # The oldest revision usually holds most rows, so it is only filtered; the later ones are merged by key.
-        oldest = scan([folder for folder in folders if _revision_of(folder) == revisions[0]])
-        later = scan([folder for folder in folders if _revision_of(folder) != revisions[0]])
-        unchanged = lacking_keys(oldest, later.select(*dataset.key))
-        if len(revisions) > 2:
-            newest = F.max_by(F.struct("*"), F.struct("revision", ~F.col(_REMOVED)))
-            later = later.groupBy(*dataset.key).agg(newest.alias("newest")).select("newest.*")
-        return self._visible(dataset, unchanged.unionByName(later))
+        return self._visible(dataset, self._merged(dataset, self._folders(dataset, partitions), matching))
 
     def unseen(self, dataset: Dataset, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """The ``rows`` whose columns ``by`` match no stored row. They are read several times, so stage them first.
@@ -132,6 +115,25 @@ class Listing:
             reader = reader.option("basePath", self.root.path)
         return reader.load([f"{self.root.path}/{folder}" for folder in folders], file_format.source)
 
+    def _merged(self, dataset: Dataset, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        """The rows and removal marks of ``folders`` that no later one of them overrides."""
+
+        def scan(part: list[str]) -> DataFrame:
+            rows = self._scan(dataset, part)
+            return rows if matching is None else having_keys(rows, matching)
+
+        revisions = sorted({_revision_of(folder) for folder in folders})
+        if not dataset.key or len(revisions) < 2:
+            return scan(folders)
+        # The oldest revision usually holds most rows, so it is only filtered; the later ones are merged by key.
+        oldest = scan([folder for folder in folders if _revision_of(folder) == revisions[0]])
+        later = scan([folder for folder in folders if _revision_of(folder) != revisions[0]])
+        unchanged = lacking_keys(oldest, later.select(*dataset.key))
+        if len(revisions) > 2:
+            newest = F.max_by(F.struct("*"), F.struct("revision", ~F.col(_REMOVED)))
+            later = later.groupBy(*dataset.key).agg(newest.alias("newest")).select("newest.*")
+        return unchanged.unionByName(later)
+
     def _visible(self, dataset: Dataset, scanned: DataFrame) -> DataFrame:
         rows = scanned.where(~F.col(_REMOVED)) if dataset.key else scanned
         return rows.select(*map(column_named, self._schema(dataset).names))
@@ -140,7 +142,7 @@ class Listing:
 class Store(Listing):
     """The datasets under ``root``, as of the newest complete revision. It expects one writer at a time.
 
-    A partition that comes to be spread over more than ``max_fragments`` revisions is rewritten as one.
+    A partition that comes to be spread over more than ``max_fragments`` revisions has its newer ones merged.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_fragments: int = 16):
@@ -183,11 +185,18 @@ class Store(Listing):
         return [self._folder(number).path for number in unused]
 
     def _compact(self, dataset: Dataset) -> None:
-        """Rewrite the partitions that many small changes have made slow to read; usually there are none."""
-        fragments = Counter(_partition_of(folder) for folder in self._folders(dataset))
-        if crowded := [partition for partition, count in fragments.items() if count > self._max_fragments]:
+        """A folder that outweighs all later ones is left alone, so a large table is not rewritten for small changes."""
+        to_merge = []
+        for partition in self.partitions(dataset):
+            folders = self._folders(dataset, [partition])
+            if len(folders) > self._max_fragments:
+                sizes = [(self.root / folder).size() for folder in folders]
+                while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+                    del sizes[0]
+                to_merge += folders[-len(sizes) :]
+        if to_merge:
             with self.revise() as revision:
-                revision.replace(dataset, self.read(dataset, crowded), crowded)
+                revision.merge_folders(dataset, to_merge)
 
     def _folder(self, revision: int) -> Location:
         return self.root / f"revision={revision}"
@@ -254,6 +263,13 @@ class Revision(Listing):
             rows = stacked([rows, replacing.select(*located_by, F.lit(True).alias(_REMOVED))])
         self._write(dataset, rows, self._folders(dataset))
 
+    def merge_folders(self, dataset: Dataset, folders: list[str]) -> None:
+        """Rewrite ``folders``, the newest ones of their partitions, as one per partition. No row changes."""
+        rows = self._merged(dataset, folders)
+        if len(folders) == len(self._folders(dataset, {_partition_of(folder) for folder in folders})):
+            rows = self._visible(dataset, rows)
+        self._write(dataset, rows, [folder for folder in self._folders(dataset) if folder not in folders])
+
     def _write(self, dataset: Dataset, rows: DataFrame, kept: list[str]) -> list[str]:
         schema = StructType.fromDDL(dataset.columns) if dataset.columns else rows.drop(_REMOVED).schema
         columns = [column_named(column.name).cast(column.dataType) for column in schema]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.sinks.store import Revision, Store
 from footfall.sources.feeds import Feeds
 
+log = logging.getLogger(__name__)
+
 
 def follow(
     feeds: Feeds,
@@ -31,6 +34,7 @@ def follow(
             return
         with store.revise(batch_id=batch_id) as revision:
             apply(batch, revision)
+        log.info("Applied batch %d in %s", batch_id, revision.folder.path)
 
     progress = store.root / "_progress"
     if "batch_id" in store.notes and not progress.exists():

@@ -39,6 +39,13 @@ def test_a_plan_takes_its_own_options_and_is_stored_under_its_name(spark, exampl
     assert sorted(rows_of(stored.select("mall_id", "shop_id"))) == [(1, 10), (3, 12), (4, 11)]
 
 
+def test_a_later_run_applies_a_stored_model(spark, example_folder, tmp_path):
+    model, scores = tmp_path / "model", tmp_path / "scores"
+    assert run("member_value_prediction", "--source", example_folder, "--output", model, "--end", "2016-02-20") == 0
+    assert run("predict_values", "--source", example_folder, "--output", scores, "--model", model) == 0
+    assert Store(spark, str(scores)).read(Dataset("predict_values")).count() == 4
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, example_folder, tmp_path):
     assert run("follow_sales", "--source", example_folder, "--output", tmp_path) == 0
     assert Store(spark, str(tmp_path)).read(LANDED_SALES).count() == 14
@@ -65,7 +72,9 @@ def test_every_command_gets_all_the_arguments_it_needs(spark, example_folder, tm
         stand_in.__doc__ = function.__doc__
     monkeypatch.setattr(cli, "JOBS", stand_ins)
     monkeypatch.setattr(cli, "PLANS", [])
+    monkeypatch.setattr(cli, "load_model", lambda store: None)
+    required = {"cutoffs": "--cutoffs=2016-02-06", "model": f"--model={tmp_path}"}
     for stand_in in stand_ins:
-        cutoffs = ["--cutoffs", "2016-02-06"] if "cutoffs" in inspect.signature(stand_in).parameters else []
-        assert run(stand_in.__name__, "--source", example_folder, "--output", tmp_path, *cutoffs) == 0
+        options = [required[name] for name in inspect.signature(stand_in).parameters if name in required]
+        assert run(stand_in.__name__, "--source", example_folder, "--output", tmp_path, *options) == 0
         stand_in.assert_called_once()

@@ -15,7 +15,6 @@ from footfall.models.outlook import member_lapse_prediction, member_value_predic
 from footfall.models.recommendations import shop_recommendations
 from footfall.models.segments import TRAITS, assign_segments, member_segments
 from footfall.plain_sql import plain_sql
-from footfall.plans.membership import buyer_profiles
 from footfall.presets import HOLDOUT, REPORT_WEEK
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 
@@ -65,7 +64,7 @@ def test_segments_are_compact_and_the_stored_model_reproduces_them(sample, sampl
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == members.segment).mean() >= 0.95
     assert distances[members.index, members.segment].sum() <= 0.35 * (points**2).sum()
-    assert_same_rows(assign_segments(buyer_profiles(sample, REPORT_WEEK.end), load_model(store)), result)
+    assert_same_rows(assign_segments(sample, load_model(store), REPORT_WEEK.end), result)
 
 
 def test_lapse_predictions_beat_the_baselines_without_seeing_the_future(sample, sample_folder, store):

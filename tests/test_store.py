@@ -82,6 +82,17 @@ def test_upserts_behave_like_a_dictionary_across_compactions(spark, tmp_path, ro
     assert not any(path.startswith(f"{old}/") for old in store.superseded() for path in store.paths(KEYED))
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, rows):
+    store = Store(spark, str(tmp_path), max_fragments=2)
+    with store.revise() as revision:
+        revision.upsert(KEYED, spark.range(20_000).select("id", F.lit(0).alias("part"), F.hash("id").alias("value")))
+    for key in range(3):
+        with store.revise() as revision:
+            revision.upsert(KEYED, rows((key, 0, "gone")), remove_if=F.lit(True))
+    assert len(store.paths(KEYED)) == 2 and "/revision=1/" in store.paths(KEYED)[0]
+    assert tuple(store.read(KEYED).agg(F.count("*"), F.min("id")).first()) == (19_997, 3)
+
+
 def test_an_upsert_removes_only_the_replaced_keys_that_it_does_not_set(store, rows):
     with store.revise() as revision:
         revision.upsert(KEYED, rows((1, 0, "a"), (2, 0, "b"), (3, 0, "c")))
