@@ -51,6 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with one subcommand for each function of the catalog."""
     parser = ArgumentParser(prog="footfall", description="Reports and data jobs of a mall loyalty programme.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for function in (*JOBS, *PLANS):

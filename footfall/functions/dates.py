@@ -16,14 +16,17 @@ def midnight(day: date) -> Column:
 
 
 def before(time: str, day: date) -> Column:
+    """Whether ``time`` lies before the start of ``day``."""
     return F.col(time) < midnight(day)
 
 
 def within(time: str, period: Period) -> Column:
+    """Whether ``time`` lies in the period, its start included and its end excluded."""
     return (F.col(time) >= midnight(period.start)) & before(time, period.end)
 
 
 def day_of(time: Column | str) -> Column:
+    """The wall-clock date of ``time``."""
     return F.to_date(time)
 
 
@@ -33,6 +36,7 @@ def week_start(time: Column | str) -> Column:
 
 
 def month_start(time: Column | str) -> Column:
+    """The first day of the month that holds ``time``."""
     return F.trunc(day_of(time), "month")
 
 
@@ -64,10 +68,12 @@ def clock_micros(time: Column | str) -> Column:
 
 
 def micros(duration: timedelta) -> int:
+    """The whole microseconds in ``duration``."""
     return duration // timedelta(microseconds=1)
 
 
 def interval(duration: timedelta) -> Column:
+    """``duration`` as a literal that can be added to a time or compared with a difference of times."""
     return F.expr(f"INTERVAL {micros(duration)} MICROSECONDS")
 
 

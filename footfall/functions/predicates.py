@@ -23,6 +23,7 @@ def is_frozen() -> Column:
 
 
 def is_deletion() -> Column:
+    """Whether a row of the change log deletes its member."""
     return F.col("change_type") == "D"
 
 
@@ -42,10 +43,12 @@ def is_purchase() -> Column:
 
 
 def is_non_shop(rules: Rules) -> Column:
+    """Whether ``shop_id`` is a service desk or test till."""
     return F.col("shop_id").isin(*rules.non_shops)
 
 
 def is_real_mall() -> Column:
+    """Whether a site is a mall, rather than an online shop or an office."""
     return F.col("is_mall") == 1
 
 

@@ -56,12 +56,15 @@ def update_buyer_estimates(tables: Tables, store: Store, weeks: Period | None =
 
 
 def sales_report_backfill_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the mall report of every week since sales began."""
     return backfill_sales_reports(Tables.from_folder(spark, folder), Store.scratch(spark, "sales-reports"), ALL_WEEKS)
 
 
 def tenant_metrics_backfill_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return every shop's figures for every week since sales began."""
     return backfill_shop_metrics(Tables.from_folder(spark, folder), Store.scratch(spark, "shop-metrics"), ALL_WEEKS)
 
 
 def approx_lifetime_buyers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a buyer sketch for every mall and week, and return the estimates from them."""
     return update_buyer_estimates(Tables.from_folder(spark, folder), Store.scratch(spark, "buyer-sketches"))

@@ -31,6 +31,7 @@ def extract_snapshot(tables: Tables, output: str, snapshot_date: date, names: Se
 
 
 def open_snapshot(spark: SparkSession, output: str, snapshot_date: date) -> Tables:
+    """The tables of the snapshot of that date. One whose extract did not finish counts as missing."""
     store = _snapshot(spark, output, snapshot_date)
     if not store.revision:
         raise FileNotFoundError(f"{output} holds no complete snapshot of {snapshot_date}")
@@ -59,5 +60,6 @@ def _snapshot(spark: SparkSession, output: str, snapshot_date: date) -> Store:
 
 
 def source_table_extract_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the eight report tables into a snapshot, and describe the copies."""
     source = Tables.from_folder(spark, folder)
     return describe_tables(extract_snapshot(source, scratch_folder(spark, "snapshots"), ALL_WEEKS.end))

@@ -101,9 +101,11 @@ def update_status_history(changes: DataFrame, store: Store) -> DataFrame:
 
 
 def member_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the members, merge the change log into them, and return the merged table."""
     return upsert_members(Tables.from_folder(spark, folder), Store.scratch(spark, "members"))
 
 
 def member_status_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the status history of the whole change log."""
     changes = Tables.from_folder(spark, folder)["member_changes"]
     return update_status_history(changes, Store.scratch(spark, "status-history"))

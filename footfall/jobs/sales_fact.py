@@ -51,4 +51,5 @@ def load_sales_facts(tables: Tables, store: Store, rules: Rules = DEFAULT_RULES)
 
 
 def sales_fact_load_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the cleaned sales table and its quarantine, and return both."""
     return load_sales_facts(Tables.from_folder(spark, folder), Store.scratch(spark, "sales-facts"))

@@ -117,8 +117,10 @@ def _add_new_lines(revision: Revision, dataset: Dataset, lines: DataFrame) -> No
 
 
 def till_file_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the uploaded lines as accepted or rejected, and return both kinds."""
     return ingest_till_lines(Tables.from_folder(spark, folder)["till_lines"], Store.scratch(spark, "till-lines"))
 
 
 def till_sales_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales, merge the uploaded lines into them, and return the merged table."""
     return upsert_till_sales(Tables.from_folder(spark, folder), Store.scratch(spark, "till-sales"))

@@ -42,6 +42,7 @@ def save_model(model: PipelineModel, store: Store, **notes: str) -> None:
 
 
 def load_model(store: Store) -> PipelineModel:
+    """The model that ``save_model`` stored last."""
     if not store.revision:
         raise FileNotFoundError(f"{store.root.path} holds no complete model")
     return PipelineModel.load(f"{store.path}/model")

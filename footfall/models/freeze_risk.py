@@ -54,4 +54,5 @@ def freeze_risk_scores(tables: Tables, folds: int = 4) -> DataFrame:
 
 
 def freeze_risk_scores_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buying member's risk of card abuse, over all history."""
     return freeze_risk_scores(Tables.from_folder(spark, folder))

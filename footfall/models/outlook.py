@@ -117,8 +117,10 @@ def _value_features() -> dict[str, Column]:
 
 
 def member_lapse_prediction_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the lapses of the last eight weeks of sales from what came before."""
     return member_lapse_prediction(Tables.from_folder(spark, folder), Store.scratch(spark, "lapse-model"), HOLDOUT)
 
 
 def member_value_prediction_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the invoices of the last eight weeks of sales from what came before."""
     return member_value_prediction(Tables.from_folder(spark, folder), Store.scratch(spark, "value-model"), HOLDOUT)

@@ -32,15 +32,15 @@ def shop_recommendations(tables: Tables, as_of: date, rules: Rules = DEFAULT_RUL
     visited = rows.join(shops, "shop_id").select("member_id", "shop_id", "mall_id").distinct()
     known = materialize(only_in_good_standing(visited, tables["members"]))
 
-    # A chart has at most one row per shop.
-    chart = Window.partitionBy("chart")
+    # From here on, a chart or a member has at most a row or two per shop.
+    chart, overall_share = Window.partitionBy("chart"), F.when(F.col("chart.overall"), F.col("share"))
     charts = materialize(
         known.groupBy("shop_id", "mall_id")
         .agg(F.count("*").alias("buyers"))
         .withColumn("chart", _charts_of_shop())
         .withColumn("share", F.col("buyers") / F.sum("buyers").over(chart))
         .withColumn("position", F.row_number().over(chart.orderBy(F.desc("buyers"), "shop_id")))
-        .withColumn("overall_share", F.min("share").over(Window.partitionBy("shop_id")))
+        .withColumn("overall_share", F.max(overall_share).over(Window.partitionBy("shop_id")))
     )
     n_known = F.array_size("known_shops")
     in_mall = F.when(F.col("chart.overall"), 0).otherwise(n_known * F.col("share"))
@@ -67,4 +67,5 @@ def _charts_of_shop() -> Column:
 
 
 def shop_recommendations_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Five new shops for each buyer, from the sales before the last eight weeks."""
     return shop_recommendations(Tables.from_folder(spark, folder), HOLDOUT.start)

@@ -51,4 +51,5 @@ def _with_logarithms(profiles: DataFrame) -> DataFrame:
 
 
 def member_segments_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Five segments of the buyers at the end of the report week."""
     return member_segments(Tables.from_folder(spark, folder), Store.scratch(spark, "segments"), REPORT_WEEK.end)

@@ -25,6 +25,7 @@ def without_frozen(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def only_frozen(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Keep the rows of frozen members."""
     return rows.join(block_list(members), "member_id", "left_semi")
 
 

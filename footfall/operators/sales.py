@@ -53,6 +53,7 @@ def with_copy_count(sales: DataFrame, *columns: str, by: Sequence[str] = ("sales
 
 
 def invoiced_in(sales: DataFrame, period: Period) -> DataFrame:
+    """The invoiced rows of the period, copies included."""
     return sales.where(is_invoiced() & within(SOLD_AT, period))
 
 

@@ -43,6 +43,7 @@ class Period:
 
     @classmethod
     def between(cls, start: date | str, end: date | str) -> Period:
+        """The period from ``start`` to ``end``, each a date or text."""
         return cls(as_date(start), as_date(end))
 
     @classmethod
@@ -84,6 +85,7 @@ class Period:
         return Period(self.last_month.end, self.end)
 
     def shifted(self, days: int) -> Period:
+        """The same period, ``days`` days later."""
         return Period(self.start + timedelta(days), self.end + timedelta(days))
 
     def week_ends(self) -> list[date]:

@@ -104,16 +104,20 @@ def point_sharing_rings(tables: Tables) -> DataFrame:
 
 
 def double_booked_sales_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The receipts that were keyed in again within ten minutes."""
     return double_booked_sales(Tables.from_folder(spark, folder))
 
 
 def card_burst_alerts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The cards with four or more purchases at one shop within an hour."""
     return card_burst_alerts(Tables.from_folder(spark, folder))
 
 
 def shop_day_anomalies_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a shop was four standard deviations above its last four weeks."""
     return shop_day_anomalies(Tables.from_folder(spark, folder))
 
 
 def point_sharing_rings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member who shares points, with their ring."""
     return point_sharing_rings(Tables.from_folder(spark, folder))

@@ -88,6 +88,7 @@ def frequent_shop_sets(tables: Tables, min_baskets: int = 3, one_in: int = 5000)
     A basket is the shops of one member on one day. A set is frequent if at least ``min_baskets`` baskets, and at
     least one in ``one_in``, hold all of it.
     """
+    # A basket holds each shop at most once, so even a house card's is no longer than the list of shops.
     baskets = materialize(
         purchase_rows(tables["shop_sales"], having=_CARD_AT_SHOP)
         .groupBy("member_id", day_of(SOLD_AT))
@@ -104,16 +105,20 @@ def frequent_shop_sets(tables: Tables, min_baskets: int = 3, one_in: int = 5000)
 
 
 def shop_pair_affinity_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of shops with three or more buyers in common."""
     return shop_pair_affinity(Tables.from_folder(spark, folder))
 
 
 def mall_buyer_overlap_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The buyers that every two malls share at the end of the report week."""
     return mall_buyer_overlap(Tables.from_folder(spark, folder), REPORT_WEEK.end)
 
 
 def shop_flow_rank_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shop's moves and score over all history."""
     return shop_flow_rank(Tables.from_folder(spark, folder))
 
 
 def frequent_shop_sets_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The sets of shops in at least three baskets and at least one in 5,000."""
     return frequent_shop_sets(Tables.from_folder(spark, folder))

@@ -186,24 +186,30 @@ def receipt_audit_sample(tables: Tables, one_in: int = 50, seed: int = 0) -> Dat
 
 
 def report_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The report week's mall and tenant reports reconciled shop by shop."""
     return report_reconciliation(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
 def refund_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's reported and net spend over all report weeks."""
     return refund_audit(Tables.from_folder(spark, folder), ALL_WEEKS)
 
 
 def late_sales_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchases that missed their own week's report, over all history."""
     return late_sales_audit(Tables.from_folder(spark, folder))
 
 
 def orphan_key_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and dangling ids in all ten foreign keys."""
     return orphan_key_audit(Tables.from_folder(spark, folder))
 
 
 def source_column_profile_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of every column of the members, sales and grants."""
     return source_column_profile(Tables.from_folder(spark, folder))
 
 
 def receipt_audit_sample_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One purchase in fifty from every shop."""
     return receipt_audit_sample(Tables.from_folder(spark, folder))

@@ -40,6 +40,7 @@ def fully_couponed_sales(tables: Tables, period: Period, rules: Rules = DEFAULT_
 
 def coupon_share_by_mall(tables: Tables) -> DataFrame:
     """Each mall's weekly purchases and spend, split by whether a coupon was redeemed on them in the same week."""
+    # However many coupons name a sale, their distinct weeks are few.
     redemptions = (
         tables["coupons"]
         .where(F.col("redeem_sales_id").isNotNull() & F.col("coupon_redeem_datetime").isNotNull())
@@ -84,20 +85,25 @@ def _couponed_sale_ids(tables: Tables, period: Period) -> DataFrame:
 
 
 def coupon_redemptions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The coupons redeemed in the report week."""
     return coupon_redemptions(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
 def non_coupon_sales_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The report week's sales without a coupon."""
     return non_coupon_sales(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
 def fully_couponed_sales_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The report week's sales that coupons paid in full."""
     return fully_couponed_sales(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
 def coupon_share_by_mall_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mall's purchases with and without a coupon, week by week."""
     return coupon_share_by_mall(Tables.from_folder(spark, folder))
 
 
 def coupon_uptake_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Redemption rates and waits of all coupons."""
     return coupon_uptake(Tables.from_folder(spark, folder))

@@ -109,12 +109,15 @@ def _buyer_sketch() -> Column:
 
 
 def approx_category_reach_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated reach and overlap of every two categories over all history."""
     return approx_category_reach(Tables.from_folder(spark, folder))
 
 
 def approx_ticket_quantiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shop's estimated ticket quantiles over all history."""
     return approx_ticket_quantiles(Tables.from_folder(spark, folder))
 
 
 def approx_heavy_cards_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The cards with a twentieth or more of a shop's member sales."""
     return approx_heavy_cards(Tables.from_folder(spark, folder))

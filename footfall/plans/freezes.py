@@ -63,8 +63,10 @@ def freeze_restatement(tables: Tables) -> DataFrame:
 
 
 def frozen_member_sales_query(spark: SparkSession, folder: str) -> DataFrame:
+    """All purchases of the members who are frozen now."""
     return frozen_member_sales(Tables.from_folder(spark, folder))
 
 
 def freeze_restatement_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What the pending freezes and releases will do to each shop's lifetime figures."""
     return freeze_restatement(Tables.from_folder(spark, folder))

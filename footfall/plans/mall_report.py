@@ -133,6 +133,7 @@ def warn_of_duplicate_grants(tables: Tables, period: Period) -> int:
 
 
 def sales_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The mall report for the report week, after warning of sales with several grants."""
     tables = Tables.from_folder(spark, folder)
     report = sales_report(tables, REPORT_WEEK)
     warn_of_duplicate_grants(tables, REPORT_WEEK)
@@ -140,10 +141,12 @@ def sales_report_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_report_malls_only_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The mall report for the report week without online and other sites."""
     return sales_report(Tables.from_folder(spark, folder), REPORT_WEEK, malls_only=True)
 
 
 def duplicate_grant_audit_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales with several grants in the report week, after warning if there are any."""
     tables = Tables.from_folder(spark, folder)
     warn_of_duplicate_grants(tables, REPORT_WEEK)
     return duplicate_grant_audit(tables, REPORT_WEEK)

@@ -108,12 +108,15 @@ def member_rfm(tables: Tables, as_of: date) -> DataFrame:
 
 
 def signup_cohort_retention_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sign-up month's buyers and spend in each month since."""
     return signup_cohort_retention(Tables.from_folder(spark, folder))
 
 
 def signup_conversion_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sign-up source's conversion to buyers."""
     return signup_conversion(Tables.from_folder(spark, folder))
 
 
 def member_rfm_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The buyers' campaign scores at the end of the report week."""
     return member_rfm(Tables.from_folder(spark, folder), REPORT_WEEK.end)

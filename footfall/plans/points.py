@@ -114,16 +114,20 @@ def points_reconciliation(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def points_issued_and_redeemed_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The programme's weekly points account over all history."""
     return points_issued_and_redeemed(Tables.from_folder(spark, folder))
 
 
 def member_points_ledger_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member's points statement over all history."""
     return member_points_ledger(Tables.from_folder(spark, folder))
 
 
 def points_ageing_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The age of the points still held at the end of the report week."""
     return points_ageing(Tables.from_folder(spark, folder), REPORT_WEEK.end)
 
 
 def points_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of all grants the weekly mall reports show, and why they miss the others."""
     return points_reconciliation(Tables.from_folder(spark, folder))

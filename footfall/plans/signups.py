@@ -36,6 +36,7 @@ def daily_signups(members: DataFrame) -> DataFrame:
 
 
 def with_lifetime_total(counts: DataFrame) -> DataFrame:
+    """Add ``cum_sum``, the source's sign-ups up to and including each day."""
     return counts.withColumn("cum_sum", running_total("member_count", ["member_source"], "mydate"))
 
 
@@ -98,22 +99,27 @@ def _growth(members: DataFrame, period: Period) -> DataFrame:
 
 
 def member_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sign-ups and lifetime totals of the six labelled sources in the report week."""
     return member_report(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
 def source_growth_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sign-ups and lifetime totals of every source in the report week."""
     return source_growth(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
 def signup_full_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily sign-up curve of every source."""
     return signup_full_history(Tables.from_folder(spark, folder))
 
 
 def period_signups_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The members who joined in the report week."""
     return period_signups(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
 def parse_signup_times_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log's sign-up texts as times and dates, after logging how many are unreadable."""
     tables = Tables.from_folder(spark, folder)
     report_parse_failures(tables)
     return parse_signup_times(tables)

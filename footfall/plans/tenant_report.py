@@ -100,6 +100,7 @@ def tenant_report(
 
 
 def in_tenant_order(rows: DataFrame) -> DataFrame:
+    """Sort by mall name, missing ones last, and then by shop. The contract type only breaks ties."""
     return rows.orderBy(F.asc_nulls_last("mall_name"), "shop_id", F.asc_nulls_last("contract_type"))
 
 
@@ -123,10 +124,12 @@ def period_labels(period: Period) -> list[Column]:
 
 
 def tenant_directory_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The reportable shops with their mall, category and contract labels."""
     return tenant_directory(Tables.from_folder(spark, folder))
 
 
 def tenant_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tenant's figures before the report week, in it and to date."""
     return tenant_report(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 

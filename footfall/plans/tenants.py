@@ -151,6 +151,7 @@ def _shop_buyers(sales: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def top_tenants_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mall's ten best-selling shops in the report week."""
     return top_tenants(Tables.from_folder(spark, folder), REPORT_WEEK)
 
 
@@ -160,12 +161,15 @@ def same_shop_growth_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def idle_tenant_spells_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenants' idle spells of two weeks or more, from the first sales to the end of the report week."""
     return idle_tenant_spells(Tables.from_folder(spark, folder), Period(ALL_WEEKS.start, REPORT_WEEK.end))
 
 
 def contract_type_performance_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The contract types compared at the end of the report week."""
     return contract_type_performance(Tables.from_folder(spark, folder), REPORT_WEEK.end)
 
 
 def contract_groups_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shop's contract group with that group's lifetime trade."""
     return contract_groups(Tables.from_folder(spark, folder))

@@ -155,16 +155,20 @@ def _previous(purchase_date: str) -> Column:
 
 
 def rolling_active_buyers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mall's daily buyers over the last 1, 7 and 28 days."""
     return rolling_active_buyers(Tables.from_folder(spark, folder))
 
 
 def buyer_flows_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mall's new, retained, returned and lost buyers in every month."""
     return buyer_flows(Tables.from_folder(spark, folder))
 
 
 def month_to_date_backfill_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Last month against the current month, for every report date since sales began."""
     return month_to_date_backfill(Tables.from_folder(spark, folder), ALL_WEEKS)
 
 
 def mall_visit_stats_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly visits to each mall, a pause of two hours ending a visit."""
     return mall_visit_stats(Tables.from_folder(spark, folder))

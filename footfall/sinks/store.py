@@ -82,6 +82,7 @@ class Listing:
         return lacking_keys(rows, self.read(dataset, partitions, matching=rows.select(*by)).select(*by))
 
     def partitions(self, dataset: Dataset) -> list[str]:
+        """The partition values that hold files, as sorted text."""
         return sorted({_partition_of(folder) for folder in self._folders(dataset)})
 
     def paths(self, dataset: Dataset) -> list[str]:
@@ -108,7 +109,7 @@ class Listing:
             schema.add(_REMOVED, "boolean")
         if not folders:
             blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*blanks).limit(0)
+            return self.spark.range(0).select(*blanks).where(F.lit(False))
         file_format = FORMATS[self.datasets[dataset.name]["format"]]
         reader = self.spark.read.schema(schema).options(**file_format.read_options)
         if dataset.key or dataset.partition_by:

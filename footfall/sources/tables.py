@@ -28,6 +28,7 @@ class Tables:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
+        """Tables given as DataFrames, for example from a catalog or another file format."""
         return cls(spark, frames.__getitem__)
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -52,6 +52,7 @@ def _with_month(sales: DataFrame) -> DataFrame:
 
 
 def stream_sales_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all sales, and return the table that holds each once."""
     store = Store.scratch(spark, "landed-sales")
     follow_sales(Feeds(spark, folder), store).awaitTermination()
     return store.read(LANDED_SALES).drop("sale_month")

@@ -84,18 +84,21 @@ def follow_first_purchases(feeds: Feeds, tables: Tables, store: Store) -> Stream
 
 
 def stream_signup_totals_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all members, and return the daily totals that were kept."""
     store = Store.scratch(spark, "signup-totals")
     follow_signups(Feeds(spark, folder), store).awaitTermination()
     return store.read(SIGNUP_TOTALS)
 
 
 def stream_frozen_list_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all member changes, and return the block list that was kept."""
     store = Store.scratch(spark, "frozen-list")
     follow_frozen_list(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(FROZEN_LIST)
 
 
 def stream_first_purchases_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all sales, and return the register of buyers that was kept."""
     store = Store.scratch(spark, "buyer-register")
     follow_first_purchases(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(BUYER_REGISTER)

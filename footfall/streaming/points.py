@@ -89,6 +89,7 @@ def match_grants(purchases: DataFrame, grants: DataFrame) -> DataFrame:
 
 
 def stream_sales_points_match_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all sales and grants, and return every member purchase with its points."""
     store = Store.scratch(spark, "matched-purchases")
     follow_points(Feeds(spark, folder), store).awaitTermination()
     return store.read(MATCHED_PURCHASES).drop("month")

@@ -115,12 +115,14 @@ def _contribution(ledger: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def stream_mall_weekly_sales_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all sales, and return the malls' weekly figures that were kept."""
     store = Store.scratch(spark, "mall-weeks")
     follow_mall_weeks(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(MALL_WEEKS)
 
 
 def stream_shop_totals_with_freezes_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all sales and member changes, and return the shop totals that were kept."""
     store = Store.scratch(spark, "live-shop-totals")
     follow_shop_totals(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(SHOP_TOTALS)

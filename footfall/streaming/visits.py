@@ -82,6 +82,7 @@ def _months_within_reach(purchases: DataFrame, store: Store, gap: timedelta) ->
 
 
 def stream_member_visits_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all sales, and return the visits assembled from them."""
     store = Store.scratch(spark, "visits")
     follow_visits(Feeds(spark, folder), Tables.from_folder(spark, folder), store).awaitTermination()
     return store.read(VISITS).drop("end_month")

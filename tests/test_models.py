@@ -24,6 +24,14 @@ MEMBER_PURCHASES = f"""(
     SELECT *, transaction_datetime AS sold, invoice_original_amount AS invoice
     FROM ({plain_sql("unfrozen_purchases")}) SEMI JOIN members USING (member_id))"""
 
+PROFILES = f"""
+    SELECT member_id, DATE '2016-02-13' - CAST(max(sold) AS DATE), count(*), sum(invoice)
+    FROM {MEMBER_PURCHASES} WHERE sold < '2016-02-13' GROUP BY member_id"""
+
+LABELS = f"""
+    SELECT member_id, coalesce(status <> 0, false)
+    FROM members SEMI JOIN ({plain_sql("purchases")}) USING (member_id)"""
+
 OUTCOMES = f"""
     SELECT member_id, DATE '2016-01-09' - CAST(max(sold) FILTER (sold < '2016-01-09') AS DATE) AS days_away,
            sum(invoice) FILTER (sold < '2016-01-09'), coalesce(sum(invoice) FILTER (sold >= '2016-01-09'), 0)
@@ -51,10 +59,7 @@ def with_another_future(tables, start):
 
 def test_segments_are_compact_and_the_stored_model_reproduces_them(sample, sample_folder, store):
     result = member_segments(sample, store, REPORT_WEEK.end)
-    profiles = f"""
-        SELECT member_id, DATE '2016-02-13' - CAST(max(sold) AS DATE), count(*), sum(invoice)
-        FROM {MEMBER_PURCHASES} WHERE sold < '2016-02-13' GROUP BY member_id"""
-    assert_same_rows(result.drop("segment"), sql_rows(sample_folder, profiles))
+    assert_same_rows(result.drop("segment"), sql_rows(sample_folder, PROFILES))
 
     members = by_member(result)
     points = np.log1p(members[list(TRAITS)].to_numpy(float))
@@ -100,10 +105,7 @@ def test_value_predictions_add_up_and_pick_the_best_without_seeing_the_future(sa
 
 def test_freeze_risk_finds_frozen_members_without_using_their_own_status(sample, sample_folder):
     result = by_member(freeze_risk_scores(sample))
-    labels = f"""
-        SELECT member_id, coalesce(status <> 0, false)
-        FROM members SEMI JOIN ({plain_sql("purchases")}) USING (member_id)"""
-    assert_same_rows(zip(result.member_id, result.frozen), sql_rows(sample_folder, labels))
+    assert_same_rows(zip(result.member_id, result.frozen), sql_rows(sample_folder, LABELS))
     assert result.risk.between(0, 1).all()
     assert area_under_curve(result.risk, result.frozen) >= 0.65
 
@@ -115,6 +117,18 @@ def test_freeze_risk_finds_frozen_members_without_using_their_own_status(sample,
     assert not np.allclose(relabelled.risk, result.risk)
 
 
+def test_models_score_exactly_the_right_members_of_hostile_tables(awkward, awkward_folder, store):
+    outcomes = sql_rows(awkward_folder, OUTCOMES)
+    lapses = member_lapse_prediction(awkward, store, HOLDOUT).where("lapse_probability BETWEEN 0 AND 1")
+    assert_same_rows(lapses.drop("lapse_probability"), [(member, actual == 0) for member, _, _, actual in outcomes])
+    values = member_value_prediction(awkward, store, HOLDOUT).where("predicted_amount BETWEEN 0 AND 1e12")
+    assert_same_rows(values.drop("predicted_amount"), [(member, past, actual) for member, _, past, actual in outcomes])
+    segments = member_segments(awkward, store, REPORT_WEEK.end).where("segment BETWEEN 0 AND 4")
+    assert_same_rows(segments.drop("segment"), sql_rows(awkward_folder, PROFILES))
+    risks = freeze_risk_scores(awkward).where("risk BETWEEN 0 AND 1")
+    assert_same_rows(risks.drop("risk"), sql_rows(awkward_folder, LABELS))
+
+
 @pytest.mark.parametrize("n_sales", [1, 3])
 def test_models_cope_with_next_to_no_history(make_tables, store, n_sales):
     tables = make_tables(shop_sales=[(member, 10, member, "2016-01-05", 5, 5) for member in [1, 2, 7][:n_sales]])
