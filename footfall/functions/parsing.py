@@ -53,8 +53,10 @@ def parse_exact_timestamp(text: Column) -> Column:
 
 
 def parse_id(text: Column) -> Column:
+    """One to 18 digits."""
     return F.when(text.rlike(_ID), text.try_cast("long"))
 
 
 def parse_amount(text: Column) -> Column:
+    """An optional minus, one to 14 digits, and optionally a point with one to four digits."""
     return F.when(text.rlike(_AMOUNT), text.try_cast(AMOUNT))

@@ -36,9 +36,9 @@ def _filtered_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*[f"_other_{name}" for name in keys.columns]), equal, how)
 
 
-def distinct_values(rows: DataFrame, value: Column | str) -> list:
-    """Fetch the values that occur. Only for days, weeks or months, of which there are never many."""
-    return [row[0] for row in rows.select(value).distinct().collect()]
+def distinct_values(rows: DataFrame, value: Column | str) -> list[str | None]:
+    """Fetch the values that occur, as text. Only for days, weeks or months, of which there are never many."""
+    return [row[0] for row in rows.select(value).toDF("value").distinct().selectExpr("string(value)").collect()]
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,30 +58,34 @@ def shop_period_metrics(
     corrected = is_corrected(rules)
     if_frozen = {f"frozen_{name}": corrected & regular[name] if monthly else corrected for name in ("last", "cum")}
     rows = purchase_rows(tables["shop_sales"], having=["shop_id"]).where(regular["last"] | regular["cum"] | corrected)
-    sales = with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID)
-
     # Both outcomes are added up before the block list says which applies, so that it meets one row per buyer.
-    sums = []
-    for name, condition in (regular | if_frozen).items():
-        paid, count = (F.col(PAID) * F.col("n_copies"), "n_copies") if name == "current" else (F.col(PAID), F.lit(1))
-        sums.append(F.sum(F.when(condition, paid)).alias(f"{name}_amount"))
-        sums.append(total(count, condition).alias(f"{name}_transactions"))
-    buyers = with_frozen_flag(sales.groupBy("shop_id", "member_id").agg(*sums), tables["members"])
-
-    def applying(name: str, measure: str) -> Column:
-        frozen = F.lit(0) if name == "current" else F.col(f"frozen_{name}_{measure}")
-        return F.when(F.col("frozen"), frozen).otherwise(F.col(f"{name}_{measure}"))
-
+    buyers = with_frozen_flag(_sums_per_buyer(rows, regular | if_frozen), tables["members"])
     return buyers.groupBy("shop_id").agg(
         *[
-            F.count(F.when(applying(name, "transactions") > 0, F.col("member_id"))).alias(f"{name}_unique_purchaser")
+            F.count(F.when(_applying(name, "transactions") > 0, F.col("member_id"))).alias(f"{name}_unique_purchaser")
             for name in RANGES
         ],
-        *[total_amount(applying(name, "amount")).alias(f"{name}_amount") for name in RANGES],
-        *[total(applying(name, "transactions")).alias(f"{name}_transactions") for name in RANGES],
+        *[total_amount(_applying(name, "amount")).alias(f"{name}_amount") for name in RANGES],
+        *[total(_applying(name, "transactions")).alias(f"{name}_transactions") for name in RANGES],
     )
 
 
+def _sums_per_buyer(rows: DataFrame, ranges: Mapping[str, Column]) -> DataFrame:
+    """Each shop's and member's amount and transactions in each named range. Only ``current`` counts repeated rows."""
+    sums = []
+    for name, in_range in ranges.items():
+        paid, count = (F.col(PAID) * F.col("n_copies"), "n_copies") if name == "current" else (F.col(PAID), F.lit(1))
+        sums.append(F.sum(F.when(in_range, paid)).alias(f"{name}_amount"))
+        sums.append(total(count, in_range).alias(f"{name}_transactions"))
+    return with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID).groupBy("shop_id", "member_id").agg(*sums)
+
+
+def _applying(name: str, measure: str) -> Column:
+    """A buyer's measure for a range: for a frozen one, only what the corrections admit."""
+    if_frozen = F.lit(0) if name == "current" else F.col(f"frozen_{name}_{measure}")
+    return F.when(F.col("frozen"), if_frozen).otherwise(F.col(f"{name}_{measure}"))
+
+
 def tenant_report(
     tables: Tables, period: Period, rules: Rules = DEFAULT_RULES, monthly: bool = False, trading_only: bool = False
 ) -> DataFrame:

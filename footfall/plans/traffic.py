@@ -28,13 +28,14 @@ from footfall.sources.tables import Tables
 # A pause this long between two purchases at a mall ends a visit.
 VISIT_GAP = timedelta(minutes=120)
 
-# Neither last month nor the current month of a week is this long, so all longer absences are alike.
+# Neither last month nor the current month of a week is this long, so longer absences and first purchases are alike.
 _LONG_ABSENCE_DAYS = 40
 
 
 def rolling_active_buyers(tables: Tables, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each mall and day from its first purchase to its last, the exact buyers of the last ``spans`` days."""
     longest = max(spans)
+    # Absences of the longest span or more are all alike, and so is a first purchase, whose null ``least`` skips.
     away = F.least(F.datediff("mydate", _previous("mydate")), F.lit(longest))
     arrivals = (
         _buyer_dates(tables, day_of(SOLD_AT).alias("mydate"))
@@ -43,6 +44,7 @@ def rolling_active_buyers(tables: Tables, spans: Sequence[int] = (1, 7, 28)) ->
         .agg(F.count("*").alias("n_members"))
         .withColumn("last_day", F.max("mydate").over(Window.partitionBy("mall_id")))
     )
+    # A purchase of ``age`` days ago is the member's first in a span that holds it but not their previous one.
     age = F.col("age")
     counts = (
         arrivals.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))

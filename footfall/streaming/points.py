@@ -49,17 +49,11 @@ def follow_points(feeds: Feeds, store: Store) -> StreamingQuery:
             .groupBy("sales_id", "created_datetime")
             .agg(F.count("*").alias("n_grants"), total("point").alias("points"))
         )
-        revision.append(GRANTS, arriving_grants.withColumn("month", month_start("created_datetime")))
-
-        # A grant can belong to a purchase of the day before, and that purchase can have grants in the next month.
-        day = day_of(F.coalesce(SOLD_AT, "created_datetime"))
-        sale_months = distinct_values(batch, F.explode(F.array(month_start(day), month_start(F.date_sub(day, 1)))))
-        grant_months = {*sale_months, *((month + timedelta(31)).replace(day=1) for month in sale_months)}
-        touched = batch.select("sales_id").distinct()
-        stored = store.read(MATCHED_PURCHASES, sale_months, touched).select(*_PURCHASE)
-        arriving = batch.where(F.col(SOLD_AT).isNotNull()).select(*_PURCHASE)
-        affected = once_each(stored.unionByName(arriving), "member_id", SOLD_AT)
-        matched = match_grants(affected, revision.read(GRANTS, grant_months))
+        new_grants = revision.append(GRANTS, arriving_grants.withColumn("month", month_start("created_datetime")))
+        new_purchases = batch.where(F.col(SOLD_AT).isNotNull())
+        stored_purchases, stored_grants = _stored_for(batch, store)
+        affected = once_each(stacked([stored_purchases, new_purchases]), "member_id", SOLD_AT)
+        matched = match_grants(affected, stacked([stored_grants, new_grants]))
         revision.upsert(MATCHED_PURCHASES, matched.withColumn("month", month_start(SOLD_AT)))
 
     return follow(feeds, stacked([purchases, grants]), store, apply)
@@ -88,6 +82,24 @@ def match_grants(purchases: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
+def _stored_for(batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored purchases and grants of the sales that ``batch`` names, from the months in which they can matter.
+
+    A grant can belong to a purchase of the day before, and a purchase can have grants in the month after its own.
+    """
+    day = day_of(F.coalesce(SOLD_AT, "created_datetime"))
+    either_month = F.explode(F.array(month_start(day), month_start(F.date_sub(day, 1))))
+    sale_months = set(distinct_values(batch, either_month)) if GRANTS in store else set()
+    grant_months = sale_months | {_month_after(month) for month in sale_months}
+    sale_ids = batch.select("sales_id").distinct()
+    return store.read(MATCHED_PURCHASES, sale_months, sale_ids), store.read(GRANTS, grant_months, sale_ids)
+
+
+def _month_after(first_day: str) -> str:
+    year, month, _ = map(int, first_day.split("-"))
+    return f"{year + month // 12:04}-{month % 12 + 1:02}-01"
+
+
 def stream_sales_points_match_query(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all sales and grants, and return every member purchase with its points."""
     store = Store.scratch(spark, "matched-purchases")

@@ -77,8 +77,8 @@ def extend_visits(visits: DataFrame, purchases: DataFrame, gap: timedelta) -> Da
 def _months_within_reach(purchases: DataFrame, store: Store, gap: timedelta) -> list[str]:
     """A visit that ended more than ``gap`` before the earliest new purchase cannot change."""
     months = store.partitions(VISITS)
-    earliest = purchases.agg(month_start(F.min(SOLD_AT) - interval(gap))).first()[0] if months else None
-    return [month for month in months if earliest and month >= earliest.isoformat()]
+    earliest = purchases.agg(month_start(F.min(SOLD_AT) - interval(gap)).cast("string")).first()[0] if months else None
+    return [month for month in months if earliest and month >= earliest]
 
 
 def stream_member_visits_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,14 @@ def test_grants_find_their_sale_in_either_order_and_across_a_month_end(spark, tm
     assert rows_of(matched) == [(1, 1, at(sold), 2, 13, at("2016-02-01 08:00:00"))]
 
 
+@pytest.mark.parametrize("name", ["stream_sales_dedup", "stream_member_visits", "stream_sales_points_match"])
+def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, tmp_path, name):
+    job = Job(spark, tmp_path, name, example_tables())
+    sales = [(1, 10, 1, "0001-01-01 00:00:00", 5, 5), (2, 10, 1, "9999-12-31 23:59:59", 5, 5)]
+    job.run(shop_sales=sales)
+    assert job.run(shop_sales=sales).count() == 2
+
+
 def test_a_freeze_withdraws_a_history_and_a_release_restores_it(spark, tmp_path):
     job = Job(spark, tmp_path, "stream_shop_totals_with_freezes", example_tables())
     sales = [(1, 10, 1, "2015-01-05", 5, 5), (2, 11, 1, "2015-06-01", 7, 7), (3, 10, None, "2015-06-01", 1, 1)]
