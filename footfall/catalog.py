@@ -41,8 +41,8 @@ JOBS: list[Callable] = [
     member_changes.upsert_members,
     member_changes.update_status_history,
     segments.member_segments,
-    outlook.member_lapse_prediction,
-    outlook.member_value_prediction,
+    outlook.train_lapse_model,
+    outlook.train_value_model,
     landing.follow_sales,
     members.follow_signups,
     members.follow_frozen_list,

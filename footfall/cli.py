@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Bad options end it with status 2 before Spark starts, and a bad input table with 1."""
+    """Run one command. Bad options end it with status 2 before Spark starts, and bad or missing input with 1."""
     parser = build_parser()
     options = parser.parse_args(argv)
     try:
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("footfall").setLevel(logging.INFO)
     try:
         _run(open_session(f"footfall {options.command}"), options, values)
-    except SchemaError as error:
+    except (SchemaError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     log.info("%s succeeded at %s", options.command, f"{datetime.now():%F %T}")

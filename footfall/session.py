@@ -23,13 +23,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Scheduled jobs need neither a web page nor the Python call site of every column, which is slow to record.
+_UNATTENDED = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # A shuffle carries a few columns of one table, so this much input makes a partition of a few hundred megabytes.
 _INPUT_PER_PARTITION = 512 * 2**20
 
 
 def open_session(app_name: str = "footfall", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with ``settings``, and fill in the recommended ones where nobody set them."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_UNATTENDED, **(settings or {})}).getOrCreate()
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -27,6 +27,8 @@ class Location:
 
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
         return self._files.getContentSummary(self._path).getLength()
 
     def names(self, prefix: str = "") -> list[str]:

@@ -41,7 +41,7 @@ def test_a_plan_takes_its_own_options_and_is_stored_under_its_name(spark, exampl
 
 def test_a_later_run_applies_a_stored_model(spark, example_folder, tmp_path):
     model, scores = tmp_path / "model", tmp_path / "scores"
-    assert run("member_value_prediction", "--source", example_folder, "--output", model, "--end", "2016-02-20") == 0
+    assert run("train_value_model", "--source", example_folder, "--output", model, "--end", "2016-02-20") == 0
     assert run("predict_values", "--source", example_folder, "--output", scores, "--model", model) == 0
     assert Store(spark, str(scores)).read(Dataset("predict_values")).count() == 4
 
@@ -65,6 +65,11 @@ def test_a_bad_table_is_reported_without_a_traceback(example, tmp_path, caplog):
     assert "table members: column member_source is missing" in caplog.messages
 
 
+def test_a_missing_source_is_reported_without_a_traceback(tmp_path, caplog):
+    assert run("member_report", "--source", tmp_path / "nowhere", "--output", tmp_path / "out") == 1
+    assert caplog.messages == [f"{tmp_path / 'nowhere'} does not exist"]
+
+
 def test_every_command_gets_all_the_arguments_it_needs(spark, example_folder, tmp_path, monkeypatch):
     functions = [*JOBS, *PLANS]
     stand_ins = [create_autospec(function) for function in functions]
