@@ -21,7 +21,8 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     tree in one task's memory that grows with the number of baskets.
     """
     baskets = baskets.where(F.array_size("items") > 1)
-    pairs = shared_owners(baskets.select("basket", F.explode("items").alias("item")), "basket", "item")
+    holdings = baskets.select("basket", F.explode("items").alias("item"))
+    pairs = shared_owners(holdings, "basket", "item", at_least=needed)
     counted = pairs.select(F.array("item_a"), "item_b", "n_common").toDF("prefix", "item", "n_baskets")
     roots = baskets.select(F.array().cast("array<long>"), "items", F.lit(1)).toDF("prefix", "options", "n_baskets")
     branches, n_baskets = _branched(roots), F.sum("n_baskets").alias("n_baskets")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import clock_micros
+from footfall.functions.measures import total
 from footfall.operators.kernels import count_shared_owners
+from footfall.sinks.scratch import materialize
 
 
 def shared_owners(
@@ -16,10 +18,11 @@ def shared_owners(
     owner: str,
     item: str,
     since: str | None = None,
+    at_least: int = 1,
     rows_per_slab: int = 500_000,
     items_per_tile: int = 1024,
 ) -> DataFrame:
-    """``n_common``, the number of owners that items ``item_a < item_b`` share, for every pair that shares any.
+    """``n_common``, the number of owners that items ``item_a < item_b`` share, where that is ``at_least`` so many.
 
     ``holdings`` has one row per owner and item, and should be materialized because it is read twice. With
     ``since``, ``n_first_at_a`` counts the shared owners whose time is strictly earlier at ``item_a``.
@@ -27,26 +30,32 @@ def shared_owners(
     An owner's pairs never become rows. The counts are the product of the sparse owner-by-item matrix with itself,
     cut into slabs of owners and tiles of items; each piece is of bounded size, and only its totals are shuffled.
     """
-    n_rows, n_items = holdings.agg(F.count("*"), F.approx_count_distinct(item)).first()
+    # An item with too few owners of its own can be in no pair, which disposes of any number of stray ids.
+    eligible = materialize(holdings.groupBy(item).count().where(F.col("count") >= at_least))
+    n_rows, n_items = eligible.agg(total("count"), F.count("*")).first()
     slabs = max(holdings.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / rows_per_slab))
     tiles = max(1, ceil(n_items / items_per_tile))
-    cells = holdings.select(
+    cells = holdings.join(eligible, item, "left_semi").select(
         F.col(owner).alias("owner"),
         F.col(item).alias("item"),
         *([clock_micros(since).alias("since")] if since else []),
         F.pmod(F.hash(owner), F.lit(slabs)).alias("slab"),
         F.pmod(F.hash(item), F.lit(tiles)).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
     )
-    pieces = cells.withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
+    # A cell meets each tile in which its owner holds something.
+    owners_tiles = F.collect_set("tile").over(Window.partitionBy("slab", "owner")) if tiles > 1 else F.array("tile")
     counts = ["n_common", "n_first_at_a"] if since else ["n_common"]
     return (
-        pieces.drop("partner")
-        .repartitionById(slabs, "slab")
+        cells.repartitionById(slabs, "slab")
+        .withColumn("partner", owners_tiles)
+        .withColumn("partner", F.explode("partner"))
+        .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
+        .drop("partner")
         .groupBy("slab", "low_tile", "high_tile")
         .applyInArrow(count_shared_owners, "item_a long, item_b long, n_common long, n_first_at_a long")
         .groupBy("item_a", "item_b")
         .agg(*[F.sum(name).alias(name) for name in counts])
+        .where(F.col("n_common") >= at_least)
     )
 
 

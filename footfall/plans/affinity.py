@@ -34,9 +34,8 @@ def shop_pair_affinity(tables: Tables, min_common: int = 3) -> DataFrame:
     n_members = buyers.agg(F.count_distinct("member_id")).scalar()
     by_chance = F.col("buyers_a").cast("double") * F.col("buyers_b") / n_members
     return (
-        shared_owners(buyers, "member_id", "shop_id")
+        shared_owners(buyers, "member_id", "shop_id", at_least=min_common)
         .toDF("shop_a", "shop_b", "n_common")
-        .where(F.col("n_common") >= min_common)
         .join(sizes.toDF("shop_a", "buyers_a"), "shop_a")
         .join(sizes.toDF("shop_b", "buyers_b"), "shop_b")
         .select("shop_a", "shop_b", "n_common", "buyers_a", "buyers_b", ratio("n_common", by_chance).alias("lift"))

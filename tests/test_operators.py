@@ -135,6 +135,12 @@ def test_shared_owners_are_counted_once_across_slabs_and_tiles(spark, chance):
         assert_same_rows(counted, [(*pair, common[pair], first[pair]) for pair in common])
 
 
+def test_items_with_too_few_owners_are_in_no_pair(spark):
+    rows = [(owner, item) for owner in (1, 2, 3) for item in (10, 11)] + [(1, stray) for stray in range(100, 5000)]
+    frame = frame_of(spark, "who long, what long", [*rows, (2, 100), (3, 12), (4, 12), (5, 12)])
+    assert rows_of(shared_owners(frame, "who", "what", at_least=3)) == [(10, 11, 3)]
+
+
 def test_frequent_sets_of_every_size_are_found(spark, chance):
     baskets = [sorted({*chance.sample(range(-2, 12), chance.randrange(1, 5)), 10}) for _ in range(200)]
     baskets += [list(range(3, 9))] * 4 + [list(range(-2, 12))]
