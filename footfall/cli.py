@@ -88,7 +88,7 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
     if "file_format" in takes or function in PLANS:
         command.add_argument("--format", choices=FORMATS, default="parquet")
     if "feeds" in takes:
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, default=Feeds.files_per_batch)
         command.add_argument("--poll-every", metavar="INTERVAL", help="keep running, for example '5 minutes'")
     for name, parameter in parameters.items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import before
@@ -60,16 +61,20 @@ def update_shop_totals(tables: Tables, store: Store, cutoffs: Sequence[date]) ->
     done = store.notes.get("cutoffs", [])
     if bounds != sorted(set(bounds)) or bounds[: len(done)] != done[: len(bounds)]:
         raise ValueError(f"cutoffs must ascend and begin with those already applied, {done}; got {bounds}")
-    waiting = tables["shop_sales"]
-    for load_no, cutoff in enumerate(cutoffs, start=1):
-        arrived = F.col("posted_datetime").isNull() | before("posted_datetime", cutoff)
-        if cutoff == date.max:
-            arrived = F.lit(True)
-        apply_load(waiting.where(arrived), tables["members"], store, load_no, cutoffs=bounds[:load_no])
-        waiting = waiting.where(~arrived)
+    for load_no, (since, until) in enumerate(pairwise([None, *cutoffs]), start=1):
+        if load_no > len(done):
+            load = tables["shop_sales"].where(_posted_between(since, until))
+            apply_load(load, tables["members"], store, load_no, cutoffs=bounds[:load_no])
     return store.read(TOTALS_BY_LOAD)
 
 
+def _posted_between(since: date | None, until: date) -> Column:
+    in_time = F.lit(True) if until == date.max else before("posted_datetime", until)
+    if since is None:
+        return F.col("posted_datetime").isNull() | in_time
+    return ~before("posted_datetime", since) & in_time
+
+
 def incremental_shop_totals_query(spark: SparkSession, folder: str) -> DataFrame:
     """Four loads: all that was posted before the report week, that week, the next week, and the rest."""
     cutoffs = [REPORT_WEEK.start, REPORT_WEEK.end, REPORT_WEEK.end + timedelta(7), date.max]

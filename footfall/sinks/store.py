@@ -18,6 +18,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -150,7 +151,7 @@ class Store(Listing):
         super().__init__(spark, Location(spark, root), {})
         self._max_fragments = max(max_fragments, 1)
         self.notes: dict[str, Any] = {}
-        self.revision = self._newest_complete()
+        self.revision = next(filter(self._is_complete, reversed(self._revisions())), 0)
         if self.revision:
             listed = json.loads((self._folder(self.revision) / "_SUCCESS").read_text())
             self.datasets, self.notes = listed["datasets"], listed["notes"]
@@ -168,10 +169,10 @@ class Store(Listing):
     @contextmanager
     def revise(self, **notes: Any) -> Iterator[Revision]:
         """Change datasets and ``notes`` together. Nothing takes effect unless the block ends without an error."""
-        revision = Revision(self, max(self._revisions(), default=0) + 1)
+        revision = Revision(self, max(self._later_attempts(), default=self.revision) + 1)
         (revision.folder / "_STARTED").create()
         yield revision
-        if self._newest_complete() != self.revision:
+        if any(map(self._is_complete, self._later_attempts())):
             raise RuntimeError(f"another run changed {self.root.path} meanwhile; start this one again")
         notes = self.notes | notes
         (revision.folder / "_SUCCESS").create_at_once(json.dumps({"notes": notes, "datasets": revision.datasets}))
@@ -205,9 +206,12 @@ class Store(Listing):
     def _revisions(self) -> list[int]:
         return sorted(_revision_of(name) for name in self.root.names("revision="))
 
-    def _newest_complete(self) -> int:
-        complete = (number for number in reversed(self._revisions()) if (self._folder(number) / "_SUCCESS").exists())
-        return next(complete, 0)
+    def _later_attempts(self) -> list[int]:
+        """The revisions begun after this one. They are numbered without gaps, so the past need not be listed."""
+        return list(takewhile(lambda number: self._folder(number).exists(), count(self.revision + 1)))
+
+    def _is_complete(self, revision: int) -> bool:
+        return (self._folder(revision) / "_SUCCESS").exists()
 
 
 class Revision(Listing):

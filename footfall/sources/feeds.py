@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sinks.files import Location
@@ -15,26 +16,31 @@ class Feeds:
     """``feeds["shop_sales"]`` streams the files that arrive in ``<folder>/shop_sales.parquet``.
 
     Attributes:
-        files_per_batch: The most files of one table that a batch takes; by default, all that are waiting.
+        files_per_batch: The most files of one table that a batch takes, so that a backlog is worked off in steps.
         poll_every: An interval such as ``"5 minutes"`` keeps a job running. By default a job stops once it has
             caught up, and its next run goes on from there.
     """
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     poll_every: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         table = Location(self.spark, self.folder) / f"{name}.parquet"
         if not table.exists():
-            raise FileNotFoundError(table.path)
-        # Under a declared schema a missing column would read as null, so the files already there are checked first.
-        if any(not entry.startswith(("_", ".")) for entry in table.names()):
-            conform(self.spark.read.parquet(table.path), name)
+            raise FileNotFoundError(f"{table.path} does not exist")
+        self._check_files(table, name)
         # By default Spark skips a file that is a week older than the newest, but a late file must still count.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream needs a folder or a pattern, so a single file is named by a pattern that matches only itself.
         return reader.parquet(table.path if table.is_folder() else f"{self.folder}/{{{name}}}.parquet")
+
+    def _check_files(self, table: Location, name: str) -> None:
+        """Under a declared schema a missing column would read as null, so check the files already there, if any."""
+        try:
+            conform(self.spark.read.parquet(table.path), name)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise

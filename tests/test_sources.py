@@ -65,6 +65,11 @@ def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path)
         Feeds(spark, str(tmp_path))["members"]
 
 
+def test_a_feed_may_start_without_files(spark, tmp_path):
+    (tmp_path / "members.parquet").mkdir()
+    assert Feeds(spark, str(tmp_path))["members"].schema == SCHEMAS["members"]
+
+
 def test_a_feed_whose_files_lack_a_column_is_refused(spark, example, tmp_path):
     example["members"].drop("status").write.parquet(str(tmp_path / "members.parquet"))
     with pytest.raises(SchemaError, match="table members: column status is missing"):
