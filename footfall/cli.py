@@ -17,7 +17,7 @@ from footfall.catalog import CHECKS, JOBS, PLANS
 from footfall.jobs.extract import open_snapshot
 from footfall.models.fitting import load_model
 from footfall.periods import Period, as_date
-from footfall.rules import NON_SHOPS, Rules
+from footfall.rules import CORRECTIONS, NON_SHOPS, Correction, Rules
 from footfall.session import open_session, size_shuffles
 from footfall.sinks.archive import Archive
 from footfall.sinks.files import Location
@@ -84,7 +84,14 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
     if "model" in takes:
         command.add_argument("--model", metavar="FOLDER", required=True, help="output of the run that trained it")
     if "rules" in takes:
-        command.add_argument("--non-shops", nargs="*", type=int, metavar="ID", default=NON_SHOPS)
+        command.add_argument("--non-shops", nargs="*", type=int, metavar="ID", help=f"(default: {NON_SHOPS})")
+        command.add_argument(
+            "--correction",
+            nargs=3,
+            action="append",
+            metavar=("SHOP", "START", "END"),
+            help="count frozen members' sales there in the tenants' history, besides the standing correction",
+        )
     if "file_format" in takes or function in PLANS:
         command.add_argument("--format", choices=FORMATS, default="parquet")
     if "feeds" in takes:
@@ -103,6 +110,7 @@ def _checked_values(options: Namespace) -> dict[str, object]:
     given = {name: value for name, value in vars(options).items() if value is not None}
     today = date.today()
     end, run_date = as_date(given.get("end", today)), as_date(given.get("run_date", today))
+    corrections = [Correction(int(shop), Period.between(*bounds)) for shop, *bounds in given.get("correction", [])]
     return given | {
         "end": end,
         "as_of": end,
@@ -111,7 +119,7 @@ def _checked_values(options: Namespace) -> dict[str, object]:
         "run_date": run_date,
         "snapshot_date": run_date,
         "cutoffs": [as_date(cutoff) for cutoff in given.get("cutoffs", [])],
-        "rules": Rules(non_shops=given.get("non_shops", NON_SHOPS)),
+        "rules": Rules(given.get("non_shops", NON_SHOPS), [*CORRECTIONS, *corrections]),
         "file_format": FORMATS[given.get("format", "parquet")],
     }
 

@@ -23,7 +23,7 @@ _SATURDAY = 6
 
 
 def backfill_sales_reports(tables: Tables, store: Store, weeks: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store the mall report of each of ``weeks``, and return all stored weeks."""
+    """Recompute and store the mall report for each of the given weeks, and return all stored weeks."""
     period_ends = weeks.week_ends()
     with store.revise() as revision:
         revision.replace(WEEKLY_SALES_REPORTS, weekly_sales_reports(tables, weeks, rules), period_ends)
@@ -31,7 +31,7 @@ def backfill_sales_reports(tables: Tables, store: Store, weeks: Period, rules: R
 
 
 def backfill_shop_metrics(tables: Tables, store: Store, weeks: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store each shop's figures before, during and up to each of ``weeks``, and return all stored weeks."""
+    """Store each shop's figures before, during and up to each of the given weeks, and return all stored weeks."""
     period_ends = weeks.week_ends()
     with store.revise() as revision:
         revision.replace(WEEKLY_SHOP_METRICS, weekly_shop_metrics(tables, weeks, rules), period_ends)

@@ -42,7 +42,10 @@ def publish_weekly_reports(
     run_date: date | str | None = None,
     file_format: FileFormat = PARQUET,
 ) -> dict[str, DataFrame]:
-    """Publish the reports for the ``days`` days before ``end``. Both dates default to today, read once."""
+    """Publish the member, mall and tenant reports for the last week, together, under the run date.
+
+    The period is ``days`` long and stops before ``end``. Both dates default to today, for which the clock is read once.
+    """
     today = date.today()
     period = Period.ending(today if end is None else end, days)
     return publish_reports(tables, output, period, today if run_date is None else as_date(run_date), rules, file_format)
@@ -55,7 +58,7 @@ def publish_monthly_reports(
     run_date: date | str | None = None,
     file_format: FileFormat = PARQUET,
 ) -> dict[str, DataFrame]:
-    """Publish the reports for the last whole calendar month before the run date, which defaults to today."""
+    """Publish the three reports for the last whole calendar month before the run date, which defaults to today."""
     run_date = date.today() if run_date is None else as_date(run_date)
     return publish_reports(tables, output, Month.before(run_date), run_date, rules, file_format, prefix="monthly_")
 

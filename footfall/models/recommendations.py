@@ -18,7 +18,7 @@ from footfall.sources.tables import Tables
 
 
 def shop_recommendations(tables: Tables, as_of: date, rules: Rules = DEFAULT_RULES, places: int = 5) -> DataFrame:
-    """The ``places`` best new shops for each buyer in good standing, from the purchases before ``as_of``.
+    """The best shops that each buyer in good standing has not bought from, judged by earlier purchases.
 
     Members choose a mall and then a shop in it. So a shop's ``score`` is its share of its mall's buyers times the
     number of shops the member knows there, plus its share of all buyers, which ranks the malls they do not know.

@@ -19,9 +19,10 @@ _CARD_AT_SHOP = ("member_id", "shop_id")
 
 
 def double_booked_sales(tables: Tables, span: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """Purchases that repeat the member, shop and invoice of another one at most ``span`` earlier.
+    """Receipts that were probably keyed in twice under different ids, and that the reports therefore count twice.
 
-    These are probably one receipt keyed in twice. Exact copies of a row are one purchase and are never listed.
+    A purchase is listed if it repeats the member, shop and invoice of another one at most ``span`` earlier. Exact
+    copies of a row are one purchase and are never listed.
     """
     rows = purchase_rows(tables["shop_sales"], having=_CARD_AT_SHOP)
     purchases = in_slots(once_each(rows, *_CARD_AT_SHOP, SOLD_AT, INVOICED), SOLD_AT, span)
@@ -34,7 +35,10 @@ def double_booked_sales(tables: Tables, span: timedelta = timedelta(minutes=10))
 
 
 def card_burst_alerts(tables: Tables, span: timedelta = timedelta(hours=1), min_run: int = 4) -> DataFrame:
-    """The days on which a card booked ``min_run`` or more purchases at one shop within ``span``."""
+    """Cards that book quick runs of purchases at one shop, as candidates for freezing.
+
+    There is one row for each day on which a card reached ``min_run`` or more purchases at a shop within ``span``.
+    """
     purchases = once_each(purchase_rows(tables["shop_sales"], having=_CARD_AT_SHOP), *_CARD_AT_SHOP, SOLD_AT)
     alerts = (
         trailing_counts(purchases, _CARD_AT_SHOP, SOLD_AT, span, "run")
@@ -48,9 +52,10 @@ def card_burst_alerts(tables: Tables, span: timedelta = timedelta(hours=1), min_
 def shop_day_anomalies(
     tables: Tables, baseline_days: int = 28, deviations: int = 4, min_purchases: int = 5
 ) -> DataFrame:
-    """The days on which a shop's purchases lie more than ``deviations`` standard deviations above its usual count.
+    """The days on which a shop booked far more purchases than usual: incidents that may need a correction rule.
 
-    The baseline is the ``baseline_days`` days before, idle ones included, so a shop is judged once it is that old.
+    Far more is over ``deviations`` standard deviations above the mean of the ``baseline_days`` days before, idle ones
+    included. A shop is judged once it is that old.
     """
     rows = purchase_rows(tables["shop_sales"], having=["shop_id"])
     days = (

@@ -180,7 +180,7 @@ def _column_profile(table: DataFrame) -> DataFrame:
 
 
 def receipt_audit_sample(tables: Tables, one_in: int = 50, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of one in ``one_in`` purchases of every shop, to check against paper receipts."""
+    """A repeatable random sample of the same share of every shop's purchases, to check against paper receipts."""
     rows = purchase_rows(tables["shop_sales"], having=["shop_id"]).select("sales_id", "shop_id", PAID)
     return stratified_sample(rows, ["shop_id"], "sales_id", one_in, seed)
 

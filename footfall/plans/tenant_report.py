@@ -89,8 +89,9 @@ def _applying(name: str, measure: str) -> Column:
 def tenant_report(
     tables: Tables, period: Period, rules: Rules = DEFAULT_RULES, monthly: bool = False, trading_only: bool = False
 ) -> DataFrame:
-    """``tenant_directory`` with ``shop_period_metrics``, ordered by mall name (missing ones last) and shop id.
+    """Every tenant's buyers, spend and transactions before the period, in it and to date.
 
+    It is ``tenant_directory`` with ``shop_period_metrics``, ordered by mall name (missing ones last) and shop id.
     A shop with several active contracts repeats its full figures on each row, so column totals count it several
     times. Idle tenants show zeros, or are left out with ``trading_only``.
     """

@@ -86,7 +86,7 @@ def buyer_flows(tables: Tables) -> DataFrame:
 
 
 def month_to_date_backfill(tables: Tables, weeks: Period) -> DataFrame:
-    """For the end of each of ``weeks``, every mall's buyers and spend in last month and the current month.
+    """For the end of each given week, every mall's buyers and spend in last month and the current month.
 
     The two ranges are those that the tenant report's labels name; see ``Period.last_month``.
     """

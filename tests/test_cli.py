@@ -39,6 +39,13 @@ def test_a_plan_takes_its_own_options_and_is_stored_under_its_name(spark, exampl
     assert sorted(rows_of(stored.select("mall_id", "shop_id"))) == [(1, 10), (3, 12), (4, 11)]
 
 
+def test_a_correction_is_added_to_the_standing_one(spark, example_folder, tmp_path):
+    options = ["--end", "2016-02-13", "--trading-only", "--correction", 10, "2016-02-09", "2016-02-10"]
+    assert run("tenant_report", "--source", example_folder, "--output", tmp_path, *options) == 0
+    stored = Store(spark, str(tmp_path)).read(Dataset("tenant_report"))
+    assert dict(rows_of(stored.select("shop_id", "cum_amount"))) == {10: 650, 11: 60, 144: 280}
+
+
 def test_a_later_run_applies_a_stored_model(spark, example_folder, tmp_path):
     model, scores = tmp_path / "model", tmp_path / "scores"
     assert run("train_value_model", "--source", example_folder, "--output", model, "--end", "2016-02-20") == 0
