@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import count
-from math import ceil
+from itertools import count, pairwise
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import lookup
-from footfall.operators.kernels import contract_edges, settle_block
-from footfall.sinks.scratch import cut_lineage, materialize
+from footfall.operators.kernels import contract_edges
+from footfall.sinks.scratch import Passes, materialize, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     saw links their results, and those links are the next graph. That shrinks by a constant factor, so the number of
     passes is logarithmic even for one long chain, and no task needs a whole component or all edges of a hub.
     """
-    layers = []
+    layers, passes = [], Passes()
     for seed in count():
         ranked = edges.toDF("a", "b").withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
         later_end = F.when(F.col("rank_a") > F.col("rank_b"), F.col("a")).otherwise(F.col("b"))
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = roots.groupBy("node").agg(F.min("root").alias("component"))
         layers.append(labels)
         edges = roots.join(labels, "node").where(F.col("root") != F.col("component")).select("root", "component")
-        edges = cut_lineage(edges.distinct())
+        edges = passes.store(edges.distinct())
         if edges.isEmpty():
             break
 
@@ -46,41 +47,60 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, block_size: int = 2000
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, steps_per_pass: int = 8
 ) -> DataFrame:
     """The ``score`` of each ``node``, from ``edges`` with one row per ``source`` and ``target`` and a ``weight``.
 
     A node without outgoing edges passes its score to all nodes alike. That share and the teleport are both
     uniform, so the scores are proportional to the solution of ``mass = 1 + damping * what the edges bring``.
 
-    The system is solved by block Jacobi iteration. A task solves the equations of about ``block_size`` nodes
-    exactly, given the inflow from other blocks, and a join then brings that inflow up to date, until it changes by
-    less than ``tolerance`` of the total. This takes no more passes than power iteration, and usually far fewer.
+    This is power iteration: each step joins the masses to the edges, which are partitioned once, and adds up what
+    arrives. After ``steps_per_pass`` steps the masses are stored, and the run ends if the last step changed them by
+    less than ``tolerance`` of their total. Otherwise the next pass starts from the best blend of this one's steps.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    n_blocks = max(1, ceil(nodes.count() / block_size))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(n_blocks))
-
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = damping * F.col("weight") / F.col("outgoing")
-    links = cut_lineage(lookup(edges, outgoing, "source").select("source", "target", share.alias("share")))
-    inner = links.where(block_of("source") == block_of("target")).withColumn("block", block_of("target"))
-    crossing = links.where(block_of("source") != block_of("target"))
-
-    state = nodes.toDF("node").withColumn("inflow", F.lit(0.0))
-    while True:
-        blocks = state.withColumn("block", block_of("node")).groupBy("block").cogroup(inner.groupBy("block"))
-        settled = cut_lineage(blocks.applyInArrow(settle_block, "node long, inflow double, mass double"))
-        arriving = (
-            crossing.join(settled.select(F.col("node").alias("source"), "mass"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("mass")).alias("arriving"))
-        )
-        compared = settled.join(arriving, "node", "left").fillna({"arriving": 0.0})
-        change, total_mass = compared.agg(F.sum(F.abs(F.col("arriving") - F.col("inflow"))), F.sum("mass")).first()
-        if total_mass is None or change <= tolerance * total_mass:
-            return settled.select("node", (F.col("mass") / F.lit(total_mass)).alias("score"))
-        state = compared.select("node", F.col("arriving").alias("inflow"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    weighted = lookup(edges, outgoing, "source").select(F.col("source").alias("node"), "target", share)
+    # A link without a share leads from each node to itself, and carries the node's earlier masses along.
+    own = nodes.toDF("node").select("node", "node", F.lit(None).cast("double"))
+
+    with staged(weighted.union(own)) as stored:
+        links = stored.repartition("node").sortWithinPartitions("node").persist()
+        state, passes = nodes.toDF("node").withColumn("masses", F.array(F.lit(1 / (1 - damping)))), Passes()
+        try:
+            while True:
+                for _ in range(steps_per_pass):
+                    state = _power_step(links, state)
+                state = passes.store(state)
+                masses = [F.col("masses")[step] for step in range(steps_per_pass + 1)]
+                changes = [after - before for before, after in pairwise(masses)]
+                products = F.array(*[F.sum(one * other) for one in changes for other in changes])
+                total, change, gram = state.agg(F.sum(masses[-1]), F.sum(F.abs(changes[-1])), products).first()
+                if total is None or change <= tolerance * total:
+                    return state.select("node", (masses[-1] / F.lit(total)).alias("score"))
+                blend = sum(weight * (mass - masses[-1]) for weight, mass in zip(_blend_weights(gram), masses[1:]))
+                state = state.select("node", F.array(masses[-1] + blend).alias("masses"))
+        finally:
+            links.unpersist()
+
+
+def _power_step(links: DataFrame, state: DataFrame) -> DataFrame:
+    """Append the next mass to each node's ``masses``."""
+    earlier = F.first(F.when(F.col("share").isNull(), F.col("masses")), ignorenulls=True)
+    arriving = F.coalesce(F.sum(F.col("share") * F.element_at("masses", -1)), F.lit(0.0))
+    sent = links.join(state.hint("merge"), "node")
+    return sent.groupBy(F.col("target").alias("node")).agg(F.array_append(earlier, 1 + arriving).alias("masses"))
+
+
+def _blend_weights(gram: list[float]) -> list[float]:
+    """Reduced-rank extrapolation: the weights, adding up to 1, under which the steps' changes cancel best.
+
+    ``gram`` holds the inner products of those changes. The penalty keeps the weights moderate, and because it spares
+    the last step, the blend is never further from a fixed point than that step alone.
+    """
+    products = np.reshape(gram, (isqrt(len(gram)), -1))
+    penalty = np.diag([*1e-13 * products.diagonal()[:-1], 0])
+    weights = np.linalg.solve(products + penalty, np.ones(len(products)))
+    return (weights / weights.sum()).tolist()

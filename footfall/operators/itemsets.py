@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.frames import lookup, stacked
 from footfall.operators.pairs import shared_owners
-from footfall.sinks.scratch import cut_lineage, materialize
+from footfall.sinks.scratch import Passes, materialize
 
 
 def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
@@ -26,7 +26,7 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     counted = pairs.select(F.array("item_a"), "item_b", "n_common").toDF("prefix", "item", "n_baskets")
     roots = baskets.select(F.array().cast("array<long>"), "items", F.lit(1)).toDF("prefix", "options", "n_baskets")
     branches, n_baskets = _branched(roots), F.sum("n_baskets").alias("n_baskets")
-    by_size = []
+    by_size, passes = [], Passes()
     while True:
         frequent = materialize(counted.where(F.col("n_baskets") >= needed))
         by_size.append(frequent)
@@ -37,7 +37,7 @@ def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
         viable = F.sort_array(F.array_intersect("options", "frequent_options"))
         forked = branches.where(F.array_size("options") > 1)
         pruned = lookup(forked, extensions, "prefix", "inner").withColumn("options", viable)
-        branches = cut_lineage(_branched(pruned).groupBy("prefix", "options").agg(n_baskets))
+        branches = passes.store(_branched(pruned).groupBy("prefix", "options").agg(n_baskets))
         counted = branches.withColumn("item", F.explode("options")).groupBy("prefix", "item").agg(n_baskets)
 
 

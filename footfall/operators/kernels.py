@@ -44,19 +44,6 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes[parent]})
 
 
-def settle_block(nodes: pa.Table, links: pa.Table) -> pa.Table:
-    """Solve ``mass = 1 + inflow + what the block's own links carry`` for the nodes of one block."""
-    nodes = nodes.sort_by("node")
-    links = links.sort_by([("target", "ascending"), ("source", "ascending")])
-    ids, inflow, share = nodes["node"].to_numpy(), nodes["inflow"].to_numpy(), links["share"].to_numpy()
-    source, target = (np.searchsorted(ids, links[end].to_numpy()) for end in ("source", "target"))
-    # Masses only ever grow towards the solution, so this ends once floating point can get no closer.
-    mass, previous = 1 + inflow, np.zeros(len(ids))
-    while (mass > previous).any():
-        mass, previous = 1 + inflow + np.bincount(target, share * mass[source], len(ids)), mass
-    return pa.table({"node": ids, "inflow": inflow, "mass": mass})
-
-
 def count_shared_owners(holdings: pa.Table) -> pa.Table:
     """Multiply one slab of the sparse owner-by-item matrix with itself, within one tile of items or between two."""
     holdings = holdings.sort_by([("owner", "ascending"), ("item", "ascending")])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,16 +11,12 @@ from footfall.sinks.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without, and uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="footfall-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder is None and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -48,10 +43,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder, so that the plan of an iteration does not keep growing."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+class Passes:
+    """The state of an iteration. Storing it keeps the plan from growing, and only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` this pass's ``rows``, then remove those of the pass before, which cannot be read again."""
+        spark, earlier = rows.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, shared_folder(spark), "pass")
+        stored = _through_files(rows, self._folder.path)
+        if earlier:
+            earlier.remove()
+        return stored
 
 
 def _through_files(rows: DataFrame, folder: str) -> DataFrame:

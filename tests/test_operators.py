@@ -161,15 +161,15 @@ def test_components_are_found_in_few_passes_when_no_task_sees_a_whole_one(spark,
         (10**6, 10**6),
         *[(10**6 + 2, 10**6 + 1)] * 3,
     ]
-    passes = Mock(wraps=graphs.cut_lineage)
-    monkeypatch.setattr(graphs, "cut_lineage", passes)
+    passes = Mock(wraps=graphs.Passes())
+    monkeypatch.setattr(graphs, "Passes", lambda: passes)
 
     found = defaultdict(list)
     for node, component in rows_of(graphs.connected_components(frame_of(spark, "a long, b long", edges))):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components))
     assert all(label in nodes for label, nodes in found.items())
-    assert 2 < passes.call_count < 20
+    assert 2 < passes.store.call_count < 20
 
 
 def solved_page_rank(nodes, edges, damping=0.85):
@@ -182,17 +182,15 @@ def solved_page_rank(nodes, edges, damping=0.85):
     return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
 
 
-def test_page_rank_converges_across_blocks(spark, chance):
+def test_page_rank_converges_over_several_partitions(spark, chance, configure):
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     nodes = list(range(-10, 30))
     edges = [(a, b, chance.randrange(1, 9)) for a in nodes[:30] for b in chance.sample(nodes[:35], 3) if a != b]
     scores = graphs.page_rank(
         frame_of(spark, "id long", [(node,) for node in nodes]),
         frame_of(spark, "source long, target long, weight long", edges),
-        damping=0.4,
-        tolerance=1e-5,
-        block_size=15,
     )
-    assert dict(rows_of(scores)) == pytest.approx(solved_page_rank(nodes, edges, 0.4), abs=1e-5)
+    assert dict(rows_of(scores)) == pytest.approx(solved_page_rank(nodes, edges), abs=1e-11)
 
 
 @pytest.mark.parametrize("tables", ["awkward_folder", "sample_folder"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.sinks.formats import CSV
-from footfall.sinks.scratch import materialize, shared_folder, staged
+from footfall.sinks.scratch import Passes, materialize, shared_folder, staged
 from footfall.sinks.store import Dataset, Store
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_commit
@@ -134,6 +134,14 @@ def test_staged_rows_are_removed_after_their_block_and_nothing_else_is(spark):
     assert kept.count() == 3
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.store(spark.range(5))
+    files = [Path(path.removeprefix("file://")) for path in first.inputFiles()]
+    assert passes.store(first.where("id > 1")).count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
