@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,27 +60,22 @@ def approx_category_reach(tables: Tables) -> DataFrame:
 def approx_ticket_quantiles(tables: Tables, rank_error: float = 0.001) -> DataFrame:
     """The median and upper quantiles of the amount paid on each shop's invoiced rows.
 
-    Each is an amount that occurs at the shop, at most ``rank_error`` of its rows away from the true position. The
-    sketch keeps 15 digits, which suffices for any real amount; a longer one is exact if it is the shop's extreme.
+    Each is an amount that occurs at the shop: the KLL sketch holds amounts as exact whole numbers of their smallest
+    unit. It is random, and in 99 of 100 cases at most ``rank_error`` of the shop's rows away from the true position.
     """
-    shares = [float(share) for share in TICKET_QUANTILES.values()]
+    units = 10**AMOUNT.scale
+    sketch = F.kll_sketch_agg_bigint((F.col(PAID) * units).cast("long"), ceil(3 / rank_error))
 
-    def as_amount(estimate: Column) -> Column:
-        extremes = [F.when(estimate == F.col(name).cast("double"), F.col(name)) for name in ("lowest", "highest")]
-        return F.coalesce(*extremes, estimate.try_cast(AMOUNT))
+    def quantile(share: Fraction) -> Column:
+        estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(float(share)))
+        return (estimate.cast(f"decimal({AMOUNT.precision},0)") / units).cast(AMOUNT)
 
     return (
         tables["shop_sales"]
         .where(is_invoiced() & F.col("shop_id").isNotNull() & F.col(PAID).isNotNull())
         .groupBy("shop_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min(PAID).alias("lowest"),
-            F.max(PAID).alias("highest"),
-            F.percentile_approx(F.col(PAID).cast("double"), shares, ceil(1 / rank_error)).alias("estimates"),
-        )
-        .withColumns({name: as_amount(F.col("estimates")[at]) for at, name in enumerate(TICKET_QUANTILES)})
-        .select("shop_id", "n_rows", *TICKET_QUANTILES)
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        .select("shop_id", "n_rows", *[quantile(share).alias(name) for name, share in TICKET_QUANTILES.items()])
     )
 
 

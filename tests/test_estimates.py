@@ -108,6 +108,12 @@ def test_ticket_quantiles_cope_with_the_largest_amounts(make_tables):
     assert rows_of(approx_ticket_quantiles(make_tables(shop_sales=sales))) == [(10, 10, -largest, 7, largest)]
 
 
+def test_ticket_quantiles_keep_every_digit_of_an_amount_between_the_extremes(make_tables):
+    long, longer = Decimal("12345678901234.5678"), Decimal("22345678901234.5678")
+    sales = [(n, 10, 1, None, 1, amount) for n, amount in enumerate([1, *[long] * 8, longer])]
+    assert rows_of(approx_ticket_quantiles(make_tables(shop_sales=sales))) == [(10, 10, long, long, longer)]
+
+
 def test_heavy_cards(tables, folder):
     by_card = """
         SELECT shop_id, member_id, count(*), sum(count(*)) OVER (PARTITION BY shop_id) AS shop_rows FROM shop_sales
