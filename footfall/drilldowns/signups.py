@@ -11,6 +11,7 @@ from footfall.periods import Period
 from footfall.plans.signups import (
     REPORT_MEASURES,
     daily_signups,
+    is_counted_signup,
     parse_signup_times,
     source_growth,
     with_lifetime_total,
@@ -38,13 +39,14 @@ def source_members_query(spark: SparkSession, folder: str, source: str = "08") -
 
 
 def signup_days_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The day under which each member is counted; null for those who are not counted at all."""
-    return _members(spark, folder).select("member_id", "member_source", day_of("created_datetime").alias("mydate"))
+    """The day under which ``daily_signups`` counts each member; null for those whom it does not count at all."""
+    day = F.when(is_counted_signup(), day_of("created_datetime"))
+    return _members(spark, folder).select("member_id", "member_source", day.alias("mydate"))
 
 
 def membership_lengths_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
-    """The members in the period's last lifetime total, with the calendar days from their sign-up to its end."""
-    joined = _members(spark, folder).where(before("created_datetime", period.end))
+    """The members in the last lifetime totals of ``source_growth``, with the days from sign-up to the period's end."""
+    joined = _members(spark, folder).where(is_counted_signup() & before("created_datetime", period.end))
     return joined.select("member_id", F.datediff(F.lit(period.end), day_of("created_datetime")).alias("member_days"))
 
 

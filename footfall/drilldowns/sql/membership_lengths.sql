@@ -1,3 +1,3 @@
 SELECT member_id, CAST(DATE '2016-02-13' - CAST(created_datetime AS DATE) AS INT) AS member_days
 FROM members
-WHERE created_datetime < '2016-02-13'
+WHERE member_source IS NOT NULL AND created_datetime < '2016-02-13'

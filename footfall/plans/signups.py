@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import before, day_of, within
@@ -26,10 +26,15 @@ log = logging.getLogger(__name__)
 REPORT_MEASURES = {"member_count": "member", "cum_sum": "cum"}
 
 
+def is_counted_signup() -> Column:
+    """A member is counted in the sign-up series only if both their source and their sign-up time are known."""
+    return F.col("member_source").isNotNull() & F.col("created_datetime").isNotNull()
+
+
 def daily_signups(members: DataFrame) -> DataFrame:
     """``member_count`` for each ``member_source`` and day ``mydate`` with a sign-up. It works on streams too."""
     return (
-        members.where(F.col("member_source").isNotNull() & F.col("created_datetime").isNotNull())
+        members.where(is_counted_signup())
         .groupBy("member_source", day_of("created_datetime").alias("mydate"))
         .agg(F.count("*").alias("member_count"))
     )
