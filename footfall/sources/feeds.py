@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from footfall.sinks.files import Location
-from footfall.sources.schemas import SCHEMAS, conform
+from footfall.sources.schemas import AMOUNT, SCHEMAS, conform
 
 
 @dataclass(frozen=True)
@@ -30,17 +31,22 @@ class Feeds:
         table = Location(self.spark, self.folder) / f"{name}.parquet"
         if not table.exists():
             raise FileNotFoundError(f"{table.path} does not exist")
-        self._check_files(table, name)
         # By default Spark skips a file that is a week older than the newest, but a late file must still count.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(self._stored_schema(table, name)).option("maxFileAge", "36500d")
         reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A stream needs a folder or a pattern, so a single file is named by a pattern that matches only itself.
-        return reader.parquet(table.path if table.is_folder() else f"{self.folder}/{{{name}}}.parquet")
+        return conform(reader.parquet(table.path if table.is_folder() else f"{self.folder}/{{{name}}}.parquet"), name)
 
-    def _check_files(self, table: Location, name: str) -> None:
-        """Under a declared schema a missing column would read as null, so check the files already there, if any."""
+    def _stored_schema(self, table: Location, name: str) -> StructType:
+        """The declared columns, with amounts in the type that the files already there, if any, hold them in.
+
+        Under a declared schema a missing column would read as null, so those files are checked too.
+        """
         try:
-            conform(self.spark.read.parquet(table.path), name)
+            files = self.spark.read.parquet(table.path)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
+            return SCHEMAS[name]
+        conform(files.limit(0), name)
+        return StructType([files.schema[field.name] if field.dataType == AMOUNT else field for field in SCHEMAS[name]])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -90,26 +90,55 @@ class SchemaError(ValueError):
     """An input table lacks a required column, or holds it in a type that could change results."""
 
 
+class UnfitAmounts(SchemaError):
+    """A table holds amounts that would have to be rounded or cut. ``counts`` says how many each column has."""
+
+    def __init__(self, table: str, counts: dict[str, int]):
+        super().__init__("; ".join(_unfit_message(table, column, count) for column, count in counts.items()))
+        self.counts = counts
+
+
 def conform(table: DataFrame, name: str) -> DataFrame:
     """Check ``table`` against the schema declared for ``name``, keeping any extra columns.
 
-    Narrower types are widened. Anything lossy is refused, such as floating-point money, source codes that
-    have lost their leading zeros, or zoned timestamps, whose dates would depend on the session's zone.
+    Narrower types are widened. Amounts may come in any decimal or integer type; if that is wider than the declared
+    one, its values are read once to see that none would change. Anything else that is lossy is refused, such as
+    floating-point money, source codes that have lost their leading zeros, or zoned timestamps, whose dates would
+    depend on the session's zone.
     """
     found = {column.name: column.dataType for column in table.schema}
-    problems, widened = [], {}
+    problems, converted, unfit = [], {}, {}
     for column in SCHEMAS[name]:
         actual, declared = found.get(column.name), column.dataType
         if actual is None:
             if (name, column.name) not in OPTIONAL_COLUMNS:
                 problems.append(f"column {column.name} is missing")
-        elif not _fits(actual, declared):
+        elif _fits(actual, declared):
+            if actual != declared:
+                converted[column.name] = F.col(column.name).cast(declared)
+        elif declared == AMOUNT and isinstance(actual, (DecimalType, LongType)):
+            value = F.col(column.name)
+            unfit[column.name] = _would_change(value, actual)
+            # A stream, or a database that moves on after the check, may still bring an unfit value.
+            refusal = F.raise_error(_unfit_message(name, column.name, "some"))
+            converted[column.name] = F.when(unfit[column.name], refusal).otherwise(value.try_cast(AMOUNT))
+        else:
             problems.append(f"column {column.name} is {actual.simpleString()}, not {declared.simpleString()}")
-        elif actual != declared:
-            widened[column.name] = F.col(column.name).cast(declared)
     if problems:
         raise SchemaError(f"table {name}: " + "; ".join(problems))
-    return table.withColumns(widened) if widened else table
+    if unfit and not table.isStreaming:
+        counts = table.agg(*[F.count_if(condition) for condition in unfit.values()]).first()
+        if any(counts):
+            raise UnfitAmounts(name, {column: count for column, count in zip(unfit, counts) if count})
+    return table.withColumns(converted) if converted else table
+
+
+def _would_change(amount: Column, actual: DataType) -> Column:
+    return ~amount.try_cast(AMOUNT).try_cast(actual).eqNullSafe(amount)
+
+
+def _unfit_message(table: str, column: str, count: int | str) -> str:
+    return f"table {table}: column {column} has {count} values that {AMOUNT.simpleString()} cannot hold exactly"
 
 
 def _fits(actual: DataType, declared: DataType) -> bool:

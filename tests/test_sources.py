@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from footfall import Period, SchemaError, Tables
 from footfall.jobs.extract import extract_snapshot, open_snapshot
+from footfall.operators.sales import PAID
 from footfall.plans.signups import member_report
 from footfall.plans.tenant_report import tenant_report
 from footfall.sources.database import DATABASE_NAMES, Database
 from footfall.sources.feeds import Feeds
 from footfall.sources.schemas import REPORT_TABLES, SCHEMAS, conform
+from footfall.streaming.landing import LANDED_SALES, follow_sales
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_commit
 
@@ -44,7 +46,6 @@ def test_a_missing_column_is_named_with_its_table(example):
         ("members", "status", "bigint"),
         ("members", "created_datetime", "timestamp"),
         ("shop_sales", "sales_settlement_amount", "double"),
-        ("shop_sales", "sales_settlement_amount", "decimal(18,6)"),
         ("shop_sales", "remark", "int"),
     ],
 )
@@ -60,6 +61,31 @@ def test_narrower_types_are_widened_and_extra_columns_kept(example):
     assert sales.dtypes == [*declared[:-1], ("till", "int")]
 
 
+@pytest.mark.parametrize("wide_type", ["bigint", "decimal(18,2)", "decimal(18,6)", "decimal(38,18)", "decimal(38,0)"])
+def test_wider_amounts_are_accepted_if_no_value_changes(example, wide_type):
+    wide = example["shop_sales"].withColumn(PAID, F.col(PAID).cast(wide_type))
+    assert conform(wide, "shop_sales").dtypes == example["shop_sales"].dtypes
+    assert_same_rows(conform(wide, "shop_sales"), example["shop_sales"])
+
+
+@pytest.mark.parametrize("amount", ["0.00005BD", "99999999999999.99995BD", "100000000000000.0BD", "-100000000000000L"])
+def test_one_amount_that_would_change_refuses_the_table(example, amount):
+    wide = example["shop_sales"].withColumn(PAID, F.expr(f"CASE sales_id WHEN 7 THEN {amount} END"))
+    with pytest.raises(SchemaError, match=f"table shop_sales: column {PAID} has 1 values"):
+        conform(wide, "shop_sales")
+
+
+def test_a_feed_converts_wider_amounts_and_stops_at_one_that_would_change(spark, example, tmp_path, store):
+    def run_after(sales, amount):
+        sales.withColumn(PAID, amount.cast("decimal(38,18)")).write.parquet(f"{tmp_path}/shop_sales.parquet", "append")
+        follow_sales(Feeds(spark, str(tmp_path)), store).awaitTermination()
+
+    run_after(example["shop_sales"], F.col(PAID))
+    with pytest.raises(Exception, match=f"table shop_sales: column {PAID} has some values"):
+        run_after(example["shop_sales"], F.lit("0.00001"))
+    assert_same_rows(store.read(LANDED_SALES).drop("sale_month"), example["shop_sales"])
+
+
 def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="members.parquet"):
         Feeds(spark, str(tmp_path))["members"]
