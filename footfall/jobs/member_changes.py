@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import time_slot
 from footfall.functions.predicates import is_deletion, is_frozen
 from footfall.operators.sequences import SLOT, with_neighbour
+from footfall.sinks.ranges import ID_RANGE, IDS_PER_RANGE, IdRanges
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
@@ -15,8 +16,9 @@ from footfall.sources.tables import Tables
 MEMBERS = Dataset(
     "members",
     """member_id long, member_source string, status int, created_datetime timestamp_ntz, last_change_id long,
-    changed_datetime timestamp_ntz, deleted boolean, preloaded boolean""",
+    changed_datetime timestamp_ntz, deleted boolean, preloaded boolean, id_range int""",
     key=("member_id",),
+    partition_by=ID_RANGE,
 )
 
 STATE_CHANGES = Dataset("state_changes", "member_id long, changed_datetime timestamp_ntz, change_id long, state string")
@@ -27,19 +29,23 @@ STATUS_HISTORY = Dataset(
 )
 
 
-def preload_members(members: DataFrame, store: Store) -> None:
-    """Start the stored member table from ``members``, unless it exists already."""
+def preload_members(members: DataFrame, store: Store, ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Start the stored member table from ``members``, divided by id, unless it exists already."""
     if MEMBERS not in store:
         unchanged = {"last_change_id": None, "changed_datetime": None, "deleted": False, "preloaded": True}
-        with store.revise() as revision:
-            revision.replace(MEMBERS, members.withColumns({name: F.lit(value) for name, value in unchanged.items()}))
+        rows = members.withColumns({name: F.lit(value) for name, value in unchanged.items()})
+        ranges = IdRanges.fitted(members, "member_id", ids_per_range)
+        with store.revise(**ranges.notes) as revision:
+            revision.replace(MEMBERS, ranges.placed(rows))
 
 
 def merge_member_changes(changes: DataFrame, store: Store) -> DataFrame:
     """Let each member's last change insert, update or delete them, and return the merged table.
 
     A preloaded member keeps their sign-up time; any other is taken to have joined with their earliest change.
+    Only the ranges of ids that the changes name are read.
     """
+    ranges = IdRanges.of(store)
     versions = changes.select(
         "member_id",
         "member_source",
@@ -51,7 +57,8 @@ def merge_member_changes(changes: DataFrame, store: Store) -> DataFrame:
         F.lit(False).alias("preloaded"),
     )
     merged = (
-        store.read(MEMBERS, matching=changes.select("member_id").distinct())
+        store.read(MEMBERS, ranges.touched_by(changes), matching=changes.select("member_id").distinct())
+        .drop(ID_RANGE)
         .unionByName(versions)
         .groupBy("member_id")
         .agg(
@@ -62,9 +69,10 @@ def merge_member_changes(changes: DataFrame, store: Store) -> DataFrame:
         )
     )
     created = F.when(F.col("preloaded"), F.col("on_file_since")).otherwise(F.col("first_seen"))
+    rows = merged.select("member_id", "latest.*", "preloaded", created.alias("created_datetime"))
     with store.revise() as revision:
-        revision.upsert(MEMBERS, merged.select("member_id", "latest.*", "preloaded", created.alias("created_datetime")))
-    return store.read(MEMBERS).where(~F.col("deleted")).drop("changed_datetime", "deleted", "preloaded")
+        revision.upsert(MEMBERS, ranges.placed(rows))
+    return store.read(MEMBERS).where(~F.col("deleted")).drop("changed_datetime", "deleted", "preloaded", ID_RANGE)
 
 
 def upsert_members(tables: Tables, store: Store) -> DataFrame:

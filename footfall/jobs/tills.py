@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import month_start
 from footfall.functions.parsing import parse_amount, parse_exact_timestamp, parse_id
 from footfall.functions.predicates import holds
+from footfall.operators.frames import stacked
 from footfall.operators.sales import INVOICED, PAID, SALE_COLUMNS, SOLD_AT, once_each
+from footfall.sinks.ranges import ID_RANGE, IDS_PER_RANGE, IdRanges
 from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.tables import Tables
@@ -32,8 +34,9 @@ SALES = Dataset(
     "sales",
     """sales_id long, shop_id long, member_id long, transaction_datetime timestamp_ntz,
     invoice_original_amount decimal(18,4), sales_settlement_amount decimal(18,4),
-    received_datetime timestamp_ntz, line_id long, preloaded boolean""",
+    received_datetime timestamp_ntz, line_id long, preloaded boolean, id_range int""",
     key=("sales_id",),
+    partition_by=ID_RANGE,
 )
 
 
@@ -70,29 +73,32 @@ def ingest_till_lines(lines: DataFrame, store: Store) -> DataFrame:
     return stored.select("line_id", *SALE_COLUMNS, "reject_reason")
 
 
-def preload_sales(sales: DataFrame, store: Store) -> None:
-    """Start the stored sales table from ``sales``, each once, unless it exists already."""
+def preload_sales(sales: DataFrame, store: Store, ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Start the stored sales table from ``sales``, each once and divided by id, unless it exists already."""
     if SALES not in store:
+        ranges = IdRanges.fitted(sales, "sales_id", ids_per_range)
         unamended = {"received_datetime": F.lit(None), "line_id": F.lit(None), "preloaded": F.lit(True)}
-        with store.revise() as revision:
-            revision.replace(SALES, once_each(sales, *SALE_COLUMNS[1:]).withColumns(unamended))
+        with store.revise(**ranges.notes) as revision:
+            revision.replace(SALES, ranges.placed(once_each(sales, *SALE_COLUMNS[1:])).withColumns(unamended))
 
 
-def merge_till_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Let the latest valid line for each sale set it in the stored table, and quarantine the invalid lines.
+def merge_till_lines(lines: DataFrame, store: Store, **notes: str) -> DataFrame:
+    """Let the latest valid line for each sale set it in the preloaded table, and quarantine the invalid lines.
 
-    Only the sales that the lines name are written. Returns the whole table, with the ``origin`` of each sale.
+    Only the ranges of ids that the lines name are read, and only the sales that they change are written. Returns
+    the whole table, with the ``origin`` of each sale.
     """
-    version = F.struct("received_datetime", "line_id", *SALE_COLUMNS[1:])
-    with staged(parse_till_lines(lines)) as parsed, store.revise() as revision:
+    ranges, version = IdRanges.of(store), F.struct("received_datetime", "line_id", *SALE_COLUMNS[1:])
+    with staged(parse_till_lines(lines)) as parsed, store.revise(**notes) as revision:
         valid = parsed.where(_is_accepted()).drop("raw_line", "reject_reason").withColumn("preloaded", F.lit(False))
+        stored = store.read(SALES, ranges.touched_by(valid), matching=valid.select("sales_id").distinct())
         merged = (
-            store.read(SALES, matching=valid.select("sales_id").distinct())
-            .unionByName(valid)
+            stacked([stored.withColumn("stored_line", F.col("line_id")), valid])
             .groupBy("sales_id")
-            .agg(F.max(version).alias("latest"), F.bool_or("preloaded").alias("preloaded"))
+            .agg(F.max(version).alias("latest"), *[F.max(name).alias(name) for name in ("preloaded", "stored_line")])
+            .where(~F.col("latest.line_id").eqNullSafe(F.col("stored_line")))
         )
-        revision.upsert(SALES, merged.select("sales_id", "latest.*", "preloaded"))
+        revision.upsert(SALES, ranges.placed(merged.select("sales_id", "latest.*", "preloaded")))
         _quarantine(revision, parsed)
     origin = F.when(~F.col("preloaded"), "inserted").when(F.col("line_id").isNotNull(), "updated").otherwise("kept")
     return store.read(SALES).select(*SALE_COLUMNS, origin.alias("origin"))

@@ -16,6 +16,7 @@ from tests.support.awkward import BROKEN_LINES, awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.failures import stopped_at_commit
 from tests.support.tables import at, frame_of
+from tests.support.watching import partitions_looked_up, rows_last_written
 
 CUTOFFS = [date(2016, 2, 6), date(2016, 2, 13), date(2016, 2, 20), date.max]
 
@@ -49,6 +50,18 @@ def test_till_lines_merge_in_any_batches_and_a_stopped_merge_changes_nothing(spa
     assert store.read(REJECTED_LINES).count() == len(BROKEN_LINES)
 
 
+def test_a_small_upload_opens_only_its_ranges_of_sales_and_writes_only_what_it_changes(spark, store):
+    sales = frame_of(spark, "shop_sales", [(1024 * n, 10, 1, "2016-01-05", 5, 5) for n in range(64)])
+    preload_sales(sales, store, ids_per_range=8)
+    assert len(store.partitions(SALES)) == 8
+    lines = frame_of(spark, "till_lines", [(1, "2016-03-06", f"{1024 * 20},10,1,2016-01-05 10:00:00,7,7")])
+    for n_written in (1, 0):
+        with partitions_looked_up() as opened:
+            merged = merge_till_lines(lines, store)
+        assert (opened["sales"], rows_last_written(store, SALES)) == ({"2"}, n_written)
+    assert_same_rows(merged.groupBy("origin").count(), [("kept", 63), ("updated", 1)])
+
+
 def test_changes_merge_in_any_batches_and_a_stopped_merge_changes_nothing(spark, awkward, awkward_folder, store):
     preload_members(awkward["members"], store)
     with stopped_at_commit():
