@@ -12,6 +12,7 @@ from footfall.functions.dates import day_of, interval, month_start
 from footfall.functions.measures import total
 from footfall.operators.frames import distinct_values, stacked
 from footfall.operators.sales import SOLD_AT, once_each, purchase_rows
+from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.streaming.runner import follow
@@ -43,7 +44,11 @@ def follow_points(feeds: Feeds, store: Store) -> StreamingQuery:
     purchases = purchase_rows(feeds["shop_sales"], having=["member_id"]).select(*_PURCHASE)
     grants = feeds["point_issues"].dropna(subset=["sales_id", "created_datetime"]).drop("member_id")
 
-    def apply(batch: DataFrame, revision: Revision) -> None:
+    def apply(arriving: DataFrame, revision: Revision) -> None:
+        with staged(arriving) as batch:
+            match(batch, revision)
+
+    def match(batch: DataFrame, revision: Revision) -> None:
         arriving_grants = (
             batch.where(F.col("created_datetime").isNotNull())
             .groupBy("sales_id", "created_datetime")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +12,10 @@ from footfall.functions.dates import month_start, week_start
 from footfall.functions.predicates import is_deletion
 from footfall.operators.frames import added_up, stacked
 from footfall.operators.members import without_frozen
-from footfall.operators.sales import PAID, SOLD_AT, purchase_rows, rolled_up
+from footfall.operators.sales import PAID, SOLD_AT, per_member, purchase_rows, rolled_up
 from footfall.operators.shops import at_reported_malls, under_report_names
 from footfall.rules import DEFAULT_RULES, Rules
+from footfall.sinks.ranges import ID_RANGE, IdRanges
 from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
@@ -36,11 +39,15 @@ SHOP_TOTALS = Dataset(
 # What each member has bought at each shop, frozen or not, so that it can be withdrawn and restored.
 MEMBER_LEDGER = Dataset(
     "member_ledger",
-    "shop_id long, member_id long, amount decimal(28,4), transactions long",
+    "shop_id long, member_id long, amount decimal(28,4), transactions long, id_range int",
     key=("shop_id", "member_id"),
+    partition_by=ID_RANGE,
 )
 MEMBER_STATUS = Dataset(
-    "member_status", "member_id long, changed_datetime timestamp_ntz, change_id long, status int", key=("member_id",)
+    "member_status",
+    "member_id long, changed_datetime timestamp_ntz, change_id long, status int, id_range int",
+    key=("member_id",),
+    partition_by=ID_RANGE,
 )
 
 
@@ -50,57 +57,68 @@ def follow_mall_weeks(feeds: Feeds, tables: Tables, store: Store, rules: Rules =
 
     def apply(batch: DataFrame, revision: Revision) -> None:
         sales = under_report_names(at_reported_malls(batch, tables, rules))
-        buyers = sales.select(*mall_week, "member_id").dropna().distinct()
-        buyers = without_frozen(buyers, members).withColumn("month", month_start("week_start"))
-        new_buyers = revision.append_new(MALL_WEEK_BUYERS, buyers, by=[*mall_week, "member_id"])
-        spend = {"total_purchase": F.col(PAID), "n_transaction": F.lit(1), "n_arrived": F.lit(1)}
-        parts = [
-            store.read(MALL_WEEKS),
-            new_buyers.select(*mall_week, F.lit(1).alias("n_uniq_member")),
-            without_frozen(sales, members).withColumns(spend).select(*mall_week, *spend),
-        ]
-        revision.upsert(MALL_WEEKS, added_up(parts, mall_week).where(F.col("n_arrived") > 0))
+        with staged(without_frozen(per_member(sales, *mall_week), members)) as arrived:
+            buyers = arrived.dropna(subset="member_id").withColumn("month", month_start("week_start"))
+            unseen = revision.unseen(MALL_WEEK_BUYERS, buyers, by=[*mall_week, "member_id"])
+            spend = {"total_purchase": F.col("amount"), "n_transaction": F.col("transactions"), "n_arrived": F.lit(1)}
+            parts = [
+                store.read(MALL_WEEKS),
+                revision.append(MALL_WEEK_BUYERS, unseen).select(*mall_week, F.lit(1).alias("n_uniq_member")),
+                arrived.withColumns(spend).select(*mall_week, *spend),
+            ]
+            revision.upsert(MALL_WEEKS, added_up(parts, mall_week).where(F.col("n_arrived") > 0))
 
     weekly = purchase_rows(feeds["shop_sales"]).withColumn("week_start", week_start(SOLD_AT))
     return follow(feeds, weekly.select("week_start", "shop_id", "member_id", PAID), store, apply)
 
 
-def follow_shop_totals(feeds: Feeds, tables: Tables, store: Store) -> StreamingQuery:
+def follow_shop_totals(feeds: Feeds, tables: Tables, store: Store, members_per_range: int = 250_000) -> StreamingQuery:
     """Keep ``SHOP_TOTALS``: each shop's lifetime figures, from the streams of sales and of member changes.
 
     A freeze withdraws a member's whole history and a release restores it. So a batch takes out all that the members
-    it names contributed before it, and puts in what they contribute after it.
+    it names contributed before it, and puts in what they contribute after it. The state is divided by member id, and
+    a batch reads only the ranges of the members it names.
     """
     if MEMBER_STATUS not in store:
-        with store.revise() as first:
-            first.replace(MEMBER_STATUS, frozen_on_file(tables["members"]))
+        fitted = IdRanges.fitted(tables["members"], "member_id", members_per_range)
+        with store.revise(**fitted.notes) as first:
+            first.replace(MEMBER_STATUS, fitted.placed(frozen_on_file(tables["members"])))
+    ranges = IdRanges.of(store)
     purchases = purchase_rows(feeds["shop_sales"], having=["shop_id"])
     sales = purchases.select("sales_id", "shop_id", "member_id", SOLD_AT, PAID)
     status = F.when(~is_deletion(), F.col("status")).alias("status")
     changes = feeds["member_changes"].select("member_id", "changed_datetime", "change_id", status)
 
-    def apply(batch: DataFrame, revision: Revision) -> None:
-        is_sale, touched = F.col("sales_id").isNotNull(), batch.select("member_id").distinct()
-        _record_statuses(batch.where(~is_sale).select(*changes.columns), revision)
-        with (
-            first_deliveries(batch.where(is_sale).select(*sales.columns), revision) as fresh,
-            staged(_with_purchases(store.read(MEMBER_LEDGER, matching=touched), fresh)) as ledger,
-        ):
-            revision.upsert(MEMBER_LEDGER, ledger.where(F.col("transactions") > F.col("transactions_before")))
-            was = ledger.withColumns({name: F.col(f"{name}_before") for name in ("amount", "transactions")})
-            before = _contribution(was.where(F.col("transactions") > 0), store.read(MEMBER_STATUS, matching=touched))
-            after = _contribution(ledger, revision.read(MEMBER_STATUS, matching=touched))
-            withdrawn = before.withColumns({name: -F.col(name) for name in before.columns if name != "shop_id"})
-            totals = added_up([store.read(SHOP_TOTALS), withdrawn, after], ["shop_id"])
-            revision.replace(SHOP_TOTALS, totals.where(F.col("cum_transactions") > 0))
+    def apply(arriving: DataFrame, revision: Revision) -> None:
+        with staged(arriving) as batch:
+            is_sale, touched = F.col("sales_id").isNotNull(), batch.select("member_id").distinct()
+            stored = partial(store.read, partitions=ranges.touched_by(batch), matching=touched)
+            with (
+                first_deliveries(batch.where(is_sale).select(*sales.columns), revision) as fresh,
+                staged(_with_purchases(stored(MEMBER_LEDGER).drop(ID_RANGE), fresh)) as ledger,
+                staged(_with_changes(stored(MEMBER_STATUS), batch.where(~is_sale))) as statuses,
+            ):
+                revision.upsert(MEMBER_LEDGER, ranges.placed(ledger.where("transactions > transactions_before")))
+                revision.upsert(MEMBER_STATUS, ranges.placed(statuses.where("NOT change_id <=> change_id_before")))
+                revision.replace(SHOP_TOTALS, _restated(store.read(SHOP_TOTALS), ledger, statuses))
 
     return follow(feeds, stacked([sales, changes]), store, apply)
 
 
-def _record_statuses(changes: DataFrame, revision: Revision) -> None:
-    known = revision.read(MEMBER_STATUS, matching=changes.select("member_id").distinct()).unionByName(changes)
-    latest = known.groupBy("member_id").agg(F.max(F.struct("changed_datetime", "change_id", "status")).alias("latest"))
-    revision.upsert(MEMBER_STATUS, latest.select("member_id", "latest.*"))
+def _restated(totals: DataFrame, ledger: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The shops' ``totals`` without what the ledger's members contributed before, and with what they do now."""
+    was = ledger.withColumns({name: F.col(f"{name}_before") for name in ("amount", "transactions")})
+    before = _contribution(was.where("transactions > 0"), statuses.withColumn("status", F.col("status_before")))
+    withdrawn = before.withColumns({name: -F.col(name) for name in before.columns if name != "shop_id"})
+    return added_up([totals, withdrawn, _contribution(ledger, statuses)], ["shop_id"]).where("cum_transactions > 0")
+
+
+def _with_changes(statuses: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each member's status after ``changes``, and the stored one in columns that end in ``_before``."""
+    earlier = {f"{name}_before": F.col(name) for name in ("change_id", "status")}
+    latest = F.max(F.struct("changed_datetime", "change_id", "status")).alias("latest")
+    known = stacked([statuses.withColumns(earlier), changes]).groupBy("member_id")
+    return known.agg(latest, *[F.max(name).alias(name) for name in earlier]).select("member_id", "latest.*", *earlier)
 
 
 def _with_purchases(ledger: DataFrame, purchases: DataFrame) -> DataFrame:

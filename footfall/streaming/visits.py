@@ -6,18 +6,20 @@ bridge two, so the stored visits themselves are the state.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.dates import interval, month_start, time_slot
+from footfall.functions.dates import clock_micros, micros, month_start, time_slot
 from footfall.functions.measures import total, total_amount
+from footfall.operators.frames import stacked
 from footfall.operators.sales import PAID, SOLD_AT, purchase_rows
 from footfall.operators.sequences import with_session
 from footfall.operators.shops import at_malls
 from footfall.plans.traffic import VISIT_GAP
+from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.feeds import Feeds
 from footfall.sources.tables import Tables
@@ -32,53 +34,82 @@ VISITS = Dataset(
     partition_by="end_month",
 )
 
+# For each partition of the visits, bounds on the time that they cover, in wall-clock microseconds.
+VISIT_SPANS = Dataset("visit_spans", "month date, earliest long, latest long")
+
 _VISITOR = ("member_id", "mall_id")
 
 
 def follow_visits(feeds: Feeds, tables: Tables, store: Store, gap: timedelta = VISIT_GAP) -> StreamingQuery:
-    """Keep ``VISITS``: the runs of a member's purchases at one mall that lie less than ``gap`` apart."""
+    """Keep ``VISITS``: the runs of a member's purchases at one mall that lie less than ``gap`` apart.
+
+    A batch reads only the months that can hold a visit near one of its sales, and writes only the visits it changes.
+    """
 
     def apply(batch: DataFrame, revision: Revision) -> None:
         with first_deliveries(batch, revision) as fresh:
             reachable = _months_within_reach(fresh, store, gap)
             stored = store.read(VISITS, reachable, matching=fresh.select(*_VISITOR).distinct())
-            visits = extend_visits(stored.drop("end_month"), fresh, gap)
-            revision.upsert(VISITS, visits.withColumn("end_month", month_start("visit_end")), replacing=stored)
+            with staged(_with_month(changed_visits(stored, fresh, gap))) as changed:
+                absorbed = changed.select(*_VISITOR, F.explode("absorbed_ends").alias("visit_end"))
+                revision.upsert(VISITS, changed, replacing=_with_month(absorbed))
+                spans = _spans(changed, "end_month", "visit_start", "visit_end")
+                revision.replace(VISIT_SPANS, _widest(store.read(VISIT_SPANS).unionByName(spans)))
 
     purchases = at_malls(purchase_rows(feeds["shop_sales"], having=["member_id"]), tables)
     return follow(feeds, purchases.select("sales_id", *_VISITOR, SOLD_AT, PAID), store, apply)
 
 
-def extend_visits(visits: DataFrame, purchases: DataFrame, gap: timedelta) -> DataFrame:
-    """The visits that result when ``purchases``, none of them counted before, are added to ``visits``."""
-    fragments = (
-        purchases.groupBy(*_VISITOR, time_slot(SOLD_AT, gap).alias("slot"))
-        .agg(
-            F.min(SOLD_AT).alias("visit_start"),
-            F.max(SOLD_AT).alias("visit_end"),
-            F.count("*").alias("n_purchases"),
-            total_amount(PAID).alias("amount"),
-        )
-        .drop("slot")
+def changed_visits(visits: DataFrame, purchases: DataFrame, gap: timedelta) -> DataFrame:
+    """The visits that begin or grow when ``purchases``, none of them counted before, are added to ``visits``.
+
+    ``absorbed_ends`` lists the ends of the earlier visits that each has swallowed, apart from one that it ends with.
+    """
+    fragments = purchases.groupBy(*_VISITOR, time_slot(SOLD_AT, gap).alias("slot")).agg(
+        F.min(SOLD_AT).alias("visit_start"),
+        F.max(SOLD_AT).alias("visit_end"),
+        F.count("*").alias("n_purchases"),
+        total_amount(PAID).alias("amount"),
     )
+    parts = stacked([visits.withColumn("stored_end", F.col("visit_end")), fragments])
     return (
-        with_session(visits.unionByName(fragments), _VISITOR, "visit_start", "visit_end", gap)
+        with_session(parts, _VISITOR, "visit_start", "visit_end", gap)
         .groupBy(*_VISITOR, "session")
         .agg(
             F.min("visit_start").alias("visit_start"),
             F.max("visit_end").alias("visit_end"),
             total("n_purchases").alias("n_purchases"),
             total_amount("amount").alias("amount"),
+            F.array_remove(F.collect_list("stored_end"), F.max("visit_end")).alias("absorbed_ends"),
+            F.count("slot").alias("n_fragments"),
         )
-        .drop("session")
+        .where(F.col("n_fragments") > 0)
+        .drop("session", "n_fragments")
     )
 
 
-def _months_within_reach(purchases: DataFrame, store: Store, gap: timedelta) -> list[str]:
-    """A visit that ended more than ``gap`` before the earliest new purchase cannot change."""
-    months = store.partitions(VISITS)
-    earliest = purchases.agg(month_start(F.min(SOLD_AT) - interval(gap)).cast("string")).first()[0] if months else None
-    return [month for month in months if earliest and month >= earliest]
+def _months_within_reach(purchases: DataFrame, store: Store, gap: timedelta) -> list[date]:
+    """The partitions whose span comes within ``gap`` of the new purchases of some month."""
+    if VISIT_SPANS not in store:
+        return []
+    arriving = _widest(_spans(purchases, "sale_month", SOLD_AT, SOLD_AT)).collect()
+    return [
+        stored.month
+        for stored in store.read(VISIT_SPANS).collect()
+        if any(max(stored.earliest - new.latest, new.earliest - stored.latest) < micros(gap) for new in arriving)
+    ]
+
+
+def _spans(rows: DataFrame, month: str, start: str, end: str) -> DataFrame:
+    return rows.select(month, clock_micros(start), clock_micros(end)).toDF("month", "earliest", "latest")
+
+
+def _widest(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("month").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+
+
+def _with_month(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("end_month", month_start("visit_end"))
 
 
 def stream_member_visits_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streams end with the same tables whatever the arrival order, batch sizes and restarts."""
 
 import random
+from datetime import timedelta
+from functools import partial
 
 import pytest
 
@@ -14,6 +16,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.example import example_tables
 from tests.support.failures import stopped_at_commit
 from tests.support.tables import at, deliver, write_tables
+from tests.support.watching import partitions_looked_up, rows_last_written
 
 
 def without_tables(follow):
@@ -52,10 +55,11 @@ class Job:
     def run(self, **arrivals):
         for name, rows in arrivals.items():
             deliver(self.folder, name, rows)
-        store = Store(self.spark, self.output, max_fragments=3)
-        tables = Tables.from_folder(self.spark, self.folder)
-        self.follow(Feeds(self.spark, self.folder), tables, store).awaitTermination()
-        return store.read(self.dataset).drop(self.dataset.partition_by or "")
+        self.store = Store(self.spark, self.output, max_fragments=3)
+        query = self.follow(Feeds(self.spark, self.folder), Tables.from_folder(self.spark, self.folder), self.store)
+        query.awaitTermination()
+        self.rows_read = sum(progress.numInputRows for progress in query.recentProgress)
+        return self.store.read(self.dataset).drop(self.dataset.partition_by or "")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -82,6 +86,38 @@ def test_a_late_sale_bridges_two_visits_across_a_month_end(spark, tmp_path):
     assert rows_of(merged) == [(1, 1, at(evening[3]), at(night[3]), 3, 12)]
 
 
+def test_an_isolated_late_sale_reads_one_month_and_writes_one_visit(spark, tmp_path):
+    job = Job(spark, tmp_path, "stream_member_visits", example_tables())
+    job.run(shop_sales=[(n, 10, 1, at("2015-01-01 12:00:00") + timedelta(3 * n), 5, 5) for n in range(100)])
+    with partitions_looked_up() as opened:
+        assert job.run(shop_sales=[(100, 10, 1, "2015-02-10 20:00:00", 5, 5)]).count() == 101
+    assert opened["visits"] == {"2015-02-01"}
+    assert rows_last_written(job.store, visits.VISITS) == job.rows_read == 1
+
+
+def test_a_late_sale_finds_a_visit_that_ends_months_after_it(spark, tmp_path):
+    job = Job(spark, tmp_path, "stream_member_visits", example_tables())
+    hours = [at("2015-01-20 12:00:00") + timedelta(hours=n) for n in range(1500)]
+    job.run(shop_sales=[(n, 10, 1, hour, 1, 1) for n, hour in enumerate(hours)])
+    earlier = "2015-01-20 11:30:00"
+    assert rows_of(job.run(shop_sales=[(-1, 10, 1, earlier, 1, 1)])) == [(1, 1, at(earlier), hours[-1], 1501, 1501)]
+
+
+def test_shop_totals_read_each_batch_once_and_only_the_ranges_of_its_members(spark, tmp_path):
+    rows = example_tables() | {"members": [(member, "08", member % 2) for member in range(64)]}
+    job = Job(spark, tmp_path, "stream_shop_totals_with_freezes", rows)
+    job.follow = partial(job.follow, members_per_range=8)
+    job.run(shop_sales=[(member, 10, member, "2015-01-05", 5, 5) for member in range(64)])
+    assert len(job.store.partitions(totals.MEMBER_LEDGER)) == 8 and job.rows_read == 64
+
+    release = (1, 17, "U", "08", 0, None, "2016-03-06")
+    with partitions_looked_up() as opened:
+        result = job.run(shop_sales=[(99, 10, 40, "2015-06-01", 7, 7)], member_changes=[release])
+    assert rows_of(result) == [(10, 33, 172, 34)]
+    assert opened["member_ledger"] == opened["member_status"] == {"2", "5"}
+    assert (job.rows_read, rows_last_written(job.store, totals.MEMBER_LEDGER)) == (2, 1)
+
+
 def test_grants_find_their_sale_in_either_order_and_across_a_month_end(spark, tmp_path):
     job = Job(spark, tmp_path, "stream_sales_points_match", example_tables())
     sold = "2016-01-31 20:00:00"
