@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,21 +76,43 @@ def publish_reports(
 ) -> dict[str, DataFrame]:
     """Write the member, mall and tenant reports under ``<output>/run_date=<run_date>``, and return them read back.
 
-    The three appear together or not at all, and replace those of an earlier run on that date. ``prefix`` is put
-    before their names, so that several sets can share a run date.
+    The three appear together or not at all, and replace those of an earlier run on that date. In that folder,
+    ``NAME.current.txt`` says where each report's files are. ``prefix`` is put before their names, so that several
+    sets can share a run date.
     """
     tables.check(REPORT_TABLES)
-    store = Archive(tables.spark, output)[run_date]
+    shelf = Archive(tables.spark, output)[run_date]
     plans = {Dataset(prefix + name, file_format=file_format): plan for name, plan in REPORTS.items()}
-    with store.revise(**{f"{prefix}period": str(period)}) as revision:
+    with shelf.revise(**{f"{prefix}period": str(period)}) as revision:
 
         def write(dataset: Dataset) -> None:
             revision.replace(dataset, plans[dataset](tables, period, rules))
 
-        side_by_side(tables.spark, write, plans)
-    warn_of_duplicate_grants(tables, period)
-    log.info("Published the reports for %s in %s; finished at %s", period, store.path, f"{datetime.now():%F %T}")
-    return {dataset.name: store.read(dataset) for dataset in plans}
+        steps = [*(partial(write, dataset) for dataset in plans), partial(warn_of_duplicate_grants, tables, period)]
+        side_by_side(tables.spark, lambda step: step(), steps)
+    finished = f"{datetime.now():%F %T}"
+    log.info("Published the reports for %s in %s; finished at %s", period, shelf.folder.path, finished)
+    return {dataset.name: shelf.read(dataset) for dataset in plans}
+
+
+def report_catalog(archive: Archive, prefix: str = "") -> DataFrame:
+    """What ``publish_reports`` has left in ``archive``, from that folder alone: a row per run date and report.
+
+    ``location`` is the report's pointer file, relative to the archive, and ``n_rows`` counts the rows that it leads to.
+    """
+    entries = [
+        (day, name, Period.parse(period).end, shelf.pointer(name).path.removeprefix(archive.root.path).lstrip("/"))
+        for day, shelf in archive.shelves().items()
+        if (period := shelf.notes.get(f"{prefix}period"))
+        for name in (prefix + report for report in REPORTS)
+    ]
+    listed = archive.spark.createDataFrame(entries, "run_date date, report string, period_end date, location string")
+    if not entries:
+        return listed.withColumn("n_rows", F.lit(0).cast("long"))
+    names = [prefix + report for report in REPORTS]
+    rows = stacked(archive.read(Dataset(name)).select("run_date", F.lit(name).alias("report")) for name in names)
+    counts = rows.groupBy("run_date", "report").agg(F.count("*").alias("n_rows"))
+    return listed.join(counts, ["run_date", "report"], "left").fillna({"n_rows": 0})
 
 
 def control_totals(reports: Mapping[str, DataFrame], run_date: date) -> DataFrame:
@@ -151,3 +175,21 @@ def dated_snapshot_rerun_query(spark: SparkSession, folder: str) -> DataFrame:
     for run_date, end in runs:
         file_mall_report(tables, archive, as_date(run_date), Period.ending(end))
     return archive.read(FILED_MALL_REPORT)
+
+
+def current_report_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish twice under each of two run dates, break off a fifth run after one report, and list what is there."""
+    tables, archive = Tables.from_folder(spark, folder), Archive(spark, scratch_folder(spark, "reports"))
+    runs = [
+        ("2016-02-13", "2016-02-06"),
+        ("2016-02-13", "2016-02-13"),
+        ("2016-04-09", "2016-02-27"),
+        ("2016-04-09", "2016-04-09"),
+    ]
+    for run_date, end in runs:
+        publish_weekly_reports(tables, archive.root.path, end, run_date=run_date)
+    period = Period.ending("2016-01-30")
+    with suppress(InterruptedError), archive[REPORT_WEEK.end].revise(period=str(period)) as revision:
+        revision.replace(Dataset("member_report"), member_report(tables, period))
+        raise InterruptedError
+    return report_catalog(archive)

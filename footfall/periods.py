@@ -41,6 +41,11 @@ class Period:
     def __str__(self) -> str:
         return f"[{self.start}, {self.end})"
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read a period back from its own text, such as ``[2016-02-06, 2016-02-13)``."""
+        return cls.between(*text.strip("[)").split(","))
+
     @classmethod
     def between(cls, start: date | str, end: date | str) -> Period:
         """The period from ``start`` to ``end``, each a date or text."""

@@ -1,37 +1,94 @@
-"""An archive of results filed by date."""
+"""Published results, which people and tools must be able to find and read without this library.
+
+::
+
+    <archive>/run_date=2016-02-13/sales_report.current.txt
+    <archive>/run_date=2016-02-13/_files/revision=2/dataset=sales_report/part-....csv
+
+``NAME.current.txt`` never moves. It names the folder, relative to itself, that holds the current files of ``NAME``.
+Spark, Hive and Arrow skip folders that start with an underscore, so a read of the archive or of one date cannot
+silently take in a superseded or unfinished revision.
+"""
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.operators.frames import stacked
 from footfall.sinks.files import Location
-from footfall.sinks.store import Dataset, Store
+from footfall.sinks.formats import FORMATS
+from footfall.sinks.store import Dataset, Revision, Store
+
+
+class Shelf(Store):
+    """A store that hides its revisions below ``folder`` and keeps a plain-text pointer there for each dataset."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = Location(spark, folder)
+        super().__init__(spark, (self.folder / "_files").path)
+
+    def pointer(self, name: str) -> Location:
+        return self.folder / f"{name}.current.txt"
+
+    @contextmanager
+    def revise(self, **notes: Any) -> Iterator[Revision]:
+        """Like ``Store.revise``. The pointers move only once the revision is complete."""
+        with super().revise(**notes) as revision:
+            yield revision
+        self.update_pointers()
+
+    def update_pointers(self) -> None:
+        """Point to the newest complete revision. This also finishes a run that stopped right after its commit."""
+        for name, entry in self.datasets.items():
+            self.pointer(name).update("".join(f"_files/{folder}\n" for folder in entry["folders"]))
 
 
 class Archive:
-    """One store per date, in ``<root>/<date_column>=<date>``. Filing a date again touches no other date."""
+    """One shelf per date, in ``<root>/<date_column>=<date>``. Filing a date again touches no other date."""
 
     def __init__(self, spark: SparkSession, root: str, date_column: str = "run_date"):
-        self._spark = spark
-        self._root = Location(spark, root)
+        self.spark = spark
+        self.root = Location(spark, root)
         self._date_column = date_column
 
-    def __getitem__(self, day: date) -> Store:
-        return Store(self._spark, (self._root / f"{self._date_column}={day}").path)
+    def __getitem__(self, day: date) -> Shelf:
+        return Shelf(self.spark, (self.root / f"{self._date_column}={day}").path)
 
-    def dates(self) -> list[date]:
-        """The dates under which something complete is filed, in order."""
+    def shelves(self) -> dict[date, Shelf]:
+        """The shelves on which something complete is filed, in order of date."""
         prefix = f"{self._date_column}="
-        days = [date.fromisoformat(name.removeprefix(prefix)) for name in self._root.names(prefix)]
-        return [day for day in days if self[day].revision]
+        days = [date.fromisoformat(name.removeprefix(prefix)) for name in self.root.names(prefix)]
+        return {day: shelf for day in days if (shelf := self[day]).revision}
+
+    def dates(self) -> list[date]:
+        return list(self.shelves())
 
     def read(self, dataset: Dataset) -> DataFrame:
-        """The dataset as filed under every date, with the date as its first column."""
-        filed = [self[day].read(dataset).select(F.lit(day).alias(self._date_column), "*") for day in self.dates()]
-        if not filed:
-            raise FileNotFoundError(f"nothing complete is filed in {self._root.path}")
-        return stacked(filed)
+        """The dataset as filed under every date, with the date as its first column.
+
+        All dates that agree in format and columns are read in one scan, so the plan does not grow with the archive.
+        """
+        if dataset.key or dataset.partition_by:
+            raise ValueError(f"dataset {dataset.name} has a key or partitions, so it must be read date by date")
+        alike = defaultdict(list)
+        for shelf in self.shelves().values():
+            if entry := shelf.datasets.get(dataset.name):
+                alike[entry["format"], json.dumps(entry["schema"])] += shelf.paths(dataset)
+        if not alike:
+            raise FileNotFoundError(f"no complete {dataset.name} is filed in {self.root.path}")
+        return stacked(self._scan(paths, source, schema) for (source, schema), paths in alike.items())
+
+    def _scan(self, paths: list[str], source: str, schema: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+        rows = reader.options(**FORMATS[source].read_options, recursiveFileLookup=True).load(paths, source)
+        day = F.regexp_extract("_metadata.file_path", f".*/{self._date_column}=([0-9-]+)/_files/", 1)
+        return rows.select(day.cast("date").alias(self._date_column), "*")

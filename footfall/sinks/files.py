@@ -46,11 +46,12 @@ class Location:
 
     def create(self, text: str = "") -> None:
         """Write a new file, and any folders above it. It fails if the file exists."""
-        stream = self._files.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(text, over_old_text=False)
+
+    def update(self, text: str) -> None:
+        """Make ``text`` the content of a small file, which need not exist yet. An equal file is not touched."""
+        if not self.exists() or self.read_text() != text:
+            self._write(text, over_old_text=True)
 
     def create_at_once(self, text: str) -> None:
         """Like ``create``, but nobody can ever see the file half written."""
@@ -59,6 +60,13 @@ class Location:
         if self.exists() or not self._files.rename(pending._path, self._path):
             raise FileExistsError(self.path)
 
+    def _write(self, text: str, over_old_text: bool) -> None:
+        stream = self._files.create(self._path, over_old_text)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
 
 class TemporaryFolder(Location):
     """A new folder with a unique name inside ``parent``. It is removed when the application ends, if not before."""

@@ -3,7 +3,6 @@
 import csv
 import logging
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -18,17 +17,16 @@ from footfall.jobs.publishing import (
 from footfall.plans.tenant_report import tenant_report
 from footfall.sinks.archive import Archive
 from footfall.sinks.formats import CSV
-from footfall.sinks.store import Dataset
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_at_commit
 
 RUN_DATE = date(2016, 3, 2)
 
 
-def csv_rows(store, name):
-    """Read a published report as a spreadsheet would, without Spark."""
-    [folder] = store.paths(Dataset(name))
-    [file] = Path(folder).glob("*.csv")
+def csv_rows(output, name):
+    """Find and read a published report as a spreadsheet user would, without the library."""
+    folder = output / f"run_date={RUN_DATE}"
+    [file] = (folder / (folder / f"{name}.current.txt").read_text().strip()).glob("*.csv")
     with file.open(encoding="utf-8", newline="") as text:
         return list(csv.reader(text))
 
@@ -75,16 +73,19 @@ def test_the_monthly_set_covers_the_last_whole_month(example, tmp_path):
     assert (RUN_DATE, "monthly_sales_report", "total_purchase", 3, 215) in totals
 
 
-def test_csv_files_keep_order_and_text_and_a_rerun_replaces_them_even_with_no_rows(spark, awkward, tmp_path):
-    archive = Archive(spark, str(tmp_path))
+def test_csv_files_keep_order_and_text_and_a_rerun_replaces_them_even_with_no_rows(awkward, tmp_path):
     publish_weekly_reports(awkward, str(tmp_path), "2016-02-13", run_date=RUN_DATE, file_format=CSV)
     expected = tenant_report(awkward, Period.ending("2016-02-13"))
-    header, *lines = csv_rows(archive[RUN_DATE], "tenant_report")
+    header, *lines = csv_rows(tmp_path, "tenant_report")
     assert header == expected.columns
     assert [line[:18] for line in lines] == [list(map(str, row[:18])) for row in rows_of(expected)]
 
+    with stopped_at_commit():
+        publish_weekly_reports(awkward, str(tmp_path), run_date=RUN_DATE, file_format=CSV)
+    assert csv_rows(tmp_path, "tenant_report") == [header, *lines]
+
     reports = publish_weekly_reports(awkward, str(tmp_path), run_date=RUN_DATE, file_format=CSV)
-    assert csv_rows(archive[RUN_DATE], "sales_report") == [reports["sales_report"].columns]
+    assert csv_rows(tmp_path, "sales_report") == [reports["sales_report"].columns]
     assert reports["sales_report"].count() == 0
 
 
@@ -99,3 +100,7 @@ def test_a_rerun_replaces_only_its_own_run_date(spark, example, tmp_path):
     assert len(archive[RUN_DATE].read(FILED_MALL_REPORT).columns) == 8
     filed = archive.read(FILED_MALL_REPORT).select("run_date", "period_end", "mall_name")
     assert_same_rows(filed, [(earlier, date(2016, 1, 16), "Alpha"), (earlier, date(2016, 1, 16), "Beta")])
+    assert filed._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+    plain_read = spark.read.schema(filed.schema).option("recursiveFileLookup", True).parquet(str(tmp_path))
+    assert all(path.endswith("/mall_report.current.txt") for path in plain_read.inputFiles())
