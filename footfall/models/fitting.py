@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -35,17 +35,26 @@ def probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def save_model(model: PipelineModel, store: Store, **notes: str) -> None:
+class StoredModel(PipelineModel):
+    """A fitted pipeline with the ``notes`` that say what it was trained for."""
+
+    def __init__(self, model: PipelineModel, notes: Mapping[str, str]):
+        super().__init__(model.stages)
+        self.notes = notes
+
+
+def save_model(model: PipelineModel, store: Store, **notes: str) -> StoredModel:
     """Make ``model`` the current one of a store that holds nothing else. The earlier one stays until it is whole."""
     with store.revise(**notes) as revision:
         model.save((revision.folder / "model").path)
+    return StoredModel(model, notes)
 
 
-def load_model(store: Store) -> PipelineModel:
+def load_model(store: Store) -> StoredModel:
     """The model that ``save_model`` stored last."""
     if not store.revision:
         raise FileNotFoundError(f"{store.root.path} holds no complete model")
-    return PipelineModel.load(f"{store.path}/model")
+    return StoredModel(PipelineModel.load(f"{store.path}/model"), store.notes)
 
 
 def _fit(

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import before, day_of, within
 from footfall.functions.measures import total_amount
-from footfall.models.fitting import fit_classifier, fit_regression, probability, save_model
+from footfall.models.fitting import StoredModel, fit_classifier, fit_regression, probability, save_model
 from footfall.operators.members import only_in_good_standing
 from footfall.operators.sales import INVOICED, SOLD_AT, once_each, purchase_rows
 from footfall.periods import Period
@@ -27,8 +26,60 @@ from footfall.sources.tables import Tables
 LOOKBACKS = (28, 84, 252)
 
 
-def buyer_histories(tables: Tables, period: Period) -> DataFrame:
-    """Each buyer in good standing as they looked at the start of ``period``, with their ``actual_amount`` in it."""
+def buyer_histories(tables: Tables, *periods: Period) -> list[DataFrame]:
+    """For each period, the buyers in good standing as they looked at its start, with their ``actual_amount`` in it.
+
+    One pass over the sales serves all periods.
+    """
+    end = max(period.end for period in periods)
+    rows = purchase_rows(tables["shop_sales"], having=["member_id"]).where(before(SOLD_AT, end))
+    histories = {f"history_{at}": _history(period) for at, period in enumerate(periods)}
+    by_member = once_each(rows, "member_id", SOLD_AT, INVOICED).groupBy("member_id")
+    buyers = by_member.agg(*[history.alias(name) for name, history in histories.items()])
+    buyers = materialize(only_in_good_standing(buyers, tables["members"]))
+    return [buyers.select("member_id", f"{name}.*").where(F.col("days_since_last").isNotNull()) for name in histories]
+
+
+def train_lapse_model(tables: Tables, store: Store, period: Period) -> StoredModel:
+    """Learn and store who makes no purchase in a period as long as ``period``, from the sales before it."""
+    return _learn_lapses(*buyer_histories(tables, period.previous), store, period)
+
+
+def predict_lapses(tables: Tables, model: StoredModel, period: Period) -> DataFrame:
+    """Each earlier buyer's ``lapse_probability`` for the period, and whether they have ``lapsed`` so far."""
+    _require_purpose(model, _purpose("lapses", period))
+    return _scored_lapses(*buyer_histories(tables, period), model)
+
+
+def train_value_model(tables: Tables, store: Store, period: Period) -> StoredModel:
+    """Learn and store what a buyer is invoiced in a period as long as ``period``, from the sales before it.
+
+    The model is linear in daily rates, so it holds for an occasional buyer and a house card alike. The noise of an
+    amount grows with the number of purchases behind it, so busy buyers weigh less.
+    """
+    return _learn_values(*buyer_histories(tables, period.previous), store, period)
+
+
+def predict_values(tables: Tables, model: StoredModel, period: Period) -> DataFrame:
+    """Each earlier buyer's ``predicted_amount`` for the period, beside their past amount and the actual one so far."""
+    _require_purpose(model, _purpose("amounts", period))
+    return _scored_values(*buyer_histories(tables, period), model)
+
+
+def member_lapse_prediction(tables: Tables, store: Store, period: Period) -> DataFrame:
+    """Train, store and apply the model of which buyers will make no purchase in the period."""
+    examples, buyers = buyer_histories(tables, period.previous, period)
+    return _scored_lapses(buyers, _learn_lapses(examples, store, period))
+
+
+def member_value_prediction(tables: Tables, store: Store, period: Period) -> DataFrame:
+    """Train, store and apply the model of what each buyer will be invoiced in the period."""
+    examples, buyers = buyer_histories(tables, period.previous, period)
+    return _scored_values(buyers, _learn_values(examples, store, period))
+
+
+def _history(period: Period) -> Column:
+    """One buyer's figures for ``period``, as an aggregate over their purchases."""
     past = before(SOLD_AT, period.start)
     past_day = F.when(past, day_of(SOLD_AT))
     activity = []
@@ -36,65 +87,46 @@ def buyer_histories(tables: Tables, period: Period) -> DataFrame:
         recent = within(SOLD_AT, Period(period.start - timedelta(days), period.start))
         activity.append(F.count_if(recent).alias(f"purchases_{days}d"))
         activity.append(total_amount(INVOICED, recent).cast("double").alias(f"invoiced_{days}d"))
-    rows = purchase_rows(tables["shop_sales"], having=["member_id"]).where(before(SOLD_AT, period.end))
-    histories = (
-        once_each(rows, "member_id", SOLD_AT, INVOICED)
-        .groupBy("member_id")
-        .agg(
-            F.datediff(F.lit(period.start), F.max(past_day)).alias("days_since_last"),
-            F.datediff(F.lit(period.start), F.min(past_day)).alias("days_since_first"),
-            *activity,
-            total_amount(INVOICED, past).alias("past_amount"),
-            total_amount(INVOICED, ~past).alias("actual_amount"),
-        )
+    return F.struct(
+        F.datediff(F.lit(period.start), F.max(past_day)).alias("days_since_last"),
+        F.datediff(F.lit(period.start), F.min(past_day)).alias("days_since_first"),
+        *activity,
+        total_amount(INVOICED, past).alias("past_amount"),
+        total_amount(INVOICED, within(SOLD_AT, period)).alias("actual_amount"),
     )
-    return only_in_good_standing(histories.where(F.col("days_since_last").isNotNull()), tables["members"])
 
 
-def train_lapse_model(tables: Tables, store: Store, period: Period) -> PipelineModel:
-    """Learn and store who makes no purchase in a period as long as ``period``, from the sales before it."""
+def _learn_lapses(examples: DataFrame, store: Store, period: Period) -> StoredModel:
     features = _lapse_features()
-    examples = materialize(buyer_histories(tables, period.previous)).withColumns(features)
-    model = fit_classifier(examples, list(features), _lapsed())
-    save_model(model, store, trained_for=str(period))
-    return model
+    model = fit_classifier(examples.withColumns(features), list(features), _lapsed())
+    return save_model(model, store, trained_for=str(period), predicts=_purpose("lapses", period))
 
 
-def predict_lapses(tables: Tables, model: PipelineModel, period: Period) -> DataFrame:
-    """Each earlier buyer's ``lapse_probability`` for the period, and whether they have ``lapsed`` so far."""
-    scored = model.transform(buyer_histories(tables, period).withColumns(_lapse_features()))
+def _scored_lapses(buyers: DataFrame, model: StoredModel) -> DataFrame:
+    scored = model.transform(buyers.withColumns(_lapse_features()))
     return scored.select("member_id", probability().alias("lapse_probability"), _lapsed().alias("lapsed"))
 
 
-def train_value_model(tables: Tables, store: Store, period: Period) -> PipelineModel:
-    """Learn and store what a buyer is invoiced in a period as long as ``period``, from the sales before it.
-
-    The model is linear in daily rates, so it holds for an occasional buyer and a house card alike. The noise of an
-    amount grows with the number of purchases behind it, so busy buyers weigh less.
-    """
+def _learn_values(examples: DataFrame, store: Store, period: Period) -> StoredModel:
     features = _value_features()
-    examples = materialize(buyer_histories(tables, period.previous)).withColumns(features)
     weight = 1 / (1 + period.days * F.col(f"purchases_{LOOKBACKS[-1]}d_per_day"))
-    model = fit_regression(examples, list(features), F.col("actual_amount"), weight)
-    save_model(model, store, trained_for=str(period))
-    return model
+    model = fit_regression(examples.withColumns(features), list(features), F.col("actual_amount"), weight)
+    return save_model(model, store, trained_for=str(period), predicts=_purpose("amounts", period))
 
 
-def predict_values(tables: Tables, model: PipelineModel, period: Period) -> DataFrame:
-    """Each earlier buyer's ``predicted_amount`` for the period, beside their past amount and the actual one so far."""
-    scored = model.transform(buyer_histories(tables, period).withColumns(_value_features()))
+def _scored_values(buyers: DataFrame, model: StoredModel) -> DataFrame:
+    scored = model.transform(buyers.withColumns(_value_features()))
     predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_amount")
     return scored.select("member_id", "past_amount", predicted, "actual_amount")
 
 
-def member_lapse_prediction(tables: Tables, store: Store, period: Period) -> DataFrame:
-    """Train, store and apply the model of which buyers will make no purchase in the period."""
-    return predict_lapses(tables, train_lapse_model(tables, store, period), period)
+def _purpose(outcome: str, period: Period) -> str:
+    return f"{outcome} over {period.days} days"
 
 
-def member_value_prediction(tables: Tables, store: Store, period: Period) -> DataFrame:
-    """Train, store and apply the model of what each buyer will be invoiced in the period."""
-    return predict_values(tables, train_value_model(tables, store, period), period)
+def _require_purpose(model: StoredModel, wanted: str) -> None:
+    if (purpose := model.notes.get("predicts", "something else")) != wanted:
+        raise ValueError(f"the model was trained to predict {purpose}, not {wanted}")
 
 
 def _lapsed() -> Column:
