@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import before, week_end_in
 from footfall.functions.measures import TOTAL_AMOUNT, total, total_amount
 from footfall.functions.predicates import is_corrected, is_invoiced
+from footfall.operators.frames import added_up
 from footfall.operators.members import with_frozen_flag
 from footfall.operators.sales import PAID, SOLD_AT, purchase_rows, with_copy_count
 from footfall.operators.series import WEEKLY, fill_gaps, running_total
@@ -33,12 +34,18 @@ def weekly_sales_reports(tables: Tables, weeks: Period, rules: Rules = DEFAULT_R
     rows = tables["shop_sales"].where(is_invoiced() & before(SOLD_AT, weeks.end))
     rows = rows.withColumn("period_end", week_end_in(SOLD_AT, weeks))
     sales = with_copy_count(rows, "shop_id", "member_id", PAID, by=in_week).join(points, in_week, "left")
-    by_week = (
-        member_activity(sales, tables, rules, "period_end")
-        .withColumn("new_buyer", _new_buyer("mall_name"))
-        .groupBy("mall_name", "period_end")
-        .agg(*period_measures(), F.count("new_buyer").alias("new_buyers"))
+    # One aggregation yields the weeks' measures and each buyer's first week, and both shrink before the shuffle.
+    activity = member_activity(sales, tables, rules, "period_end")
+    both = (
+        activity.withColumns({"week": F.col("period_end"), "buyer": F.col("member_id")})
+        .groupingSets([["mall_name", "week"], ["mall_name", "buyer"]], "mall_name", "week", "buyer")
+        .agg(F.min("period_end").alias("period_end"), F.struct(*period_measures()).alias("measures"))
+    )
+    parts = both.withColumn("measures", F.when(F.col("week").isNotNull(), F.col("measures"))).select(
+        "mall_name", "period_end", "measures.*", F.col("buyer").isNotNull().cast("int").alias("new_buyers")
     )
+    by_week = added_up([parts], ["mall_name", "period_end"])
+    by_week = by_week.withColumn("total_purchase", F.col("total_purchase").cast(TOTAL_AMOUNT))
     series = fill_gaps(by_week, ["mall_name"], "period_end", WEEKLY, last=weeks.end).withColumn(
         "cum_unique_purchaser", running_total("new_buyers", ["mall_name"], "period_end")
     )
@@ -73,7 +80,7 @@ def weekly_shop_metrics(tables: Tables, weeks: Period, rules: Rules = DEFAULT_RU
         with_frozen_flag(member_weeks, tables["members"])
         .withColumns({name: F.when(frozen, value).otherwise(F.col(name)) for name, value in if_frozen.items()})
         .where((F.col("transactions") > 0) & (F.col("period_end") <= weeks.end))
-        .withColumn("new_buyer", _new_buyer("shop_id"))
+        .withColumn("new_buyer", _new_buyer())
         .groupBy("shop_id", "period_end")
         .agg(
             F.count("new_buyer").alias("unique_purchaser"),
@@ -92,7 +99,7 @@ def weekly_shop_metrics(tables: Tables, weeks: Period, rules: Rules = DEFAULT_RU
     return series.select("period_end", "shop_id", *measures).where(F.col("period_end") > weeks.start)
 
 
-def _new_buyer(place: str) -> Column:
-    """The member id on a member's first row at a mall or shop. The window holds about one row per week."""
-    first = F.row_number().over(Window.partitionBy("member_id", place).orderBy("period_end")) == 1
+def _new_buyer() -> Column:
+    """The member id on a member's first row at a shop. The window holds about one row per week."""
+    first = F.row_number().over(Window.partitionBy("member_id", "shop_id").orderBy("period_end")) == 1
     return F.when(first, F.col("member_id"))
