@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from footfall.jobs import backfills, extract, member_changes, publishing, sales_fact, shop_totals, tills
+from footfall.jobs import (
+    backfills,
+    closing,
+    erasure,
+    extract,
+    member_changes,
+    publishing,
+    sales_fact,
+    shop_totals,
+    tills,
+)
 from footfall.models import forecast, freeze_risk, outlook, recommendations, segments
 from footfall.plans import (
     abuse,
@@ -16,6 +26,7 @@ from footfall.plans import (
     mall_report,
     membership,
     points,
+    rollforward,
     signups,
     spending,
     tenant_report,
@@ -30,7 +41,9 @@ JOBS: list[Callable] = [
     publishing.publish_weekly_reports,
     publishing.publish_monthly_reports,
     publishing.file_mall_report,
+    closing.close_week,
     extract.extract_snapshot,
+    erasure.erase_members,
     backfills.backfill_sales_reports,
     backfills.backfill_shop_metrics,
     backfills.update_buyer_estimates,
@@ -90,6 +103,7 @@ PLANS: list[Callable] = [
     membership.member_rfm,
     freezes.frozen_member_sales,
     freezes.freeze_restatement,
+    rollforward.lifetime_rollforward,
     audits.report_reconciliation,
     audits.refund_audit,
     audits.late_sales_audit,
@@ -115,6 +129,15 @@ PLANS: list[Callable] = [
     forecast.mall_traffic_forecast,
 ]
 
+# The length of the period for the commands to which one week is of no use.
+DEFAULT_DAYS: dict[Callable, int] = {
+    tenants.idle_tenant_spells: 364,
+    outlook.train_lapse_model: 56,
+    outlook.train_value_model: 56,
+    outlook.predict_lapses: 56,
+    outlook.predict_values: 56,
+}
+
 # What to log about the data after a command. A finding never fails the run.
 CHECKS: dict[Callable, Callable] = {
     publishing.file_mall_report: mall_report.warn_of_duplicate_grants,

@@ -13,26 +13,25 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.catalog import CHECKS, JOBS, PLANS
+from footfall.catalog import CHECKS, DEFAULT_DAYS, JOBS, PLANS
 from footfall.jobs.extract import open_snapshot
 from footfall.models.fitting import load_model
 from footfall.periods import Period, as_date
 from footfall.rules import CORRECTIONS, NON_SHOPS, Correction, Rules
 from footfall.session import open_session, size_shuffles
-from footfall.sinks.archive import Archive
+from footfall.sinks.archive import Archive, Shelf
 from footfall.sinks.files import Location
 from footfall.sinks.formats import FORMATS
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.database import Database
 from footfall.sources.feeds import Feeds
-from footfall.sources.schemas import SchemaError
 from footfall.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Bad options end it with status 2 before Spark starts, and bad or missing input with 1."""
+    """Run one command. Bad options end it with status 2 before Spark starts, and unfit or missing input with 1."""
     parser = build_parser()
     options = parser.parse_args(argv)
     try:
@@ -43,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("footfall").setLevel(logging.INFO)
     try:
         _run(open_session(f"footfall {options.command}"), options, values)
-    except (SchemaError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     log.info("%s succeeded at %s", options.command, f"{datetime.now():%F %T}")
@@ -74,9 +73,12 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
     if takes & {"end", "period", "weeks", "as_of"}:
         command.add_argument("--end", metavar="DATE", help="the first day that no longer counts (default: today)")
     if takes & {"days", "period"}:
-        command.add_argument("--days", type=int, default=7, help="length of the period (default: 7)")
+        days = DEFAULT_DAYS.get(function, 7)
+        command.add_argument("--days", type=int, default=days, help=f"length of the period (default: {days})")
     if "weeks" in takes:
-        command.add_argument("--weeks", type=int, default=1, help="number of weeks before the end (default: 1)")
+        weeks = None if parameters["weeks"].default is None else 1
+        explanation = f"number of weeks before the end (default: {weeks or 'all history'})"
+        command.add_argument("--weeks", type=int, default=weeks, help=explanation)
     if takes & {"run_date", "snapshot_date"}:
         command.add_argument("--run-date", metavar="DATE", help="date to file the output under (default: today)")
     if "cutoffs" in takes:
@@ -115,7 +117,7 @@ def _checked_values(options: Namespace) -> dict[str, object]:
         "end": end,
         "as_of": end,
         "period": Period.ending(end, given.get("days", 7)),
-        "weeks": Period.ending(end, 7 * given.get("weeks", 1)),
+        "weeks": Period.ending(end, 7 * given["weeks"]) if "weeks" in given else None,
         "run_date": run_date,
         "snapshot_date": run_date,
         "cutoffs": [as_date(cutoff) for cutoff in given.get("cutoffs", [])],
@@ -134,6 +136,7 @@ def _run(spark: SparkSession, options: Namespace, values: dict[str, object]) ->
         "store": lambda: Store(spark, options.output),
         "model": lambda: load_model(Store(spark, options.model)),
         "archive": lambda: Archive(spark, options.output),
+        "shelf": lambda: Shelf(spark, options.output),
     }
 
     def call(function: Callable) -> object:
@@ -144,9 +147,10 @@ def _run(spark: SparkSession, options: Namespace, values: dict[str, object]) ->
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif options.function in PLANS:
-        with Store(spark, options.output).revise() as revision:
-            revision.replace(Dataset(options.command, file_format=values["file_format"]), result)
-        log.info("Stored %s in %s", options.command, revision.folder.path)
+        shelf, dataset = Shelf(spark, options.output), Dataset(options.command, file_format=values["file_format"])
+        with shelf.revise() as revision:
+            revision.replace(dataset, result)
+        log.info("Stored %s; %s names its files", options.command, shelf.pointer(dataset.name).path)
     if options.function in CHECKS:
         call(CHECKS[options.function])
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.dates import within
+from footfall.functions.dates import before, within
+from footfall.operators.sales import SOLD_AT
 from footfall.periods import Period
 from footfall.plans.estimates import buyers_from_sketches, weekly_buyer_sketches
 from footfall.plans.history import weekly_sales_reports, weekly_shop_metrics
@@ -41,20 +42,31 @@ def backfill_shop_metrics(tables: Tables, store: Store, weeks: Period, rules: Ru
 def update_buyer_estimates(tables: Tables, store: Store, weeks: Period | None = None) -> DataFrame:
     """Store a sketch of each mall's buyers per week, and estimate weekly and lifetime buyers from all stored ones.
 
-    With ``weeks``, only those weeks' sales are read; without, all history is sketched anew. A member cannot be
-    taken out of a sketch, so a freeze reaches an old week only when that week is sketched again.
+    Without ``weeks``, all history is sketched anew. With them, only their sales are read, and those of any earlier
+    weeks that the store lacks, so lifetime figures never have a gap. A member cannot be taken out of a sketch, so
+    a freeze reaches an old week only when that week is sketched again.
     """
-    week_starts = None
+    sales, week_starts, covered = tables["shop_sales"], None, _sketched_until(store)
     if weeks is not None:
-        if weeks.start.isoweekday() != _SATURDAY:
+        if weeks.start.isoweekday() != _SATURDAY or weeks.end.isoweekday() != _SATURDAY:
             raise ValueError(f"report weeks start on a Saturday, but {weeks} does not")
-        week_starts = [end - timedelta(7) for end in weeks.week_ends()]
-        tables = tables.replacing(shop_sales=tables["shop_sales"].where(within("transaction_datetime", weeks)))
-    with store.revise() as revision:
-        revision.replace(BUYER_SKETCHES, weekly_buyer_sketches(tables), week_starts)
+        if covered is None:
+            sales = sales.where(before(SOLD_AT, weeks.end))
+        else:
+            weeks = Period(min(weeks.start, covered), weeks.end)
+            sales, week_starts = sales.where(within(SOLD_AT, weeks)), [end - timedelta(7) for end in weeks.week_ends()]
+    until = weeks and max(weeks.end, covered or date.min).isoformat()
+    with store.revise(sketched_until=until) as revision:
+        revision.replace(BUYER_SKETCHES, weekly_buyer_sketches(tables.replacing(shop_sales=sales)), week_starts)
     return buyers_from_sketches(store.read(BUYER_SKETCHES))
 
 
+def _sketched_until(store: Store) -> date | None:
+    """The day before which no week is missing. After a run over all history, its last week may be unfinished."""
+    day = store.notes.get("sketched_until") or max(store.partitions(BUYER_SKETCHES), default=None)
+    return day and date.fromisoformat(day)
+
+
 def sales_report_backfill_query(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the mall report of every week since sales began."""
     return backfill_sales_reports(Tables.from_folder(spark, folder), Store.scratch(spark, "sales-reports"), ALL_WEEKS)

@@ -77,6 +77,8 @@ def same_shop_growth(tables: Tables, period: Period) -> DataFrame:
 
 def idle_tenant_spells(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES, min_days: int = 14) -> DataFrame:
     """The long stretches of the period in which a shop under an active contract booked no purchase."""
+    if period.days < min_days:
+        raise ValueError(f"no spell of {min_days} days fits in a period of {period.days}")
     tenants = tables["shops"].where(~is_non_shop(rules)).join(active_links(tables), "shop_id", "left_semi")
     trading_days = invoiced_in(tables["shop_sales"], period).select("shop_id", day_of(SOLD_AT).alias("day")).distinct()
     # The day after the period closes a spell that is still going on, as the day before it opens the first.

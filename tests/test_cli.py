@@ -8,10 +8,12 @@ import pytest
 
 from footfall import cli
 from footfall.catalog import JOBS, PLANS
-from footfall.sinks.archive import Archive
+from footfall.jobs.backfills import BUYER_SKETCHES, approx_lifetime_buyers_query
+from footfall.plans.estimates import buyers_from_sketches
+from footfall.sinks.archive import Archive, Shelf
 from footfall.sinks.store import Dataset, Store
 from footfall.streaming.landing import LANDED_SALES
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -34,7 +36,7 @@ def test_reports_are_published_from_a_snapshot(spark, example_folder, tmp_path):
 def test_a_plan_takes_its_own_options_and_is_stored_under_its_name(spark, example_folder, tmp_path):
     options = ["--end", "2016-02-13", "--places", 1, "--format", "csv"]
     assert run("top_tenants", "--source", example_folder, "--output", tmp_path, *options) == 0
-    stored = Store(spark, str(tmp_path)).read(Dataset("top_tenants"))
+    stored = Shelf(spark, str(tmp_path)).read(Dataset("top_tenants"))
     assert all(path.endswith(".csv") for path in stored.inputFiles())
     assert sorted(rows_of(stored.select("mall_id", "shop_id"))) == [(1, 10), (3, 12), (4, 11)]
 
@@ -42,15 +44,36 @@ def test_a_plan_takes_its_own_options_and_is_stored_under_its_name(spark, exampl
 def test_a_correction_is_added_to_the_standing_one(spark, example_folder, tmp_path):
     options = ["--end", "2016-02-13", "--trading-only", "--correction", 10, "2016-02-09", "2016-02-10"]
     assert run("tenant_report", "--source", example_folder, "--output", tmp_path, *options) == 0
-    stored = Store(spark, str(tmp_path)).read(Dataset("tenant_report"))
+    stored = Shelf(spark, str(tmp_path)).read(Dataset("tenant_report"))
     assert dict(rows_of(stored.select("shop_id", "cum_amount"))) == {10: 650, 11: 60, 144: 280}
 
 
-def test_a_later_run_applies_a_stored_model(spark, example_folder, tmp_path):
+def test_a_later_run_applies_a_stored_model_only_to_what_it_was_trained_for(spark, example_folder, tmp_path, caplog):
     model, scores = tmp_path / "model", tmp_path / "scores"
     assert run("train_value_model", "--source", example_folder, "--output", model, "--end", "2016-02-20") == 0
     assert run("predict_values", "--source", example_folder, "--output", scores, "--model", model) == 0
-    assert Store(spark, str(scores)).read(Dataset("predict_values")).count() == 4
+    assert Shelf(spark, str(scores)).read(Dataset("predict_values")).count() == 4
+    assert run("predict_values", "--source", example_folder, "--output", scores, "--model", model, "--days", 7) == 1
+    assert caplog.messages[-1] == "the model was trained to predict amounts over 56 days, not amounts over 7 days"
+    assert run("predict_lapses", "--source", example_folder, "--output", scores, "--model", model) == 1
+
+
+@pytest.mark.parametrize("ends", [[None], ["2016-02-20"], ["2015-11-28", "2016-02-20", "2015-11-21"]])
+def test_lifetime_buyers_cover_all_history_whichever_weeks_are_asked_for(spark, example_folder, tmp_path, ends):
+    for end in ends:
+        options = ["--end", end, "--weeks", 1] if end else []
+        assert run("update_buyer_estimates", "--source", example_folder, "--output", tmp_path, *options) == 0
+    stored = buyers_from_sketches(Store(spark, str(tmp_path)).read(BUYER_SKETCHES))
+    assert_same_rows(stored, approx_lifetime_buyers_query(spark, example_folder))
+
+
+def test_idle_spells_are_sought_over_a_year_and_never_in_too_short_a_period(spark, example_folder, tmp_path, caplog):
+    command = ["idle_tenant_spells", "--source", example_folder, "--output", tmp_path, "--end", "2016-02-13"]
+    assert run(*command, "--days", 13) == 1
+    assert caplog.messages == ["no spell of 14 days fits in a period of 13"] and list(tmp_path.iterdir()) == []
+    assert run(*command) == 0
+    spells = Shelf(spark, str(tmp_path)).read(Dataset("idle_tenant_spells"))
+    assert dict(rows_of(spells.where("ongoing").select("shop_id", "n_days"))) == {13: 364, 144: 28}
 
 
 def test_a_stream_runs_until_it_has_caught_up(spark, example_folder, tmp_path):
