@@ -27,6 +27,11 @@ TOTALS_BY_LOAD = Dataset(
 )
 
 
+def counted_purchases(sales: DataFrame, members: DataFrame) -> DataFrame:
+    """The purchases that add to a shop's totals: each once, and none by a frozen member."""
+    return without_frozen(once_each(purchase_rows(sales, having=["shop_id"]), "shop_id", "member_id", PAID), members)
+
+
 def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int, **notes: object) -> None:
     """Store the totals after load ``load_no``, from the stored state and that load's ``sales`` alone.
 
@@ -38,9 +43,8 @@ def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int,
         return
     if load_no > loads_done + 1:
         raise ValueError(f"load {load_no} cannot be applied before load {loads_done + 1}")
-    rows = purchase_rows(sales, having=["shop_id"])
-    buyers = without_frozen(rows.select("shop_id", "member_id").dropna().distinct(), members)
-    purchases = without_frozen(once_each(rows, "shop_id", "member_id", PAID), members)
+    buyers = without_frozen(purchase_rows(sales).select("shop_id", "member_id").dropna().distinct(), members)
+    purchases = counted_purchases(sales, members)
     with store.revise(loads_done=load_no, **notes) as revision:
         new_buyers = revision.append_new(SHOP_BUYERS, buyers, by=buyers.columns)
         parts = [

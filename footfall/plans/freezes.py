@@ -15,23 +15,26 @@ from footfall.sinks.scratch import materialize
 from footfall.sources.tables import Tables
 
 
+def frozen_purchases(tables: Tables) -> DataFrame:
+    """The purchases of members who are frozen now, each once."""
+    rows = only_frozen(purchase_rows(tables["shop_sales"]), tables["members"])
+    return once_each(rows, "member_id", "shop_id", SOLD_AT, PAID)
+
+
 def frozen_member_sales(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The purchases of members who are frozen now.
 
     Each comes with the member's latest change at the time, whether that change had the card frozen already, and
     whether a correction rule admits the purchase to the tenant report again.
     """
-    described = ("member_id", "shop_id", SOLD_AT, PAID)
-    rows = only_frozen(purchase_rows(tables["shop_sales"]), tables["members"])
-    purchases = materialize(once_each(rows, *described))
+    purchases = materialize(frozen_purchases(tables))
     changes = only_frozen(tables["member_changes"], tables["members"]).select(
         "member_id",
         F.col("changed_datetime").alias(SOLD_AT),
         F.struct("changed_datetime", "change_id", leaves_frozen().alias("frozen")).alias("change"),
     )
     return as_of(purchases, changes, "member_id", SOLD_AT, "change").select(
-        "sales_id",
-        *described,
+        *purchases.columns,
         "change.change_id",
         holds(F.col("change.frozen")).alias("frozen_at_sale"),
         holds(is_corrected(rules)).alias("readmitted"),

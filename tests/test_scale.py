@@ -5,22 +5,30 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from footfall import Tables
+from footfall.drilldowns.sales import corrected_history_query, unfrozen_sales_query
 from footfall.jobs.sales_fact import sales_facts
+from footfall.jobs.shop_totals import counted_purchases
 from footfall.operators.frames import stacked
 from footfall.plain_sql import plain_sql
+from footfall.plans.audits import refund_audit
 from footfall.plans.coupons import coupon_share_by_mall, non_coupon_sales
 from footfall.plans.estimates import approx_category_reach, weekly_buyer_sketches
+from footfall.plans.freezes import frozen_purchases
 from footfall.plans.history import weekly_sales_reports, weekly_shop_metrics
-from footfall.plans.mall_report import sales_report
+from footfall.plans.mall_report import counted_grants, sales_report
+from footfall.plans.points import points_issued_and_redeemed, points_reconciliation
 from footfall.plans.signups import member_report
 from footfall.plans.spending import spend_concentration, ticket_percentiles
 from footfall.plans.tenant_report import tenant_report
-from footfall.plans.tenants import top_tenants
+from footfall.plans.tenants import same_shop_growth, top_tenants
 from footfall.presets import ALL_WEEKS, REPORT_WEEK
-from footfall.session import size_shuffles
+from footfall.session import side_by_side, size_shuffles
+from footfall.sources.schemas import SCHEMAS
 from tests.support.compare import assert_matches_sql
 from tests.support.queries import ready_made_queries
 
+SPLIT_JOIN = "SortMergeJoin(skew=true)"
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Thresholds scaled down with the data: shops and malls can be broadcast, the block list cannot.
@@ -83,21 +91,30 @@ def test_the_member_report_is_one_scan_without_a_join(sample):
 
 
 @pytest.fixture(scope="module")
-def busy_card(spark, sample, tmp_path_factory):
-    """The sample with half of all sales on one card in the report week, and a long block list."""
-    busy = F.col("sales_id") % 2 == 0
-    sales = sample["shop_sales"].withColumns(
-        {
-            "member_id": F.when(busy, 1).otherwise(F.col("member_id")),
-            "transaction_datetime": F.when(
-                busy, F.lit("2016-02-06").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("sales_id") % 600_000)
-            ).otherwise(F.col("transaction_datetime")),
-        }
-    )
-    path = str(tmp_path_factory.mktemp("busy") / "shop_sales.parquet")
-    sales.repartition(8).write.parquet(path)
+def busy_folder(spark, sample, tmp_path_factory):
+    """The sample with half of all sales, grants and coupons on one card in the report week, and a long block list."""
+
+    def crowded(name, number, time):
+        busy = F.col(number) % 2 == 0
+        in_week = F.lit("2016-02-06").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col(number) % 600_000)
+        changes = {"member_id": F.lit(1), time: in_week}
+        rows = sample[name].withColumns({key: F.when(busy, new).otherwise(F.col(key)) for key, new in changes.items()})
+        return rows.repartition(8)
+
     more_frozen = spark.range(100, 5000).select(F.col("id").alias("member_id"), F.lit(1).alias("status"))
-    return sample.replacing(shop_sales=spark.read.parquet(path), members=stacked([sample["members"], more_frozen]))
+    tables = sample.replacing(
+        shop_sales=crowded("shop_sales", "sales_id", "transaction_datetime"),
+        point_issues=crowded("point_issues", "sales_id", "created_datetime"),
+        coupons=crowded("coupons", "coupon_id", "issue_datetime"),
+        members=stacked([sample["members"], more_frozen]),
+    )
+    folder = tmp_path_factory.mktemp("busy")
+    side_by_side(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}.parquet"), SCHEMAS)
+    return str(folder)
+
+
+def member_joins(frame) -> list[str]:
+    return re.findall(r"(\w+Join\S*) \[member_id#\w+\]", final_plan(frame))
 
 
 @pytest.mark.parametrize(
@@ -105,15 +122,27 @@ def busy_card(spark, sample, tmp_path_factory):
     [
         lambda tables: non_coupon_sales(tables, REPORT_WEEK),
         lambda tables: top_tenants(tables, REPORT_WEEK),
+        lambda tables: same_shop_growth(tables, REPORT_WEEK),
+        lambda tables: refund_audit(tables, REPORT_WEEK),
+        lambda tables: counted_grants(tables, REPORT_WEEK).groupBy("sales_id").count(),
+        lambda tables: counted_purchases(tables["shop_sales"], tables["members"]).groupBy("shop_id").count(),
+        frozen_purchases,
+        points_issued_and_redeemed,
+        points_reconciliation,
         coupon_share_by_mall,
         weekly_buyer_sketches,
         sales_facts,
     ],
 )
-def test_a_busy_card_is_split_where_single_rows_meet_a_block_list_too_large_to_broadcast(busy_card, configure, build):
+def test_a_busy_card_is_split_where_single_rows_meet_a_long_block_list(spark, busy_folder, configure, build):
+    configure(SCALED_DOWN)
+    assert set(member_joins(build(Tables.from_folder(spark, busy_folder)))) == {SPLIT_JOIN}
+
+
+@pytest.mark.parametrize("query", [unfrozen_sales_query, corrected_history_query])
+def test_a_busy_card_is_split_in_the_drill_downs_too(spark, busy_folder, configure, query):
     configure(SCALED_DOWN)
-    joins = re.findall(r"\w+Join\S* \[member_id", final_plan(build(busy_card)))
-    assert joins == ["SortMergeJoin(skew=true) [member_id"]
+    assert member_joins(query(spark, busy_folder))[0] == SPLIT_JOIN
 
 
 def test_shuffles_are_sized_by_the_input_unless_somebody_chose(spark):
