@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from footfall.llm.fingerprints import OrderMinHash, fingerprint_documents
-from tests.llm.corpora import ODD_TEXTS, frame, made_up_words, numbered, prose, split_words, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, made_up_words, numbered, prose, split_words, with_clashing_columns
 from tests.support.compare import rows_of
 
 
@@ -53,9 +53,9 @@ def test_likeness_falls_with_edit_distance(spark):
     variants = [words, substituted(0.02), substituted(0.1), substituted(0.3), made_up_words(1, 3000, "bb")]
     variants += [words[1500:] + words[:1500], words * 3]
     shape = OrderMinHash(n_slots=256)
-    pairs = frame(spark, [(at, " ".join(words), " ".join(other)) for at, other in enumerate(variants)], ["at", "a", "b"])
-    likeness = shape.likeness(shape.of(F.col("a")), shape.of(F.col("b")))
-    same, few, some, many, unrelated, swapped, tripled = [row[1] for row in sorted(rows_of(pairs.select("at", likeness)))]
+    likeness = shape.likeness(shape.of(F.lit(" ".join(words))), shape.of(F.col("text")))
+    compared = numbered(spark, [" ".join(variant) for variant in variants]).select("doc_id", likeness)
+    same, few, some, many, unrelated, swapped, tripled = [value for _, value in sorted(rows_of(compared))]
     assert 1 == same > few > some > many > unrelated == 0
     # These two have almost the same set of k-mers as the original.
     assert 0.35 < swapped < 0.65 and tripled < 0.25

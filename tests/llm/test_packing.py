@@ -29,7 +29,8 @@ from tests.support.compare import rows_of
 
 def ids_of(texts, vocabulary=VOCABULARY):
     tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
-    return [[*found.ids, 1] for found in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*encoding.ids, 1] for encoding in encodings]
 
 
 def sequence_lengths(pieces):
@@ -47,7 +48,8 @@ def padding(length, capacity):
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "byte_bpe_50k.json"])
 def test_pieces_give_back_the_ids_of_odd_and_long_texts(spark, vocabulary):
-    texts = [*ODD_TEXTS, "it's <|endoftext|> a<|endoftext|>b", prose(0, 30_000), *(prose(n, n, "bb") for n in range(90))]
+    texts = [*ODD_TEXTS, "it's <|endoftext|> a<|endoftext|>b", prose(0, 30_000)]
+    texts += [prose(count, count, "bb") for count in range(90)]
     docs = with_clashing_columns(numbered(spark, texts), "start", "ids", "offset")
     pieces = pack_documents(docs, tokenizer_file(vocabulary), capacity=128, max_padding=2, max_open=10).collect()
     found = [[] for _ in texts]

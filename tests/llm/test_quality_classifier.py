@@ -44,7 +44,8 @@ def test_unseen_odd_and_long_texts_are_graded(spark):
     unseen = [text_of_grade(grade, 1000 + grade) for grade in range(3)]
     texts = [*unseen, unseen[2], prose(5, 50_000), text_of_grade(1, 5, 50_000), *ODD_TEXTS]
     graded = grade_documents(with_clashing_columns(numbered(spark, texts), "kept"), model, min_grade=2)
-    _, grades, tails, kept = zip(*sorted(rows_of(graded.select("doc_id", "expected_grade", "tail_probability", "kept"))))
+    rows = rows_of(graded.select("doc_id", "expected_grade", "tail_probability", "kept"))
+    _, grades, tails, kept = zip(*sorted(rows))
     assert [round(grade) for grade in grades[:4]] == [0, 1, 2, 2] and kept[:4] == (False, False, True, True)
     assert grades[4] > grades[5] and grades[6] == grades[7]
     assert all(0 <= 2 * tail <= grade <= 2 for grade, tail in zip(grades, tails))

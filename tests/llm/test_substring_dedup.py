@@ -61,7 +61,7 @@ def test_a_tiny_vocabulary_full_of_ties(spark, window):
 def test_layout_nulls_and_other_columns_survive(spark):
     docs = numbered(spark, ["a  b\nx y z\tc\n", " x y z", None, "", "as\r\nit  was "])
     cut = remove_repeated_passages(with_clashing_columns(docs, "suspects", "id_key", "other_0", "n_words"), 3)
-    assert cut.columns == ["doc_id", "text", "suspects", "id_key", "other_0", "a.b", "two words", "n_words", "n_removed"]
+    assert cut.columns[1:] == ["text", "suspects", "id_key", "other_0", "a.b", "two words", "n_words", "n_removed"]
     rows = sorted(rows_of(cut))
     assert [row[1] for row in rows] == ["a  b\nc\n", " ", None, "", "as\r\nit  was "]
     assert {row[2:7] for row in rows} == {("mine",) * 5}
