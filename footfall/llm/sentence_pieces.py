@@ -7,19 +7,19 @@ state at every boundary, and given those two, each chunk traces its own pieces b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from footfall.llm.batches import list_array, offsets_of, small_batches
 from footfall.llm.corpus import read_documents, tokenizer_file
+from footfall.llm.per_worker import per_worker
 from footfall.llm.piece_lattice import SPACE_MARK, Chunk, PieceLattice, boundary_states
 
 MODEL = "piece_bpe_32k.model"
@@ -38,21 +38,20 @@ def encode_documents(docs: DataFrame, model_path: str, chunk_chars: int = 16_384
     A null or empty text has no ids. Repeated rows each get their row, a null ``doc_id`` stays null, and other
     columns are ignored. There are no ties, since only one path has a finite score.
     """
-    model = _load(docs.sparkSession, model_path)
-    context = PieceLattice(model.value).longest
+    model = _load(model_path)
+    lattice, context = per_worker(docs.sparkSession, PieceLattice, model), PieceLattice(model).longest
     if chunk_chars < context:
         raise ValueError(f"chunk_chars must be at least the length of the longest piece, {context}")
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     is_long = F.coalesce(F.length("text"), F.lit(0)) >= chunk_chars
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = SentencePieceProcessor(model_proto=model.value)
         for batch in small_batches(batches):
-            ids = processor.encode(batch["text"].fill_null("").to_pylist(), num_threads=1)
+            ids = lattice().processor.encode(batch["text"].fill_null("").to_pylist(), num_threads=1)
             yield batch.select(_ROW_KEY).append_column("ids", _id_lists(ids))
 
     short = rows.where(~is_long).mapInArrow(encode_whole, "doc_id long, text_hash long, ids array<int>")
-    return short.unionByName(_scan(_chunks(rows.where(is_long), chunk_chars, context), model))
+    return short.unionByName(_scan(_chunks(rows.where(is_long), chunk_chars, context), lattice))
 
 
 def decode_documents(encoded: DataFrame, model_path: str, into: str = "text") -> DataFrame:
@@ -60,11 +59,11 @@ def decode_documents(encoded: DataFrame, model_path: str, into: str = "text") ->
 
     That is the text that was encoded, except that the model's own mark for a space, U+2581, comes back as a space.
     """
-    model = _load(encoded.sparkSession, model_path)
+    lattice = per_worker(encoded.sparkSession, PieceLattice, _load(model_path))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value)
+        processor = lattice().processor
         for lists in batches:
             rows = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else None for ids in lists)
             yield pa.array([None if ids is None else processor.decode(ids) or "" for ids in rows], pa.string())
@@ -72,13 +71,13 @@ def decode_documents(encoded: DataFrame, model_path: str, into: str = "text") ->
     return encoded.withColumn(into, decode("ids"))
 
 
-def _load(spark: SparkSession, model_path: str) -> Broadcast[bytes]:
+def _load(model_path: str) -> bytes:
     model = Path(model_path).read_bytes()
     processor, probe = SentencePieceProcessor(model_proto=model), " Ａ  ﬁ\t\U0010ffff "
     marks_spaces = processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
     if not marks_spaces or processor.unk_id() in processor.encode(probe):
         raise ValueError(f"{model_path} must have byte fallback and a dummy prefix, and must not normalise text")
-    return spark.sparkContext.broadcast(model)
+    return model
 
 
 def _chunks(rows: DataFrame, chunk_chars: int, context: int) -> DataFrame:
@@ -101,10 +100,10 @@ def _chunks(rows: DataFrame, chunk_chars: int, context: int) -> DataFrame:
     return chunks.groupBy(*chunks.columns).agg(F.count("*").cast("int").alias("copies"))
 
 
-def _scan(chunks: DataFrame, model: Broadcast[bytes]) -> DataFrame:
+def _scan(chunks: DataFrame, lattice: Callable[[], PieceLattice]) -> DataFrame:
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lattice, batch, some in _with_lattice(model.value, batches):
-            matrices = [lattice.transfer_matrix(chunk).tolist() for chunk in some]
+        for batch in small_batches(batches):
+            matrices = [lattice().transfer_matrix(chunk).tolist() for chunk in _chunks_in(batch)]
             yield batch.select(_CHUNK_KEY).append_column("matrix", pa.array(matrices, pa.list_(pa.list_(pa.float64()))))
 
     @F.arrow_udf("array<int>")
@@ -113,8 +112,9 @@ def _scan(chunks: DataFrame, model: Broadcast[bytes]) -> DataFrame:
         return pa.array(states, pa.list_(pa.int32()))
 
     def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lattice, batch, some in _with_lattice(model.value, batches):
-            ids = list(map(lattice.backtrace, some, batch["entry"].to_pylist(), batch["exit"].to_pylist()))
+        for batch in small_batches(batches):
+            entries, exits = batch["entry"].to_pylist(), batch["exit"].to_pylist()
+            ids = list(map(lattice().backtrace, _chunks_in(batch), entries, exits))
             yield batch.select([*_CHUNK_KEY, "copies"]).append_column("ids", _id_lists(ids))
 
     def in_order(column: str) -> Column:
@@ -133,13 +133,8 @@ def _scan(chunks: DataFrame, model: Broadcast[bytes]) -> DataFrame:
     return whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
 
 
-def _with_lattice(
-    model: bytes, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[PieceLattice, pa.RecordBatch, list[Chunk]]]:
-    lattice = None
-    for batch in small_batches(batches):
-        lattice = lattice or PieceLattice(model)
-        yield lattice, batch, list(map(Chunk, *(batch[name].to_pylist() for name in Chunk._fields)))
+def _chunks_in(batch: pa.RecordBatch) -> Iterator[Chunk]:
+    return map(Chunk, *(batch[name].to_pylist() for name in Chunk._fields))
 
 
 def _id_lists(ids: list[list[int]]) -> pa.ListArray:
