@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count, pairwise
 from math import isqrt
 
@@ -14,29 +15,33 @@ from footfall.operators.kernels import contract_edges
 from footfall.sinks.scratch import Passes, materialize, staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Label each ``node`` of the undirected ``edges`` (two id columns) with its ``component``.
 
     The label is one of the component's nodes; which one is not fixed.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every task merges what its own
-    share of the edges connects, under the node that ranks first in a fresh random order. A node that several tasks
-    saw links their results, and those links are the next graph. That shrinks by a constant factor, so the number of
-    passes is logarithmic even for one long chain, and no task needs a whole component or all edges of a hub.
+    share of about ``edges_per_task`` edges connects, under the node that ranks first in a fresh random order. A node
+    that several tasks saw links their results, and those links are the next graph. That shrinks by a constant
+    factor, so the number of passes is logarithmic even for one long chain, and no task needs a whole component or
+    all edges of a hub.
     """
     layers, passes = [], Passes()
+    edges = passes.store(edges.toDF("a", "b"))
     for seed in count():
-        ranked = edges.toDF("a", "b").withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        n_tasks = edges.count() // edges_per_task + 1
+        ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
         later_end = F.when(F.col("rank_a") > F.col("rank_b"), F.col("a")).otherwise(F.col("b"))
-        shares = ranked.withColumn("later_end", later_end).hint("rebalance", "later_end")
+        shares = ranked.withColumn("later_end", later_end).hint("rebalance", "later_end").coalesce(n_tasks)
+        contract = partial(contract_edges, edges_at_once=4 * edges_per_task)
         # What a task merges depends on how the edges were split, so a retry must not be able to change it later.
-        roots = materialize(shares.mapInArrow(contract_edges, "node long, root long"))
-        labels = roots.groupBy("node").agg(F.min("root").alias("component"))
-        layers.append(labels)
-        edges = roots.join(labels, "node").where(F.col("root") != F.col("component")).select("root", "component")
-        edges = passes.store(edges.distinct())
-        if edges.isEmpty():
+        roots = materialize(shares.mapInArrow(contract, "node long, root long"))
+        if n_tasks == 1:
+            layers.append(roots.toDF("node", "component"))
             break
+        layers.append(labels := roots.groupBy("node").agg(F.min("root").alias("component")))
+        links = roots.join(labels, "node").where(F.col("root") != F.col("component")).select("root", "component")
+        edges = passes.store(links.distinct().toDF("a", "b"))
 
     labels = layers.pop()
     for finer in reversed(layers):

@@ -12,16 +12,14 @@ from pyspark import cloudpickle
 # Ship these functions with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EDGES_AT_ONCE = 4_000_000
 
-
-def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract_edges(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
     """From edges ``a``, ``b``, ``rank_a``, ``rank_b``, point each node at the lowest-ranked node it can reach."""
     held, n_edges = [], 0
     for batch in batches:
         held.append(batch)
         n_edges += batch.num_rows
-        if n_edges >= _EDGES_AT_ONCE:
+        if n_edges >= edges_at_once:
             yield _roots(pa.Table.from_batches(held))
             held, n_edges = [], 0
     if n_edges:

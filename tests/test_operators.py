@@ -165,7 +165,8 @@ def test_components_are_found_in_few_passes_when_no_task_sees_a_whole_one(spark,
     monkeypatch.setattr(graphs, "Passes", lambda: passes)
 
     found = defaultdict(list)
-    for node, component in rows_of(graphs.connected_components(frame_of(spark, "a long, b long", edges))):
+    labels = graphs.connected_components(frame_of(spark, "a long, b long", edges), edges_per_task=50)
+    for node, component in rows_of(labels):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components))
     assert all(label in nodes for label, nodes in found.items())
