@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -17,6 +17,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{BLANKS}]"), "")
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
 
@@ -42,6 +47,6 @@ def count_below(ascending: Column, value: Column) -> Column:
     return F.aggregate(F.sequence(n_bits, F.lit(0), F.lit(-1)), F.lit(0), advance)
 
 
-def constant_array(values: Sequence[int]) -> Column:
-    """Thousands of whole numbers as a single literal in the plan."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+def constant_array(values: Sequence[int] | Sequence[str], element_type: str = "bigint") -> Column:
+    """Thousands of numbers, or of strings without a comma, as a single literal in the plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from footfall.llm.batches import list_array, offsets_of, small_batches
 from footfall.llm.corpus import read_documents, tokenizer_file
+from footfall.llm.expressions import bind, constant_array
 from footfall.llm.per_worker import per_worker
 from footfall.llm.piece_lattice import SPACE_MARK, Chunk, PieceLattice, boundary_states
 
@@ -58,17 +59,20 @@ def decode_documents(encoded: DataFrame, model_path: str, into: str = "text") ->
     """Add the text that each row's ``ids`` spell as the column ``into``; null for null ids.
 
     That is the text that was encoded, except that the model's own mark for a space, U+2581, comes back as a space.
+    Control, unknown and null ids spell nothing, and stray bytes become U+FFFD. This runs wholly in the JVM.
     """
-    lattice = per_worker(encoded.sparkSession, PieceLattice, _load(model_path))
+    processor = SentencePieceProcessor(model_proto=_load(model_path))
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = lattice().processor
-        for lists in batches:
-            rows = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else None for ids in lists)
-            yield pa.array([None if ids is None else processor.decode(ids) or "" for ids in rows], pa.string())
+    def in_hex(number: int) -> str:
+        piece = processor.id_to_piece(number)
+        if processor.is_control(number) or processor.is_unknown(number):
+            return ""
+        return piece[3:5] if processor.is_byte(number) else piece.replace(SPACE_MARK, " ").encode().hex()
 
-    return encoded.withColumn(into, decode("ids"))
+    pieces = constant_array([in_hex(number) for number in range(len(processor))], "string")
+    spelled = F.unhex(F.array_join(F.transform("ids", lambda number: F.get(pieces, number)), ""))
+    unprefixed = bind(spelled, lambda text: F.substr(text, F.when(F.substring(text, 1, 1) == b" ", 2).otherwise(1)))
+    return encoded.withColumn(into, F.make_valid_utf8(unprefixed.cast("string")))
 
 
 def _load(model_path: str) -> bytes:
@@ -81,7 +85,7 @@ def _load(model_path: str) -> bytes:
 
 
 def _chunks(rows: DataFrame, chunk_chars: int, context: int) -> DataFrame:
-    """The distinct chunks of the normalised texts, spread evenly, each with its number of ``copies``."""
+    """The distinct chunks of the normalised texts, spread evenly, each with its ``key`` and ``copies``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -97,7 +101,9 @@ def _chunks(rows: DataFrame, chunk_chars: int, context: int) -> DataFrame:
             yield pa.record_batch(columns, [*_CHUNK_KEY, *Chunk._fields])
 
     chunks = rows.mapInArrow(cut, f"{_CHUNK}, text string, first int, last int")
-    return chunks.groupBy(*chunks.columns).agg(F.count("*").cast("int").alias("copies"))
+    # Inside a struct, a null id equals another.
+    distinct = chunks.groupBy(F.struct(*_CHUNK_KEY).alias("key"))
+    return distinct.agg(*[F.first(name).alias(name) for name in chunks.columns], F.count("*").alias("copies"))
 
 
 def _scan(chunks: DataFrame, lattice: Callable[[], PieceLattice]) -> DataFrame:
@@ -120,15 +126,13 @@ def _scan(chunks: DataFrame, lattice: Callable[[], PieceLattice]) -> DataFrame:
     def in_order(column: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("chunk", column)))[column]
 
-    matrices = chunks.mapInArrow(transfer, f"{_CHUNK}, matrix array<array<double>>")
+    matrices = chunks.drop("key").mapInArrow(transfer, f"{_CHUNK}, matrix array<array<double>>")
     by_document = matrices.groupBy(*_ROW_KEY).agg(in_order("matrix").alias("matrices"))
     states = by_document.select(*_ROW_KEY, best_states("matrices").alias("states"))
     steps = F.arrays_zip(F.col("states").alias("entry"), F.slice("states", 2, F.size("states")).alias("exit"))
     bounded = states.select(*_ROW_KEY, F.posexplode(steps).alias("chunk", "step"))
-    # Inside a struct, a null id equals another.
-    key = F.struct(*_CHUNK_KEY).alias("key")
-    placed = chunks.select(key, "*").join(bounded.select(key, "step.*"), "key").drop("key")
-    traced = placed.mapInArrow(backtrace, f"{_CHUNK}, copies int, ids array<int>")
+    placed = chunks.join(bounded.select(F.struct(*_CHUNK_KEY).alias("key"), "step.*"), "key").drop("key")
+    traced = placed.mapInArrow(backtrace, f"{_CHUNK}, copies long, ids array<int>")
     whole = traced.groupBy(*_ROW_KEY, "copies").agg(F.flatten(in_order("ids")).alias("ids"))
     return whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
 

@@ -8,7 +8,6 @@ its labelled pages are bad, after smoothing towards the share of bad pages every
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_table
+from footfall.llm.expressions import ascii_lower
 from footfall.operators.frames import column_named, lookup
 from footfall.sinks.scratch import materialize
 
@@ -136,7 +136,7 @@ def _located(rows: DataFrame, settings: TreeSettings, *others: Column) -> DataFr
     segments = F.split(masked, "/", settings.max_depth + 2)
     levels = F.transform(segments, lambda segment, at: F.when(at > settings.max_depth, "**").otherwise(segment))
     return rows.select(
-        F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
+        ascii_lower(host).alias("host"),
         path.alias("path"),
         F.slice(levels, 2, settings.max_depth + 1).alias("shape"),
         *others,

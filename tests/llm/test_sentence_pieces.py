@@ -47,10 +47,11 @@ def test_the_pairwise_products_find_the_best_of_all_paths(n_matrices):
     assert score(boundary_states(matrices)) == best == reduce(max_plus, matrices).max()
 
 
-def test_an_empty_table_and_null_ids(spark):
+def test_an_empty_table_and_ids_that_spell_no_text(spark):
     assert encode_documents(numbered(spark, []), tokenizer_file(MODEL)).count() == 0
-    lists = frame(spark, [(None,), ([],), ([None],)], "ids array<int>")
-    assert_same_rows(decode_documents(lists, tokenizer_file(MODEL)).select("text"), [(None,), ("",), ("",)])
+    lists = frame(spark, [(None,), ([],), ([None, 1, 10**6],), ([258],)], "ids array<int>")
+    decoded = decode_documents(lists, tokenizer_file(MODEL)).select("text")
+    assert_same_rows(decoded, [(None,), ("",), ("",), ("\N{REPLACEMENT CHARACTER}",)])
 
 
 def test_the_query_on_the_sample(spark, sample_folder, processor):
