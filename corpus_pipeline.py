@@ -24,7 +24,7 @@ from footfall.llm.quality_rules import keep_passing
 from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.session import open_session, size_shuffles
 from footfall.sinks.files import Location
-from footfall.sinks.scratch import materialize
+from footfall.sinks.scratch import Passes
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +66,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``."""
-    docs = read_documents(spark, sf_dir)
+    docs, passes = read_documents(spark, sf_dir), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = passes.store(stage(spark, docs, sf_dir))
     return docs
 
 
