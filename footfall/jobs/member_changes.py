@@ -21,11 +21,16 @@ MEMBERS = Dataset(
     partition_by=ID_RANGE,
 )
 
-STATE_CHANGES = Dataset("state_changes", "member_id long, changed_datetime timestamp_ntz, change_id long, state string")
+STATE_CHANGES = Dataset(
+    "state_changes",
+    "member_id long, changed_datetime timestamp_ntz, change_id long, state string, id_range int",
+    partition_by=ID_RANGE,
+)
 STATUS_HISTORY = Dataset(
     "status_history",
-    "member_id long, state string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
+    "member_id long, state string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, id_range int",
     key=("member_id", "valid_from"),
+    partition_by=ID_RANGE,
 )
 
 
@@ -100,12 +105,13 @@ def update_status_history(changes: DataFrame, store: Store) -> DataFrame:
     """
     state = F.when(is_deletion(), "deleted").when(is_frozen(), "frozen").otherwise("active")
     arriving = changes.select("member_id", "changed_datetime", "change_id", state.alias("state")).distinct()
-    with store.revise() as revision:
-        added = revision.append_new(STATE_CHANGES, arriving, by=["change_id"])
-        touched = added.select("member_id").distinct()
-        spans = status_spans(revision.read(STATE_CHANGES, matching=touched))
-        revision.upsert(STATUS_HISTORY, spans, replacing=store.read(STATUS_HISTORY, matching=touched))
-    return store.read(STATUS_HISTORY)
+    ranges = IdRanges.of_or_fitted(store, changes, "member_id")
+    with store.revise(**ranges.notes) as revision:
+        added = revision.append_new(STATE_CHANGES, ranges.placed(arriving), by=["change_id"])
+        touched = ranges.touched_by(added), added.select("member_id").distinct()
+        spans = status_spans(revision.read(STATE_CHANGES, *touched))
+        revision.upsert(STATUS_HISTORY, ranges.placed(spans), replacing=store.read(STATUS_HISTORY, *touched))
+    return store.read(STATUS_HISTORY).drop(ID_RANGE)
 
 
 def member_upsert_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,13 @@ from footfall.operators.frames import added_up
 from footfall.operators.members import without_frozen
 from footfall.operators.sales import PAID, once_each, purchase_rows
 from footfall.presets import REPORT_WEEK
+from footfall.sinks.ranges import ID_RANGE, IdRanges
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
 # Who has bought where. An exact count of distinct buyers cannot be kept up with less.
-SHOP_BUYERS = Dataset("shop_buyers", "shop_id long, member_id long")
+SHOP_BUYERS = Dataset("shop_buyers", "shop_id long, member_id long, id_range int", partition_by=ID_RANGE)
+_MEMBERS_PER_RANGE = 250_000
 
 TOTALS_BY_LOAD = Dataset(
     "totals_by_load",
@@ -45,8 +47,9 @@ def apply_load(sales: DataFrame, members: DataFrame, store: Store, load_no: int,
         raise ValueError(f"load {load_no} cannot be applied before load {loads_done + 1}")
     buyers = without_frozen(purchase_rows(sales).select("shop_id", "member_id").dropna().distinct(), members)
     purchases = counted_purchases(sales, members)
-    with store.revise(loads_done=load_no, **notes) as revision:
-        new_buyers = revision.append_new(SHOP_BUYERS, buyers, by=buyers.columns)
+    ranges = IdRanges.of_or_fitted(store, members, "member_id", _MEMBERS_PER_RANGE)
+    with store.revise(loads_done=load_no, **ranges.notes, **notes) as revision:
+        new_buyers = revision.append_new(SHOP_BUYERS, ranges.placed(buyers), by=buyers.columns)
         parts = [
             store.read(TOTALS_BY_LOAD, [loads_done]).drop("load_no"),
             new_buyers.select("shop_id", F.lit(1).alias("cum_unique_purchaser")),

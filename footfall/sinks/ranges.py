@@ -39,6 +39,11 @@ class IdRanges:
             raise FileNotFoundError(f"{store.root.path} holds no table that is divided by id; load it first")
         return cls(**store.notes["id_ranges"])
 
+    @classmethod
+    def of_or_fitted(cls, store: Store, rows: DataFrame, column: str, ids_per_range: int = IDS_PER_RANGE) -> IdRanges:
+        """The ranges of ``store``, or for its first load those that suit ``rows``."""
+        return cls.of(store) if store.revision else cls.fitted(rows, column, ids_per_range)
+
     @property
     def notes(self) -> dict[str, dict]:
         return {"id_ranges": vars(self)}
