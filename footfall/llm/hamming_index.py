@@ -8,9 +8,11 @@ per probe, under the chunk's other symbols. So no pair within the radius can fai
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,22 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import chain
 from footfall.operators.frames import lookup
 
+# Takes the summaries of the two ends of some pairs, one row each, and tells which pairs are worth reporting.
+Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 _SIGNATURES_AT_ONCE = 1024
 
 
+class _Members(NamedTuple):
+    """The members on one side of a tile."""
+
+    ids: np.ndarray
+    groups: np.ndarray
+    in_largest: np.ndarray
+    summaries: np.ndarray
+    symbols: np.ndarray
+
+
 @dataclass(frozen=True)
 class HammingIndex:
     """How signatures are cut and probed. Its methods take rows of ``id`` and ``signature`` (``array<smallint>``).
@@ -57,15 +72,16 @@ class HammingIndex:
 
     def entries(self, signatures: DataFrame) -> DataFrame:
         """A row of ``id``, ``probe`` and ``bucket`` for each signature and probe."""
-        return signatures.select("id", "signature").mapInArrow(self._file, "id long, probe short, bucket long")
+        file = partial(_file, probes=self.probes)
+        return signatures.select("id", "signature").mapInArrow(file, "id long, probe short, bucket long")
 
-    def with_neighbours(self, signatures: DataFrame) -> DataFrame:
-        """The signatures that share any bucket. They are usually few, and are found by aggregation alone."""
+    def ids_with_neighbours(self, signatures: DataFrame) -> DataFrame:
+        """The ids that share any bucket. They are usually few, and are found by aggregation alone."""
         buckets = self.entries(signatures).groupBy("bucket").agg(F.min("id").alias("id"), F.count("*").alias("size"))
         alone = buckets.where(F.col("size") == 1).select("id", F.lit(-1).alias("shared"))
         filed = signatures.select("id", F.lit(len(self.probes)).alias("shared"))
-        sharing = filed.unionByName(alone).groupBy("id").agg(F.sum("shared").alias("shared")).where("shared > 0")
-        return signatures.join(sharing, "id", "left_semi")
+        counts = filed.unionByName(alone).groupBy("id").agg(F.sum("shared").alias("shared"))
+        return counts.where(F.col("shared") > 0).select("id")
 
     def followers(self, signatures: DataFrame) -> DataFrame:
         """The entries of each bucket but its ``leader``, the least id in it."""
@@ -76,17 +92,18 @@ class HammingIndex:
 
     def pairs_with_leaders(self, followers: DataFrame, signatures: DataFrame) -> DataFrame:
         """The pairs ``a`` < ``b`` within the radius in which ``a`` leads a bucket of ``b``. Their number is linear."""
-        pairs = followers.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-        for end in "ba":
-            pairs = pairs.join(signatures.select(F.col("id").alias(end), F.col("signature").alias(f"of_{end}")), end)
+        leaders = followers.groupBy("id").agg(F.collect_set("leader").alias("leaders")).join(signatures, "id")
+        pairs = leaders.select(F.explode("leaders"), "id", "signature").toDF("a", "b", "of_b")
+        pairs = pairs.join(signatures.select("id", "signature").toDF("a", "of_a"), "a")
         differing = F.array_remove(F.zip_with("of_a", "of_b", lambda one, other: one != other), False)
         return pairs.where(F.size(differing) <= self.radius).select("a", "b")
 
-    def pairs_across_groups(self, followers: DataFrame, signatures: DataFrame) -> DataFrame:
+    def pairs_across_groups(self, followers: DataFrame, signatures: DataFrame, screen: Screen) -> DataFrame:
         """The pairs ``a`` < ``b`` within the radius among ``followers`` that differ in their column ``group``.
 
         Members of a bucket's largest group are never compared with each other, so a bucket that is mostly one group
         costs linear work. The comparisons are cut into tiles, and a pair is reported for its first shared probe only.
+        Before that, ``screen`` may rule it out by the ``summary`` (``array<bigint>``) that comes with each signature.
         """
         bucket = ["probe", "bucket"]
         sizes = followers.groupBy(*bucket, "group").count().groupBy(*bucket)
@@ -106,48 +123,52 @@ class HammingIndex:
         on_right = F.transform(all_rows, lambda row: seat(row, own_column, False))
         on_left = F.transform(all_columns, lambda column: seat(own_row, column, True))
         seats = F.inline(F.when(in_largest, on_right).otherwise(F.concat(on_right, on_left)))
-        member = F.struct("id", "group", in_largest.alias("in_largest"), "signature").alias("member")
-        seated = members.join(signatures.select("id", "signature"), "id").select(*bucket, member, seats)
+        member = F.struct("id", "group", in_largest.alias("in_largest"), "summary", "signature").alias("member")
+        seated = members.join(signatures.select("id", "summary", "signature"), "id").select(*bucket, member, seats)
         tiles = seated.groupBy(*bucket, "row", "column").agg(
             F.collect_list(F.when(F.col("on_left"), F.col("member"))).alias("left"),
             F.collect_list(F.when(~F.col("on_left"), F.col("member"))).alias("right"),
         )
-        return tiles.select("probe", "left", "right").mapInArrow(self._compare, "a long, b long")
-
-    def _matrix(self, signatures: pa.ListArray) -> np.ndarray:
-        return signatures.flatten().to_numpy().view(np.uint16).reshape(-1, self.length)
-
-    def _file(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probes = self.probes
-        numbers = np.arange(len(probes), dtype=np.int16)
-        for batch in batches:
-            for first in range(0, batch.num_rows, _SIGNATURES_AT_ONCE):
-                some = batch.slice(first, _SIGNATURES_AT_ONCE)
-                symbols, buckets = self._matrix(some["signature"]), numbers.astype(np.uint64)
-                for places in probes.T:
-                    buckets = chain(buckets, symbols[:, places].astype(np.uint64))
-                ids, probe = np.repeat(some["id"].to_numpy(), len(probes)), np.tile(numbers, some.num_rows)
-                yield pa.record_batch({"id": ids, "probe": probe, "bucket": buckets.ravel().view(np.int64)})
-
-    def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probes = self.probes
-        for batch in batches:
-            found = [np.empty((2, 0), np.int64)]
-            sides = zip(batch["probe"].to_pylist(), self._sides(batch["left"]), self._sides(batch["right"]))
-            for probe, (ids, groups, _, symbols), (other_ids, other_groups, in_largest, other_symbols) in sides:
-                agreeing = symbols[:, None] == other_symbols
-                near = agreeing.sum(axis=2, dtype=np.uint16) >= self.length - self.radius
-                # Two members outside the largest group meet twice, once on either side.
-                wanted = (groups[:, None] != other_groups) & (in_largest | (ids[:, None] < other_ids))
-                left, right = np.nonzero(near & wanted)
-                if len(left):
-                    first_here = agreeing[left, right][:, probes].all(axis=2).argmax(axis=1) == probe
-                    found.append(np.sort([ids[left[first_here]], other_ids[right[first_here]]], axis=0))
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["a", "b"])
-
-    def _sides(self, tiles: pa.ListArray) -> Iterator[list[np.ndarray]]:
-        """For each tile, the ids, groups, ``in_largest`` flags and symbols of the members on one of its sides."""
-        *plain, signatures = tiles.flatten().flatten()
-        columns = [*(column.to_numpy(zero_copy_only=False) for column in plain), self._matrix(signatures)]
-        ends = np.cumsum(tiles.value_lengths().to_numpy()).tolist()
-        return ([column[first:last] for column in columns] for first, last in zip([0, *ends], ends))
+        compare = partial(_compare, probes=self.probes, min_agreeing=self.length - self.radius, screen=screen)
+        return tiles.select("probe", "left", "right").mapInArrow(compare, "a long, b long")
+
+
+def _file(batches: Iterator[pa.RecordBatch], probes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    numbers = np.arange(len(probes), dtype=np.int16)
+    for batch in batches:
+        for first in range(0, batch.num_rows, _SIGNATURES_AT_ONCE):
+            some = batch.slice(first, _SIGNATURES_AT_ONCE)
+            symbols, buckets = _matrix(some["signature"]).view(np.uint16), numbers.astype(np.uint64)
+            for places in probes.T:
+                buckets = chain(buckets, symbols[:, places].astype(np.uint64))
+            ids, probe = np.repeat(some["id"].to_numpy(), len(probes)), np.tile(numbers, some.num_rows)
+            yield pa.record_batch({"id": ids, "probe": probe, "bucket": buckets.ravel().view(np.int64)})
+
+
+def _compare(
+    batches: Iterator[pa.RecordBatch], probes: np.ndarray, min_agreeing: int, screen: Screen
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.empty((2, 0), np.int64)]
+        for probe, left, right in zip(batch["probe"].to_pylist(), _sides(batch["left"]), _sides(batch["right"])):
+            agreeing = left.symbols[:, None] == right.symbols
+            near = agreeing.sum(axis=2, dtype=np.uint16) >= min_agreeing
+            # Two members outside the largest group meet twice, once on either side.
+            wanted = (left.groups[:, None] != right.groups) & (right.in_largest | (left.ids[:, None] < right.ids))
+            a, b = np.nonzero(near & wanted)
+            if len(a):
+                first_here = agreeing[a, b][:, probes].all(axis=2).argmax(axis=1) == probe
+                reported = first_here & screen(left.summaries[a], right.summaries[b])
+                found.append(np.sort([left.ids[a[reported]], right.ids[b[reported]]], axis=0))
+        yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["a", "b"])
+
+
+def _sides(tiles: pa.ListArray) -> Iterator[_Members]:
+    *plain, summaries, signatures = tiles.flatten().flatten()
+    columns = [*(column.to_numpy(zero_copy_only=False) for column in plain), _matrix(summaries), _matrix(signatures)]
+    ends = np.cumsum(tiles.value_lengths().to_numpy()).tolist()
+    return (_Members(*(column[first:last] for column in columns)) for first, last in zip([0, *ends], ends))
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -6,30 +6,37 @@
 3. The members of a bucket that are still in different components are tried against each other, so no pair within
    the index's radius is left untried unless it is already connected.
 
-A pair becomes a link only after its similarity has been computed on the full sets of shingles, as words.
+A pair becomes a link only after its similarity has been computed on the full sets of shingles, as words. In step 3,
+a bitmap filter (Sandes et al., 2020) first drops the pairs that provably cannot pass, such as the many short texts
+that merely share one passage.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import Words, gram_hashes, list_array, scramble, small_batches
 from footfall.llm.corpus import read_documents
+from footfall.llm.expressions import ascii_lower, bind, indices, words_of
 from footfall.llm.hamming_index import HammingIndex
 from footfall.operators.frames import column_named, lookup
 from footfall.operators.graphs import connected_components
-from footfall.sinks.scratch import materialize
+from footfall.sinks.scratch import materialize, staged
 
-_SIGNED = "doc_id long, text_key long, n_shingles long, set_key binary, signature array<smallint>"
+_SIGNED = "doc_id long, text_key long, set_key binary, summary array<bigint>, signature array<smallint>"
 _SHINGLES_AT_ONCE = 2048
+_PARITY_BITS = 512
+_MAX_BROADCAST_IDS = 4_000_000
 
 
 def near_duplicate_groups(
@@ -66,10 +73,10 @@ def _grouped(docs: DataFrame, shingle_words: int, min_percent: int, index: Hammi
         raise ValueError("shingle_words must be positive, and min_percent above 0 and at most 100")
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     signed = materialize(keyed.mapInArrow(partial(_sign, shingle_words=shingle_words, length=index.length), _SIGNED))
+    signed = signed.withColumn("n_shingles", F.col("summary")[0])
 
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    first = [F.min("doc_id").alias("id"), F.min_by("text_key", "doc_id").alias("text_key")]
-    representatives = materialize(linkable.groupBy("set_key", "signature").agg(*first))
+    representatives = materialize(linkable.groupBy("set_key", "summary", "signature").agg(F.min("doc_id").alias("id")))
     components = _components(representatives, keyed, shingle_words, min_percent, index)
 
     by_set = representatives.select("set_key", "id").join(components, "id", "left")
@@ -82,69 +89,93 @@ def _components(
     representatives: DataFrame, keyed: DataFrame, shingle_words: int, min_percent: int, index: HammingIndex
 ) -> DataFrame:
     """The ``id`` of each representative that has a link, with the least id of its component as ``group``."""
-    signatures = materialize(index.with_neighbours(representatives.drop("set_key")))
-    texts = materialize(keyed.withColumnRenamed("doc_id", "id").join(signatures, ["id", "text_key"], "left_semi"))
-    followers = materialize(index.followers(signatures))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs)
-        for end in "ba":
-            pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
-        confirm = partial(_confirm, shingle_words=shingle_words, min_percent=min_percent)
-        return materialize(pairs.mapInArrow(confirm, "a long, b long"))
-
-    links = confirmed(index.pairs_with_leaders(followers, signatures))
-    groups = connected_components(links).toDF("id", "group")
-    placed = lookup(followers, groups, "id").withColumn("group", F.coalesce("group", "id"))
-    further_links = confirmed(index.pairs_across_groups(placed, signatures))
-    if not further_links.isEmpty():
-        groups = connected_components(further_links.union(groups)).toDF("id", "group")
+    with ExitStack() as scratch:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(rows))
+
+        crowded = stored(index.ids_with_neighbours(representatives))
+        # Sending the ids to the texts spares a shuffle of the whole corpus; beyond the bound, Spark shuffles.
+        crowded = F.broadcast(crowded) if crowded.count() <= _MAX_BROADCAST_IDS else crowded
+        signatures = stored(representatives.drop("set_key").join(crowded, "id", "left_semi"))
+        texts = stored(keyed.select(F.col("doc_id").alias("id"), "text").join(crowded, "id", "left_semi"))
+        followers = stored(index.followers(signatures))
+        confirmed = partial(_confirmed, texts=texts, shingle_words=shingle_words, min_percent=min_percent)
+
+        groups = connected_components(confirmed(index.pairs_with_leaders(followers, signatures))).toDF("id", "group")
+        placed = followers.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+        further = index.pairs_across_groups(placed, signatures, partial(_may_be_alike, min_percent=min_percent))
+        groups = connected_components(confirmed(further).union(groups)).toDF("id", "group")
     least = groups.groupBy("group").agg(F.min("id").alias("least"))
     return lookup(groups, least, "group").select("id", F.col("least").alias("group"))
 
 
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The ``pairs`` whose full sets of shingles are similar enough."""
+    for end in "ab":
+        pairs = pairs.join(texts.toDF(end, f"text_{end}"), end)
+    one, other = (_shingles(F.col(f"text_{end}"), shingle_words) for end in "ab")
+    return pairs.where(bind(F.array(one, other), lambda sets: _alike(sets, min_percent))).select("a", "b")
+
+
+def _shingles(text: Column, length: int) -> Column:
+    """The distinct shingles of a text, each spelled out."""
+
+    def of_words(words: Column) -> Column:
+        starts = indices(F.greatest(F.size(words) - (length - 1), F.least(F.size(words), F.lit(1))))
+        return F.array_distinct(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, length))))
+
+    return bind(words_of(ascii_lower(text)), of_words)
+
+
+def _alike(sets: Column, min_percent: int) -> Column:
+    """Whether ``100 * shared >= min_percent * (sizes - shared)`` holds for two sets that are not empty."""
+    shared, sizes = F.size(F.array_intersect(sets[0], sets[1])).cast("long"), F.size(sets[0]) + F.size(sets[1])
+    return (sizes > 0) & ((100 + min_percent) * shared >= min_percent * sizes.cast("long"))
+
+
+def _may_be_alike(one: np.ndarray, other: np.ndarray, min_percent: int) -> np.ndarray:
+    """False only where ``_alike`` cannot hold: each parity bit that differs proves a shingle that is not shared."""
+    unshared = np.maximum(np.bitwise_count((one ^ other)[:, 1:].view(np.uint64)).sum(axis=1), abs(one - other)[:, 0])
+    return (100 + min_percent) * unshared <= (100 - min_percent) * (one[:, 0] + other[:, 0])
+
+
 def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, length: int) -> Iterator[pa.RecordBatch]:
-    """Each text's number of distinct shingles, a digest of their set, and the low 16 bits of its MinHash values."""
+    """Describe each text's set of shingles.
+
+    ``set_key`` is a digest of it, ``signature`` the low 16 bits of its MinHash values, and ``summary`` its size
+    followed by the parities of how many shingles fall on each of ``_PARITY_BITS`` bits.
+    """
     multipliers = scramble(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
     for batch in small_batches(batches):
-        words = Words.of(pc.ascii_lower(batch["text"]))
-        hashes = words.hashes()
-        grams = gram_hashes(hashes, shingle_words)
         minima = np.full((batch.num_rows, length), 2**32 - 1, np.uint32)
-        sizes, digests = [], []
-        for least, first, last in zip(minima, words.offsets.tolist(), words.offsets[1:].tolist()):
-            if last - first < shingle_words:
-                shingles = gram_hashes(hashes[first:last], last - first) + np.uint64(last - first)
-            else:
-                shingles = np.sort(grams[first : last - shingle_words + 1])
-                shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
-            sizes.append(len(shingles))
+        summaries, digests = np.zeros((batch.num_rows, 1 + _PARITY_BITS // 64), np.int64), []
+        for least, summary, shingles in zip(minima, summaries, _shingle_hashes(batch["text"], shingle_words)):
             digests.append(hashlib.blake2b(shingles, digest_size=16).digest())
+            on_bits = np.bincount(shingles.view(np.int64) & (_PARITY_BITS - 1), minlength=_PARITY_BITS)
+            summary[0], summary[1:] = len(shingles), np.packbits(on_bits & 1).view(np.int64)
             for at in range(0, len(shingles), _SHINGLES_AT_ONCE):
                 permuted = multipliers * shingles[at : at + _SHINGLES_AT_ONCE].astype(np.uint32)
                 np.minimum(least, permuted.min(axis=1), out=least)
-        signatures = list_array(np.arange(batch.num_rows + 1) * length, minima.astype(np.int16).ravel())
-        columns = [batch["doc_id"], batch["text_key"], pa.array(sizes), pa.array(digests), signatures]
-        yield pa.record_batch(columns, names=["doc_id", "text_key", "n_shingles", "set_key", "signature"])
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], shingle_words: int, min_percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs whose full sets are similar enough. Pairs with the same ``a`` tend to come in a row."""
-
-    def shingles_of(text: pa.Scalar) -> set[tuple[bytes, ...]]:
-        words = text.as_buffer().to_pybytes().lower().split()
-        return set(zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words))))))
-
-    last_text, one = None, set()
-    for batch in batches:
-        similar = []
-        for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
-            if text_a != last_text:
-                last_text, one = text_a, shingles_of(text_a)
-            other = shingles_of(text_b)
-            shared = len(one & other)
-            similar.append(100 * shared >= min_percent * (len(one) + len(other) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        described = {"set_key": digests, "summary": _rows(summaries), "signature": _rows(minima.astype(np.int16))}
+        yield pa.record_batch({name: batch[name] for name in ("doc_id", "text_key")} | described)
+
+
+def _shingle_hashes(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """The distinct hashes of each text's shingles, in ascending order."""
+    words = Words.of(pc.ascii_lower(texts))
+    hashes = words.hashes()
+    grams = gram_hashes(hashes, length)
+    for first, last in pairwise(words.offsets.tolist()):
+        if last - first < length:
+            yield gram_hashes(hashes[first:last], last - first) + np.uint64(last - first)
+        else:
+            shingles = np.sort(grams[first : last - length + 1])
+            yield shingles[np.append(True, shingles[1:] != shingles[:-1])]
+
+
+def _rows(matrix: np.ndarray) -> pa.ListArray:
+    return list_array(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,9 +55,13 @@ def test_chains_crowds_and_pairs_on_the_threshold(spark):
 def test_the_index_finds_exactly_the_pairs_within_its_radius(spark, errors):
     index, chance = HammingIndex(n_chunks=3, chunk_length=4, chunk_errors=errors, tile_size=8), random.Random(errors)
     rows = [(at, chance.choices([-1, 1], k=12)) for at in range(80)]
-    signatures = frame(spark, rows, "id long, signature array<smallint>")
-    followers = index.followers(index.with_neighbours(signatures)).withColumn("group", F.col("id")).cache()
-    found = index.pairs_with_leaders(followers, signatures).union(index.pairs_across_groups(followers, signatures))
+    signatures = frame(spark, [*rows, (80, [7] * 12)], "id long, signature array<smallint>")
+    assert {row.id for row in index.ids_with_neighbours(signatures).collect()} == set(range(80))
+
+    signatures = signatures.withColumn("summary", F.array("id"))
+    followers = index.followers(signatures).withColumn("group", F.col("id")).cache()
+    across = index.pairs_across_groups(followers, signatures, screen=lambda one, other: True)
+    found = index.pairs_with_leaders(followers, signatures).union(across)
     distances = {(a, b): sum(x != y for x, y in zip(one, other)) for (a, one), (b, other) in combinations(rows, 2)}
     assert index.radius in distances.values()
     assert set(rows_of(found)) == {pair for pair, distance in distances.items() if distance <= index.radius}
