@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import binary_array, offsets_of, small_batches
 from footfall.llm.corpus import read_table, tokenizer_file
+from footfall.llm.per_worker import per_worker
 from footfall.llm.tokenizing import TextEncoder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -64,13 +65,11 @@ def pack_documents(
     """
     if not 0 <= max_padding < capacity:
         raise ValueError(f"max_padding must be at least 0 and below the capacity, got {max_padding}")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = None
         for batch in small_batches(batches):
-            encoder = encoder or TextEncoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             for doc_id, first, last in zip(batch["doc_id"].to_pylist(), offsets.tolist(), offsets[1:].tolist()):
                 yield Piece(doc_id, last - first + 1, 0, np.append(ids[first:last], np.uint32(end_id)))
 

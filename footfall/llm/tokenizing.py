@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 import numpy as np
@@ -11,7 +12,9 @@ from tokenizers import Tokenizer
 from footfall.llm.batches import Words, offsets_of
 from footfall.llm.word_cache import WordCache
 
-_WORDS_PER_CALL = 512
+# Latin and Cyrillic letters, no two of which combine into one character, and marks that often close a word.
+_LETTERS = [letter for letter in map(chr, (*range(0x41, 0x250), *range(0x400, 0x480))) if letter.isalpha()]
+_MARKS = ".,;:!?"
 
 
 class TextEncoder:
@@ -25,34 +28,67 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if _drops_white_space(self._tokenizer) else None
+        self._cache = WordCache(WordEncoder(self._tokenizer).encode) if _drops_white_space(self._tokenizer) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids begin and end."""
         if self._cache:
             return self._cache.encode(Words.of(texts))
-        encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        return ids, offsets_of(np.array([len(encoding) for encoding in encodings]))
+        ids, counts = _flattened([_ids(self._tokenizer, text or "") for text in texts.to_pylist()])
+        return ids, offsets_of(counts)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.array(ids, np.uint32), np.concatenate(counts)
 
+class WordEncoder:
+    """Encodes single words, and hands those of plain letters straight to the tokenizer's model.
+
+    Most of a tokenizer's time goes into normalising and splitting. For such a word, that only replaces each letter
+    by a fixed spelling and sets a closing mark apart, and the tokenizer is asked beforehand how it does both.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spellings = {ord(letter): spelled for letter in _LETTERS if (spelled := _spelling(tokenizer, letter))}
+        alone = {mark: _ids(tokenizer, mark) for mark in ("", *_MARKS)}
+        letter = _ids(tokenizer, "a")
+        self._marks = {mark: ids for mark, ids in alone.items() if _ids(tokenizer, f"a{mark}") == letter + ids}
+        letters, marks = "".join(map(chr, self._spellings)), "|".join(map(re.escape, self._marks))
+        may_hide_added = any(set(token) <= {*letters, *_MARKS} for token in _added_tokens(tokenizer))
+        self._plain = re.compile(f"([{letters}]+)({marks})" if letters and not may_hide_added else "(?!)")
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All the words' ids in a row, and how many each word has."""
+        return _flattened([self._ids_of(word) for word in words])
+
+    def _ids_of(self, word: str) -> list[int]:
+        if plain := self._plain.fullmatch(word):
+            return [token.id for token in self._tokenize(plain[1].translate(self._spellings))] + self._marks[plain[2]]
+        return _ids(self._tokenizer, word)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
 
+def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _spelling(tokenizer: Tokenizer, letter: str) -> str | None:
+    """What the model is given for ``letter`` inside a word; None if the tokenizer splits or marks the word."""
+    word = tokenizer.normalizer.normalize_str(f"a{letter}a") if tokenizer.normalizer else f"a{letter}a"
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(word) if tokenizer.pre_tokenizer else []
+    spelled = re.fullmatch("a(.+)a", parts[0][0]) if len(parts) == 1 else None
+    return spelled and spelled[1]
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
     samples = ("The", "cat's", "42", "?!", "é")
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    return all(len(content.split()) == 1 for content in added) and all(
-        ids(f"{blank}{left}{blank}{right}{blank * 2}") == ids(left) + ids(right)
+    return all(len(token.split()) == 1 for token in _added_tokens(tokenizer)) and all(
+        _ids(tokenizer, f"{blank}{left}{blank}{right}{blank * 2}") == _ids(tokenizer, left) + _ids(tokenizer, right)
         for blank in " \t\n\v\f\r"
         for left in samples
         for right in samples

@@ -11,7 +11,7 @@ from footfall.llm.batches import Words, chain, offsets_of, ranges
 # Takes words, and returns all their ids in a row and how many each word has.
 EncodeWords = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-_LONGEST_KEY = 23
+_LONGEST_KEY = 15
 
 
 class WordCache:
@@ -20,26 +20,26 @@ class WordCache:
     A word that is too long for a key, or whose slot another word has taken, is simply encoded again.
     """
 
-    def __init__(self, encode_words: EncodeWords, n_slots: int = 2**20):
+    def __init__(self, encode_words: EncodeWords, n_slots: int = 2**21):
         self._encode_words = encode_words
-        self._keys = np.zeros((n_slots, 3), np.uint64)
+        self._keys = np.zeros((n_slots, 2), np.uint64)
         self._places = np.zeros((n_slots, 2), np.int32)
-        self._pool = np.empty(8 * n_slots, np.uint32)
+        self._pool = np.empty(6 * n_slots, np.uint32)
         self._used = 0
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids begin and end."""
-        if 2 * self._used > len(self._pool):
+        if self._used > 5 * len(self._keys):
             self._keys[:], self._used = 0, 0
         lengths = words.ends - words.starts
-        parts = [words.eight_bytes(words.starts + skipped, words.ends) for skipped in (0, 8, 16)]
-        parts[2] |= lengths.astype(np.uint64) << np.uint64(56)
-        keys = np.stack(parts, axis=1)
-        slots = (chain(chain(parts[0], parts[1]), parts[2]) % np.uint64(len(self._keys))).astype(np.int64)
+        head, rest = (words.eight_bytes(words.starts + skipped, words.ends) for skipped in (0, 8))
+        rest |= lengths.astype(np.uint64) << np.uint64(56)
+        keys = np.stack([head, rest], axis=1)
+        slots = (chain(head, rest) % np.uint64(len(self._keys))).astype(np.int64)
 
         differences = self._keys.take(slots, axis=0) ^ keys
         fits = lengths <= _LONGEST_KEY
-        missed = np.flatnonzero(((differences[:, 0] | differences[:, 1] | differences[:, 2]) != 0) | ~fits)
+        missed = np.flatnonzero(((differences[:, 0] | differences[:, 1]) != 0) | ~fits)
         places = self._places.take(slots, axis=0)
         if len(missed):
             coded = words.strings(missed).dictionary_encode()

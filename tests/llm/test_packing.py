@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from footfall.llm.packing import (
     pack_stream,
     packed_pieces_query,
 )
+from footfall.llm.tokenizing import TextEncoder
 from footfall.llm.word_cache import WordCache
 from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, split_words, with_clashing_columns
 from tests.support.compare import rows_of
@@ -97,7 +99,7 @@ def test_no_id_is_lost_when_windows_are_closed_early(sizes, max_padding, max_ope
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.text("ab\0é \n", max_size=60) | st.text("ab", min_size=20, max_size=30), min_size=1)))
+@given(st.lists(st.lists(st.text("ab\0é \n", max_size=60) | st.text("ab", min_size=13, max_size=18), min_size=1)))
 def test_a_crowded_word_cache_never_confuses_words(batches):
     def encode_words(words):
         return np.array([ord(letter) for word in words for letter in word]), np.array([len(word) for word in words])
@@ -109,6 +111,15 @@ def test_a_crowded_word_cache_never_confuses_words(batches):
         assert found == ["".join(split_words(text)) for text in texts]
 
 
+def test_shortcuts_for_plain_words_give_the_tokenizers_own_ids():
+    chance = random.Random(0)
+    pools = ["aJsİßΣ'.,!1 \n\u0301\u030c\xa0", [*map(chr, range(0x500))], [*map(chr, range(0xC0, 0x250))]]
+    texts = ["".join(chance.choices(pool, k=chance.randint(1, 9))) + end for pool in pools for end in ["", "."] * 3000]
+    encoder = TextEncoder(Path(tokenizer_file(VOCABULARY)).read_text(encoding="utf-8"))
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [[*ids[first:last], 1] for first, last in zip(offsets, offsets[1:])] == ids_of(texts)
+
+
 def test_the_query_on_the_sample(spark, sample_folder):
     doc_ids, texts = zip(*rows_of(read_table(spark, sample_folder, "documents").select("doc_id", "text")))
     expected, covered = dict(zip(doc_ids, ids_of(texts))), defaultdict(int)
