@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 from itertools import count, pairwise
-from math import isqrt
+from math import inf, isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,6 +62,7 @@ def page_rank(
     This is power iteration: each step joins the masses to the edges, which are partitioned once, and adds up what
     arrives. After ``steps_per_pass`` steps the masses are stored, and the run ends if the last step changed them by
     less than ``tolerance`` of their total. Otherwise the next pass starts from the best blend of this one's steps.
+    Plain steps are sure to shrink the change by ``damping`` each, so blending stops if it ever does worse than that.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
@@ -74,6 +75,7 @@ def page_rank(
     with staged(weighted.union(own)) as stored:
         links = stored.repartition("node").sortWithinPartitions("node").persist()
         state, passes = nodes.toDF("node").withColumn("masses", F.array(F.lit(1 / (1 - damping)))), Passes()
+        blending, promised = True, inf
         try:
             while True:
                 for _ in range(steps_per_pass):
@@ -85,7 +87,9 @@ def page_rank(
                 total, change, gram = state.agg(F.sum(masses[-1]), F.sum(F.abs(changes[-1])), products).first()
                 if total is None or change <= tolerance * total:
                     return state.select("node", (masses[-1] / F.lit(total)).alias("score"))
-                blend = sum(weight * (mass - masses[-1]) for weight, mass in zip(_blend_weights(gram), masses[1:]))
+                blending, promised = blending and change <= promised, change * damping**steps_per_pass
+                weights = _blend_weights(gram) if blending else []
+                blend = sum(weight * (mass - masses[-1]) for weight, mass in zip(weights, masses[1:]))
                 state = state.select("node", F.array(masses[-1] + blend).alias("masses"))
         finally:
             links.unpersist()
