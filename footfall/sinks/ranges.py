@@ -13,24 +13,26 @@ from footfall.sinks.store import Store
 ID_RANGE = "id_range"
 IDS_PER_RANGE = 4_000_000
 
-# Range numbers wrap round at this many, so that stray ids cannot make ever more folders.
-_MAX_RANGES = 16_384
+# Range numbers start again after a while, so that stray ids cannot make ever more folders. This leaves room for the
+# table to grow to so many times its first size before two ranges share a folder.
+_ROOM_TO_GROW = 32
 
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Ranges of ``2 ** bits`` consecutive values of ``column``. A store keeps the width that it started with."""
+    """Ranges of ``2 ** bits`` consecutive values of ``column``. A store keeps the ranges that it started with."""
 
     column: str
     bits: int
+    n_folders: int
 
     @classmethod
     def fitted(cls, rows: DataFrame, column: str, ids_per_range: int = IDS_PER_RANGE) -> IdRanges:
-        """Ranges that hold about ``ids_per_range`` ids each, however far apart those of ``rows`` lie."""
-        n_rows, lowest, highest = rows.agg(F.count(column), F.min(column), F.max(column)).first()
-        span = highest - lowest + 1 if n_rows else 1
-        width = max(span * ids_per_range // max(n_rows, 1), span // _MAX_RANGES, 1)
-        return cls(column, min((width - 1).bit_length(), 63))
+        """Ranges that hold about ``ids_per_range`` ids each, going by how densely the middle half of ``rows`` lies."""
+        n_rows, quartiles = rows.agg(F.count(column), F.percentile_approx(column, [0.25, 0.75], 1000)).first()
+        lower, upper = quartiles or (0, 0)
+        width = max(2 * (upper - lower) * ids_per_range // max(n_rows, 1), ids_per_range)
+        return cls(column, min((width - 1).bit_length(), 63), _ROOM_TO_GROW * (n_rows // ids_per_range + 1))
 
     @classmethod
     def of(cls, store: Store) -> IdRanges:
@@ -50,7 +52,8 @@ class IdRanges:
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column ``ID_RANGE``, which is null for a null id."""
-        return rows.withColumn(ID_RANGE, F.pmod(F.shiftright(self.column, self.bits), F.lit(_MAX_RANGES)).cast("int"))
+        number = F.pmod(F.shiftright(self.column, self.bits), F.lit(self.n_folders))
+        return rows.withColumn(ID_RANGE, number.cast("int"))
 
     def touched_by(self, rows: DataFrame) -> list[str | None]:
         """The partitions into which ``rows`` fall."""
