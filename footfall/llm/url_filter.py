@@ -2,8 +2,9 @@
 
 The tree grows one level of the path at a time, for all hosts at once. Under each node a segment keeps a branch of
 its own only if it is frequent and either the only one or significantly better or worse than its siblings. All
-others merge into the wildcard ``*``, and so do their subtrees. A finished template is rejected if nearly all of
-its labelled pages are bad, after smoothing towards the share of bad pages everywhere.
+others merge into the wildcard ``*``, and so do their subtrees. Branches that stand out in the same way merge with
+each other, as in ``ads|...``. A finished template is rejected if nearly all of its labelled pages are bad, after
+smoothing towards the share of bad pages everywhere.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ class TreeSettings:
         max_depth: The levels of the tree. Whatever lies deeper in a path is the one wildcard ``**``.
         min_urls: A segment on fewer URLs under its node is variable.
         min_z: How many standard errors a branch's share of bad pages must lie from its siblings' to stay apart.
+        band_width: Siblings that stay apart merge if their shares of bad pages round to the same multiple of this.
         prior_weight: As how many labelled pages the overall share of bad ones is added to each template.
         max_bad_share: A template whose smoothed share of bad pages is above this is rejected.
     """
@@ -61,6 +63,7 @@ class TreeSettings:
     max_depth: int = 6
     min_urls: int = 5
     min_z: float = 3.0
+    band_width: float = 0.1
     prior_weight: float = 5.0
     max_bad_share: float = 0.7
 
@@ -119,9 +122,17 @@ def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     z = F.try_divide(F.col("n_bad") - F.col("n_labelled") * pooled, F.sqrt(variance))
     apart = frequent.where((F.col("n_urls") == F.col("node_urls")) | (F.abs(z) >= settings.min_z))
 
-    marked = shapes.join(apart.select(*branch, F.col("segment").alias("literal")), branch, "left")
-    step = F.when(F.col("segment").isNotNull(), F.coalesce("literal", F.lit("*")))
-    return marked.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "literal")
+    marked = shapes.join(_merged_names(apart, node, settings).select(*branch, "name"), branch, "left")
+    step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
+    return marked.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "name")
+
+
+def _merged_names(branches: DataFrame, node: Sequence[str], settings: TreeSettings) -> DataFrame:
+    """Give siblings whose shares of bad pages fall into the same band one ``name``, after the first of them."""
+    band = F.round(F.try_divide("n_bad", "n_labelled") / settings.band_width).cast("int")
+    banded = branches.withColumn("band", F.coalesce(band, F.lit(-1)))
+    name = F.concat_ws("|", F.min("segment"), F.when(F.count("*") > 1, "...")).alias("name")
+    return lookup(banded, banded.groupBy(*node, "band").agg(name), [*node, "band"], "inner")
 
 
 def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,7 +34,11 @@ def test_templates_generalise_to_unlabelled_urls_of_their_own_host(spark):
     labels = [(f"x://a.org/u/{user}/{part}/7", part == "shop") for user in users for part in ("shop", "notes")]
     labels += [(f"x://a.org/{section}/{at}", at == 0) for section in ("news", "sport", "arts") for at in range(12)]
     labels += [("x://tiny.org/1", True), ("x://tiny.org/2", None), *[(f"x://spam.com/{at}", True) for at in range(20)]]
+    parts = {"ads": True, "promo": True, "docs": False, "help": False}
+    labels += [(f"x://c.org/{part}/{at}", bad) for part, bad in parts.items() for at in range(10)]
     expected = {
+        "x://c.org/promo/99": ("/ads|.../{n}", "block"),
+        "x://c.org/help/99": ("/docs|.../{n}", "allow"),
         "x://a.org/u/newcomer/shop/123": ("/u/*/shop/{n}", "block"),
         "x://a.org/u/newcomer/notes/123": ("/u/*/notes/{n}", "allow"),
         "x://a.org/sport/99": ("/*/{n}", "allow"),
