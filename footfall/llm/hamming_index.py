@@ -156,10 +156,10 @@ def _compare(
             # Two members outside the largest group meet twice, once on either side.
             wanted = (left.groups[:, None] != right.groups) & (right.in_largest | (left.ids[:, None] < right.ids))
             a, b = np.nonzero(near & wanted)
-            if len(a):
+            if len(a) and (passing := screen(left.summaries[a], right.summaries[b])).any():
+                a, b = a[passing], b[passing]
                 first_here = agreeing[a, b][:, probes].all(axis=2).argmax(axis=1) == probe
-                reported = first_here & screen(left.summaries[a], right.summaries[b])
-                found.append(np.sort([left.ids[a[reported]], right.ids[b[reported]]], axis=0))
+                found.append(np.sort([left.ids[a[first_here]], right.ids[b[first_here]]], axis=0))
         yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["a", "b"])
 
 

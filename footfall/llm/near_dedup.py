@@ -61,11 +61,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, index: HammingIndex = HammingIndex()
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with their own columns; of repeated rows only one."""
-    kept = _grouped(docs, shingle_words, min_percent, index).where("kept").select("doc_id", "text_key")
-    row_key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id_key"), "text_key"]
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*map(column_named, docs.columns)))
-    once = rows.toDF("doc_id", "text_key", "row").select(*row_key, "row").dropDuplicates(["id_key", "text_key"])
-    return once.join(kept.select(*row_key), ["id_key", "text_key"], "left_semi").select("row.*")
+    kept = _grouped(docs, shingle_words, min_percent, index).where("kept").select(F.struct("doc_id", "text_key"))
+    # Inside a struct, a null id equals another.
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+    rows = docs.select(key, F.struct(*map(column_named, docs.columns))).toDF("key", "row")
+    return rows.dropDuplicates(["key"]).join(kept.toDF("key"), "key", "left_semi").select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, min_percent: int, index: HammingIndex) -> DataFrame:
@@ -112,7 +112,8 @@ def _components(
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The ``pairs`` whose full sets of shingles are similar enough."""
-    for end in "ab":
+    # Pairs may arrive joined on a. A second join on it in the same stage would keep a busy leader from being split.
+    for end in "ba":
         pairs = pairs.join(texts.toDF(end, f"text_{end}"), end)
     one, other = (_shingles(F.col(f"text_{end}"), shingle_words) for end in "ab")
     return pairs.where(bind(F.array(one, other), lambda sets: _alike(sets, min_percent))).select("a", "b")

@@ -3,9 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm import near_dedup
 from footfall.llm.corpus import read_table
 from footfall.llm.hamming_index import HammingIndex
 from footfall.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, near_duplicates_query
@@ -60,7 +63,7 @@ def test_the_index_finds_exactly_the_pairs_within_its_radius(spark, errors):
 
     signatures = signatures.withColumn("summary", F.array("id"))
     followers = index.followers(signatures).withColumn("group", F.col("id")).cache()
-    across = index.pairs_across_groups(followers, signatures, screen=lambda one, other: True)
+    across = index.pairs_across_groups(followers, signatures, screen=lambda one, other: one[:, 0] != other[:, 0])
     found = index.pairs_with_leaders(followers, signatures).union(across)
     distances = {(a, b): sum(x != y for x, y in zip(one, other)) for (a, one), (b, other) in combinations(rows, 2)}
     assert index.radius in distances.values()
@@ -68,6 +71,18 @@ def test_the_index_finds_exactly_the_pairs_within_its_radius(spark, errors):
     followers.unpersist()
 
 
+def test_pairs_exactly_on_the_threshold_pass_the_screen_and_lie_within_the_radius():
+    texts = [" ".join(f"w{pair}.{at}" for at in range(pair * part)) for pair in range(1, 300) for part in (4, 5)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text_key": range(len(texts)), "text": texts})
+    signed = pa.Table.from_batches(near_dedup._sign([batch], shingle_words=1, length=HammingIndex().length))
+    summaries, signatures = (np.array(signed[name].to_pylist()) for name in ("summary", "signature"))
+    assert near_dedup._may_be_alike(summaries[::2], summaries[1::2], 80).all()
+    assert not near_dedup._may_be_alike(summaries[::2], summaries[1::2], 81).any()
+    distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
+    assert distances.max() <= HammingIndex().radius
+    assert (distances.mean(), distances.std()) == pytest.approx((20, 4), abs=0.7)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (5, text), (9, f"{text} more"), (None, text), (None, other), (7, None), (8, None), (6, "")]
