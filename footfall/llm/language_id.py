@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import text_slices
@@ -33,18 +33,18 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A zstandard raw-content dictionary for each ``lang`` of ``examples``.
 
-    A dictionary holds the middle ``excerpt_chars`` of up to ``docs_per_language`` texts, drawn by their hash from
-    the whole table. Together with ``max_languages``, beyond which this fails, that bounds the model's size. Rows
-    without a language or a letter teach nothing, and copies of an excerpt count once.
+    The middle ``excerpt_chars`` of every text are hashed into ``docs_per_language`` lots per language, and the one
+    with the least hash in each lot is drawn. Together with ``max_languages``, beyond which this fails, that bounds
+    the model's size. Rows without a language or a letter teach nothing, and copies of an excerpt count once.
     """
     start = F.greatest(F.lit(1), ((F.length("text") - excerpt_chars) / 2).cast("int"))
     usable = examples.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    excerpts = usable.select("lang", F.col("text").substr(start, F.lit(excerpt_chars)).alias("excerpt")).distinct()
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
-    drawn = excerpts.withColumn("draw", draw).where(F.col("draw") <= docs_per_language)
+    excerpts = usable.select("lang", F.col("text").substr(start, F.lit(excerpt_chars)).alias("excerpt"))
+    lots = excerpts.groupBy("lang", F.pmod(F.xxhash64("excerpt"), F.lit(docs_per_language)).alias("lot"))
+    drawn = lots.agg(F.min_by("excerpt", F.xxhash64("excerpt")).alias("excerpt"))
 
     contents = defaultdict(list)
-    for row in drawn.orderBy("draw", "lang").limit(max_languages * docs_per_language + 1).collect():
+    for row in drawn.orderBy("lot", "lang").limit(max_languages * docs_per_language + 1).collect():
         contents[row.lang].append(row.excerpt)
     if len(contents) > max_languages:
         raise ValueError(f"the examples name more than {max_languages} languages")
