@@ -61,11 +61,13 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, index: HammingIndex = HammingIndex()
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with their own columns; of repeated rows only one."""
-    kept = _grouped(docs, shingle_words, min_percent, index).where("kept").select(F.struct("doc_id", "text_key"))
-    # Inside a struct, a null id equals another.
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
-    rows = docs.select(key, F.struct(*map(column_named, docs.columns))).toDF("key", "row")
-    return rows.dropDuplicates(["key"]).join(kept.toDF("key"), "key", "left_semi").select("row.*")
+
+    def row_key(text_key: Column) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("long"), text_key).alias("key")
+
+    kept = _grouped(docs, shingle_words, min_percent, index).where("kept").select(row_key(F.col("text_key")))
+    rows = docs.select(row_key(F.xxhash64("text")), F.struct(*map(column_named, docs.columns)).alias("row"))
+    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, min_percent: int, index: HammingIndex) -> DataFrame:
