@@ -88,9 +88,8 @@ def fit_ordinal(
     Each sweep takes a Newton step for the thresholds, and then for every weight in use and the most promising
     unused ones. Shares are small numbers, and there are few of them, so they are penalised much less than words.
     """
-    order = np.argsort(features.columns, kind="stable")
-    rows, columns, values = features.rows[order], features.columns[order], features.values[order]
-    starts = np.searchsorted(columns, np.arange(n_features + 1, dtype=np.int32))
+    starts, rows, values = by_feature = features.transposed(n_features)
+    squares = by_feature._replace(values=values**2)
     penalties = np.where(np.arange(n_features) < N_SHARES, 0.05, 1.0) * sparsity
     weights, scores = np.zeros(n_features), np.zeros(len(grades))
     bounds = np.concatenate([[-np.inf], _prior_thresholds(np.bincount(grades, minlength=n_grades)), [np.inf]])
@@ -98,9 +97,9 @@ def fit_ordinal(
     for _ in range(n_sweeps):
         _move_thresholds(bounds, scores, grades)
         slopes, bends = _derivatives(scores, bounds[grades], bounds[grades + 1])
-        pulls = np.abs(np.bincount(columns, slopes[rows] * values, n_features)) - penalties
+        pulls = np.abs(by_feature.times(slopes)) - penalties
         unused = np.flatnonzero((pulls > 0) & (weights == 0))
-        gains = pulls[unused] ** 2 / (np.bincount(columns, bends[rows] * values**2, n_features)[unused] + 1)
+        gains = pulls[unused] ** 2 / (squares.times(bends)[unused] + 1)
         for column in [*unused[np.argsort(-gains)[:_NEW_WEIGHTS_PER_SWEEP]], *np.flatnonzero(weights)]:
             touched, amounts = rows[starts[column] : starts[column + 1]], values[starts[column] : starts[column + 1]]
             slopes, bends = _derivatives(scores[touched], bounds[grades[touched]], bounds[grades[touched] + 1])

@@ -1,8 +1,10 @@
 """Hashed features of whole texts, as the rows of a sparse matrix.
 
-Two kinds share one hash space. *Presence* features say that a word occurs at all, so that one slur counts in a long
-text as in a short one. *Share* features say what part of the words has some form or repeats earlier ones, which is
-what tells junk from prose at any length.
+Three kinds share one hash space:
+
+- *Presence* features say that a word occurs at all, so that one slur counts in a long text as in a short one.
+- *Stem* features say how often words begin alike, so that what is learned of one form carries over to unseen ones.
+- *Share* features say what part of the words has some form or repeats earlier ones, which tells junk from prose.
 """
 
 from __future__ import annotations
@@ -13,11 +15,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from footfall.llm.batches import Words, binary_array, chain, gram_hashes, offsets_of
+from footfall.llm.batches import Words, binary_array, chain, gram_hashes, offsets_of, scramble
 
 # The first columns are kept for the share features, so that no word can collide with them.
 N_SHARES = 1024
 
+# A stem is a word's first bytes. It counts in full once this share of a text's words begin with it.
+_STEM_BYTES = np.array([4, 6])
+_FULL_STEM_RATE = 0.01
+
+# Cells of the matrix, each numbered ``row * n_features + column``, and their values.
+_Cells = tuple[np.ndarray, np.ndarray]
+
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:", "!?", "'\"()-")
 _KIND_OF_BYTE = np.array(
     [next((at for at, kind in enumerate(_KINDS) if chr(code) in kind), 6 if code < 128 else 7) for code in range(256)]
@@ -35,36 +44,62 @@ class SparseRows(NamedTuple):
 
     @property
     def rows(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
+
+    def transposed(self, n_columns: int) -> SparseRows:
+        order = np.argsort(self.columns, kind="stable")
+        offsets = np.searchsorted(self.columns[order], np.arange(n_columns + 1, dtype=self.columns.dtype))
+        return SparseRows(offsets, self.rows[order], self.values[order])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.columns] * self.values, len(self.offsets) - 1)
+        products, sums = weights[self.columns], np.zeros(len(self.offsets) - 1)
+        products *= self.values
+        filled = np.flatnonzero(np.diff(self.offsets))
+        sums[filled] = np.add.reduceat(products, self.offsets[filled])
+        return sums
 
 
 def hashed_features(texts: pa.Array, n_features: int) -> SparseRows:
     """One row for each text. A null or empty text has only the feature for its length."""
     words = Words.of(texts)
-    owners = np.repeat(np.arange(len(texts)), words.counts)
     bare = Words.of(binary_array(words.text_offsets, _BARE_BYTE.take(words.data)))
-    present = N_SHARES + (bare.hashes() % np.uint64(n_features - N_SHARES)).astype(np.int64)
+    kinds = _shares(words, n_features), _presences(bare, n_features), _stem_rates(bare, n_features)
+    cells, values = map(np.concatenate, zip(*kinds))
+    cells, firsts = np.unique(cells, return_index=True)
+    rows, columns = np.divmod(cells, n_features)
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+    return SparseRows(offsets, columns.astype(np.int32), values[firsts].astype(np.float32))
+
 
+def _shares(words: Words, n_features: int) -> _Cells:
+    owners = _owners(words)
     size = np.minimum(np.log2(words.ends - words.starts).astype(np.int64), 7)
     form = (_KIND_OF_BYTE[words.data[words.starts]] * 8 + _KIND_OF_BYTE[words.data[words.ends - 1]]) * 8 + size
     hashes = chain(owners.astype(np.uint64), words.hashes())
     echo = 512 + 4 * (np.diff(hashes, prepend=np.uint64(1)) == 0) + 2 * _recurs(hashes, 2) + _recurs(hashes, 5)
-    length = 520 + np.log2(words.counts + 1).astype(np.int64)
-
-    cells = [
-        np.repeat(np.arange(len(texts)), bare.counts) * n_features + present,
-        owners * n_features + form,
-        owners * n_features + echo,
-        np.repeat(np.arange(len(texts)) * n_features + length, np.maximum(words.counts, 1)),
-    ]
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, columns = np.divmod(cells, n_features)
-    values = np.where(columns < N_SHARES, counts / np.maximum(words.counts, 1)[rows], 1.0)
-    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-    return SparseRows(offsets, columns.astype(np.int32), values.astype(np.float32))
+    cells, counts = np.unique(owners * n_features + np.array([form, echo]), return_counts=True)
+    lengths = np.arange(len(words.counts)) * n_features + 520 + np.log2(words.counts + 1).astype(np.int64)
+    return np.append(cells, lengths), np.append(counts / words.counts[cells // n_features], np.ones(len(lengths)))
+
+
+def _presences(bare: Words, n_features: int) -> _Cells:
+    cells, counts = np.unique(_hashed_cells(_owners(bare), bare.hashes(), n_features), return_counts=True)
+    return cells, np.minimum(counts, 1)
+
+
+def _stem_rates(bare: Words, n_features: int) -> _Cells:
+    lengths, chosen = np.nonzero(bare.ends - bare.starts >= _STEM_BYTES[:, None])
+    stems = scramble(bare.eight_bytes(bare.starts[chosen], bare.starts[chosen] + _STEM_BYTES[lengths]))
+    cells, counts = np.unique(_hashed_cells(_owners(bare)[chosen], stems, n_features), return_counts=True)
+    return cells, np.minimum(counts / (_FULL_STEM_RATE * bare.counts[cells // n_features]), 1)
+
+
+def _hashed_cells(rows: np.ndarray, hashes: np.ndarray, n_features: int) -> np.ndarray:
+    return rows * n_features + N_SHARES + (hashes % np.uint64(n_features - N_SHARES)).astype(np.int64)
+
+
+def _owners(words: Words) -> np.ndarray:
+    return np.repeat(np.arange(len(words.counts)), words.counts)
 
 
 def _recurs(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The ordinal model recovers known parameters, and grades held-out documents rightly."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from footfall.llm.quality_classifier import (
     ratings_of,
     train_grader,
 )
-from footfall.llm.text_features import SparseRows
-from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, with_clashing_columns
+from footfall.llm.text_features import SparseRows, hashed_features
+from tests.llm.corpora import ODD_TEXTS, frame, made_up_words, numbered, prose, with_clashing_columns
 from tests.support.compare import rows_of
 
 RATINGS = "doc_id long, grade int"
@@ -51,6 +52,23 @@ def test_unseen_odd_and_long_texts_are_graded(spark):
     assert all(0 <= 2 * tail <= grade <= 2 for grade, tail in zip(grades, tails))
 
 
+def test_unseen_forms_of_a_learned_stem_lower_the_grade():
+    def features(seeds):
+        """Prose for even seeds; for odd ones with a made-up insult that has another ending every time."""
+        texts = [prose(seed, 80) + f" grumpw{made_up_words(seed, 1)[0]}{seed}" * (seed % 2) for seed in seeds]
+        return hashed_features(pa.array(texts), 2**16)
+
+    model = fit_ordinal(features(range(200)), 1 - np.arange(200) % 2, n_grades=2, n_features=2**16, sparsity=1.0)
+    unseen = hashed_features(pa.array([prose(500, 80), f"Grumpwardly {prose(500, 80)}"]), 2**16)
+    assert (model.tails(unseen)[:, 1] > 0.5).tolist() == [True, False]
+
+
+def test_features_do_not_depend_on_the_other_texts_in_a_batch():
+    texts, weights = [*ODD_TEXTS, prose(1, 300), prose(2, 40, "cc")], np.random.default_rng(0).normal(size=4096)
+    alone = [hashed_features(pa.array([text], pa.string()), 4096).times(weights)[0] for text in texts]
+    assert hashed_features(pa.array(texts), 4096).times(weights) == pytest.approx(alone)
+
+
 def test_without_a_sample_all_grades_are_equally_likely(spark):
     docs = numbered(spark, ["some text"])
     model = train_grader(docs, frame(spark, [(0, 2)], RATINGS), n_grades=3, max_bytes=5)
@@ -64,7 +82,7 @@ def test_held_out_selection_on_the_sample(spark, large_folder):
     model = train_grader(docs, ratings.where(~held_out), n_grades=3)
     graded = grade_documents(docs.join(ratings.where(held_out), "doc_id"), model, min_grade=2)
     kept = dict(rows_of(graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int")))))
-    assert kept[0] < 0.02 and kept[1] < 0.25 and kept[2] > 0.98
+    assert kept[0] < 0.02 and kept[1] < 0.1 and kept[2] > 0.98
 
 
 def test_the_query_grades_every_document(spark, sample_folder):
