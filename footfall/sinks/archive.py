@@ -2,10 +2,14 @@
 
 ::
 
+    <archive>/run_date=2016-02-13/current.txt
     <archive>/run_date=2016-02-13/sales_report.current.txt
     <archive>/run_date=2016-02-13/_files/revision=2/dataset=sales_report/part-....csv
 
-``NAME.current.txt`` never moves. It names the folder, relative to itself, that holds the current files of ``NAME``.
+``current.txt`` is the *index*. Each of its lines holds a dataset's name, a tab, and a folder with its current files.
+Replacing this one file is the only step of a run that readers can see, so they find the old datasets or the new ones,
+never some of each. ``NAME.current.txt`` is a dataset's fixed address, and always reads ``current.txt#NAME``.
+
 Spark, Hive and Arrow skip folders that start with an underscore, so a read of the archive or of one date cannot
 silently take in a superseded or unfinished revision.
 """
@@ -14,10 +18,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,28 +29,50 @@ from footfall.sinks.files import Location
 from footfall.sinks.formats import FORMATS
 from footfall.sinks.store import Dataset, Revision, Store
 
+INDEX = "current.txt"
+_HEADING = "# revision="
+
 
 class Shelf(Store):
-    """A store that hides its revisions below ``folder`` and keeps a plain-text pointer there for each dataset."""
+    """A store that hides its revisions below ``folder``. The revision that counts is the one that the index names."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = Location(spark, folder)
+        self._indexes: dict[int, str] = {}
         super().__init__(spark, (self.folder / "_files").path)
 
     def pointer(self, name: str) -> Location:
-        return self.folder / f"{name}.current.txt"
-
-    @contextmanager
-    def revise(self, **notes: Any) -> Iterator[Revision]:
-        """Like ``Store.revise``. The pointers move only once the revision is complete."""
-        with super().revise(**notes) as revision:
-            yield revision
-        self.update_pointers()
-
-    def update_pointers(self) -> None:
-        """Point to the newest complete revision. This also finishes a run that stopped right after its commit."""
-        for name, entry in self.datasets.items():
-            self.pointer(name).update("".join(f"_files/{folder}\n" for folder in entry["folders"]))
+        """The fixed address of a dataset."""
+        return self.folder / f"{name}.{INDEX}"
+
+    def follow(self, pointer: Location) -> list[str]:
+        """The folders that a plain reader gets to from ``pointer``, by the index of this shelf's revision."""
+        wanted = pointer.read_text().strip().removeprefix(f"{INDEX}#")
+        lines = (line.split("\t") for line in self._indexes.get(self.revision, "").splitlines()[1:])
+        return [(self.folder / folder).path for name, folder in lines if name == wanted]
+
+    def manifest(self, revision: int) -> Location:
+        return self._folder(revision) / "_manifest.json"
+
+    def _newest(self, revisions: list[int]) -> int:
+        if not (self.folder / INDEX).exists():
+            return 0
+        index = (self.folder / INDEX).read_text()
+        number = int(index.splitlines()[0].removeprefix(_HEADING))
+        self._indexes[number] = index
+        return number
+
+    def _commit(self, revision: Revision, manifest: str) -> None:
+        """A new dataset gets its address first, which leads nowhere until the index lists it."""
+        super()._commit(revision, manifest)
+        lines = [f"{_HEADING}{revision.number}\n"]
+        for name, entry in revision.datasets.items():
+            pointer, address = self.pointer(name), f"{INDEX}#{name}\n"
+            if not pointer.exists() or pointer.read_text() != address:
+                pointer.replace_at_once(address)
+            lines += [f"{name}\t_files/{folder}\n" for folder in entry["folders"]]
+        self._indexes[revision.number] = "".join(lines)
+        (self.folder / INDEX).replace_at_once(self._indexes[revision.number])
 
 
 class Archive:
@@ -75,14 +98,15 @@ class Archive:
     def read(self, dataset: Dataset) -> DataFrame:
         """The dataset as filed under every date, with the date as its first column.
 
-        All dates that agree in format and columns are read in one scan, so the plan does not grow with the archive.
+        The files are those that the dataset's pointers lead to. All dates that agree in format and columns are read
+        in one scan, so the plan does not grow with the archive.
         """
         if dataset.key or dataset.partition_by:
             raise ValueError(f"dataset {dataset.name} has a key or partitions, so it must be read date by date")
         alike = defaultdict(list)
         for shelf in self.shelves().values():
             if entry := shelf.datasets.get(dataset.name):
-                alike[entry["format"], json.dumps(entry["schema"])] += shelf.paths(dataset)
+                alike[entry["format"], json.dumps(entry["schema"])] += shelf.follow(shelf.pointer(dataset.name))
         if not alike:
             raise FileNotFoundError(f"no complete {dataset.name} is filed in {self.root.path}")
         return stacked(self._scan(paths, source, schema) for (source, schema), paths in alike.items())

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# On these a rename is a copy and a delete, but an upload takes the place of the old object only once it is complete.
+_OBJECT_STORES = ("s3", "s3a", "gs", "oss", "cosn")
+
 
 class Location:
     """A file or folder on any file system that the session can reach: local, HDFS or an object store."""
@@ -19,6 +23,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The full path with its file system. A catalog would look for a relative one in its warehouse."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -46,12 +55,7 @@ class Location:
 
     def create(self, text: str = "") -> None:
         """Write a new file, and any folders above it. It fails if the file exists."""
-        self._write(text, over_old_text=False)
-
-    def update(self, text: str) -> None:
-        """Make ``text`` the content of a small file, which need not exist yet. An equal file is not touched."""
-        if not self.exists() or self.read_text() != text:
-            self._write(text, over_old_text=True)
+        _fill(self._files.create(self._path, False), text)
 
     def create_at_once(self, text: str) -> None:
         """Like ``create``, but nobody can ever see the file half written."""
@@ -60,12 +64,30 @@ class Location:
         if self.exists() or not self._files.rename(pending._path, self._path):
             raise FileExistsError(self.path)
 
-    def _write(self, text: str, over_old_text: bool) -> None:
-        stream = self._files.create(self._path, over_old_text)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def replace_at_once(self, text: str) -> None:
+        """Make ``text`` the content of a small file in one step, so that it is never missing, empty or half written."""
+        hadoop, system = self._spark._jvm.org.apache.hadoop.fs, self._files.getUri()
+        pending = hadoop.Path(self._path.getParent(), f"_pending-{uuid.uuid4().hex}")
+        if system.getScheme() in _OBJECT_STORES:
+            _fill(self._files.create(self._path, True), text)
+        elif system.getScheme() == "file":
+            # The usual local file system keeps a checksum in a second file, which could not move in the same step.
+            plain = self._files.getRawFileSystem()
+            _fill(plain.create(pending, False), text)
+            if not plain.pathToFile(pending).renameTo(plain.pathToFile(self._path)):
+                raise OSError(f"could not replace {self.path}")
+        else:
+            _fill(self._files.create(pending, False), text)
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(system, self._files.getConf()).rename(pending, self._path, options)
+
+
+def _fill(stream: JavaObject, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 class TemporaryFolder(Location):

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.predicates import holds
 from footfall.operators.frames import column_named, distinct_values, having_keys, lacking_keys, stacked
+from footfall.sinks.buckets import Buckets
 from footfall.sinks.files import Location
 from footfall.sinks.formats import FORMATS, PARQUET, FileFormat
 from footfall.sinks.scratch import scratch_folder, staged
@@ -36,6 +37,9 @@ Partitions = Collection[date | int | str | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _REMOVED = "_removed"
 
+# A dataset must not look finished before its whole revision is.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -46,6 +50,7 @@ class Dataset:
         key: With a key, a row replaces any row with that key from an earlier revision.
         partition_by: A date or integer column that divides the files. All rows of a key must agree in it.
         file_format: How to write it. A store remembers that, so a reader need not know.
+        buckets: How to deal the rows of each partition into files, for a dataset that is only ever replaced whole.
     """
 
     name: str
@@ -53,6 +58,7 @@ class Dataset:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     file_format: FileFormat = PARQUET
+    buckets: Buckets | None = None
 
 
 class Listing:
@@ -90,6 +96,10 @@ class Listing:
         """The folders that hold the dataset now, for tools that read the files themselves."""
         return [f"{self.root.path}/{folder}" for folder in self._folders(dataset)]
 
+    def format_of(self, dataset: Dataset) -> FileFormat:
+        """The format that the dataset was written in."""
+        return FORMATS[self.datasets[dataset.name]["format"]]
+
     def _folders(self, dataset: Dataset, partitions: Partitions | None = None) -> list[str]:
         folders = self.datasets.get(dataset.name, {}).get("folders", [])
         if partitions is None:
@@ -111,10 +121,12 @@ class Listing:
         if not folders:
             blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*blanks).where(F.lit(False))
-        file_format = FORMATS[self.datasets[dataset.name]["format"]]
+        file_format = self.format_of(dataset)
         reader = self.spark.read.schema(schema).options(**file_format.read_options)
         if dataset.key or dataset.partition_by:
-            reader = reader.option("basePath", self.root.path)
+            # Folder names below the base become columns, and would hide a table's own columns of those names.
+            parent, *others = {folder.rpartition("/")[0] for folder in folders}
+            reader = reader.option("basePath", (self.root if dataset.key or others else self.root / parent).path)
         return reader.load([f"{self.root.path}/{folder}" for folder in folders], file_format.source)
 
     def _merged(self, dataset: Dataset, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
@@ -151,9 +163,9 @@ class Store(Listing):
         super().__init__(spark, Location(spark, root), {})
         self._max_fragments = max(max_fragments, 1)
         self.notes: dict[str, Any] = {}
-        self.revision = next(filter(self._is_complete, reversed(self._revisions())), 0)
+        self.revision = self._newest(self._revisions())
         if self.revision:
-            listed = json.loads((self._folder(self.revision) / "_SUCCESS").read_text())
+            listed = json.loads(self.manifest(self.revision).read_text())
             self.datasets, self.notes = listed["datasets"], listed["notes"]
 
     @classmethod
@@ -166,16 +178,20 @@ class Store(Listing):
         """The folder of the newest complete revision."""
         return self._folder(self.revision).path
 
+    def manifest(self, revision: int) -> Location:
+        """The file with a revision's datasets and notes. It exists only if all their files do."""
+        return self._folder(revision) / "_SUCCESS"
+
     @contextmanager
     def revise(self, **notes: Any) -> Iterator[Revision]:
         """Change datasets and ``notes`` together. Nothing takes effect unless the block ends without an error."""
         revision = Revision(self, max(self._later_attempts(), default=self.revision) + 1)
         (revision.folder / "_STARTED").create()
         yield revision
-        if any(map(self._is_complete, self._later_attempts())):
+        if self._newest(self._later_attempts()) > self.revision:
             raise RuntimeError(f"another run changed {self.root.path} meanwhile; start this one again")
         notes = self.notes | notes
-        (revision.folder / "_SUCCESS").create_at_once(json.dumps({"notes": notes, "datasets": revision.datasets}))
+        self._commit(revision, json.dumps({"notes": notes, "datasets": revision.datasets}))
         self.revision, self.datasets, self.notes = revision.number, revision.datasets, notes
         for dataset in revision.changed:
             self._compact(dataset)
@@ -210,8 +226,12 @@ class Store(Listing):
         """The revisions begun after this one. They are numbered without gaps, so the past need not be listed."""
         return list(takewhile(lambda number: self._folder(number).exists(), count(self.revision + 1)))
 
-    def _is_complete(self, revision: int) -> bool:
-        return (self._folder(revision) / "_SUCCESS").exists()
+    def _newest(self, revisions: list[int]) -> int:
+        """The last of these revisions that has taken effect, or 0."""
+        return next((number for number in reversed(revisions) if self.manifest(number).exists()), 0)
+
+    def _commit(self, revision: Revision, manifest: str) -> None:
+        self.manifest(revision.number).create_at_once(manifest)
 
 
 class Revision(Listing):
@@ -231,6 +251,10 @@ class Revision(Listing):
         replaced = set(self._folders(dataset, partitions))
         self._write(dataset, rows, [folder for folder in self._folders(dataset) if folder not in replaced])
 
+    def withdraw(self, dataset: Dataset) -> None:
+        """Stop listing the dataset, if it is listed. Its files stay where they are."""
+        self.datasets.pop(dataset.name, None)
+
     def replace_split(self, rows: DataFrame, condition: Column, chosen: Dataset, rest: Dataset) -> None:
         """Replace two datasets in one pass: ``chosen`` by the rows that meet ``condition``, ``rest`` by the others."""
         if rest != Dataset(rest.name, partition_by=chosen.partition_by, file_format=chosen.file_format) or chosen.key:
@@ -302,11 +326,12 @@ class Revision(Listing):
 
 def _save(rows: DataFrame, dataset: Dataset, target: Location, divided_by: Sequence[str] = ()) -> None:
     divided_by = [*divided_by, *filter(None, [dataset.partition_by])]
+    if dataset.buckets:
+        return dataset.buckets.save(rows, target.address, divided_by, **_UNMARKED)
     # Rebalancing gathers a small partition into one file, and still spreads a large one over many tasks.
     writer = rows.hint("rebalance", *divided_by).write.partitionBy(divided_by) if divided_by else rows.write
-    # A dataset must not look finished before its whole revision is.
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.options(**dataset.file_format.write_options).save(target.path, dataset.file_format.source, mode="append")
+    writer = writer.options(**dataset.file_format.write_options, **_UNMARKED)
+    return writer.save(target.path, dataset.file_format.source, mode="append")
 
 
 def _partition_of(folder: str) -> str:

@@ -2,30 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import count
 from unittest.mock import patch
 
 import pytest
 
+from footfall.sinks import store
+from footfall.sinks.archive import INDEX
 from footfall.sinks.files import Location
 
+_CHANGES = [(Location, "create"), (Location, "create_at_once"), (Location, "replace_at_once"), (store, "_save")]
+
 
 @contextmanager
 def stopped_at_commit(number: int = 1, just_after: bool = False) -> Iterator[None]:
     """The block must fail when its ``number``-th revision has all its files, just before or after it takes effect."""
-    commit, numbers = Location.create_at_once, count(1)
-
-    def failing_commit(location: Location, text: str) -> None:
-        due = next(numbers) == number
-        if just_after or not due:
-            commit(location, text)
-        if due:
-            raise OSError("stopped by the test")
-
-    with (
-        patch.object(Location, "create_at_once", failing_commit),
-        pytest.raises(Exception, match="stopped by the test"),
-    ):
+
+    def is_commit(target: object) -> bool:
+        return isinstance(target, Location) and target.path.endswith(("/_SUCCESS", f"/{INDEX}"))
+
+    with failing_file_change(number, just_after, is_commit), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def failing_file_change(
+    number: int, just_after: bool, counts: Callable[[object], bool] = lambda target: True
+) -> Iterator[None]:
+    """Fail the ``number``-th of the block's operations that change files, if it has so many."""
+    numbers = count(1)
+
+    def failing(change: Callable) -> Callable:
+        def changed(target: object, *arguments: object) -> None:
+            due = counts(target) and next(numbers) == number
+            if just_after or not due:
+                change(target, *arguments)
+            if due:
+                raise OSError("stopped by the test")
+
+        return changed
+
+    with ExitStack() as patches:
+        for owner, name in _CHANGES:
+            patches.enter_context(patch.object(owner, name, failing(getattr(owner, name))))
         yield

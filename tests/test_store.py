@@ -1,17 +1,23 @@
 """Stores, file formats and scratch space."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.sinks.archive import Shelf
+from footfall.sinks.files import Location
 from footfall.sinks.formats import CSV
 from footfall.sinks.scratch import Passes, materialize, shared_folder, staged
 from footfall.sinks.store import Dataset, Store
 from tests.support.compare import assert_same_rows
-from tests.support.failures import stopped_at_commit
+from tests.support.failures import failing_file_change, stopped_at_commit
+from tests.support.reading import rows_at
 from tests.support.tables import frame_of
 
 COLUMNS = "id long, part int, value string"
@@ -50,6 +56,49 @@ def test_datasets_and_notes_change_together_or_not_at_all(store, rows):
     assert [path.parent.name for path in Path(store.root.path).rglob("_SUCCESS")] == ["revision=1"]
 
 
+@pytest.mark.parametrize("just_after", [False, True])
+def test_a_first_publication_appears_whole_wherever_it_stops(spark, tmp_path, rows, just_after):
+    for number in count(1):
+        folder = tmp_path / str(number)
+        with failing_file_change(number, just_after), suppress(OSError), Shelf(spark, str(folder)).revise() as revision:
+            for name in "ab":
+                revision.replace(Dataset(name), rows((1, 1, name)))
+        seen = [rows_at(folder / f"{name}.current.txt") for name in "ab"]
+        if Shelf(spark, str(folder)).revision:
+            break
+        assert seen == [None, None]
+    assert seen == [[(1, 1, "a")], [(1, 1, "b")]]
+
+
+def test_a_replaced_file_is_never_seen_missing_or_half_written(spark, tmp_path):
+    file, texts, seen = Location(spark, str(tmp_path / "index")), ["a" * 50_000, "b" * 90_000], set()
+    file.replace_at_once(texts[0])
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(lambda: [file.replace_at_once(text) for text in texts * 30])
+        while not writing.done():
+            seen.add((tmp_path / "index").read_text())
+        writing.result()
+    assert seen == set(texts)
+    assert [path.name for path in tmp_path.iterdir()] == ["index"]
+
+
+def test_a_file_is_replaced_on_a_mounted_file_system_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shelves.link./reports", tmp_path.as_uri())
+    file = Location(spark, "viewfs://shelves/reports/index")
+    for text in ("old", "new"):
+        file.replace_at_once(text)
+        assert file.read_text() == (tmp_path / "index").read_text() == text
+
+
+def test_a_publisher_that_missed_a_publication_is_refused(spark, tmp_path):
+    late = Shelf(spark, str(tmp_path))
+    with Shelf(spark, str(tmp_path)).revise(by="another"):
+        pass
+    with pytest.raises(RuntimeError, match="another run"), late.revise(by="this"):
+        pass
+    assert Shelf(spark, str(tmp_path)).notes == {"by": "another"}
+
+
 def test_a_writer_that_missed_a_change_is_refused(store):
     with reopened(store).revise(by="another"):
         pass
