@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from footfall.sources.splitting import even_ranges
 from footfall.sources.tables import Tables
 
 # What the database calls the tables.
@@ -40,7 +41,7 @@ class Database:
     Attributes:
         properties: JDBC properties and Spark JDBC options, such as the user and password.
         names: The database's name for a table, or a bracketed subquery with an alias, where it has another.
-        connections: How many ranges of a growing table are read at the same time.
+        connections: How many ranges of a growing table, with about equally many rows, are read at the same time.
     """
 
     url: str = field(repr=False)
@@ -52,20 +53,14 @@ class Database:
         return Tables(spark, lambda name: self._open(spark, name))
 
     def _open(self, spark: SparkSession, name: str) -> DataFrame:
-        table = self.names.get(name, name)
-        reader = self._reader(spark).option("dbtable", table)
-        if column := SPLIT_COLUMNS.get(name):
-            bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-            lowest, highest = self._reader(spark).option("query", bounds).load().first()
-            # Rows outside the bounds, or with a null id, are still read, with the outermost ranges.
-            if isinstance(lowest, int) and highest - lowest >= self.connections:
-                reader = reader.options(
-                    partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-                )
-        rows = reader.load()
-        return rows.toDF(*[column.lower() for column in rows.columns])
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        table, ranges = self.names.get(name, name), []
         # Without a fetch size, some databases send a task its whole range before the first row can be used.
-        defaults = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        return spark.read.format("jdbc").options(**{**defaults, **self.properties})
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+
+        def ask(statement: str) -> list[Row]:
+            return spark.read.format("jdbc").options(url=self.url, query=statement, **options).load().collect()
+
+        if name in SPLIT_COLUMNS and self.connections > 1:
+            ranges = even_ranges(ask, table, SPLIT_COLUMNS[name], self.connections)
+        rows = spark.read.options(**options).jdbc(self.url, table, predicates=ranges or None)
+        return rows.toDF(*[column.lower() for column in rows.columns])
