@@ -1,16 +1,22 @@
-"""Finding and hashing the words of an Arrow batch of texts without a Python object per word."""
+"""Working on Arrow batches: slicing them, and finding and hashing words without a Python object per word."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Working arrays are several times the size of their text, and are fastest while they fit the processor's cache.
 _SLICE_BYTES = 2**19
+_ROWS_PER_BATCH = 4096
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -32,6 +38,23 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
 
 
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as tuples of Python values."""
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
+def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str) -> DataFrame:
+    """Stream each partition's rows, in their order, through a ``step`` that is sequential by nature."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = step(rows_in(batches))
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(map(pa.array, zip(*some), schema.types)), schema=schema)
+
+    return rows.mapInArrow(apply, columns)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches of these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -53,6 +76,20 @@ def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(data)])
 
 
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``texts``, none of them null, in a row, and the offsets at which each begins and ends."""
+    texts = texts.cast(pa.large_binary())
+    _, bounds, content = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def digests_of(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A cryptographic digest of each range of ``data``, as two 64-bit numbers. Equal digests mean equal bytes."""
+    digests = [sha256(data[start:end]).digest()[:16] for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of 64-bit numbers in which every bit depends on all others."""
     values = (values ^ (values >> np.uint64(30))) * _FIRST_MULTIPLIER
@@ -77,6 +114,17 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def places_of_least(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """For each stretch of ``reach`` hashes, where the one with the least upper half lies; the first in a tie."""
+    lower_half = np.uint64(2**32 - 1)
+    least, covered = hashes & ~lower_half | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < reach:
+        step = min(covered, reach - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return (least & lower_half).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts as byte ranges. Those of text ``i`` are ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -90,12 +138,8 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split at spaces and the bytes 9 to 13. A null text has no words."""
-        texts = texts.fill_null("").cast(pa.large_binary())
-        _, bounds, content = texts.buffers()
-        bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        content = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+        content, bounds = raw_bytes(texts.fill_null(""))
         data = np.concatenate([content, np.full(8, ord(" "), np.uint8)])
-        bounds = bounds - bounds[0]
 
         inside = (data != ord(" ")) & (data - np.uint8(9) > 4)
         after_inside = np.concatenate([[False], inside[:-1]])

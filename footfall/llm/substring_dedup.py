@@ -29,6 +29,7 @@ from footfall.llm.batches import (
     gram_hashes,
     list_array,
     offsets_of,
+    places_of_least,
     ranges,
     scramble,
     small_batches,
@@ -98,7 +99,7 @@ def _list_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
         words = Words.of(batch["text"])
         grams = gram_hashes(words.hashes(), anchor_words)
         starts = ranges(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
-        anchors = _places_of_least(grams, window - anchor_words + 1)[starts]
+        anchors = places_of_least(grams, window - anchor_words + 1)[starts]
         leaders = np.flatnonzero(np.diff(anchors, prepend=-1))
         offsets = np.searchsorted(starts[leaders], words.offsets)
         fields = {
@@ -110,17 +111,6 @@ def _list_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
         yield batch.select(_ROW_KEY).append_column("runs", runs)
 
 
-def _places_of_least(hashes: np.ndarray, reach: int) -> np.ndarray:
-    """For each stretch of ``reach`` hashes, where the one with the least upper half lies; the first in a tie."""
-    lower_half = np.uint64(2**32 - 1)
-    least, covered = hashes & ~lower_half | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < reach:
-        step = min(covered, reach - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return (least & lower_half).astype(np.int64)
-
-
 def _hash_suspects(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batch.filter(batch["suspects"].is_valid()) for batch in batches):
         words = Words.of(batch["text"])
