@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import before, within
 from footfall.functions.measures import ratio, total, total_amount
-from footfall.functions.predicates import is_invoiced
 from footfall.operators.frames import stacked
 from footfall.operators.members import without_frozen
-from footfall.operators.sales import PAID, SOLD_AT, counted_sales, per_member, rolled_up, with_copy_count
+from footfall.operators.sales import PAID, counted_sales, invoiced_in, per_member, rolled_up, with_copy_count
 from footfall.operators.shops import at_reported_malls
 from footfall.periods import Period
+from footfall.plans.buyers import lifetime_buyers, shop_buyers
 from footfall.plans.mall_report import counted_grants, dated_sales_report
 from footfall.presets import IDLE_WEEK, REPORT_WEEK
 from footfall.rules import DEFAULT_RULES
@@ -23,12 +22,16 @@ from footfall.sources.tables import Tables
 
 def mall_buyers_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
     """Each mall's distinct buyers in the period."""
-    return _buyers(Tables.from_folder(spark, folder), within(SOLD_AT, period), "n_uniq_member")
+    tables = Tables.from_folder(spark, folder)
+    sales = at_reported_malls(invoiced_in(tables, period), tables, DEFAULT_RULES)
+    by_mall = rolled_up(without_frozen(per_member(sales, "mall_id"), tables["members"]), "mall_id")
+    return by_mall.select("mall_id", F.col("unique_purchaser").alias("n_uniq_member"))
 
 
 def mall_lifetime_buyers_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
     """Each mall's distinct buyers in all history up to the period's end."""
-    return _buyers(Tables.from_folder(spark, folder), before(SOLD_AT, period.end), "cum_unique_purchaser")
+    tables = Tables.from_folder(spark, folder)
+    return lifetime_buyers(shop_buyers(tables.before("shop_sales", period.end)), tables)
 
 
 def mall_spend_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
@@ -57,9 +60,3 @@ def chosen_mall_reports_query(
     """The mall reports of any periods below each other. One without a sale adds no rows, whatever came before it."""
     tables = Tables.from_folder(spark, folder)
     return stacked(dated_sales_report(tables, period) for period in periods)
-
-
-def _buyers(tables: Tables, sold_when: Column, name: str) -> DataFrame:
-    sales = at_reported_malls(tables["shop_sales"].where(is_invoiced() & sold_when), tables, DEFAULT_RULES)
-    by_mall = rolled_up(without_frozen(per_member(sales, "mall_id"), tables["members"]), "mall_id")
-    return by_mall.select("mall_id", F.col("unique_purchaser").alias(name))

@@ -5,23 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import before, week_start, within
+from footfall.functions.dates import week_start
 from footfall.functions.predicates import is_corrected, is_invoiced, is_non_shop
-from footfall.operators.frames import lookup
-from footfall.operators.members import block_list, only_frozen, without_frozen
-from footfall.operators.sales import (
-    INVOICED,
-    PAID,
-    SALE_COLUMNS,
-    SOLD_AT,
-    counted_sales,
-    once_each,
-    repeated_keys,
-    with_copy_count,
-)
+from footfall.operators.members import block_list
+from footfall.operators.sales import INVOICED, PAID, SALE_COLUMNS, SOLD_AT, repeated_keys
 from footfall.operators.shops import at_reported_malls
 from footfall.periods import Period
-from footfall.plans.mall_report import counted_grants
+from footfall.plans.freezes import unfrozen_sales
+from footfall.plans.mall_report import counted_grants, grants_with_sales
+from footfall.plans.tenant_report import corrected_history
 from footfall.presets import REPORT_WEEK
 from footfall.rules import DEFAULT_RULES
 from footfall.sources.tables import Tables
@@ -50,12 +42,12 @@ def sales_with_presumed_payment_query(spark: SparkSession, folder: str) -> DataF
 
 def period_sales_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
     """The sales from the period's first midnight up to, but not including, its last."""
-    return _sales(spark, folder).where(within(SOLD_AT, period))
+    return Tables.from_folder(spark, folder).during("shop_sales", period).select(*SALE_COLUMNS)
 
 
 def earlier_sales_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
     """All sales before the period."""
-    return _sales(spark, folder).where(before(SOLD_AT, period.start))
+    return Tables.from_folder(spark, folder).before("shop_sales", period.start).select(*SALE_COLUMNS)
 
 
 def invoiced_sales_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +67,7 @@ def block_list_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def unfrozen_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """The invoiced sales that the block list lets through."""
-    tables = Tables.from_folder(spark, folder)
-    return without_frozen(tables["shop_sales"].where(is_invoiced()), tables["members"]).select(*SALE_COLUMNS)
+    return unfrozen_sales(Tables.from_folder(spark, folder))
 
 
 def corrected_sales_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +77,7 @@ def corrected_sales_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrected_history_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
     """The sales behind the tenant report's to-date figures, each once: unfrozen ones and corrected frozen ones."""
-    tables = Tables.from_folder(spark, folder)
-    sales = tables["shop_sales"].where(is_invoiced()).select(*SALE_COLUMNS)
-    regular = without_frozen(sales.where(before(SOLD_AT, period.end)), tables["members"])
-    readmitted = only_frozen(sales.where(is_corrected(DEFAULT_RULES)), tables["members"])
-    return once_each(regular.unionByName(readmitted), *SALE_COLUMNS[1:])
+    return corrected_history(Tables.from_folder(spark, folder), period)
 
 
 def sales_with_malls_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +99,7 @@ def period_grants_query(spark: SparkSession, folder: str, period: Period = REPOR
 
 def grants_with_sales_query(spark: SparkSession, folder: str, period: Period = REPORT_WEEK) -> DataFrame:
     """Each grant behind the mall report's points, with its mall and how many rows of its sale it counts for."""
-    sales = with_copy_count(counted_sales(Tables.from_folder(spark, folder), period, DEFAULT_RULES), "mall_name")
-    return lookup(period_grants_query(spark, folder, period), sales, "sales_id", "inner")
+    return grants_with_sales(Tables.from_folder(spark, folder), period)
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,5 +86,5 @@ def filled_tenant_totals_query(spark: SparkSession, folder: str, period: Period
 
 
 def _shop_totals(tables: Tables, period: Period, prefix: str = "") -> DataFrame:
-    sales = invoiced_in(tables["shop_sales"], period).where(F.col("shop_id").isNotNull())
+    sales = invoiced_in(tables, period).where(F.col("shop_id").isNotNull())
     return rolled_up(without_frozen(per_member(sales, "shop_id"), tables["members"]), "shop_id", prefix=prefix)

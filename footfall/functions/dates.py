@@ -25,6 +25,12 @@ def within(time: str, period: Period) -> Column:
     return (F.col(time) >= midnight(period.start)) & before(time, period.end)
 
 
+def month_overlaps(month: str, period: Period) -> Column:
+    """Whether the month that starts on the date ``month`` can hold a time of the period."""
+    first, end = (F.lit(day.isoformat()).cast("date") for day in (period.start.replace(day=1), period.end))
+    return (F.col(month) >= first) & (F.col(month) < end)
+
+
 def day_of(time: Column | str) -> Column:
     """The wall-clock date of ``time``."""
     return F.to_date(time)

@@ -6,8 +6,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.dates import before, within
-from footfall.operators.sales import SOLD_AT
 from footfall.periods import Period
 from footfall.plans.estimates import buyers_from_sketches, weekly_buyer_sketches
 from footfall.plans.history import weekly_sales_reports, weekly_shop_metrics
@@ -51,10 +49,10 @@ def update_buyer_estimates(tables: Tables, store: Store, weeks: Period | None =
         if weeks.start.isoweekday() != _SATURDAY or weeks.end.isoweekday() != _SATURDAY:
             raise ValueError(f"report weeks start on a Saturday, but {weeks} does not")
         if covered is None:
-            sales = sales.where(before(SOLD_AT, weeks.end))
+            sales = tables.before("shop_sales", weeks.end)
         else:
             weeks = Period(min(weeks.start, covered), weeks.end)
-            sales, week_starts = sales.where(within(SOLD_AT, weeks)), [end - timedelta(7) for end in weeks.week_ends()]
+            sales, week_starts = tables.during("shop_sales", weeks), [end - timedelta(7) for end in weeks.week_ends()]
     until = weeks and max(weeks.end, covered or date.min).isoformat()
     with store.revise(sketched_until=until) as revision:
         revision.replace(BUYER_SKETCHES, weekly_buyer_sketches(tables.replacing(shop_sales=sales)), week_starts)

@@ -64,6 +64,7 @@ def update_shop_totals(tables: Tables, store: Store, cutoffs: Sequence[date]) ->
     A load holds what was posted from the cutoff before it up to its own. Sales without a posting time belong to
     the first, and ``date.max`` takes all that is left. Later runs may add cutoffs but not change those that are done.
     """
+    tables.require("shop_sales", "posted_datetime")
     bounds = [cutoff.isoformat() for cutoff in cutoffs]
     done = store.notes.get("cutoffs", [])
     if bounds != sorted(set(bounds)) or bounds[: len(done)] != done[: len(bounds)]:

@@ -3,7 +3,7 @@
 The block list grows with the membership, so no join here asks for a broadcast: Spark broadcasts the list while
 its measured size allows, and shuffles otherwise. Callers aggregate per member first where they can. Where they
 need single rows, they do not group by member afterwards, which leaves Spark free to split a busy card's
-partition of the join.
+partition of the join. Where those rows are a whole history, a Bloom filter of the list screens them first.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.predicates import holds, is_frozen
+from footfall.operators.bloom import screened_join
 
 
 def block_list(members: DataFrame) -> DataFrame:
@@ -29,6 +30,14 @@ def only_frozen(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(block_list(members), "member_id", "left_semi")
 
 
+def screened_by_block_list(rows: DataFrame, members: DataFrame, keep_frozen: bool = False) -> DataFrame:
+    """``without_frozen``, or ``only_frozen``, for very many ``rows`` that come straight from their files.
+
+    If the block list is too long to broadcast, only the rows of possibly frozen members are shuffled to meet it.
+    """
+    return screened_join(rows, block_list(members), ["member_id"], "left_semi" if keep_frozen else "left_anti")
+
+
 def only_in_good_standing(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the rows of members who are on file and not frozen."""
     return rows.join(members.where(~holds(is_frozen())), "member_id", "left_semi")

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import within
 from footfall.functions.measures import total, total_amount
 from footfall.functions.predicates import is_invoiced, is_purchase
 from footfall.operators.members import without_frozen
@@ -52,14 +51,14 @@ def with_copy_count(sales: DataFrame, *columns: str, by: Sequence[str] = ("sales
     return sales.groupBy(*by).agg(*[F.first(name).alias(name) for name in columns], F.count("*").alias("n_copies"))
 
 
-def invoiced_in(sales: DataFrame, period: Period) -> DataFrame:
-    """The invoiced rows of the period, copies included."""
-    return sales.where(is_invoiced() & within(SOLD_AT, period))
+def invoiced_in(tables: Tables, period: Period) -> DataFrame:
+    """The invoiced sales of the period, copies included."""
+    return tables.during("shop_sales", period).where(is_invoiced())
 
 
 def counted_sales(tables: Tables, period: Period, rules: Rules) -> DataFrame:
     """The rows behind a period's mall report: invoiced, at a real shop of a known site, and not frozen."""
-    sales = at_reported_malls(invoiced_in(tables["shop_sales"], period).select(*SALE_COLUMNS), tables, rules)
+    sales = at_reported_malls(invoiced_in(tables, period).select(*SALE_COLUMNS), tables, rules)
     return without_frozen(sales, tables["members"])
 
 

@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import before, day_of
+from footfall.functions.dates import day_of
 from footfall.functions.measures import ratio, total, zero_filled
 from footfall.operators.frames import stacked
 from footfall.operators.graphs import page_rank
@@ -47,7 +47,7 @@ def mall_buyer_overlap(tables: Tables, as_of: date) -> DataFrame:
 
     Shared buyers are why the malls' lifetime buyers add up to more than the programme's.
     """
-    rows = purchase_rows(tables["shop_sales"], having=["member_id"]).where(before(SOLD_AT, as_of))
+    rows = purchase_rows(tables.before("shop_sales", as_of), having=["member_id"])
     first_visits = at_malls(rows, tables).groupBy("member_id", "mall_id").agg(F.min(SOLD_AT).alias("since"))
     buyers = materialize(without_frozen(first_visits, tables["members"]))
     malls = buyers.groupBy(F.col("mall_id").alias("mall")).agg(F.count("*").alias("buyers"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from footfall.functions.dates import day_of, week_start, within
+from footfall.functions.dates import day_of, week_start
 from footfall.functions.measures import TOTAL_AMOUNT, ratio, total, total_amount, zero_filled
 from footfall.functions.predicates import holds, is_invoiced, is_real_mall
 from footfall.operators.frames import column_named, one_row, stacked
@@ -73,7 +73,7 @@ def refund_audit(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES) -
 
     A refund is a negative invoice. Otherwise the rows count as they do in the mall report.
     """
-    rows = tables["shop_sales"].where(within(SOLD_AT, period) & (F.col(INVOICED) != 0))
+    rows = tables.during("shop_sales", period).where(F.col(INVOICED) != 0)
     reported, net = total_amount(PAID, is_invoiced()), total_amount(PAID)
     return (
         without_frozen(at_reported_malls(rows, tables, rules), tables["members"])
@@ -90,6 +90,7 @@ def refund_audit(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES) -
 
 def late_sales_audit(tables: Tables) -> DataFrame:
     """By shop and week, the purchases that reached the database after that week's report had been run."""
+    tables.require("shop_sales", "posted_datetime")
     rows = purchase_rows(tables["shop_sales"], having=["shop_id"])
     purchases = once_each(
         rows, "shop_id", PAID, day_of(SOLD_AT).alias("sold_on"), day_of("posted_datetime").alias("posted_on")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import day_of, month_start, week_start, within
+from footfall.functions.dates import day_of, month_start, week_start
 from footfall.functions.measures import ratio, total_amount
 from footfall.functions.predicates import holds
 from footfall.operators.frames import lookup
@@ -22,8 +22,7 @@ _LISTED = ("sales_id", "shop_id", "member_id", "mall_name", SOLD_AT, INVOICED, P
 
 def coupon_redemptions(tables: Tables, period: Period) -> DataFrame:
     """The coupons redeemed in the period, each with the sale it was used on, if any."""
-    redeemed = tables["coupons"].where(within("coupon_redeem_datetime", period))
-    return redeemed.select("coupon_id", "redeem_sales_id", "coupon_redeem_datetime")
+    return tables.during("coupons", period).select("coupon_id", "redeem_sales_id", "coupon_redeem_datetime")
 
 
 def non_coupon_sales(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:

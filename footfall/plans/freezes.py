@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import total_amount
-from footfall.functions.predicates import holds, is_corrected, leaves_frozen
-from footfall.operators.members import last_changes, only_frozen, with_frozen_flag
-from footfall.operators.sales import PAID, SOLD_AT, once_each, per_member, purchase_rows
+from footfall.functions.predicates import holds, is_corrected, is_invoiced, leaves_frozen
+from footfall.operators.members import last_changes, only_frozen, screened_by_block_list, with_frozen_flag
+from footfall.operators.sales import PAID, SALE_COLUMNS, SOLD_AT, once_each, per_member, purchase_rows
 from footfall.operators.sequences import as_of
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sinks.scratch import materialize
 from footfall.sources.tables import Tables
 
 
+def unfrozen_sales(tables: Tables) -> DataFrame:
+    """The invoiced sales of all history that the block list lets through, copies included."""
+    return screened_by_block_list(tables["shop_sales"].where(is_invoiced()), tables["members"]).select(*SALE_COLUMNS)
+
+
 def frozen_purchases(tables: Tables) -> DataFrame:
     """The purchases of members who are frozen now, each once."""
-    rows = only_frozen(purchase_rows(tables["shop_sales"]), tables["members"])
+    rows = screened_by_block_list(purchase_rows(tables["shop_sales"]), tables["members"], keep_frozen=True)
     return once_each(rows, "member_id", "shop_id", SOLD_AT, PAID)
 
 

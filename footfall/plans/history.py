@@ -31,7 +31,7 @@ def weekly_sales_reports(tables: Tables, weeks: Period, rules: Rules = DEFAULT_R
         .groupBy(*in_week)
         .agg(F.sum("point").alias("points"))
     )
-    rows = tables["shop_sales"].where(is_invoiced() & before(SOLD_AT, weeks.end))
+    rows = tables.before("shop_sales", weeks.end).where(is_invoiced())
     rows = rows.withColumn("period_end", week_end_in(SOLD_AT, weeks))
     sales = with_copy_count(rows, "shop_id", "member_id", PAID, by=in_week).join(points, in_week, "left")
     # One aggregation yields the weeks' measures and each buyer's first week, and both shrink before the shuffle.

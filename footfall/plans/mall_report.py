@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import before, within
 from footfall.functions.measures import ratio, total, total_amount, zero_filled
 from footfall.functions.predicates import is_invoiced, is_real_mall
-from footfall.operators.members import without_frozen
-from footfall.operators.sales import PAID, SOLD_AT, invoiced_in, repeated_keys, with_copy_count
+from footfall.operators.frames import lookup, stacked
+from footfall.operators.members import with_frozen_flag, without_frozen
+from footfall.operators.names import in_name_order
+from footfall.operators.sales import PAID, invoiced_in, repeated_keys, with_copy_count
 from footfall.operators.shops import at_reported_malls, under_report_names
 from footfall.periods import Period
+from footfall.plans.buyers import lifetime_buyers
 from footfall.presets import REPORT_WEEK
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.tables import Tables
@@ -22,7 +28,12 @@ log = logging.getLogger(__name__)
 
 
 def sales_report(
-    tables: Tables, period: Period, rules: Rules = DEFAULT_RULES, malls_only: bool = False
+    tables: Tables,
+    period: Period,
+    rules: Rules = DEFAULT_RULES,
+    malls_only: bool = False,
+    buyers: DataFrame | None = None,
+    grant_watch: Observation | None = None,
 ) -> DataFrame:
     """One row per mall name that sold before the period's end, in name order; none if the period had no sale.
 
@@ -31,27 +42,56 @@ def sales_report(
     online and other sites are left out.
 
     Earlier sales only matter for the lifetime buyers, so they are read without amounts and skip the points join.
+    Given ``buyers``, the buyer register at the period's end, they are not read at all.
     """
     tables.check(["shop_sales", "point_issues", "members", "shops", "malls"])
     if malls_only:
         tables = tables.replacing(malls=tables["malls"].where(is_real_mall()))
-    points = counted_grants(tables, period).groupBy("sales_id").agg(F.sum("point").alias("points"))
-    current = with_copy_count(invoiced_in(tables["shop_sales"], period), "shop_id", "member_id", PAID)
-    earlier = tables["shop_sales"].where(is_invoiced() & before(SOLD_AT, period.start))
-    sales = current.join(points, "sales_id", "left").unionByName(
-        earlier.select("shop_id", "member_id"), allowMissingColumns=True
-    )
-    by_mall = (
-        member_activity(sales, tables, rules)
-        .groupBy("mall_name")
-        .agg(*period_measures(), F.count("member_id").alias("cum_unique_purchaser"))
-    )
-    return laid_out(by_mall).orderBy("mall_name")
+    sales = tables.per_sale(partial(_sales_beside_points, period=period))
+    if grant_watch is not None:
+        sales = sales.observe(grant_watch, F.count_if(F.col("n_grants") > 1).alias("n_sales"))
+    sales = sales.where(F.col("n_copies").isNotNull())
+    if buyers is None:
+        earlier = tables.before("shop_sales", period.start).where(is_invoiced()).select("shop_id", "member_id")
+        malls = member_activity(stacked([sales, earlier]), tables, rules).groupBy("mall_name")
+        by_mall = malls.agg(*period_measures(), F.count("member_id").alias("cum_unique_purchaser"))
+    else:
+        in_period = member_activity(sales, tables, rules).groupBy("mall_name").agg(*period_measures())
+        by_mall = lifetime_buyers(buyers, tables, rules, by="mall_name").join(in_period, "mall_name", "full")
+    return in_name_order(laid_out(by_mall), "mall_name", rules.locale)
+
+
+def _sales_beside_points(tables: Tables, period: Period) -> DataFrame:
+    """A row for each sale id with an invoiced sale or a counted grant in the period; null where it lacks one."""
+    totals = [F.sum("point").alias("points"), F.count("*").alias("n_grants")]
+    sales = with_copy_count(invoiced_in(tables, period), "shop_id", "member_id", PAID)
+    return sales.join(counted_grants(tables, period).groupBy("sales_id").agg(*totals), "sales_id", "full")
+
+
+def dated_sales_report(
+    tables: Tables, period: Period, rules: Rules = DEFAULT_RULES, grant_watch: Observation | None = None
+) -> DataFrame:
+    """``sales_report`` with its ``period_end`` in front, for keeping beside those of other periods."""
+    report = sales_report(tables, period, rules, grant_watch=grant_watch)
+    return report.select(F.lit(period.end).alias("period_end"), "*")
 
 
-def dated_sales_report(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``sales_report`` with its ``period_end`` in front, for keeping beside those of other periods."""
-    return sales_report(tables, period, rules).select(F.lit(period.end).alias("period_end"), "*")
+def grants_with_sales(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each grant behind the mall report's points, with its mall and how many rows of its sale it counts for.
+
+    Grants meet their sales before either meets the block list, whose shuffle would undo any stored buckets.
+    """
+
+    def matched(part: Tables) -> DataFrame:
+        grants = _grants_on_sales(part, period)
+        sales = with_copy_count(invoiced_in(part, period).withColumnRenamed("member_id", "buyer"), "shop_id", "buyer")
+        return grants.join(sales, "sales_id") if part.bucketed else lookup(grants, sales, "sales_id", "inner")
+
+    # The optimizer would move anti joins back below the match, so the members are flagged instead.
+    granted = with_frozen_flag(tables.per_sale(matched), tables["members"], "to_frozen")
+    sold = with_frozen_flag(granted.withColumn("member_id", F.col("buyer")), tables["members"], "by_frozen")
+    counted = at_reported_malls(sold.where(~F.col("to_frozen") & ~F.col("by_frozen")), tables, rules)
+    return counted.select("sales_id", F.col("point").alias("point_issue"), "mall_name", "n_copies")
 
 
 def counted_grants(tables: Tables, period: Period) -> DataFrame:
@@ -60,7 +100,7 @@ def counted_grants(tables: Tables, period: Period) -> DataFrame:
 
 
 def _grants_on_sales(tables: Tables, period: Period) -> DataFrame:
-    grants = tables["point_issues"].where(within("created_datetime", period) & F.col("sales_id").isNotNull())
+    grants = tables.during("point_issues", period).where(F.col("sales_id").isNotNull())
     return grants.select("sales_id", "member_id", "point", "created_datetime")
 
 
@@ -126,7 +166,26 @@ def duplicate_grant_audit(tables: Tables, period: Period) -> DataFrame:
 
 def warn_of_duplicate_grants(tables: Tables, period: Period) -> int:
     """Log a warning if any sale has several counted grants in the period, and return how many do."""
-    n_sales = repeated_keys(counted_grants(tables, period), "sales_id").count()
+    return _warn(repeated_keys(counted_grants(tables, period), "sales_id").count(), period)
+
+
+@contextmanager
+def watching_grants(tables: Tables, period: Period) -> Iterator[Observation]:
+    """``warn_of_duplicate_grants`` without a scan of its own, for a block that writes the period's mall report.
+
+    The block must hand the observation to that report. Work that is redone after the loss of an executor may be
+    counted again, which can raise the number but never cause or hide a warning.
+    """
+    watch = Observation()
+    yield watch
+    try:
+        _warn(watch.get["n_sales"], period)
+    except (Py4JJavaError, KeyError):
+        # Spark drops the plan of a result that turns out empty, and what was observed in it.
+        warn_of_duplicate_grants(tables, period)
+
+
+def _warn(n_sales: int, period: Period) -> int:
     if n_sales:
         log.warning("%d sales have more than one grant of points in %s", n_sales, period)
     return n_sales

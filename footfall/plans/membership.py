@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import before, day_of, month_start, months_apart
+from footfall.functions.dates import day_of, month_start, months_apart
 from footfall.functions.measures import TOTAL_AMOUNT, ratio, total_amount
 from footfall.operators.members import only_in_good_standing
 from footfall.operators.ranking import exact_quantiles
@@ -74,7 +74,7 @@ def signup_conversion(tables: Tables) -> DataFrame:
 
 def buyer_profiles(tables: Tables, as_of: date) -> DataFrame:
     """``recency_days``, ``frequency``, ``amount`` paid and ``invoiced`` of each buyer in good standing."""
-    rows = purchase_rows(tables["shop_sales"], having=["member_id"]).where(before(SOLD_AT, as_of))
+    rows = purchase_rows(tables.before("shop_sales", as_of), having=["member_id"])
     profiles = (
         once_each(rows, "member_id", SOLD_AT, INVOICED, PAID)
         .groupBy("member_id")

@@ -29,7 +29,8 @@ def lifetime_rollforward(tables: Tables, weeks: Period) -> DataFrame:
     and ``late_amount`` became known in the week, and were made in it or before it. ``released_amount`` and
     ``frozen_amount`` were known already, and came back or dropped out with their members.
     """
-    rows = purchase_rows(tables["shop_sales"], having=["shop_id"]).where(before(SOLD_AT, weeks.end))
+    tables.require("shop_sales", "posted_datetime")
+    rows = purchase_rows(tables.before("shop_sales", weeks.end), having=["shop_id"])
     rows = rows.withColumn("known_at", F.greatest(SOLD_AT, "posted_datetime")).where(before("known_at", weeks.end))
     known = week_end_in("known_at", weeks)
     arrival = F.when(week_end_in(SOLD_AT, weeks) == known, "week").otherwise("late")

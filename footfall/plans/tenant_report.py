@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import before, within
 from footfall.functions.measures import decode, ratio, total, total_amount, zero_filled
 from footfall.functions.predicates import is_corrected, is_real_mall
 from footfall.operators.members import with_frozen_flag
-from footfall.operators.sales import PAID, SOLD_AT, purchase_rows, with_copy_count
+from footfall.operators.names import in_name_order, name_order
+from footfall.operators.sales import PAID, SALE_COLUMNS, SOLD_AT, once_each, purchase_rows, with_copy_count
 from footfall.operators.shops import active_links, at_reported_malls
 from footfall.periods import Period
 from footfall.presets import REPORT_WEEK
@@ -38,6 +40,40 @@ def tenant_directory(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def tenant_locale_order(tables: Tables, locale: str = "zh", rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each tenant once, numbered and delivered by mall name in the order of ``locale``, and then by shop id.
+
+    ``mall_rank`` numbers the distinct names, a missing one last, and ``line_no`` the tenants. With ``zh``, Chinese
+    names go by their pinyin and precede Latin ones. The machine's own locale plays no part.
+    """
+    tenants = tenant_directory(tables, rules).select("shop_id", "mall_name").distinct()
+    by_name = name_order(tables.spark, "mall_name", locale)
+    # The window holds one row per tenant, however many sales there are.
+    malls, lines = Window.orderBy(*by_name), Window.orderBy("mall_rank", "shop_id")
+    ranked = tenants.withColumn("mall_rank", F.dense_rank().over(malls))
+    return ranked.withColumn("line_no", F.row_number().over(lines)).orderBy("line_no")
+
+
+def corrected_history(tables: Tables, period: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The sales behind the tenant report's to-date figures, each once: unfrozen ones and corrected frozen ones.
+
+    Both kinds come from one scan, and copies collapse before the block list is met, so within any stored buckets.
+    """
+    in_time, corrected = before(SOLD_AT, period.end), is_corrected(rules)
+
+    def candidates(part: Tables) -> DataFrame:
+        rows = _purchases_or_corrected(part, Period(date.min, period.end), rules)
+        return once_each(rows.where(in_time | corrected), *SALE_COLUMNS[1:])
+
+    sales = with_frozen_flag(tables.per_sale(candidates), tables["members"])
+    return sales.where(F.when(F.col("frozen"), corrected).otherwise(in_time)).select(*SALE_COLUMNS)
+
+
+def _purchases_or_corrected(tables: Tables, period: Period, rules: Rules) -> DataFrame:
+    """At least the purchase rows of the period and of every correction rule."""
+    return purchase_rows(tables.around("shop_sales", period, *[rule.period for rule in rules.corrections]))
+
+
 def shop_period_metrics(
     tables: Tables, period: Period, rules: Rules = DEFAULT_RULES, monthly: bool = False
 ) -> DataFrame:
@@ -57,9 +93,15 @@ def shop_period_metrics(
     }
     corrected = is_corrected(rules)
     if_frozen = {f"frozen_{name}": corrected & regular[name] if monthly else corrected for name in ("last", "cum")}
-    rows = purchase_rows(tables["shop_sales"], having=["shop_id"]).where(regular["last"] | regular["cum"] | corrected)
+    all_ranges = Period(period.last_month.start if monthly else date.min, period.end)
+
+    def counted_once(part: Tables) -> DataFrame:
+        rows = _purchases_or_corrected(part, all_ranges, rules)
+        rows = rows.where(F.col("shop_id").isNotNull() & (regular["last"] | regular["cum"] | corrected))
+        return with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID)
+
     # Both outcomes are added up before the block list says which applies, so that it meets one row per buyer.
-    buyers = with_frozen_flag(_sums_per_buyer(rows, regular | if_frozen), tables["members"])
+    buyers = with_frozen_flag(_sums_per_buyer(tables.per_sale(counted_once), regular | if_frozen), tables["members"])
     return buyers.groupBy("shop_id").agg(
         *[
             F.count(F.when(_applying(name, "transactions") > 0, F.col("member_id"))).alias(f"{name}_unique_purchaser")
@@ -70,14 +112,14 @@ def shop_period_metrics(
     )
 
 
-def _sums_per_buyer(rows: DataFrame, ranges: Mapping[str, Column]) -> DataFrame:
+def _sums_per_buyer(sales: DataFrame, ranges: Mapping[str, Column]) -> DataFrame:
     """Each shop's and member's amount and transactions in each named range. Only ``current`` counts repeated rows."""
     sums = []
     for name, in_range in ranges.items():
         paid, count = (F.col(PAID) * F.col("n_copies"), "n_copies") if name == "current" else (F.col(PAID), F.lit(1))
         sums.append(F.sum(F.when(in_range, paid)).alias(f"{name}_amount"))
         sums.append(total(count, in_range).alias(f"{name}_transactions"))
-    return with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID).groupBy("shop_id", "member_id").agg(*sums)
+    return sales.groupBy("shop_id", "member_id").agg(*sums)
 
 
 def _applying(name: str, measure: str) -> Column:
@@ -93,7 +135,8 @@ def tenant_report(
 
     It is ``tenant_directory`` with ``shop_period_metrics``, ordered by mall name (missing ones last) and shop id.
     A shop with several active contracts repeats its full figures on each row, so column totals count it several
-    times. Idle tenants show zeros, or are left out with ``trading_only``.
+    times. Idle tenants show zeros, or are left out with ``trading_only``. Names go by code point unless the rules
+    name a locale.
     """
     tables.check(["shop_sales", "members", *DIRECTORY_TABLES])
     metrics = shop_period_metrics(tables, period, rules, monthly)
@@ -101,14 +144,13 @@ def tenant_report(
     if trading_only:
         rows = rows.where((F.col("last_transactions") > 0) | (F.col("cum_transactions") > 0))
     averages = [ratio(f"{name}_amount", f"{name}_transactions").alias(f"{name}_avg_amount") for name in ("last", "cum")]
-    return zero_filled(
-        in_tenant_order(rows).select(*DIRECTORY_COLUMNS, *spaced_measures(), *averages, *period_labels(period))
-    )
+    ordered = in_tenant_order(rows, rules.locale)
+    return zero_filled(ordered.select(*DIRECTORY_COLUMNS, *spaced_measures(), *averages, *period_labels(period)))
 
 
-def in_tenant_order(rows: DataFrame) -> DataFrame:
+def in_tenant_order(rows: DataFrame, locale: str | None = None) -> DataFrame:
     """Sort by mall name, missing ones last, and then by shop. The contract type only breaks ties."""
-    return rows.orderBy(F.asc_nulls_last("mall_name"), "shop_id", F.asc_nulls_last("contract_type"))
+    return in_name_order(rows, "mall_name", locale, "shop_id", F.asc_nulls_last("contract_type"))
 
 
 def spaced_measures() -> list[Column]:
@@ -135,6 +177,11 @@ def tenant_directory_query(spark: SparkSession, folder: str) -> DataFrame:
     return tenant_directory(Tables.from_folder(spark, folder))
 
 
+def tenant_locale_order_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenants in the order that Chinese readers expect."""
+    return tenant_locale_order(Tables.from_folder(spark, folder), "zh")
+
+
 def tenant_report_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every tenant's figures before the report week, in it and to date."""
     return tenant_report(Tables.from_folder(spark, folder), REPORT_WEEK)

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import before, day_of, within
+from footfall.functions.dates import day_of, within
 from footfall.functions.measures import ratio, total_amount, zero_filled
 from footfall.functions.predicates import is_non_shop
 from footfall.operators.graphs import connected_components
@@ -52,8 +52,10 @@ def same_shop_growth(tables: Tables, period: Period) -> DataFrame:
 
     The spend of shops that have opened or closed in between is shown apart, so that it does not pass for growth.
     """
-    now, then = within(SOLD_AT, period), within(SOLD_AT, period.shifted(-_TRADING_YEAR_DAYS))
-    purchases = once_each(purchase_rows(tables["shop_sales"]).where(now | then), "shop_id", "member_id", SOLD_AT, PAID)
+    year_before = period.shifted(-_TRADING_YEAR_DAYS)
+    now, then = within(SOLD_AT, period), within(SOLD_AT, year_before)
+    rows = purchase_rows(tables.around("shop_sales", period, year_before)).where(now | then)
+    purchases = once_each(rows, "shop_id", "member_id", SOLD_AT, PAID)
     shops = (
         without_frozen(purchases, tables["members"])
         .groupBy("shop_id")
@@ -80,7 +82,7 @@ def idle_tenant_spells(tables: Tables, period: Period, rules: Rules = DEFAULT_RU
     if period.days < min_days:
         raise ValueError(f"no spell of {min_days} days fits in a period of {period.days}")
     tenants = tables["shops"].where(~is_non_shop(rules)).join(active_links(tables), "shop_id", "left_semi")
-    trading_days = invoiced_in(tables["shop_sales"], period).select("shop_id", day_of(SOLD_AT).alias("day")).distinct()
+    trading_days = invoiced_in(tables, period).select("shop_id", day_of(SOLD_AT).alias("day")).distinct()
     # The day after the period closes a spell that is still going on, as the day before it opens the first.
     stops = trading_days.join(tenants.select("shop_id"), "shop_id").unionByName(
         tenants.select("shop_id", F.lit(period.end).alias("day"))
@@ -108,7 +110,7 @@ def contract_type_performance(tables: Tables, as_of: date) -> DataFrame:
         .distinct()
         .withColumn("n_types", F.count("*").over(Window.partitionBy("shop_id")).cast("int"))
     )
-    buyers = _shop_buyers(tables["shop_sales"].where(before(SOLD_AT, as_of)), tables["members"])
+    buyers = _shop_buyers(tables.before("shop_sales", as_of), tables["members"])
     performance = (
         buyers.join(holdings, "shop_id")
         .groupBy("contract_type")

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import day_of, last_month_bounds, month_start, time_slot, week_start, within
+from footfall.functions.dates import day_of, last_month_bounds, month_start, time_slot, week_start
 from footfall.functions.measures import total, total_amount, zero_filled
 from footfall.operators.frames import one_row
 from footfall.operators.members import without_frozen
@@ -101,7 +101,7 @@ def month_to_date_backfill(tables: Tables, weeks: Period) -> DataFrame:
     )
 
     covered = Period(Month.before(weeks.start).start, weeks.end)
-    rows = at_malls(purchase_rows(tables["shop_sales"]).where(within(SOLD_AT, covered)), tables)
+    rows = at_malls(purchase_rows(tables.during("shop_sales", covered)), tables)
     purchases = once_each(rows, "mall_id", "member_id", day_of(SOLD_AT).alias("day"), PAID)
     arrivals = (
         without_frozen(per_member(purchases, "mall_id", "day"), tables["members"])

@@ -31,12 +31,17 @@ CORRECTIONS = (Correction(144, Period.between("2015-12-07", "2015-12-12")),)
 
 @dataclass(frozen=True)
 class Rules:
-    """Which sales the reports leave out or admit again, and how they label codes."""
+    """Which sales the reports leave out or admit again, how they label codes, and how they order malls.
+
+    Attributes:
+        locale: Whose alphabet orders the mall names, such as ``zh`` for pinyin. By default they go by code point.
+    """
 
     non_shops: Sequence[int] = NON_SHOPS
     corrections: Sequence[Correction] = CORRECTIONS
     source_labels: Mapping[str, str] = field(default_factory=SOURCE_LABELS.copy)
     contract_labels: Mapping[int, str] = field(default_factory=CONTRACT_LABELS.copy)
+    locale: str | None = None
 
     def __post_init__(self) -> None:
         # One null in a NOT IN list would silently drop every shop.

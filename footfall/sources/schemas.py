@@ -71,6 +71,18 @@ SCHEMAS = {
 # Columns that no report needs, so a source may lack them.
 OPTIONAL_COLUMNS = {("shop_sales", "posted_datetime"), ("shop_sales", "remark")}
 
+# The time by which reports select a table's rows, and by whose month its files may be divided.
+TIME_COLUMNS = {
+    "shop_sales": "transaction_datetime",
+    "point_issues": "created_datetime",
+    "coupons": "coupon_redeem_datetime",
+    "member_changes": "changed_datetime",
+    "till_lines": "received_datetime",
+}
+
+# The tables whose rows belong to a sale, and the column that names it.
+SALE_KEYS = {"shop_sales": "sales_id", "point_issues": "sales_id", "coupons": "redeem_sales_id"}
+
 # The tables behind the member, mall and tenant reports.
 REPORT_TABLES = (
     "shop_sales",

@@ -1,45 +1,114 @@
-"""The programme's tables by name."""
+"""The programme's tables by name, read in the way that suits how they are stored."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import operator
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.dates import before, month_overlaps, within
+from footfall.operators.frames import stacked
+from footfall.periods import Period
 from footfall.session import side_by_side
-from footfall.sources.schemas import conform
+from footfall.sources.schemas import SALE_KEYS, SCHEMAS, TIME_COLUMNS, SchemaError, conform
+
+# A table that is divided by month has this partition column, with the first day of each row's month.
+MONTH_COLUMNS = {name: f"{time}_month" for name, time in TIME_COLUMNS.items()}
 
 
 class Tables:
     """The input of every plan and job: ``tables["shop_sales"]`` is a lazy, schema-checked DataFrame.
 
-    A table is opened on first use, so a source only has to hold the tables that a job reads.
+    A table is opened on first use, so a source only has to hold the tables that a job reads. Plans never see how
+    it is stored. They ask for a time through ``during``, ``before`` or ``around``, which then open only the months
+    concerned, and join on the sale id inside ``per_sale``, which then keeps to the stored buckets.
+
+    Attributes:
+        whole_files: The tables that are known to be all rows of their files, and nothing else.
+        bucketed: Sales, grants and coupons lie in matching buckets of sale ids, none of which has very many rows.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        whole_files: Collection[str] = (),
+        parts: Sequence[Tables] = (),
+        bucketed: bool = False,
+    ):
         self.spark = spark
+        self.whole_files = frozenset(whole_files)
+        self.bucketed = bucketed
         self._open_table = open_table
+        self._parts = parts
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), whole_files=SCHEMAS)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Tables:
         """Tables given as DataFrames, for example from a catalog or another file format."""
         return cls(spark, frames.__getitem__)
 
+    @classmethod
+    def from_parts(cls, *parts: Tables) -> Tables:
+        """Tables whose sales are shared out over ``parts``, each with its grants and coupons. The others are alike."""
+
+        def whole(name: str) -> DataFrame:
+            return stacked(part._stored(name) for part in (parts if name in SALE_KEYS else parts[:1]))
+
+        return cls(parts[0].spark, whole, parts=parts)
+
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = conform(self._open_table(name), name)
-        return self._opened[name]
+        return self.around(name)
+
+    def during(self, name: str, period: Period) -> DataFrame:
+        """The rows whose time lies in the period."""
+        return self.around(name, period).where(within(TIME_COLUMNS[name], period))
+
+    def before(self, name: str, day: date) -> DataFrame:
+        """The rows whose time lies before the start of ``day``."""
+        return self.around(name, Period(date.min, day)).where(before(TIME_COLUMNS[name], day))
+
+    def around(self, name: str, *periods: Period) -> DataFrame:
+        """At least the rows of these periods, for a caller with a condition of its own; without any, all rows."""
+        rows, month = self._stored(name), MONTH_COLUMNS.get(name)
+        if (month, "date") not in rows.dtypes:
+            return rows
+        if periods:
+            rows = rows.where(reduce(operator.or_, [month_overlaps(month, period) for period in periods]))
+        return rows.drop(month)
+
+    def per_sale(self, step: Callable[[Tables], DataFrame]) -> DataFrame:
+        """Apply a ``step`` that combines sales, grants and coupons only within one sale, to each part on its own."""
+        return stacked(map(step, self._parts or [self]))
 
     def check(self, names: Iterable[str]) -> None:
         """Open the named tables now, so that a bad schema stops a job before it has written anything."""
-        side_by_side(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
+        side_by_side(self.spark, self._stored, [name for name in names if name not in self._opened])
+
+    def require(self, name: str, column: str) -> None:
+        """Refuse a table that lacks one of its optional columns, for a job that cannot do without."""
+        if column not in self[name].columns:
+            raise SchemaError(f"table {name}: column {column} is missing")
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped, for example for one batch of a stream."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
+
+        def open_table(name: str) -> DataFrame:
+            return frames[name] if name in frames else self._stored(name)
+
+        same_sales = frames.keys().isdisjoint(SALE_KEYS)
+        parts = [part.replacing(**frames) for part in self._parts if same_sales]
+        return Tables(self.spark, open_table, self.whole_files.difference(frames), parts, self.bucketed and same_sales)
+
+    def _stored(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = conform(self._open_table(name), name)
+        return self._opened[name]

@@ -3,6 +3,7 @@
 import logging
 from datetime import date, timedelta
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
@@ -11,7 +12,7 @@ from footfall.plans.coupons import fully_couponed_sales, non_coupon_sales
 from footfall.plans.history import weekly_sales_reports, weekly_shop_metrics
 from footfall.plans.mall_report import duplicate_grant_audit, sales_report, warn_of_duplicate_grants
 from footfall.plans.signups import member_report, parse_signup_times, report_parse_failures, source_growth
-from footfall.plans.tenant_report import shop_period_metrics, tenant_report
+from footfall.plans.tenant_report import shop_period_metrics, tenant_locale_order, tenant_report
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.example import example_tables
@@ -150,3 +151,22 @@ def test_a_backfilled_week_equals_its_own_report_and_adds_up(make_tables, seed,
         assert shop.cum_transactions == shop.last_transactions + shop.current_transactions
         parts = (shop.last_unique_purchaser, shop.current_unique_purchaser)
         assert max(parts) <= shop.cum_unique_purchaser <= sum(parts)
+
+
+def test_malls_go_by_code_point_unless_a_locale_is_chosen(make_tables):
+    by_pinyin = [" x", "9", "柏屿", "柏屿荻", "荻笙", "旧檐", "芷峤", "Quill", "Quill\x00", "velm", "Velm", None]
+    tables = make_tables(
+        malls=[(mall, name, 1) for mall, name in enumerate([*by_pinyin, "velm"])],
+        shops=[(40 - mall, "S", "Shop", mall, 1) for mall in range(13)],
+        contract_shops=[(100, 40 - mall) for mall in range(13)],
+    )
+    shops = [40, 39, 38, 37, 36, 35, 34, 33, 32, 28, 31, 30, 29]
+    ranks = [*range(1, 11), 10, 11, 12]
+    expected = [(shop, by_pinyin[rank - 1], rank, at + 1) for at, (shop, rank) in enumerate(zip(shops, ranks))]
+    assert rows_of(tenant_locale_order(tables, "zh")) == expected
+    assert [row.shop_id for row in tenant_report(tables, WEEK, Rules(locale="zh")).collect()] == shops
+    by_default = [row.mall_name for row in tenant_report(tables, WEEK).collect()]
+    assert by_default == [*sorted([*by_pinyin[:-1], "velm"]), "0"]
+    assert tenant_locale_order(tables, "en").collect()[2].mall_name == "Quill"
+    with pytest.raises(ValueError, match="unknown locale 'pinyin'"):
+        tenant_locale_order(tables, "pinyin")

@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import Tables
-from footfall.drilldowns.sales import corrected_history_query, unfrozen_sales_query
+from footfall.drilldowns.sales import corrected_history_query, grants_with_sales_query
 from footfall.jobs.sales_fact import sales_facts
 from footfall.jobs.shop_totals import counted_purchases
 from footfall.operators.frames import stacked
+from footfall.operators.members import without_frozen
 from footfall.plain_sql import plain_sql
 from footfall.plans.audits import refund_audit
 from footfall.plans.coupons import coupon_share_by_mall, non_coupon_sales
 from footfall.plans.estimates import approx_category_reach, weekly_buyer_sketches
-from footfall.plans.freezes import frozen_purchases
+from footfall.plans.freezes import frozen_purchases, unfrozen_sales
 from footfall.plans.history import weekly_sales_reports, weekly_shop_metrics
 from footfall.plans.mall_report import counted_grants, sales_report
 from footfall.plans.points import points_issued_and_redeemed, points_reconciliation
@@ -25,11 +26,11 @@ from footfall.plans.tenants import same_shop_growth, top_tenants
 from footfall.presets import ALL_WEEKS, REPORT_WEEK
 from footfall.session import side_by_side, size_shuffles
 from footfall.sources.schemas import SCHEMAS
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.plans import NO_BROADCASTS, final_plan, measured
 from tests.support.queries import ready_made_queries
 
 SPLIT_JOIN = "SortMergeJoin(skew=true)"
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Thresholds scaled down with the data: shops and malls can be broadcast, the block list cannot.
 SCALED_DOWN = {
@@ -49,13 +50,6 @@ def whole_plan_lines(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
 
-def final_plan(frame) -> str:
-    """Run ``frame`` and return the plan that adaptive execution ended up with."""
-    execution = frame._jdf.queryExecution()
-    execution.toRdd().count()
-    return execution.executedPlan().executedPlan().toString()
-
-
 def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
@@ -126,7 +120,6 @@ def member_joins(frame) -> list[str]:
         lambda tables: refund_audit(tables, REPORT_WEEK),
         lambda tables: counted_grants(tables, REPORT_WEEK).groupBy("sales_id").count(),
         lambda tables: counted_purchases(tables["shop_sales"], tables["members"]).groupBy("shop_id").count(),
-        frozen_purchases,
         points_issued_and_redeemed,
         points_reconciliation,
         coupon_share_by_mall,
@@ -139,10 +132,30 @@ def test_a_busy_card_is_split_where_single_rows_meet_a_long_block_list(spark, bu
     assert set(member_joins(build(Tables.from_folder(spark, busy_folder)))) == {SPLIT_JOIN}
 
 
-@pytest.mark.parametrize("query", [unfrozen_sales_query, corrected_history_query])
+@pytest.mark.parametrize("query", [grants_with_sales_query, corrected_history_query])
 def test_a_busy_card_is_split_in_the_drill_downs_too(spark, busy_folder, configure, query):
     configure(SCALED_DOWN)
-    assert member_joins(query(spark, busy_folder))[0] == SPLIT_JOIN
+    assert set(member_joins(query(spark, busy_folder))) == {SPLIT_JOIN}
+
+
+@pytest.mark.parametrize("build", [unfrozen_sales, frozen_purchases])
+def test_a_busy_card_that_passes_the_bloom_filter_is_split(spark, busy_folder, configure, build):
+    configure(SCALED_DOWN)
+    tables = Tables.from_folder(spark, busy_folder)
+    busy_card = spark.range(1, 2).select(F.col("id").alias("member_id"), F.lit(1).alias("status"))
+    assert member_joins(build(tables.replacing(members=stacked([tables["members"], busy_card])))) == [SPLIT_JOIN]
+
+
+def test_only_possibly_frozen_sales_are_shuffled_to_a_long_block_list(sample, configure):
+    configure(NO_BROADCASTS)
+    screened = unfrozen_sales(sample)
+    invoiced = sample["shop_sales"].where("invoice_original_amount > 0")
+    plain = without_frozen(invoiced, sample["members"]).select(*screened.columns)
+    shuffled = [max(measured(rows, "partitioning(member_id", "shuffleRecordsWritten")) for rows in (plain, screened)]
+    n_frozen = invoiced.count() - plain.count()
+    assert shuffled[0] == invoiced.count()
+    assert 0 < n_frozen <= shuffled[1] < n_frozen + 0.03 * shuffled[0]
+    assert_same_rows(screened, plain)
 
 
 def test_shuffles_are_sized_by_the_input_unless_somebody_chose(spark):
@@ -155,7 +168,10 @@ def test_shuffles_are_sized_by_the_input_unless_somebody_chose(spark):
     assert session.conf.get(first_guess) == "204800"
 
 
-@pytest.mark.parametrize("name", ["sales_report", "tenant_report", "non_coupon_sales", "spend_concentration"])
+@pytest.mark.parametrize(
+    "name",
+    "sales_report tenant_report non_coupon_sales spend_concentration unfrozen_sales mall_lifetime_buyers".split(),
+)
 def test_nothing_depends_on_a_broadcast(spark, awkward_folder, configure, name):
     configure(NO_BROADCASTS)
     result = ready_made_queries()[name](spark, awkward_folder)

@@ -3,17 +3,22 @@
 from datetime import date
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from footfall import Period, SchemaError, Tables
 from footfall.jobs.extract import extract_snapshot, open_snapshot
 from footfall.operators.sales import PAID
+from footfall.plans.audits import late_sales_audit
+from footfall.plans.rollforward import lifetime_rollforward
 from footfall.plans.signups import member_report
 from footfall.plans.tenant_report import tenant_report
 from footfall.sources.database import DATABASE_NAMES, Database
 from footfall.sources.feeds import Feeds
 from footfall.sources.schemas import REPORT_TABLES, SCHEMAS, conform
+from footfall.sources.splitting import even_ranges
 from footfall.streaming.landing import LANDED_SALES, follow_sales
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at_commit
@@ -39,6 +44,12 @@ def test_a_missing_column_is_named_with_its_table(example):
         conform(example["shops"].drop("mall_id"), "shops")
 
 
+@pytest.mark.parametrize("plan", [late_sales_audit, lambda tables: lifetime_rollforward(tables, Period.ending(DAY))])
+def test_a_plan_that_needs_an_optional_column_names_it(example, plan):
+    with pytest.raises(SchemaError, match="table shop_sales: column posted_datetime is missing"):
+        plan(example.replacing(shop_sales=example["shop_sales"].drop("posted_datetime")))
+
+
 @pytest.mark.parametrize(
     ("table", "column", "wrong_type"),
     [
@@ -113,6 +124,37 @@ def test_growing_tables_are_read_from_a_database_in_parallel(spark, database, ex
     assert_same_rows(tables["shop_sales"], example["shop_sales"])
 
 
+def test_stray_ids_leave_the_connections_equally_busy(spark, database):
+    strays = F.expr(f"CASE id WHEN 0 THEN {2**63 - 1} WHEN 1 THEN -{2**62} WHEN 2 THEN NULL ELSE id * id END")
+    columns = {"SALES_ID": strays, "MEMBER_ID": F.col("id"), "POINT": F.lit(1)}
+    grants = spark.range(1200).withColumns(columns | {"CREATED_DATETIME": F.lit("2016-02-06").cast("timestamp_ntz")})
+    grants.drop("id").write.jdbc(database.url, "stray_grants", properties=LOGIN)
+    read = Database(database.url, LOGIN, {"point_issues": "stray_grants"}, connections=4).tables(spark)["point_issues"]
+    assert_same_rows(read, grants.drop("id"))
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([300] * 4, abs=20)
+
+
+@pytest.mark.parametrize(
+    ("ids", "sizes"),
+    [
+        ([*range(-400, 400), -(2**63), 2**63 - 1], [200] * 4),
+        ([10**power + step for power in range(3, 19) for step in range(50)], [200] * 4),
+        ([*range(200), *[500] * 400, *range(1000, 1200)], [200, 400, 200]),
+        ([*[None] * 400, *range(400)], [400, 200, 200]),
+        ([7] * 10, []),
+        ([None], []),
+        ([], []),
+    ],
+)
+def test_ranges_follow_the_rows_and_hold_each_exactly_once(ids, sizes):
+    database = duckdb.connect().register("grants", pa.table({"id": pa.array(ids, pa.int64())}))
+    ranges = even_ranges(lambda statement: database.execute(statement).fetchall(), "grants", "id", 4)
+    found = [database.execute(f"SELECT count(*) FROM grants WHERE {condition}").fetchone()[0] for condition in ranges]
+    assert found == pytest.approx(sizes, abs=13)
+    assert sum(found) == (len(ids) if ranges else 0)
+
+
 def test_a_snapshot_of_a_database_gives_the_same_report_and_holds_no_login(spark, database, example, tmp_path):
     snapshot = extract_snapshot(database.tables(spark), str(tmp_path), DAY)
     week = Period.ending("2016-02-13")
