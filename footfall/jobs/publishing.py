@@ -6,16 +6,16 @@ import logging
 from collections.abc import Mapping
 from contextlib import suppress
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from footfall.functions.measures import TOTAL_AMOUNT, total_amount
+from footfall.jobs.buyer_register import advance_register
 from footfall.operators.frames import stacked
 from footfall.periods import Month, Period, as_date
-from footfall.plans.mall_report import dated_sales_report, sales_report, warn_of_duplicate_grants
+from footfall.plans.mall_report import dated_sales_report, sales_report, watching_grants
 from footfall.plans.signups import member_report
 from footfall.plans.tenant_report import tenant_report
 from footfall.presets import ALL_WEEKS, REPORT_WEEK
@@ -24,13 +24,17 @@ from footfall.session import side_by_side
 from footfall.sinks.archive import Archive
 from footfall.sinks.formats import CSV, PARQUET, FileFormat
 from footfall.sinks.scratch import scratch_folder
-from footfall.sinks.store import Dataset
+from footfall.sinks.store import Dataset, Revision, Store
 from footfall.sources.schemas import REPORT_TABLES
 from footfall.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-REPORTS = {"member_report": member_report, "sales_report": sales_report, "tenant_report": tenant_report}
+REPORTS = ("member_report", "sales_report", "tenant_report")
+MONTHLY = "monthly_"
+
+# The list of changes that goes with a restated set of reports.
+RESTATED_FIGURES = "restated_figures"
 
 FILED_MALL_REPORT = Dataset("mall_report")
 
@@ -43,14 +47,17 @@ def publish_weekly_reports(
     rules: Rules = DEFAULT_RULES,
     run_date: date | str | None = None,
     file_format: FileFormat = PARQUET,
+    register: Store | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the member, mall and tenant reports for the last week, together, under the run date.
 
     The period is ``days`` long and stops before ``end``. Both dates default to today, for which the clock is read once.
+    With a buyer ``register``, which this run keeps up, the mall report does not read the sales of earlier weeks.
     """
     today = date.today()
     period = Period.ending(today if end is None else end, days)
-    return publish_reports(tables, output, period, today if run_date is None else as_date(run_date), rules, file_format)
+    run_date = today if run_date is None else as_date(run_date)
+    return publish_reports(tables, output, period, run_date, rules, file_format, register=register)
 
 
 def publish_monthly_reports(
@@ -62,7 +69,7 @@ def publish_monthly_reports(
 ) -> dict[str, DataFrame]:
     """Publish the three reports for the last whole calendar month before the run date, which defaults to today."""
     run_date = date.today() if run_date is None else as_date(run_date)
-    return publish_reports(tables, output, Month.before(run_date), run_date, rules, file_format, prefix="monthly_")
+    return publish_reports(tables, output, Month.before(run_date), run_date, rules, file_format, prefix=MONTHLY)
 
 
 def publish_reports(
@@ -73,26 +80,45 @@ def publish_reports(
     rules: Rules = DEFAULT_RULES,
     file_format: FileFormat = PARQUET,
     prefix: str = "",
+    register: Store | None = None,
 ) -> dict[str, DataFrame]:
     """Write the member, mall and tenant reports under ``<output>/run_date=<run_date>``, and return them read back.
 
-    The three appear together or not at all, and replace those of an earlier run on that date. In that folder,
-    ``NAME.current.txt`` says where each report's files are. ``prefix`` is put before their names, so that several
-    sets can share a run date.
+    The three replace those of an earlier run on that date in one step, or not at all. In that folder, ``current.txt``
+    says where their files are. ``prefix`` is put before their names, so that several sets can share a run date.
     """
     tables.check(REPORT_TABLES)
+    buyers = None if register is None else advance_register(tables, register, period.end)
     shelf = Archive(tables.spark, output)[run_date]
-    plans = {Dataset(prefix + name, file_format=file_format): plan for name, plan in REPORTS.items()}
     with shelf.revise(**{f"{prefix}period": str(period)}) as revision:
-
-        def write(dataset: Dataset) -> None:
-            revision.replace(dataset, plans[dataset](tables, period, rules))
-
-        steps = [*(partial(write, dataset) for dataset in plans), partial(warn_of_duplicate_grants, tables, period)]
-        side_by_side(tables.spark, lambda step: step(), steps)
+        write_reports(revision, tables, period, rules, file_format, prefix, buyers)
+        revision.withdraw(Dataset(prefix + RESTATED_FIGURES))
     finished = f"{datetime.now():%F %T}"
     log.info("Published the reports for %s in %s; finished at %s", period, shelf.folder.path, finished)
-    return {dataset.name: shelf.read(dataset) for dataset in plans}
+    return {prefix + name: shelf.read(Dataset(prefix + name)) for name in REPORTS}
+
+
+def write_reports(
+    revision: Revision,
+    tables: Tables,
+    period: Period,
+    rules: Rules,
+    file_format: FileFormat,
+    prefix: str = "",
+    buyers: DataFrame | None = None,
+) -> None:
+    """Compute the three reports side by side into an open revision, and warn of sales with several grants."""
+    with watching_grants(tables, period) as watch:
+        plans = {
+            "member_report": lambda: member_report(tables, period, rules),
+            "sales_report": lambda: sales_report(tables, period, rules, buyers=buyers, grant_watch=watch),
+            "tenant_report": lambda: tenant_report(tables, period, rules),
+        }
+
+        def write(name: str) -> None:
+            revision.replace(Dataset(prefix + name, file_format=file_format), plans[name]())
+
+        side_by_side(tables.spark, write, REPORTS)
 
 
 def report_catalog(archive: Archive, prefix: str = "") -> DataFrame:
@@ -115,15 +141,17 @@ def report_catalog(archive: Archive, prefix: str = "") -> DataFrame:
     return listed.join(counts, ["run_date", "report"], "left").fillna({"n_rows": 0})
 
 
+def figure_columns(report: DataFrame) -> list[str]:
+    """The columns of a report that hold counts or amounts."""
+    numbers = [column.name for column in report.schema if isinstance(column.dataType, (LongType, DecimalType))]
+    return [name for name in numbers if name != "shop_id"]
+
+
 def control_totals(reports: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """The row count of each report and the sum of each of its counts and amounts, to check a delivery against."""
 
     def totals_of(name: str, report: DataFrame) -> DataFrame:
-        measures = [
-            column.name
-            for column in report.schema
-            if isinstance(column.dataType, (LongType, DecimalType)) and column.name != "shop_id"
-        ]
+        measures = figure_columns(report)
         sums = [total_amount(F.col(measure).cast(TOTAL_AMOUNT)).alias(measure) for measure in measures]
         return (
             report.agg(F.count("*").alias("n_rows"), *sums)
@@ -138,9 +166,10 @@ def file_mall_report(
     tables: Tables, archive: Archive, run_date: date, period: Period, rules: Rules = DEFAULT_RULES
 ) -> None:
     """File the period's mall report under the run date. It replaces that date's report, even if it has no rows."""
-    report = dated_sales_report(tables, period, rules)
-    with archive[run_date].revise() as revision:
-        revision.replace(FILED_MALL_REPORT, report)
+    with watching_grants(tables, period) as watch:
+        report = dated_sales_report(tables, period, rules, watch)
+        with archive[run_date].revise() as revision:
+            revision.replace(FILED_MALL_REPORT, report)
 
 
 def weekly_report_bundle_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,31 +2,37 @@
 
 import csv
 import logging
+from contextlib import suppress
 from datetime import date
+from itertools import count
 
 import pytest
 
 from footfall import Period
 from footfall.jobs.publishing import (
     FILED_MALL_REPORT,
+    REPORTS,
     control_totals,
     file_mall_report,
     publish_monthly_reports,
     publish_weekly_reports,
+    report_catalog,
 )
+from footfall.plans.mall_report import warn_of_duplicate_grants
 from footfall.plans.tenant_report import tenant_report
 from footfall.sinks.archive import Archive
 from footfall.sinks.formats import CSV
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.failures import stopped_at_commit
+from tests.support.failures import failing_file_change, stopped_at_commit
+from tests.support.reading import folders_at, rows_at
 
 RUN_DATE = date(2016, 3, 2)
 
 
 def csv_rows(output, name):
     """Find and read a published report as a spreadsheet user would, without the library."""
-    folder = output / f"run_date={RUN_DATE}"
-    [file] = (folder / (folder / f"{name}.current.txt").read_text().strip()).glob("*.csv")
+    [folder] = folders_at(output / f"run_date={RUN_DATE}" / f"{name}.current.txt")
+    [file] = folder.glob("*.csv")
     with file.open(encoding="utf-8", newline="") as text:
         return list(csv.reader(text))
 
@@ -103,4 +109,45 @@ def test_a_rerun_replaces_only_its_own_run_date(spark, example, tmp_path):
     assert filed._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
 
     plain_read = spark.read.schema(filed.schema).option("recursiveFileLookup", True).parquet(str(tmp_path))
-    assert all(path.endswith("/mall_report.current.txt") for path in plain_read.inputFiles())
+    assert {path.rpartition("/")[2] for path in plain_read.inputFiles()} == {"current.txt", "mall_report.current.txt"}
+
+
+def test_a_rerun_that_stops_at_any_file_operation_leaves_all_old_or_all_new_reports(spark, make_tables, tmp_path):
+    def seen():
+        return [rows_at(tmp_path / f"run_date={RUN_DATE}" / f"{name}.current.txt") for name in REPORTS]
+
+    old_end, new_end = date(2016, 2, 13), date(2016, 1, 16)
+    publish_weekly_reports(make_tables(), str(tmp_path), old_end, run_date=RUN_DATE)
+    old, tables = seen(), make_tables(contract_shops=[(100, 10)])
+    for number in count(1):
+        with failing_file_change(number, just_after=True), suppress(OSError):
+            publish_weekly_reports(tables, str(tmp_path), new_end, days=5, run_date=RUN_DATE)
+            pytest.fail("the last file operation must be the one that publishes")
+        catalog = report_catalog(Archive(spark, str(tmp_path))).collect()
+        assert [len(rows_at(tmp_path / row.location)) - row.n_rows for row in catalog] == [0, 0, 0]
+        assert {row.period_end for row in catalog} == {old_end if seen() == old else new_end}
+        if seen() != old:
+            break
+    assert number > len(REPORTS)
+    assert (list(map(len, old)), list(map(len, seen()))) == ([7, 3, 5], [5, 2, 1])
+
+
+def test_the_bundle_reads_the_grants_once_and_still_warns_of_repeated_ones(spark, awkward, tmp_path, caplog):
+    n_read, grants = spark.sparkContext.accumulator(0), awkward["point_issues"]
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    counted = awkward.replacing(point_issues=grants.mapInArrow(counting, grants.schema))
+    publish_weekly_reports(counted, str(tmp_path), "2016-02-13")
+    assert n_read.value == grants.count()
+    assert warn_of_duplicate_grants(awkward, Period.ending("2016-02-13")) > 0
+    from_the_bundle, from_a_scan = [record.message for record in caplog.records if record.levelname == "WARNING"]
+    assert from_the_bundle == from_a_scan
+
+
+def test_repeated_grants_are_warned_of_even_in_a_week_without_sales(make_tables, tmp_path, caplog):
+    publish_weekly_reports(make_tables(shop_sales=[]), str(tmp_path), "2016-02-13")
+    assert "1 sales have more than one grant of points in [2016-02-06, 2016-02-13)" in caplog.messages
