@@ -1,4 +1,12 @@
-"""Dated snapshots of the source tables, so that all reports of a run see the same data."""
+"""Dated snapshots of the source tables, so that all reports of a run see the same data.
+
+A snapshot is laid out for the reports that read it. Tables of events are divided by month, so that a week's figures
+open one or two folders; rows without a time have a folder of their own. On request, sales, grants and coupons are
+also bucketed and sorted by sale id, which pays once for the shuffle that each report would otherwise repeat.
+
+One task reads one bucket, so a sale id with very many rows would hold up every such report. The rows of those ids,
+from all three tables, are kept outside the buckets in ``NAME_crowded``, where the usual partial aggregation meets them.
+"""
 
 from __future__ import annotations
 
@@ -8,34 +16,90 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import month_start
 from footfall.functions.measures import total
-from footfall.operators.frames import column_named, stacked
-from footfall.presets import ALL_WEEKS
+from footfall.jobs.publishing import control_totals, publish_reports
+from footfall.operators.frames import column_named, having_keys, lacking_keys, stacked
+from footfall.presets import ALL_WEEKS, REPORT_WEEK
 from footfall.session import side_by_side
 from footfall.sinks.archive import Archive
-from footfall.sinks.scratch import scratch_folder
+from footfall.sinks.buckets import Buckets
+from footfall.sinks.files import Location
+from footfall.sinks.scratch import materialize, scratch_folder
 from footfall.sinks.store import Dataset, Store
-from footfall.sources.schemas import REPORT_TABLES
-from footfall.sources.tables import Tables
+from footfall.sources.schemas import REPORT_TABLES, SALE_KEYS, TIME_COLUMNS
+from footfall.sources.tables import MONTH_COLUMNS, Tables
 
+_SALES_BYTES_PER_BUCKET = 2**30
+_MAX_BUCKETS = 100_000
 
-def extract_snapshot(tables: Tables, output: str, snapshot_date: date, names: Sequence[str] = REPORT_TABLES) -> Tables:
+
+def extract_snapshot(
+    tables: Tables,
+    output: str,
+    snapshot_date: date,
+    names: Sequence[str] = REPORT_TABLES,
+    buckets: int = 0,
+    crowded_rows: int = 1_000_000,
+) -> Tables:
     """Copy the named tables whole, from files or a database, and return the copies.
 
-    All schemas are checked before anything is written, and the snapshot exists only once every table is in it.
+    All schemas are checked before anything is written. The snapshot exists only once every table is in it, and then
+    replaces any earlier one of that date. With ``buckets``, about one per gigabyte of sales, reports on the snapshot
+    do not shuffle by sale id; an id with more than ``crowded_rows`` rows, null included, is kept outside them.
     """
+    if buckets < 0:
+        raise ValueError(f"the number of buckets cannot be negative, got {buckets}")
     tables.check(names)
-    with _snapshot(tables.spark, output, snapshot_date).revise() as revision:
-        side_by_side(tables.spark, lambda name: revision.replace(Dataset(name), tables[name]), names)
+    copies = {_copy(name, buckets): _with_month(tables, name) for name in names}
+    by_sale = [name for name in names if buckets and name in SALE_KEYS]
+    if by_sale and not (crowded := _crowded_ids(tables, by_sale, crowded_rows)).isEmpty():
+        for name in by_sale:
+            rows, ids = copies[_copy(name, buckets)], crowded.toDF(SALE_KEYS[name])
+            copies |= {_copy(name, buckets): lacking_keys(rows, ids), _crowded(name): having_keys(rows, ids)}
+    with _shelf(tables.spark, output, snapshot_date).revise(buckets=buckets) as revision:
+        for name in list(revision.datasets):
+            revision.withdraw(Dataset(name))
+        side_by_side(tables.spark, lambda copy: revision.replace(*copy), copies.items())
     return open_snapshot(tables.spark, output, snapshot_date)
 
 
 def open_snapshot(spark: SparkSession, output: str, snapshot_date: date) -> Tables:
     """The tables of the snapshot of that date. One whose extract did not finish counts as missing."""
-    store = _snapshot(spark, output, snapshot_date)
-    if not store.revision:
-        raise FileNotFoundError(f"{output} holds no complete snapshot of {snapshot_date}")
-    return Tables(spark, lambda name: store.read(Dataset(name)))
+    store = _finished(spark, output, snapshot_date)
+
+    def ordinary(name: str) -> DataFrame:
+        copy = _copy(name, store.notes["buckets"])
+        rows = store.read(copy)
+        if not copy.buckets or not store.paths(copy):
+            return rows
+        folder = Location(spark, store.path) / f"dataset={name}"
+        return copy.buckets.open(spark, folder.address, rows.schema, copy.partition_by)
+
+    def crowded(name: str) -> DataFrame:
+        return store.read(_crowded(name)) if name in SALE_KEYS else ordinary(name)
+
+    tables = Tables(spark, ordinary, bucketed=store.notes["buckets"] > 0)
+    has_crowds = any(_crowded(name) in store for name in SALE_KEYS)
+    return Tables.from_parts(tables, Tables(spark, crowded)) if has_crowds else tables
+
+
+def snapshot_months(spark: SparkSession, output: str, snapshot_date: date) -> DataFrame:
+    """The rows and the first and last time in each month's folders of a snapshot; rows without a time come under null.
+
+    Reports skip folders by their month alone, so the times prove that no row lies in the wrong one.
+    """
+    store = _finished(spark, output, snapshot_date)
+    placed = [
+        store.read(copy).select(F.lit(name), month, TIME_COLUMNS[name]).toDF("table_name", "month_start", "time")
+        for name, month in MONTH_COLUMNS.items()
+        for copy in (_copy(name), _crowded(name))
+        if copy in store
+    ]
+    if not placed:
+        raise FileNotFoundError(f"the snapshot of {snapshot_date} holds no table that is divided by month")
+    months = stacked(placed).groupBy("table_name", "month_start")
+    return months.agg(F.count("*").alias("n_rows"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
 
 
 def describe_tables(tables: Tables, names: Sequence[str] = REPORT_TABLES) -> DataFrame:
@@ -55,11 +119,53 @@ def describe_tables(tables: Tables, names: Sequence[str] = REPORT_TABLES) -> Dat
     return stacked(map(describe, names))
 
 
-def _snapshot(spark: SparkSession, output: str, snapshot_date: date) -> Store:
+def _copy(name: str, buckets: int = 0) -> Dataset:
+    by_sale = Buckets(SALE_KEYS[name], buckets) if buckets and name in SALE_KEYS else None
+    return Dataset(name, partition_by=MONTH_COLUMNS.get(name), buckets=by_sale)
+
+
+def _crowded(name: str) -> Dataset:
+    return Dataset(f"{name}_crowded", partition_by=MONTH_COLUMNS[name])
+
+
+def _with_month(tables: Tables, name: str) -> DataFrame:
+    rows = tables[name]
+    return rows.withColumn(MONTH_COLUMNS[name], month_start(TIME_COLUMNS[name])) if name in MONTH_COLUMNS else rows
+
+
+def _crowded_ids(tables: Tables, names: Sequence[str], crowded_rows: int) -> DataFrame:
+    ids = stacked(tables[name].select(F.col(SALE_KEYS[name]).alias("sales_id")) for name in names)
+    return materialize(ids.groupBy("sales_id").count().where(F.col("count") > crowded_rows).drop("count"))
+
+
+def _shelf(spark: SparkSession, output: str, snapshot_date: date) -> Store:
     return Archive(spark, output, "snapshot_date")[snapshot_date]
 
 
+def _finished(spark: SparkSession, output: str, snapshot_date: date) -> Store:
+    store = _shelf(spark, output, snapshot_date)
+    if not store.revision:
+        raise FileNotFoundError(f"{output} holds no complete snapshot of {snapshot_date}")
+    return store
+
+
 def source_table_extract_query(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the eight report tables into a snapshot, and describe the copies."""
     source = Tables.from_folder(spark, folder)
     return describe_tables(extract_snapshot(source, scratch_folder(spark, "snapshots"), ALL_WEEKS.end))
+
+
+def snapshot_months_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the five tables of events into a snapshot, and list what each month's folders hold."""
+    output = scratch_folder(spark, "snapshots")
+    extract_snapshot(Tables.from_folder(spark, folder), output, ALL_WEEKS.end, list(MONTH_COLUMNS))
+    return snapshot_months(spark, output, ALL_WEEKS.end)
+
+
+def snapshot_report_bundle_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Take a bucketed snapshot, publish the report week from it, and return the control totals."""
+    by_size = Location(spark, f"{folder}/shop_sales.parquet").size() // _SALES_BYTES_PER_BUCKET
+    buckets = min(max(by_size, spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+    source, output = Tables.from_folder(spark, folder), scratch_folder(spark, "snapshot-reports")
+    snapshot = extract_snapshot(source, f"{output}/snapshots", ALL_WEEKS.end, buckets=buckets)
+    return control_totals(publish_reports(snapshot, f"{output}/reports", REPORT_WEEK, REPORT_WEEK.end), REPORT_WEEK.end)
