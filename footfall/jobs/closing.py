@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.dates import before
 from footfall.jobs.member_changes import merge_member_changes, preload_members
 from footfall.jobs.publishing import REPORTS, control_totals, publish_reports
 from footfall.jobs.tills import merge_till_lines, preload_sales
@@ -17,6 +17,7 @@ from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sinks.archive import Archive
 from footfall.sinks.scratch import scratch_folder
 from footfall.sinks.store import Dataset, Store
+from footfall.sources.progress import FeedProgress
 from footfall.sources.schemas import REPORT_TABLES
 from footfall.sources.tables import Tables
 
@@ -31,21 +32,35 @@ def close_week(tables: Tables, output: str, run_date: date, rules: Rules = DEFAU
     Once a later close has begun, the tables no longer show this week as it was. Its published reports are then
     returned as they are, and if there are none, the close is refused.
     """
-    tables.check([*REPORT_TABLES, "till_lines", "member_changes"])
-    sales_store, member_store = (Store(tables.spark, f"{output}/{name}") for name in ("sales", "members"))
-    if (latest := sales_store.notes.get("merged_until", "")) > run_date.isoformat():
+    tables.check(REPORT_TABLES)
+    if (latest := Store(tables.spark, f"{output}/sales").notes.get("merged_until", "")) > run_date.isoformat():
         shelf = Archive(tables.spark, f"{output}/reports")[run_date]
         if not shelf.revision:
             raise ValueError(f"cannot close {run_date}: the stored tables have moved on to {latest}")
         return {name: shelf.read(Dataset(name)) for name in REPORTS}
+    merged = merge_feeds(tables, output, run_date)
+    return publish_reports(merged, f"{output}/reports", Period.ending(run_date), run_date, rules)
+
 
+def merge_feeds(tables: Tables, folder: str, until: date | None = None) -> Tables:
+    """The tables with the till lines and member changes before ``until``, or all, merged into the sales and members.
+
+    The merged tables are the stores ``sales`` and ``members`` in ``folder``. Each notes which of its feed's files it
+    has taken in, so a later call opens only the others, and still finds a row that arrives weeks after its time.
+    """
+    tables.check(["shop_sales", "members", "till_lines", "member_changes"])
+    sales_store, member_store = (Store(tables.spark, f"{folder}/{name}") for name in ("sales", "members"))
     preload_sales(tables["shop_sales"], sales_store)
     preload_members(tables["members"], member_store)
-    lines = tables["till_lines"].where(before("received_datetime", run_date))
-    sales = merge_till_lines(lines, sales_store, merged_until=run_date.isoformat())
-    members = merge_member_changes(tables["member_changes"].where(before("changed_datetime", run_date)), member_store)
-    merged = tables.replacing(shop_sales=sales, members=members)
-    return publish_reports(merged, f"{output}/reports", Period.ending(run_date), run_date, rules)
+
+    def merged(feed: str, store: Store, merge: Callable[..., DataFrame]) -> DataFrame:
+        rows, progress = FeedProgress(**store.notes.get("feed", {})).next_rows(tables, feed, until)
+        return merge(rows, store, feed=vars(progress), merged_until=(until or date.max).isoformat())
+
+    return tables.replacing(
+        shop_sales=merged("till_lines", sales_store, merge_till_lines),
+        members=merged("member_changes", member_store, merge_member_changes),
+    )
 
 
 def weekly_close_query(spark: SparkSession, folder: str) -> DataFrame:

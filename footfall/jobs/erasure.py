@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import total
 from footfall.functions.predicates import is_deletion
-from footfall.operators.frames import column_named, one_row, stacked
+from footfall.operators.frames import column_named, distinct_values, one_row, stacked
 from footfall.operators.members import last_changes
 from footfall.session import side_by_side
 from footfall.sinks.archive import Shelf
@@ -15,6 +17,8 @@ from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset
 from footfall.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Tables that are about the members themselves lose whole rows.
 ROWS_TO_DROP = ("members", "member_changes")
 # The others lose only what could identify a member.
@@ -27,17 +31,45 @@ def erase_members(tables: Tables, shelf: Shelf) -> DataFrame:
 
     The copies keep all columns and repeated rows, and become visible together, after they have been read back and
     found free of erased ids. The sources are not touched. Returns the counts that describe each copy.
+
+    Copies that earlier runs left in the same folder may still name members who have been deleted since. They are not
+    removed, but logged and listed by ``copies_to_expire``; the erasure is complete only once they are gone.
     """
     tables.check(TABLES)
     deleted = last_changes(tables["member_changes"]).where(is_deletion()).select("member_id")
-    with staged(deleted) as erased, shelf.revise() as revision:
+    with staged(deleted) as erased, shelf.revise(to_expire=_revisions_naming(erased, shelf)) as revision:
         side_by_side(tables.spark, lambda name: revision.replace(Dataset(name), _cleaned(tables, name, erased)), TABLES)
         named = stacked(revision.read(Dataset(name)).select("member_id") for name in TABLES).distinct()
         if n_left := erased.join(named, "member_id", "left_semi").count():
             raise RuntimeError(f"{n_left} erased members are still in the copies, which were therefore not published")
+    if older := copies_to_expire(shelf):
+        log.warning("Expire these older copies, in which erased members may still be read: %s", ", ".join(older))
     return _described(tables, shelf)
 
 
+def copies_to_expire(shelf: Shelf) -> list[str]:
+    """The folders of earlier runs that may name a member whom the latest run has erased, and that still exist."""
+    folders = (shelf.root / name for name in shelf.notes.get("to_expire", []))
+    return [folder.path for folder in folders if folder.exists()]
+
+
+def _revisions_naming(erased: DataFrame, shelf: Shelf) -> list[str]:
+    """The revisions that hold an erased id, and those of stopped runs, whose files cannot all be read."""
+    unfinished, copies = [], []
+    for revision in shelf.root.names("revision="):
+        folders = [folder.path for name in TABLES if (folder := shelf.root / revision / f"dataset={name}").exists()]
+        if shelf.manifest(int(revision.removeprefix("revision="))).exists():
+            copies += folders
+        elif folders:
+            unfinished.append(revision)
+    if not copies:
+        return unfinished
+    ids = shelf.spark.read.schema("member_id long").option("recursiveFileLookup", True).parquet(*copies)
+    held_in = F.regexp_extract("_metadata.file_path", ".*/(revision=[0-9]+)/", 1).alias("revision")
+    naming = ids.select("member_id", held_in).distinct().join(erased, "member_id", "left_semi")
+    return sorted([*unfinished, *distinct_values(naming, "revision")])
+
+
 def _cleaned(tables: Tables, name: str, erased: DataFrame) -> DataFrame:
     table, stays = tables[name], F.col("_erased").isNull()
     flagged = table.join(erased.withColumn("_erased", F.lit(True)), "member_id", "left")

@@ -44,7 +44,7 @@ def preload_members(members: DataFrame, store: Store, ids_per_range: int = IDS_P
             revision.replace(MEMBERS, ranges.placed(rows))
 
 
-def merge_member_changes(changes: DataFrame, store: Store) -> DataFrame:
+def merge_member_changes(changes: DataFrame, store: Store, **notes: object) -> DataFrame:
     """Let each member's last change insert, update or delete them, and return the merged table.
 
     A preloaded member keeps their sign-up time; any other is taken to have joined with their earliest change.
@@ -75,7 +75,7 @@ def merge_member_changes(changes: DataFrame, store: Store) -> DataFrame:
     )
     created = F.when(F.col("preloaded"), F.col("on_file_since")).otherwise(F.col("first_seen"))
     rows = merged.select("member_id", "latest.*", "preloaded", created.alias("created_datetime"))
-    with store.revise() as revision:
+    with store.revise(**notes) as revision:
         revision.upsert(MEMBERS, ranges.placed(rows))
     return store.read(MEMBERS).where(~F.col("deleted")).drop("changed_datetime", "deleted", "preloaded", ID_RANGE)
 

@@ -82,7 +82,7 @@ def preload_sales(sales: DataFrame, store: Store, ids_per_range: int = IDS_PER_R
             revision.replace(SALES, ranges.placed(once_each(sales, *SALE_COLUMNS[1:])).withColumns(unamended))
 
 
-def merge_till_lines(lines: DataFrame, store: Store, **notes: str) -> DataFrame:
+def merge_till_lines(lines: DataFrame, store: Store, **notes: object) -> DataFrame:
     """Let the latest valid line for each sale set it in the preloaded table, and quarantine the invalid lines.
 
     Only the ranges of ids that the lines name are read, and only the sales that they change are written. Returns

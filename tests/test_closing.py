@@ -4,14 +4,18 @@ from datetime import date, timedelta
 
 import pytest
 
+from footfall import Tables
 from footfall.jobs import erasure
-from footfall.jobs.closing import close_week, weekly_close_query
+from footfall.jobs.closing import close_week, merge_feeds, weekly_close_query
 from footfall.jobs.publishing import control_totals
 from footfall.plain_sql import plain_sql
 from footfall.sinks.archive import Archive, Shelf
-from footfall.sinks.store import Dataset
+from footfall.sinks.store import Dataset, Store
+from footfall.sources.progress import FeedProgress
 from tests.support.compare import assert_same_rows, duck, rows_of
 from tests.support.failures import stopped_at_commit
+from tests.support.plans import measured
+from tests.support.tables import deliver, write_tables
 
 FIRST, SECOND = date(2016, 3, 12), date(2016, 3, 19)
 
@@ -46,6 +50,26 @@ def test_a_stopped_close_publishes_nothing_and_resumes(spark, awkward, awkward_f
     assert_same_rows(control_totals(close_week(awkward, output, SECOND), SECOND), totals_by_sql(awkward_folder, SECOND))
 
 
+def test_a_close_skips_merged_files_and_rows_but_finds_an_old_line_in_a_new_file(spark, tmp_path):
+    def line(number, received):
+        return number, received, f"{number},10,1,2016-03-06 10:00:00,5,5"
+
+    source, output = write_tables(tmp_path, {"till_lines": [line(1, "2016-03-06")]}), str(tmp_path / "closes")
+    deliver(source, "till_lines", [line(2, "2016-03-11"), line(3, "2016-03-12"), line(4, "2016-03-19")])
+    deliver(source, "member_changes", [(1, 8, "I", "08", 0, None, "2016-03-07")])
+    merge_feeds(Tables.from_folder(spark, source), output, FIRST)
+
+    deliver(source, "till_lines", [line(5, "2016-03-05")])
+    tables = Tables.from_folder(spark, source)
+    for feed, store, n_read, ids in [("till_lines", "sales", 4, [3, 5]), ("member_changes", "members", 0, [])]:
+        rows, _ = FeedProgress(**Store(spark, f"{output}/{store}").notes["feed"]).next_rows(tables, feed, SECOND)
+        assert measured(rows, "FileScan", "numOutputRows") == [n_read]
+        assert sorted(row[0] for row in rows_of(rows)) == ids
+    merged = merge_feeds(tables, output, SECOND)
+    assert sorted(row[0] for row in rows_of(merged["shop_sales"])) == [1, 2, 3, 5]
+    assert merged["members"].count() == 1
+
+
 @pytest.fixture
 def with_deletions(make_tables):
     """Member 1 is deleted; member 2 was deleted too, but has come back."""
@@ -69,3 +93,16 @@ def test_copies_that_still_name_an_erased_member_are_not_published(spark, with_d
     with pytest.raises(RuntimeError, match="still in the copies"):
         erasure.erase_members(with_deletions, Shelf(spark, str(tmp_path)))
     assert [path.name for path in tmp_path.iterdir()] == ["_files"] and not Shelf(spark, str(tmp_path)).revision
+
+
+def test_older_copies_that_name_an_erased_member_are_reported(spark, example, with_deletions, tmp_path, caplog):
+    shelf = Shelf(spark, str(tmp_path))
+    erasure.erase_members(example, shelf)
+    assert erasure.copies_to_expire(shelf) == []
+    with stopped_at_commit():
+        erasure.erase_members(example, shelf)
+    for _ in range(2):
+        erasure.erase_members(with_deletions, shelf)
+    older = [f"{tmp_path}/_files/revision={number}" for number in (1, 2)]
+    assert erasure.copies_to_expire(Shelf(spark, str(tmp_path))) == older
+    assert caplog.messages[-1].endswith(", ".join(older))
