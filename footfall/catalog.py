@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 from footfall.jobs import (
     backfills,
+    buyer_register,
     closing,
     erasure,
     extract,
     member_changes,
     publishing,
+    restatement,
     sales_fact,
     shop_totals,
     tills,
@@ -20,6 +22,7 @@ from footfall.plans import (
     abuse,
     affinity,
     audits,
+    clearing,
     coupons,
     estimates,
     freezes,
@@ -41,7 +44,10 @@ JOBS: list[Callable] = [
     publishing.publish_weekly_reports,
     publishing.publish_monthly_reports,
     publishing.file_mall_report,
+    restatement.restate_reports,
+    restatement.restate_after_feeds,
     closing.close_week,
+    buyer_register.update_buyer_register,
     extract.extract_snapshot,
     erasure.erase_members,
     backfills.backfill_sales_reports,
@@ -75,8 +81,11 @@ PLANS: list[Callable] = [
     signups.parse_signup_times,
     mall_report.sales_report,
     mall_report.duplicate_grant_audit,
+    mall_report.grants_with_sales,
     tenant_report.tenant_report,
     tenant_report.tenant_directory,
+    tenant_report.tenant_locale_order,
+    tenant_report.corrected_history,
     tenants.top_tenants,
     tenants.same_shop_growth,
     tenants.idle_tenant_spells,
@@ -91,6 +100,8 @@ PLANS: list[Callable] = [
     points.member_points_ledger,
     points.points_ageing,
     points.points_reconciliation,
+    clearing.points_clearing,
+    clearing.mall_settlement,
     spending.sales_rollup,
     spending.ticket_percentiles,
     spending.spend_concentration,
@@ -101,6 +112,7 @@ PLANS: list[Callable] = [
     membership.signup_cohort_retention,
     membership.signup_conversion,
     membership.member_rfm,
+    freezes.unfrozen_sales,
     freezes.frozen_member_sales,
     freezes.freeze_restatement,
     rollforward.lifetime_rollforward,
@@ -140,7 +152,6 @@ DEFAULT_DAYS: dict[Callable, int] = {
 
 # What to log about the data after a command. A finding never fails the run.
 CHECKS: dict[Callable, Callable] = {
-    publishing.file_mall_report: mall_report.warn_of_duplicate_grants,
     mall_report.sales_report: mall_report.warn_of_duplicate_grants,
     mall_report.duplicate_grant_audit: mall_report.warn_of_duplicate_grants,
     signups.parse_signup_times: signups.report_parse_failures,

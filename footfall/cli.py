@@ -85,7 +85,10 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
         command.add_argument("--cutoffs", nargs="+", metavar="DATE", required=True, help="ends of all loads so far")
     if "model" in takes:
         command.add_argument("--model", metavar="FOLDER", required=True, help="output of the run that trained it")
+    if "register" in takes:
+        command.add_argument("--register", metavar="FOLDER", help="buyer register to keep up and to count from")
     if "rules" in takes:
+        command.add_argument("--locale", help="order mall names as this locale does, for example zh for pinyin")
         command.add_argument("--non-shops", nargs="*", type=int, metavar="ID", help=f"(default: {NON_SHOPS})")
         command.add_argument(
             "--correction",
@@ -121,7 +124,7 @@ def _checked_values(options: Namespace) -> dict[str, object]:
         "run_date": run_date,
         "snapshot_date": run_date,
         "cutoffs": [as_date(cutoff) for cutoff in given.get("cutoffs", [])],
-        "rules": Rules(given.get("non_shops", NON_SHOPS), [*CORRECTIONS, *corrections]),
+        "rules": Rules(given.get("non_shops", NON_SHOPS), [*CORRECTIONS, *corrections], locale=given.get("locale")),
         "file_format": FORMATS[given.get("format", "parquet")],
     }
 
@@ -134,6 +137,7 @@ def _run(spark: SparkSession, options: Namespace, values: dict[str, object]) ->
         "changes": lambda: tables["member_changes"],
         "feeds": lambda: Feeds(spark, options.source, options.files_per_batch, options.poll_every),
         "store": lambda: Store(spark, options.output),
+        "register": lambda: Store(spark, options.register) if options.register else None,
         "model": lambda: load_model(Store(spark, options.model)),
         "archive": lambda: Archive(spark, options.output),
         "shelf": lambda: Shelf(spark, options.output),
@@ -150,7 +154,7 @@ def _run(spark: SparkSession, options: Namespace, values: dict[str, object]) ->
         shelf, dataset = Shelf(spark, options.output), Dataset(options.command, file_format=values["file_format"])
         with shelf.revise() as revision:
             revision.replace(dataset, result)
-        log.info("Stored %s; %s names its files", options.command, shelf.pointer(dataset.name).path)
+        log.info("Stored %s; %s leads to its files", options.command, shelf.pointer(dataset.name).path)
     if options.function in CHECKS:
         call(CHECKS[options.function])
 

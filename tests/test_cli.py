@@ -24,13 +24,16 @@ def run(*words) -> int:
 
 def test_reports_are_published_from_a_snapshot(spark, example_folder, tmp_path):
     snapshots, reports = tmp_path / "snapshots", tmp_path / "reports"
-    assert run("extract_snapshot", "--source", example_folder, "--output", snapshots, "--run-date", "2016-3-5") == 0
+    extract = ["--source", example_folder, "--output", snapshots, "--run-date", "2016-3-5", "--buckets", 2]
+    assert run("extract_snapshot", *extract) == 0
     period = ["--end", "2016-2-10", "--days", 2, "--run-date", "2016-03-06", "--non-shops", 10, 12]
+    period += ["--register", tmp_path / "buyers", "--locale", "zh"]
     assert run("publish_weekly_reports", "--snapshot", snapshots, "2016-03-05", "--output", reports, *period) == 0
     published = Archive(spark, str(reports))[date(2016, 3, 6)]
     assert published.notes == {"period": "[2016-02-08, 2016-02-10)"}
     spend = published.read(Dataset("sales_report")).select("mall_name", "total_purchase")
     assert rows_of(spend) == [("Alpha", 999), ("Beta", 0)]
+    assert Store(spark, str(tmp_path / "buyers")).notes["sold_before"] == "2016-02-10"
 
 
 def test_a_plan_takes_its_own_options_and_is_stored_under_its_name(spark, example_folder, tmp_path):
