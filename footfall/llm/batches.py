@@ -26,11 +26,15 @@ _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
+def slices_of(sizes: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut items of these ``sizes`` into runs that hold about ``size`` together, or one larger item."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1).tolist(), len(sizes)]
+    return (slice(first, last) for first, last in zip(cuts, cuts[1:]) if last > first)
+
+
 def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut ``texts`` into runs of whole rows that hold about ``size`` bytes, or one longer row."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
-    return (slice(first, last) for first, last in zip(cuts, cuts[1:]) if last > first)
+    return slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -1,24 +1,37 @@
-"""SentencePiece BPE as a best path through a lattice of pieces, for one chunk of a text at a time.
+"""SentencePiece BPE as a best path through a lattice of pieces, for many texts or chunks at a time.
 
 A sequence of pieces is what BPE makes of their text exactly if each two neighbours, encoded on their own, come out
 as those two again. So let a step from one piece to the next score -1 if they fit like that, and minus infinity if
-not: the best path is then the model's own encoding, and paths can be combined in the max-plus algebra.
+not: the best path is then the model's own encoding, and paths can be combined in the max-plus algebra. The
+SentencePiece library is only ever asked whether two pieces fit.
+
+A place that no piece spans is a *seam*. All paths meet there, so the stretches between seams are searched side by
+side, one character of each per step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from footfall.llm.batches import list_array, offsets_of, slices_of
+
 SPACE_MARK = "▁"
 
 # A serialised model that only sets normalizer_spec.add_dummy_prefix to false. Appended to another, it overrides it.
 _WITHOUT_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
-# A piece as the range of characters that it covers. The state at a boundary is the piece that ends at or spans it.
-Span = tuple[int, int]
+# A lone surrogate is in no text and no piece, so it can part texts that are searched together.
+_BREAK = "\ud800"
+_CHARS_AT_ONCE = 2**15
+
+# The first code points that take two, three and four bytes in UTF-8.
+_UTF8_STEPS = [0x80, 0x800, 0x10000]
 
 
 class Chunk(NamedTuple):
@@ -32,98 +45,181 @@ class Chunk(NamedTuple):
     last: int
 
 
+class _State(NamedTuple):
+    """The state at a boundary is the piece that ends at it or spans it."""
+
+    piece: int
+    end: int
+
+
+class _Paths(NamedTuple):
+    """For texts in a row, which begin at ``firsts``: by which piece the best path arrives at each place."""
+
+    codes: np.ndarray
+    firsts: np.ndarray
+    arrivals: np.ndarray
+    seams: np.ndarray
+
+
 class PieceLattice:
     """The pieces of a BPE model with byte fallback that only marks spaces and adds one in front of a text."""
 
     def __init__(self, model: bytes):
-        self.processor = SentencePieceProcessor(model_proto=model)
-        self._fragments = SentencePieceProcessor(model_proto=model + _WITHOUT_DUMMY_PREFIX)
-        self._ids = {
-            self.processor.id_to_piece(number): number
-            for number in range(len(self.processor))
-            if not (self.processor.is_byte(number) or self.processor.is_control(number))
-        }
+        self._library = library = SentencePieceProcessor(model_proto=model + _WITHOUT_DUMMY_PREFIX)
+        special = (library.is_byte, library.is_control, library.is_unknown)
+        ordinary = (number for number in range(len(library)) if not any(test(number) for test in special))
+        self._ids = {library.id_to_piece(number): number for number in ordinary}
+        self._spellings = {number: piece for piece, number in self._ids.items()}
+        if not set("".join(self._ids)) <= self._ids.keys():
+            raise ValueError("every character of a piece must be a piece itself")
         self._inner_pairs = {piece[at : at + 2] for piece in self._ids for at in range(len(piece) - 1)}
+        self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self.longest = max(map(len, self._ids))
 
-    def encode(self, fragment: str) -> list[int]:
-        """The ids of a stretch of normalised text on its own."""
-        return self._fragments.encode(fragment)
+        # A character without a piece is ``_unknown`` until it is spelled in bytes, and so is what precedes a text.
+        self._unknown, self._none = library.unk_id(), len(library)
+        self._lengths = np.array([len(self._spellings.get(number, "?")) for number in range(self._none + 1)])
+        # The nodes of the trie are the pieces under their own ids, followed by their other prefixes.
+        prefixes = {piece[:end] for piece in self._ids for end in range(len(piece))}
+        nodes = self._ids | dict(zip(sorted(prefixes - self._ids.keys()), count(self._none + 1)))
+        children = {(nodes[prefix[:-1]], ord(prefix[-1])): node for prefix, node in nodes.items() if prefix}
+        self._root, self._child = nodes[""], _Remembered(lambda *step: children.get(step, self._none))
+        self._is_inner = np.isin(np.arange(max(nodes.values()) + 1), [nodes[prefix] for prefix in prefixes])
+        self._fit = _Remembered(self._pieces_fit)
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of normalised texts that are each a single chunk."""
+        return self._traced(texts, [self._unknown] * len(texts))
 
     def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
         """The best score from each state at the chunk's start to each state at its end, up to a common constant.
 
-        Where no piece of the vocabulary can span two characters, all paths meet. What lies between the first and
-        the last such *seam* adds the same to every path, so only the stretches outside them need to be searched.
+        What lies between the first and the last seam adds the same to every path, so it is left out here.
         """
-        entries, exits = self._states(chunk.text, chunk.first), self._states(chunk.text, chunk.last)
-        if seams := self._seams(chunk):
-            into = [self._score(self._path(chunk.text, entry, seams[0])) for entry in entries]
-            onward = self._paths(chunk.text, (seams[1], seams[1]), chunk.last)
-            return np.add.outer(into, [onward.get(state, (-np.inf,))[0] for state in exits])
-        searches = (self._paths(chunk.text, entry, chunk.last) for entry in entries)
-        return np.array([[reached.get(state, (-np.inf,))[0] for state in exits] for reached in searches])
-
-    def backtrace(self, chunk: Chunk, entry_state: int, exit_state: int) -> list[int]:
-        """The ids of the chunk's own pieces on the best path between the states with these numbers."""
-        text = chunk.text
-        entry, leaving = self._states(text, chunk.first)[entry_state], self._states(text, chunk.last)[exit_state]
-
-        def ids_along(path: list[Span]) -> list[int]:
-            return [number for start, end in path for number in self.encode(text[start:end])]
-
-        if not (seams := self._seams(chunk)):
-            return ids_along(self._path(text, entry, chunk.last, leaving))
-        head, tail = self._path(text, entry, seams[0]), self._path(text, (seams[1], seams[1]), chunk.last, leaving)
-        return ids_along(head) + self.encode(text[seams[0] : seams[1]]) + ids_along(tail)
-
-    def _states(self, text: str, boundary: int) -> list[Span]:
-        starts = range(max(boundary - self.longest, 0), boundary)
-        return [span for start in starts for span in self._pieces_at(text, start) if span[1] >= boundary] or [(0, 0)]
-
-    def _seams(self, chunk: Chunk) -> tuple[int, int] | None:
-        def is_seam(at: int) -> bool:
-            return at == 0 or chunk.text[at - 1 : at + 1] not in self._inner_pairs
-
-        places = range(chunk.first, chunk.last)
-        first = next(filter(is_seam, places), None)
-        return None if first is None else (first, next(filter(is_seam, reversed(places))))
-
-    def _pieces_at(self, text: str, start: int) -> list[Span]:
-        """Any single character is a piece, if need be by its bytes."""
-        ends = range(start + 1, min(start + self.longest, len(text)) + 1)
-        return [(start, end) for end in ends if end == start + 1 or text[start:end] in self._ids]
-
-    def _paths(self, text: str, entry: Span, stop: int) -> dict[Span, tuple[float, Span | None]]:
-        """The best score and predecessor of each piece that starts before ``stop`` and can follow on ``entry``."""
-        best, ending_at, fitting = {entry: (0.0, None)}, {entry[1]: [entry]}, {}
-        for start in range(entry[1], stop):
-            for before in ending_at.pop(start, ()):
-                for span in self._pieces_at(text, start):
-                    pair = text[before[0] : start], text[start : span[1]]
-                    if pair not in fitting:
-                        fitting[pair] = self._fit(*pair)
-                    if fitting[pair] and best[before][0] - 1 > best.get(span, (-np.inf,))[0]:
-                        best[span] = best[before][0] - 1, before
-                        ending_at.setdefault(span[1], []).append(span)
-        return best
-
-    def _path(self, text: str, entry: Span, stop: int, final: Span | None = None) -> list[Span] | None:
-        """The pieces after ``entry`` up to ``final``, or else up to one that ends at ``stop``; None if none does."""
-        best, path = self._paths(text, entry, stop), []
-        span = final or max((span for span in best if span[1] == stop), key=lambda span: best[span][0], default=None)
-        while span and span != entry:
-            path.append(span)
-            span = best[span][1]
-        return path[::-1] if span else None
-
-    def _fit(self, left: str, right: str) -> bool:
-        apart = [[self._ids[piece]] if len(piece) > 1 else self.encode(piece) for piece in (left, right)]
-        return self.encode(left + right) == apart[0] + apart[1]
-
-    @staticmethod
-    def _score(path: list[Span] | None) -> float:
-        return -np.inf if path is None else -float(len(path))
+        text, places = chunk.text, range(max(chunk.first, 1), chunk.last)
+        entries, exits = self._states(text, chunk.first), self._states(text, chunk.last)
+
+        def first_seam(among: Iterator[int]) -> int | None:
+            return next((at for at in among if chunk.text[at - 1 : at + 1] not in self._inner_pairs), None)
+
+        if seam := first_seam(iter(places)):
+            text = text[:seam] + _BREAK + text[first_seam(reversed(places)) :]
+        shift, scores = len(text) - len(chunk.text), []
+        for paths in self._searches([text[entry.end :] for entry in entries], [entry.piece for entry in entries]):
+            for first, entry in zip(paths.firsts[:-1], entries[len(scores) :]):
+                origin = first + shift - entry.end
+                scores.append([self._score(paths, first, origin + end, piece) for piece, end in exits])
+        return np.array(scores)
+
+    def backtrace(self, chunks: Sequence[Chunk], entries: Sequence[int], exits: Sequence[int]) -> pa.ListArray:
+        """The ids of each chunk's own pieces, on the best path between its two states with these numbers."""
+        starts = [self._states(chunk.text, chunk.first)[number] for chunk, number in zip(chunks, entries)]
+        ends = [self._states(chunk.text, chunk.last)[number].end for chunk, number in zip(chunks, exits)]
+        texts = [chunk.text[start.end : end] for chunk, start, end in zip(chunks, starts, ends)]
+        return self._traced(texts, [start.piece for start in starts])
+
+    def _states(self, text: str, boundary: int) -> list[_State]:
+        spans = (
+            (text[start:end], end)
+            for start in range(max(boundary - self.longest, 0), boundary)
+            for end in range(boundary, min(start + self.longest, len(text)) + 1)
+        )
+        states = [_State(self._ids[piece], end) for piece, end in spans if piece in self._ids]
+        return states or [_State(self._unknown, boundary)]
+
+    def _searches(self, texts: Sequence[str], after: Sequence[int]) -> Iterator[_Paths]:
+        """The forward pass over each text, given the piece that it comes ``after``."""
+        for some in slices_of(np.array([len(text) + 1 for text in texts]), _CHARS_AT_ONCE):
+            joined = _BREAK.join([*texts[some], ""]).encode("utf-32-le", "surrogatepass")
+            codes = np.frombuffer(joined, "<u4").astype(np.int64)
+            yield self._search(codes, offsets_of(np.array([len(text) + 1 for text in texts[some]])), after[some])
+
+    def _search(self, codes: np.ndarray, firsts: np.ndarray, after: Sequence[int]) -> _Paths:
+        starts, pieces, reach = self._edges(codes)
+        places = np.arange(len(codes) + 1)
+        seams = np.concatenate([[0], np.maximum.accumulate(reach)]) == places
+        depths = places - np.maximum.accumulate(places * seams)
+        depths = depths.astype(np.min_scalar_type(depths.max())).take(starts)
+        order = np.argsort(depths, kind="stable")
+        starts, pieces = starts.take(order), pieces.take(order)
+
+        # Only the encoding of a prefix has a finite score, so of the edges into a place at most one fits.
+        arrivals, before = np.full(len(places), self._none), np.full(len(places), self._unknown)
+        before[firsts[:-1]] = after
+        for first, last in pairwise(offsets_of(np.bincount(depths)).tolist()):
+            fitting = first + np.flatnonzero(self._fit(before.take(starts[first:last]), pieces[first:last]))
+            chosen = pieces.take(fitting)
+            arrivals[starts.take(fitting) + self._lengths.take(chosen)] = chosen
+            before = arrivals
+        arrivals[firsts[:-1]] = after
+        return _Paths(codes, firsts, arrivals, seams)
+
+    def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and the id of every piece in the text, and where the longest one from each place ends."""
+        at, nodes = np.arange(len(codes)), self._child(np.full(len(codes), self._root), codes)
+        starts, pieces, reach = [at], [np.where(nodes < self._none, nodes, self._unknown)], at + 1
+        while len(going := np.flatnonzero(self._is_inner.take(nodes))):
+            at = at.take(going)
+            nodes = self._child(nodes.take(going), codes.take(at + len(starts)))
+            found = np.flatnonzero(nodes < self._none)
+            starts.append(at.take(found))
+            pieces.append(nodes.take(found))
+            reach[starts[-1]] = starts[-1] + len(starts)
+        return np.concatenate(starts), np.concatenate(pieces), reach
+
+    def _score(self, paths: _Paths, first: int, at: int, piece: int) -> float:
+        """The score of the path from ``first`` that arrives at ``at`` by ``piece``."""
+        score = 0.0 if at >= first and paths.arrivals[at] == piece else -np.inf
+        while at > first and score > -np.inf:
+            score -= 1 if paths.arrivals[at] != self._none else np.inf
+            at -= self._lengths[paths.arrivals[at]]
+        return score
+
+    def _traced(self, texts: Sequence[str], after: Sequence[int]) -> pa.ListArray:
+        return pa.concat_arrays([self._ids_along(paths) for paths in self._searches(texts, after)])
+
+    def _ids_along(self, paths: _Paths) -> pa.ListArray:
+        """Walk back from all seams at once."""
+        on_path = paths.seams.copy()
+        on_path[paths.firsts] = False
+        at = np.flatnonzero(on_path)
+        while len(at):
+            at = at - self._lengths.take(paths.arrivals.take(at))
+            at = at[~paths.seams.take(at)]
+            on_path[at] = True
+        ends = np.flatnonzero(on_path)
+        pieces = paths.arrivals.take(ends)
+        if (pieces == self._none).any():
+            raise ValueError("no path spells the text, so this is not a plain BPE model")
+
+        unknown, n_ids = paths.codes[ends[pieces == self._unknown] - 1], np.ones(len(pieces), np.int64)
+        n_ids[pieces == self._unknown] += np.searchsorted(_UTF8_STEPS, unknown, side="right")
+        ids, spelled = np.repeat(pieces, n_ids), unknown.astype("<u4").tobytes().decode("utf-32-le").encode()
+        ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        return list_array(offsets_of(n_ids)[np.searchsorted(ends, paths.firsts)], ids.astype(np.int32))
+
+    def _pieces_fit(self, left: int, right: int) -> bool:
+        known = [piece for piece in (left, right) if piece != self._unknown]
+        return left != self._none and self._library.encode("".join(map(self._spellings.get, known))) == known
+
+
+class _Remembered:
+    """A function from two numbers to one, all below 2**21, applied to arrays through a cache of fixed size."""
+
+    _BITS, _MIXER = 21, np.int64(0x2545F4914F6CDD1D)
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self._function, self._entries = function, np.full(2**22, -1)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left << self._BITS | right
+        slots = (keys * self._MIXER >> 42) + len(self._entries) // 2
+        entries = self._entries.take(slots)
+        if len(missed := np.flatnonzero(entries >> self._BITS != keys)):
+            new, which = np.unique(keys[missed], return_inverse=True)
+            values = np.array([self._function(*divmod(key, 2**self._BITS)) for key in new.tolist()])
+            self._entries[slots[missed]] = entries[missed] = (new << self._BITS | values)[which]
+        return entries & (2**self._BITS - 1)
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:

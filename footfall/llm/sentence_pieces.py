@@ -8,7 +8,6 @@ state at every boundary, and given those two, each chunk traces its own pieces b
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from footfall.llm.batches import list_array, offsets_of, small_batches
+from footfall.llm.batches import small_batches
 from footfall.llm.corpus import read_documents, tokenizer_file
 from footfall.llm.expressions import bind, constant_array
 from footfall.llm.per_worker import per_worker
@@ -34,10 +33,10 @@ def encode_documents(docs: DataFrame, model_path: str, chunk_chars: int = 16_384
     """For each row its ``doc_id``, ``text_hash`` (``xxhash64`` of the text) and ``ids``, the same as SentencePiece's.
 
     The model must be BPE with byte fallback and leave the text as it is, apart from marking spaces. A text shorter
-    than ``chunk_chars`` has no boundary to resolve, and is encoded where it is read, without a shuffle.
+    than ``chunk_chars`` is one chunk between known states, so its lattice is searched where it is read.
 
     A null or empty text has no ids. Repeated rows each get their row, a null ``doc_id`` stays null, and other
-    columns are ignored. There are no ties, since only one path has a finite score.
+    columns are ignored. An empty table stays empty. There are no ties, since only one path has a finite score.
     """
     model = _load(model_path)
     lattice, context = per_worker(docs.sparkSession, PieceLattice, model), PieceLattice(model).longest
@@ -48,15 +47,15 @@ def encode_documents(docs: DataFrame, model_path: str, chunk_chars: int = 16_384
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            ids = lattice().processor.encode(batch["text"].fill_null("").to_pylist(), num_threads=1)
-            yield batch.select(_ROW_KEY).append_column("ids", _id_lists(ids))
+            ids = lattice().encode([_normalised(text) for text in batch["text"].to_pylist()])
+            yield batch.select(_ROW_KEY).append_column("ids", ids)
 
     short = rows.where(~is_long).mapInArrow(encode_whole, "doc_id long, text_hash long, ids array<int>")
     return short.unionByName(_scan(_chunks(rows.where(is_long), chunk_chars, context), lattice))
 
 
 def decode_documents(encoded: DataFrame, model_path: str, into: str = "text") -> DataFrame:
-    """Add the text that each row's ``ids`` spell as the column ``into``; null for null ids.
+    """Add the text that each row's ``ids`` spell as the column ``into``, replacing any such; null for null ids.
 
     That is the text that was encoded, except that the model's own mark for a space, U+2581, comes back as a space.
     Control, unknown and null ids spell nothing, and stray bytes become U+FFFD. This runs wholly in the JVM.
@@ -78,7 +77,7 @@ def decode_documents(encoded: DataFrame, model_path: str, into: str = "text") ->
 def _load(model_path: str) -> bytes:
     model = Path(model_path).read_bytes()
     processor, probe = SentencePieceProcessor(model_proto=model), " Ａ  ﬁ\t\U0010ffff "
-    marks_spaces = processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
+    marks_spaces = processor.normalize(probe) == _normalised(probe)
     if not marks_spaces or processor.unk_id() in processor.encode(probe):
         raise ValueError(f"{model_path} must have byte fallback and a dummy prefix, and must not normalise text")
     return model
@@ -91,7 +90,7 @@ def _chunks(rows: DataFrame, chunk_chars: int, context: int) -> DataFrame:
         for batch in small_batches(batches):
             owners, chunks = [], []
             for owner, text in enumerate(batch["text"].to_pylist()):
-                marked = f" {text}".replace(" ", SPACE_MARK)
+                marked = _normalised(text)
                 for number, first in enumerate(range(0, len(marked), chunk_chars)):
                     lead, last = min(first, context), min(first + chunk_chars, len(marked))
                     owners.append(owner)
@@ -119,9 +118,8 @@ def _scan(chunks: DataFrame, lattice: Callable[[], PieceLattice]) -> DataFrame:
 
     def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            entries, exits = batch["entry"].to_pylist(), batch["exit"].to_pylist()
-            ids = list(map(lattice().backtrace, _chunks_in(batch), entries, exits))
-            yield batch.select([*_CHUNK_KEY, "copies"]).append_column("ids", _id_lists(ids))
+            ids = lattice().backtrace(_chunks_in(batch), batch["entry"].to_pylist(), batch["exit"].to_pylist())
+            yield batch.select([*_CHUNK_KEY, "copies"]).append_column("ids", ids)
 
     def in_order(column: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("chunk", column)))[column]
@@ -137,12 +135,12 @@ def _scan(chunks: DataFrame, lattice: Callable[[], PieceLattice]) -> DataFrame:
     return whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
 
 
-def _chunks_in(batch: pa.RecordBatch) -> Iterator[Chunk]:
-    return map(Chunk, *(batch[name].to_pylist() for name in Chunk._fields))
+def _normalised(text: str | None) -> str:
+    return f" {text}".replace(" ", SPACE_MARK) if text else ""
 
 
-def _id_lists(ids: list[list[int]]) -> pa.ListArray:
-    return list_array(offsets_of(np.array([len(some) for some in ids])), np.fromiter(chain(*ids), np.int32))
+def _chunks_in(batch: pa.RecordBatch) -> list[Chunk]:
+    return list(map(Chunk, *(batch[name].to_pylist() for name in Chunk._fields)))
 
 
 def piece_round_trip_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from footfall.llm.corpus import read_table, tokenizer_file
-from footfall.llm.piece_lattice import boundary_states, max_plus
+from footfall.llm.piece_lattice import SPACE_MARK, Chunk, PieceLattice, boundary_states, max_plus
 from footfall.llm.sentence_pieces import MODEL, decode_documents, encode_documents, piece_round_trip_query
 from tests.llm.corpora import ODD_TEXTS, frame, made_up_words, numbered, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
@@ -34,6 +34,19 @@ def test_cuts_inside_words_runs_and_unknown_characters_change_nothing(spark, pro
     assert_same_rows(decoded.select("doc_id", "ids", "text"), expected)
 
 
+def test_the_library_is_never_asked_for_more_than_two_pieces(processor, monkeypatch):
+    text, asked, encode = prose(0, 1500, "bb"), [], SentencePieceProcessor.encode
+    expected, marked = processor.encode(text), f" {text}".replace(" ", SPACE_MARK)
+    monkeypatch.setattr(SentencePieceProcessor, "encode", lambda own, part: asked.append(part) or encode(own, part))
+    lattice = PieceLattice(processor.serialized_model_proto())
+    chunks = [Chunk(marked, first, min(first + 1000, len(marked))) for first in range(0, len(marked), 1000)]
+    states = boundary_states([lattice.transfer_matrix(chunk) for chunk in chunks])
+    assert lattice.backtrace(chunks, states, states[1:]).flatten().to_pylist() == expected
+    assert lattice.encode([marked]).to_pylist() == [expected]
+    pieces = {"", *map(processor.id_to_piece, range(len(processor)))}
+    assert all(any({part[:at], part[at:]} <= pieces for at in range(len(part) + 1)) for part in asked)
+
+
 @pytest.mark.parametrize("n_matrices", range(1, 8))
 def test_the_pairwise_products_find_the_best_of_all_paths(n_matrices):
     chance = np.random.default_rng(n_matrices)
@@ -50,7 +63,7 @@ def test_the_pairwise_products_find_the_best_of_all_paths(n_matrices):
 def test_an_empty_table_and_ids_that_spell_no_text(spark):
     assert encode_documents(numbered(spark, []), tokenizer_file(MODEL)).count() == 0
     lists = frame(spark, [(None,), ([],), ([None, 1, 10**6],), ([258],)], "ids array<int>")
-    decoded = decode_documents(lists, tokenizer_file(MODEL)).select("text")
+    decoded = decode_documents(with_clashing_columns(lists, "text"), tokenizer_file(MODEL)).select("text")
     assert_same_rows(decoded, [(None,), ("",), ("",), ("\N{REPLACEMENT CHARACTER}",)])
 
 
