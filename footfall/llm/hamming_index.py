@@ -8,34 +8,27 @@ per probe, under the chunk's other symbols. So no pair within the radius can fai
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
-from typing import NamedTuple
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import chain
+from footfall.llm.batches import chain, offsets_of
+from footfall.llm.tiles import BUCKET, in_tiles
 from footfall.operators.frames import lookup
 
-# Takes the summaries of the two ends of some pairs, one row each, and tells which pairs are worth reporting.
-Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-_SIGNATURES_AT_ONCE = 1024
+# Takes the sizes and bitmaps of some members and pairs of their numbers, and tells which pairs are worth reporting.
+Screen = Callable[[np.ndarray, Sequence[np.ndarray], np.ndarray, np.ndarray], np.ndarray]
 
+# The probe of the buckets that a caller has formed in some other way.
+NO_PROBE = -1
 
-class _Members(NamedTuple):
-    """The members on one side of a tile."""
-
-    ids: np.ndarray
-    groups: np.ndarray
-    in_largest: np.ndarray
-    summaries: np.ndarray
-    symbols: np.ndarray
+_SIGNATURES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -44,12 +37,14 @@ class HammingIndex:
 
     Attributes:
         tile_size: About how many members of a bucket one task compares with as many others at a time.
+        crowd_size: A bucket with more unsettled members than this is worth splitting before they are compared.
     """
 
     n_chunks: int = 20
     chunk_length: int = 5
     chunk_errors: int = 1
     tile_size: int = 256
+    crowd_size: int = 64
 
     def __post_init__(self) -> None:
         if not 0 <= self.chunk_errors < self.chunk_length:
@@ -70,67 +65,53 @@ class HammingIndex:
         intact = list(combinations(range(self.chunk_length), self.chunk_length - self.chunk_errors))
         return np.concatenate([np.array(intact) + first for first in range(0, self.length, self.chunk_length)])
 
-    def entries(self, signatures: DataFrame) -> DataFrame:
-        """A row of ``id``, ``probe`` and ``bucket`` for each signature and probe."""
-        file = partial(_file, probes=self.probes)
-        return signatures.select("id", "signature").mapInArrow(file, "id long, probe short, bucket long")
+    def entries(self, signatures: DataFrame, *others: str) -> DataFrame:
+        """A row of ``id``, the columns ``others``, ``probe`` and ``bucket`` for each signature and probe."""
+        schema = signatures.select("id", *others).schema.add("probe", "short").add("bucket", "long")
+        return signatures.select("id", *others, "signature").mapInArrow(partial(_file, probes=self.probes), schema)
 
     def ids_with_neighbours(self, signatures: DataFrame) -> DataFrame:
-        """The ids that share any bucket. They are usually few, and are found by aggregation alone."""
+        """The ids that share any bucket, with how many they share as ``n_shared``. Aggregation alone finds them."""
         buckets = self.entries(signatures).groupBy("bucket").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-        alone = buckets.where(F.col("size") == 1).select("id", F.lit(-1).alias("shared"))
-        filed = signatures.select("id", F.lit(len(self.probes)).alias("shared"))
-        counts = filed.unionByName(alone).groupBy("id").agg(F.sum("shared").alias("shared"))
-        return counts.where(F.col("shared") > 0).select("id")
+        alone = buckets.where(F.col("size") == 1).select("id", F.lit(-1).alias("n_shared"))
+        filed = signatures.select("id", F.lit(len(self.probes)).alias("n_shared"))
+        counts = filed.unionByName(alone).groupBy("id").agg(F.sum("n_shared").alias("n_shared"))
+        return counts.where(F.col("n_shared") > 0)
 
     def followers(self, signatures: DataFrame) -> DataFrame:
-        """The entries of each bucket but its ``leader``, the least id in it."""
-        entries = self.entries(signatures)
-        buckets = entries.groupBy("probe", "bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-        shared = buckets.where(F.col("leader") != F.col("last")).drop("last")
-        return lookup(entries, shared, ["probe", "bucket"], "inner").where(F.col("id") != F.col("leader"))
+        """The entries of each bucket but its ``leader``, with the ``deputy`` that a crowded bucket also has.
+
+        The leader has the greatest ``n_shared``, which makes it the most typical of a group of near copies. The deputy
+        has the least ``n_shingles``, and is the likeliest partner for pages that each add something to one template.
+        """
+        entries = self.entries(signatures, "n_shared", "n_shingles")
+        leader, deputy = (F.min(F.struct(merit, "id"))["id"] for merit in (-F.col("n_shared"), F.col("n_shingles")))
+        buckets = entries.groupBy(*BUCKET).agg(
+            leader.alias("leader"),
+            F.when(F.count("*") > self.crowd_size, deputy).alias("deputy"),
+            (F.min("id") < F.max("id")).alias("shared"),
+        )
+        led = lookup(entries.select("id", *BUCKET), buckets.where("shared").drop("shared"), BUCKET, "inner")
+        return led.where(F.col("id") != F.col("leader"))
 
     def pairs_with_leaders(self, followers: DataFrame, signatures: DataFrame) -> DataFrame:
-        """The pairs ``a`` < ``b`` within the radius in which ``a`` leads a bucket of ``b``. Their number is linear."""
-        leaders = followers.groupBy("id").agg(F.collect_set("leader").alias("leaders")).join(signatures, "id")
-        pairs = leaders.select(F.explode("leaders"), "id", "signature").toDF("a", "b", "of_b")
+        """The pairs within the radius in which ``a`` is a leader or deputy of ``b``. Their number is linear."""
+        partners = F.array_except(F.array_union(F.collect_set("leader"), F.collect_set("deputy")), F.array("id"))
+        led = followers.groupBy("id").agg(partners.alias("partners")).join(signatures, "id")
+        pairs = led.select(F.explode("partners"), "id", "signature").toDF("a", "b", "of_b")
         pairs = pairs.join(signatures.select("id", "signature").toDF("a", "of_a"), "a")
         differing = F.array_remove(F.zip_with("of_a", "of_b", lambda one, other: one != other), False)
         return pairs.where(F.size(differing) <= self.radius).select("a", "b")
 
-    def pairs_across_groups(self, followers: DataFrame, signatures: DataFrame, screen: Screen) -> DataFrame:
-        """The pairs ``a`` < ``b`` within the radius among ``followers`` that differ in their column ``group``.
+    def pairs_across_groups(self, members: DataFrame, signatures: DataFrame, screen: Screen) -> DataFrame:
+        """The pairs ``a`` < ``b`` of different groups among ``contested`` members, with a ``distance`` in the radius.
 
-        Members of a bucket's largest group are never compared with each other, so a bucket that is mostly one group
-        costs linear work. The comparisons are cut into tiles, and a pair is reported for its first shared probe only.
-        Before that, ``screen`` may rule it out by the ``summary`` (``array<bigint>``) that comes with each signature.
+        A pair is reported for its first shared probe only. Before that, ``screen`` may rule it out by the
+        ``n_shingles`` and ``parities`` that come with each signature.
         """
-        bucket = ["probe", "bucket"]
-        sizes = followers.groupBy(*bucket, "group").count().groupBy(*bucket)
-        mixed = sizes.agg(F.sum("count").alias("size"), F.max(F.struct("count", "group")).alias("largest"))
-        members = lookup(followers, mixed.where(F.col("size") > F.col("largest.count")), bucket, "inner")
-
-        def stripes(n_members: Column) -> tuple[Column, Column]:
-            n_stripes = F.ceil(n_members / self.tile_size)
-            return F.pmod(F.xxhash64("id"), n_stripes), F.sequence(F.lit(0).cast("long"), n_stripes - 1)
-
-        def seat(row: Column, column: Column, on_left: bool) -> Column:
-            return F.struct(row.alias("row"), column.alias("column"), F.lit(on_left).alias("on_left"))
-
-        own_row, all_rows = stripes(F.col("size") - F.col("largest.count"))
-        own_column, all_columns = stripes(F.col("size"))
-        in_largest = F.col("group") == F.col("largest.group")
-        on_right = F.transform(all_rows, lambda row: seat(row, own_column, False))
-        on_left = F.transform(all_columns, lambda column: seat(own_row, column, True))
-        seats = F.inline(F.when(in_largest, on_right).otherwise(F.concat(on_right, on_left)))
-        member = F.struct("id", "group", in_largest.alias("in_largest"), "summary", "signature").alias("member")
-        seated = members.join(signatures.select("id", "summary", "signature"), "id").select(*bucket, member, seats)
-        tiles = seated.groupBy(*bucket, "row", "column").agg(
-            F.collect_list(F.when(F.col("on_left"), F.col("member"))).alias("left"),
-            F.collect_list(F.when(~F.col("on_left"), F.col("member"))).alias("right"),
-        )
-        compare = partial(_compare, probes=self.probes, min_agreeing=self.length - self.radius, screen=screen)
-        return tiles.select("probe", "left", "right").mapInArrow(compare, "a long, b long")
+        tiles = in_tiles(members, signatures.select("id", "n_shingles", "parities", "signature"), self.tile_size)
+        compare = partial(_compare, probes=self.probes, radius=self.radius, screen=screen)
+        return tiles.mapInArrow(compare, "a long, b long, distance long")
 
 
 def _file(batches: Iterator[pa.RecordBatch], probes: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -141,33 +122,31 @@ def _file(batches: Iterator[pa.RecordBatch], probes: np.ndarray) -> Iterator[pa.
             symbols, buckets = _matrix(some["signature"]).view(np.uint16), numbers.astype(np.uint64)
             for places in probes.T:
                 buckets = chain(buckets, symbols[:, places].astype(np.uint64))
-            ids, probe = np.repeat(some["id"].to_numpy(), len(probes)), np.tile(numbers, some.num_rows)
-            yield pa.record_batch({"id": ids, "probe": probe, "bucket": buckets.ravel().view(np.int64)})
+            filed = {name: np.repeat(some[name].to_numpy(), len(probes)) for name in some.column_names[:-1]}
+            filed |= {"probe": np.tile(numbers, some.num_rows), "bucket": buckets.ravel().view(np.int64)}
+            yield pa.record_batch(filed)
 
 
 def _compare(
-    batches: Iterator[pa.RecordBatch], probes: np.ndarray, min_agreeing: int, screen: Screen
+    batches: Iterator[pa.RecordBatch], probes: np.ndarray, radius: int, screen: Screen
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.empty((2, 0), np.int64)]
-        for probe, left, right in zip(batch["probe"].to_pylist(), _sides(batch["left"]), _sides(batch["right"])):
-            agreeing = left.symbols[:, None] == right.symbols
-            near = agreeing.sum(axis=2, dtype=np.uint16) >= min_agreeing
-            # Two members outside the largest group meet twice, once on either side.
-            wanted = (left.groups[:, None] != right.groups) & (right.in_largest | (left.ids[:, None] < right.ids))
-            a, b = np.nonzero(near & wanted)
-            if len(a) and (passing := screen(left.summaries[a], right.summaries[b])).any():
-                a, b = a[passing], b[passing]
-                first_here = agreeing[a, b][:, probes].all(axis=2).argmax(axis=1) == probe
-                found.append(np.sort([left.ids[a[first_here]], right.ids[b[first_here]]], axis=0))
-        yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["a", "b"])
-
-
-def _sides(tiles: pa.ListArray) -> Iterator[_Members]:
-    *plain, summaries, signatures = tiles.flatten().flatten()
-    columns = [*(column.to_numpy(zero_copy_only=False) for column in plain), _matrix(summaries), _matrix(signatures)]
-    ends = np.cumsum(tiles.value_lengths().to_numpy()).tolist()
-    return (_Members(*(column[first:last] for column in columns)) for first, last in zip([0, *ends], ends))
+        *plain, parities, signatures = batch["seats"].flatten().flatten()
+        columns = [*(column.to_numpy(zero_copy_only=False) for column in plain), _matrix(signatures)]
+        bounds, found = offsets_of(batch["seats"].value_lengths().to_numpy()).tolist(), [np.empty((3, 0), np.int64)]
+        for probe, (first, last) in zip(batch["probe"].to_pylist(), pairwise(bounds)):
+            on_left, groups, resting, ids, sizes, symbols = (column[first:last] for column in columns)
+            # Two active members meet twice, once on either side.
+            meeting = on_left[:, None] & ~on_left & (resting | (ids[:, None] < ids))
+            a, b = np.nonzero(meeting & (groups[:, None] != groups))
+            differing = symbols[a] != symbols[b]
+            distances = differing.sum(axis=1)
+            near = np.flatnonzero(distances <= radius)
+            near = near[differing[near][:, probes[: max(probe, 0)]].any(axis=2).all(axis=1)]
+            if len(near):
+                near = near[screen(sizes, parities[first:last].to_numpy(zero_copy_only=False), a[near], b[near])]
+                found.append([*np.sort([ids[a[near]], ids[b[near]]], axis=0), distances[near]])
+        yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["a", "b", "distance"])
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:

@@ -1,42 +1,36 @@
 """Near-duplicate documents, found by a multi-index Hamming join of their b-bit MinHash signatures.
 
-1. Each text gets a signature, and documents with the same set of shingles collapse into one representative.
+1. Each text gets a signature, and exact copies collapse into one representative.
 2. Each member of an index bucket is tried against the bucket's leader. That joins up large groups of near copies
    with a linear number of comparisons.
 3. The members of a bucket that are still in different components are tried against each other, so no pair within
-   the index's radius is left untried unless it is already connected.
+   the index's radius is left untried unless it is already connected or provably too unlike. A bucket with many such
+   members, as pages from one template make, is first split by an exact prefix filter.
 
-A pair becomes a link only after its similarity has been computed on the full sets of shingles, as words. In step 3,
-a bitmap filter (Sandes et al., 2020) first drops the pairs that provably cannot pass, such as the many short texts
-that merely share one passage.
+A pair becomes a link only after its similarity has been computed on the full sets of shingles, as words.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
-from itertools import pairwise
+from math import inf
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import Words, gram_hashes, list_array, scramble, small_batches
 from footfall.llm.corpus import read_documents
-from footfall.llm.expressions import ascii_lower, bind, indices, words_of
-from footfall.llm.hamming_index import HammingIndex
+from footfall.llm.hamming_index import NO_PROBE, HammingIndex
+from footfall.llm.prefix_filter import prefix_entries
+from footfall.llm.shingles import confirm, may_be_alike, sign
+from footfall.llm.tiles import contested
+from footfall.operators.bloom import screened_join
 from footfall.operators.frames import column_named, lookup
 from footfall.operators.graphs import connected_components
 from footfall.sinks.scratch import materialize, staged
 
-_SIGNED = "doc_id long, text_key long, set_key binary, summary array<bigint>, signature array<smallint>"
-_SHINGLES_AT_ONCE = 2048
-_PARITY_BITS = 512
-_MAX_BROADCAST_IDS = 4_000_000
+_SIGNED = "n_shingles long, signature array<smallint>"
 
 
 def near_duplicate_groups(
@@ -49,136 +43,112 @@ def near_duplicate_groups(
     the index's radius. The default index has 100 symbols and radius 39, which a pair at exactly 80 percent exceeds
     with probability 4 in a million; give it more chunks or errors for a lower threshold.
 
-    A text that is null or has no word has no shingles and is linked to nothing. Repeated rows get equal results. A
-    row with a null ``doc_id`` joins the component of an exact copy that has an id; without one its component is null
-    and it is kept. Different texts under one id are each compared, and may tie their components together. Other
-    columns are ignored.
+    A text that is null or has no word has no shingles and is linked to nothing. A long text is read whole, and needs
+    about 30 times its size in memory. Repeated rows get equal results. A row with a null ``doc_id`` joins the
+    component of an exact copy that has an id; without one its component is null and it is kept. Different texts under
+    one id are each compared, and tie their components together. Other columns are ignored; an empty table stays empty.
     """
-    return _grouped(docs, shingle_words, min_percent, index).drop("text_key")
+    return _grouped(docs, shingle_words, min_percent, index).drop("digest")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, index: HammingIndex = HammingIndex()
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with their own columns; of repeated rows only one."""
+    """The rows that ``near_duplicate_groups`` keeps, with their own columns; of repeated rows only one.
+
+    Only the rows that may be dropped or repeated are shuffled.
+    """
+    # Inside a struct, a null id equals another.
+    owner, key = F.struct(F.col("doc_id").cast("long").alias("id")).alias("owner"), ["owner", "digest"]
+    judged = _grouped(docs, shingle_words, min_percent, index).groupBy(owner, "digest", "kept").count()
+    affected = materialize(judged.where(~F.col("kept") | (F.col("count") > 1)))
+    rows = docs.select(owner, _digest(), F.struct(*map(column_named, docs.columns)).alias("row"))
+    kept = screened_join(rows, affected, key, "left_anti", screen_by=["owner"])
+    if not (repeated := affected.where("kept")).isEmpty():
+        kept = kept.union(screened_join(rows, repeated, key, "left_semi", screen_by=["owner"]).dropDuplicates(key))
+    return kept.select("row.*")
 
-    def row_key(text_key: Column) -> Column:
-        return F.concat_ws(":", F.col("doc_id").cast("long"), text_key).alias("key")
 
-    kept = _grouped(docs, shingle_words, min_percent, index).where("kept").select(row_key(F.col("text_key")))
-    rows = docs.select(row_key(F.xxhash64("text")), F.struct(*map(column_named, docs.columns)).alias("row"))
-    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.concat_ws(":", F.col("text").isNull(), "text"), 256)).alias("digest")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, min_percent: int, index: HammingIndex) -> DataFrame:
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent above 0 and at most 100")
-    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    signed = materialize(keyed.mapInArrow(partial(_sign, shingle_words=shingle_words, length=index.length), _SIGNED))
-    signed = signed.withColumn("n_shingles", F.col("summary")[0])
-
+    texts = docs.select(F.col("doc_id").cast("long"), _digest(), "text")
+    signing = partial(sign, length=shingle_words, n_symbols=index.length)
+    signed = materialize(texts.mapInArrow(partial(signing, in_full=False), f"doc_id long, digest binary, {_SIGNED}"))
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    representatives = materialize(linkable.groupBy("set_key", "summary", "signature").agg(F.min("doc_id").alias("id")))
-    components = _components(representatives, keyed, shingle_words, min_percent, index)
-
-    by_set = representatives.select("set_key", "id").join(components, "id", "left")
-    rows = signed.join(by_set, "set_key", "left").withColumn("component_id", F.coalesce("group", "id", "doc_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return rows.select("doc_id", "text_key", "n_shingles", "component_id", kept)
-
+    representatives = materialize(linkable.groupBy("digest", "signature").agg(F.min("doc_id").alias("id")))
 
-def _components(
-    representatives: DataFrame, keyed: DataFrame, shingle_words: int, min_percent: int, index: HammingIndex
-) -> DataFrame:
-    """The ``id`` of each representative that has a link, with the least id of its component as ``group``."""
     with ExitStack() as scratch:
 
         def stored(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(staged(rows))
 
-        crowded = stored(index.ids_with_neighbours(representatives))
-        # Sending the ids to the texts spares a shuffle of the whole corpus; beyond the bound, Spark shuffles.
-        crowded = F.broadcast(crowded) if crowded.count() <= _MAX_BROADCAST_IDS else crowded
-        signatures = stored(representatives.drop("set_key").join(crowded, "id", "left_semi"))
-        texts = stored(keyed.select(F.col("doc_id").alias("id"), "text").join(crowded, "id", "left_semi"))
-        followers = stored(index.followers(signatures))
-        confirmed = partial(_confirmed, texts=texts, shingle_words=shingle_words, min_percent=min_percent)
-
-        groups = connected_components(confirmed(index.pairs_with_leaders(followers, signatures))).toDF("id", "group")
-        placed = followers.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-        further = index.pairs_across_groups(placed, signatures, partial(_may_be_alike, min_percent=min_percent))
-        groups = connected_components(confirmed(further).union(groups)).toDF("id", "group")
+        neighbours = stored(index.ids_with_neighbours(representatives))
+        fetched = screened_join(texts.select(F.col("doc_id").alias("id"), "text"), neighbours, ["id"], "inner")
+        described = f"id long, text string, n_shared long, {_SIGNED}, parities array<long>"
+        candidates = stored(fetched.distinct().mapInArrow(partial(signing, in_full=True), described))
+        groups = _linked(candidates.where(F.col("n_shingles") > 0), shingle_words, min_percent, index, stored)
+
     least = groups.groupBy("group").agg(F.min("id").alias("least"))
-    return lookup(groups, least, "group").select("id", F.col("least").alias("group"))
+    by_text = representatives.select("digest", "id").join(lookup(groups, least, "group"), "id", "left")
+    rows = signed.join(by_text, "digest", "left").withColumn("component_id", F.coalesce("least", "id", "doc_id"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return rows.select("doc_id", "digest", "n_shingles", "component_id", kept)
+
+
+def _linked(
+    texts: DataFrame,
+    shingle_words: int,
+    min_percent: int,
+    index: HammingIndex,
+    stored: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The ``id`` of each of the signed ``texts`` that has a link, with one id of its component as ``group``."""
+
+    def merged(pairs: DataFrame, *groups: DataFrame) -> DataFrame:
+        links = _confirmed(pairs, texts, shingle_words, min_percent)
+        return connected_components(links.union(*groups) if groups else links).toDF("id", "group")
+
+    followers = stored(index.followers(texts))
+    tried = stored(index.pairs_with_leaders(followers, texts))
+    groups = merged(tried)
+
+    members = stored(contested(_with_group(followers, groups).withColumn("passive", F.lit(False))))
+    crowded = members.where(F.col("n_active") > index.crowd_size).select("id")
+    if not crowded.isEmpty():
+        refiled = prefix_entries(texts.join(crowded.distinct(), "id", "left_semi"), shingle_words, min_percent)
+        refiled = stored(_with_group(refiled, groups).withColumn("probe", F.lit(NO_PROBE).cast("short")))
+        members = members.where(F.col("n_active") <= index.crowd_size).unionByName(contested(refiled))
+    found = index.pairs_across_groups(members, texts, partial(may_be_alike, min_percent=min_percent)).distinct()
+    pending = stored(found.join(tried.select(F.least(*"ab"), F.greatest(*"ab")).toDF(*"ab"), [*"ab"], "left_anti"))
+
+    # Where pairs outnumber texts, most are made needless by a few links, so each text first tries its closest partner.
+    n_texts, n_pending, n_before = texts.count(), pending.count(), inf
+    while n_texts < n_pending < 0.75 * n_before:
+        ends = pending.select(F.explode(F.array(*"ab")).alias("id"), F.struct("distance", *"ab").alias("pair"))
+        closest = stored(ends.groupBy("id").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct())
+        groups, untried = merged(closest, groups), pending.join(closest, [*"ab"], "left_anti")
+        for end in "ab":
+            untried = _with_group(untried, groups, end, f"group_{end}")
+        pending = stored(untried.where(F.col("group_a") != F.col("group_b")).select(*pending.columns))
+        n_pending, n_before = pending.count(), n_pending
+    return merged(pending, groups) if n_pending else groups
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, of: str = "id", name: str = "group") -> DataFrame:
+    return rows.join(groups.toDF(of, name), of, "left").withColumn(name, F.coalesce(name, of))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The ``pairs`` whose full sets of shingles are similar enough."""
-    # Pairs may arrive joined on a. A second join on it in the same stage would keep a busy leader from being split.
+    # Joining on a last keeps a leader's pairs together, so that its text is shingled once for all of them.
     for end in "ba":
-        pairs = pairs.join(texts.toDF(end, f"text_{end}"), end)
-    one, other = (_shingles(F.col(f"text_{end}"), shingle_words) for end in "ab")
-    return pairs.where(bind(F.array(one, other), lambda sets: _alike(sets, min_percent))).select("a", "b")
-
-
-def _shingles(text: Column, length: int) -> Column:
-    """The distinct shingles of a text, each spelled out."""
-
-    def of_words(words: Column) -> Column:
-        starts = indices(F.greatest(F.size(words) - (length - 1), F.least(F.size(words), F.lit(1))))
-        return F.array_distinct(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, length))))
-
-    return bind(words_of(ascii_lower(text)), of_words)
-
-
-def _alike(sets: Column, min_percent: int) -> Column:
-    """Whether ``100 * shared >= min_percent * (sizes - shared)`` holds for two sets that are not empty."""
-    shared, sizes = F.size(F.array_intersect(sets[0], sets[1])).cast("long"), F.size(sets[0]) + F.size(sets[1])
-    return (sizes > 0) & ((100 + min_percent) * shared >= min_percent * sizes.cast("long"))
-
-
-def _may_be_alike(one: np.ndarray, other: np.ndarray, min_percent: int) -> np.ndarray:
-    """False only where ``_alike`` cannot hold: each parity bit that differs proves a shingle that is not shared."""
-    unshared = np.maximum(np.bitwise_count((one ^ other)[:, 1:].view(np.uint64)).sum(axis=1), abs(one - other)[:, 0])
-    return (100 + min_percent) * unshared <= (100 - min_percent) * (one[:, 0] + other[:, 0])
-
-
-def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, length: int) -> Iterator[pa.RecordBatch]:
-    """Describe each text's set of shingles.
-
-    ``set_key`` is a digest of it, ``signature`` the low 16 bits of its MinHash values, and ``summary`` its size
-    followed by the parities of how many shingles fall on each of ``_PARITY_BITS`` bits.
-    """
-    multipliers = scramble(np.arange(1, length + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
-    for batch in small_batches(batches):
-        minima = np.full((batch.num_rows, length), 2**32 - 1, np.uint32)
-        summaries, digests = np.zeros((batch.num_rows, 1 + _PARITY_BITS // 64), np.int64), []
-        for least, summary, shingles in zip(minima, summaries, _shingle_hashes(batch["text"], shingle_words)):
-            digests.append(hashlib.blake2b(shingles, digest_size=16).digest())
-            on_bits = np.bincount(shingles.view(np.int64) & (_PARITY_BITS - 1), minlength=_PARITY_BITS)
-            summary[0], summary[1:] = len(shingles), np.packbits(on_bits & 1).view(np.int64)
-            for at in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                permuted = multipliers * shingles[at : at + _SHINGLES_AT_ONCE].astype(np.uint32)
-                np.minimum(least, permuted.min(axis=1), out=least)
-        described = {"set_key": digests, "summary": _rows(summaries), "signature": _rows(minima.astype(np.int16))}
-        yield pa.record_batch({name: batch[name] for name in ("doc_id", "text_key")} | described)
-
-
-def _shingle_hashes(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
-    """The distinct hashes of each text's shingles, in ascending order."""
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = words.hashes()
-    grams = gram_hashes(hashes, length)
-    for first, last in pairwise(words.offsets.tolist()):
-        if last - first < length:
-            yield gram_hashes(hashes[first:last], last - first) + np.uint64(last - first)
-        else:
-            shingles = np.sort(grams[first : last - length + 1])
-            yield shingles[np.append(True, shingles[1:] != shingles[:-1])]
-
-
-def _rows(matrix: np.ndarray) -> pa.ListArray:
-    return list_array(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+        pairs = pairs.join(texts.select("id", "text").toDF(end, f"text_{end}"), end)
+    return pairs.mapInArrow(partial(confirm, length=shingle_words, min_percent=min_percent), "a long, b long")
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,9 @@ ODD_TEXTS = [
     "12345 67890 !!!",
 ]
 
+# Constructed to have the same fast hash, so that only a comparison of their bytes tells them apart.
+COLLIDING_WORDS = ("internationalise", "pctmbvgy3+!9nemn")
+
 _SYLLABLES = {
     "aa": ["ka", "lo", "mi", "nu", "pe", "ra", "si", "to", "va", "ze", "ku", "le"],
     "bb": ["sch", "ung", "ach", "ört", "pf", "eit", "zw", "über", "ick", "hn", "äss", "dr"],

@@ -12,7 +12,19 @@ from footfall.llm import near_dedup
 from footfall.llm.corpus import read_table
 from footfall.llm.hamming_index import HammingIndex
 from footfall.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, near_duplicates_query
-from tests.llm.corpora import ODD_TEXTS, frame, made_up_words, numbered, prose, split_words, with_clashing_columns
+from footfall.llm.prefix_filter import prefix_entries
+from footfall.llm.shingles import may_be_alike, sign
+from footfall.llm.tiles import contested
+from tests.llm.corpora import (
+    COLLIDING_WORDS,
+    ODD_TEXTS,
+    frame,
+    made_up_words,
+    numbered,
+    prose,
+    split_words,
+    with_clashing_columns,
+)
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -49,22 +61,67 @@ def test_chains_crowds_and_pairs_on_the_threshold(spark):
     long = [made_up_words(3, 50_000), edited(made_up_words(3, 50_000), chance, 500)]
     texts = [" ".join(words) for words in (*drifting, *crowd, *on_threshold, *long)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "ONE", "école", "ÉCOLE", "a b c", "a b b c", "a b", "b a", "a a a a", "a " * 9]
+    texts += [*COLLIDING_WORDS, " ".join(f"a b c {word}" for word in COLLIDING_WORDS)]
     chance.shuffle(texts)
-    found = near_duplicate_groups(numbered(spark, texts), 4, index=HammingIndex(tile_size=16))
+    found = near_duplicate_groups(numbered(spark, texts), 4, index=HammingIndex(tile_size=16, crowd_size=20))
     assert_same_rows(found, brute_force(enumerate(texts), 4))
 
 
+@pytest.mark.parametrize("fills", [[350], range(100, 400)])
+def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch, fills):
+    n_confirmed, n_met, confirmed, compared = [], [], near_dedup._confirmed, HammingIndex.pairs_across_groups
+
+    def confirming(pairs, *others):
+        n_confirmed.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    def comparing(index, members, *others):
+        n_met.append(members.agg(F.sum("n_active")).first()[0] or 0)
+        return compared(index, members, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", confirming)
+    monkeypatch.setattr(HammingIndex, "pairs_across_groups", comparing)
+    lengths, template = random.Random(0).choices(fills, k=1000), [f"t{at}" for at in range(1650)]
+    texts = [" ".join([*template, *(f"{page}.{at}" for at in range(own))]) for page, own in enumerate(lengths)]
+    # Two pages share the template's 1,647 shingles, and so are linked if their own words are at most 411 together.
+    linked = [page for page, own in enumerate(lengths) if own + min(lengths) <= 411]
+    expected = [(page, linked[0] if page in linked else page) for page in range(len(texts))]
+    assert_same_rows(near_duplicate_groups(numbered(spark, texts), 4).select("doc_id", "component_id"), expected)
+    assert sum(n_confirmed) + sum(n_met) < 20 * len(texts), (n_confirmed, n_met)
+
+
+def test_the_prefix_filter_leaves_every_alike_pair_a_bucket(spark):
+    chance = random.Random(0)
+    sets = [set(chance.sample(range(14), chance.randint(1, 14))) for _ in range(150)]
+    texts = numbered(spark, [" ".join(map(str, words)) for words in sets]).toDF("id", "text")
+    buckets = [{} for _ in sets]
+    for number, bucket, passive in rows_of(prefix_entries(texts, shingle_words=1, min_percent=80)):
+        buckets[number][bucket] = passive
+    alike = [(a, b) for a, b in combinations(range(150), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(alike) > 100
+    for one, other in ((buckets[a], buckets[b]) for a, b in alike):
+        assert any(not (one[bucket] and other[bucket]) for bucket in one.keys() & other.keys())
+
+
+def test_different_texts_under_one_id_tie_their_components_together(spark):
+    rows = [(5, prose(1, 99)), (5, prose(2, 99)), (5, None), (7, prose(1, 100)), (3, prose(2, 100)), (9, prose(3, 99))]
+    found = near_duplicate_groups(frame(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(found, [(5, 3), (5, 3), (5, 5), (7, 3), (3, 3), (9, 9)])
+
+
 @pytest.mark.parametrize("errors", [0, 1, 2])
 def test_the_index_finds_exactly_the_pairs_within_its_radius(spark, errors):
     index, chance = HammingIndex(n_chunks=3, chunk_length=4, chunk_errors=errors, tile_size=8), random.Random(errors)
     rows = [(at, chance.choices([-1, 1], k=12)) for at in range(80)]
     signatures = frame(spark, [*rows, (80, [7] * 12)], "id long, signature array<smallint>")
-    assert {row.id for row in index.ids_with_neighbours(signatures).collect()} == set(range(80))
-
-    signatures = signatures.withColumn("summary", F.array("id"))
-    followers = index.followers(signatures).withColumn("group", F.col("id")).cache()
-    across = index.pairs_across_groups(followers, signatures, screen=lambda one, other: one[:, 0] != other[:, 0])
-    found = index.pairs_with_leaders(followers, signatures).union(across)
+    signatures = signatures.join(index.ids_with_neighbours(signatures), "id")
+    assert {row.id for row in signatures.collect()} == set(range(80))
+
+    signatures = signatures.withColumns({"n_shingles": F.lit(1), "parities": F.array("id")})
+    followers = index.followers(signatures).withColumns({"group": F.col("id"), "passive": F.lit(False)}).cache()
+    across = index.pairs_across_groups(contested(followers), signatures, screen=lambda sizes, parities, a, b: a != b)
+    led = index.pairs_with_leaders(followers, signatures).select(F.least("a", "b"), F.greatest("a", "b"))
+    found = led.union(across.drop("distance"))
     distances = {(a, b): sum(x != y for x, y in zip(one, other)) for (a, one), (b, other) in combinations(rows, 2)}
     assert index.radius in distances.values()
     assert set(rows_of(found)) == {pair for pair, distance in distances.items() if distance <= index.radius}
@@ -73,11 +130,10 @@ def test_the_index_finds_exactly_the_pairs_within_its_radius(spark, errors):
 
 def test_pairs_exactly_on_the_threshold_pass_the_screen_and_lie_within_the_radius():
     texts = [" ".join(f"w{pair}.{at}" for at in range(pair * part)) for pair in range(1, 300) for part in (4, 5)]
-    batch = pa.record_batch({"doc_id": range(len(texts)), "text_key": range(len(texts)), "text": texts})
-    signed = pa.Table.from_batches(near_dedup._sign([batch], shingle_words=1, length=HammingIndex().length))
-    summaries, signatures = (np.array(signed[name].to_pylist()) for name in ("summary", "signature"))
-    assert near_dedup._may_be_alike(summaries[::2], summaries[1::2], 80).all()
-    assert not near_dedup._may_be_alike(summaries[::2], summaries[1::2], 81).any()
+    signed = pa.Table.from_batches(sign([pa.record_batch({"text": texts})], 1, HammingIndex().length, in_full=True))
+    sets = signed["n_shingles"].to_numpy(), signed["parities"].to_numpy(), *np.arange(len(texts)).reshape(-1, 2).T
+    assert may_be_alike(*sets, 80).all() and not may_be_alike(*sets, 81).any()
+    signatures = np.array(signed["signature"].to_pylist())
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.max() <= HammingIndex().radius
     assert (distances.mean(), distances.std()) == pytest.approx((20, 4), abs=0.7)
@@ -86,7 +142,7 @@ def test_pairs_exactly_on_the_threshold_pass_the_screen_and_lie_within_the_radiu
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (5, text), (9, f"{text} more"), (None, text), (None, other), (7, None), (8, None), (6, "")]
-    docs = with_clashing_columns(frame(spark, rows), "kept", "text_key", "row", "id", "component_id")
+    docs = with_clashing_columns(frame(spark, rows), "kept", "digest", "row", "id", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(5, text), (None, other), (7, None), (8, None), (6, "")]
