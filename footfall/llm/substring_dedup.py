@@ -1,7 +1,7 @@
 """Cutting out passages that occur more than once in a corpus, with a count-min sketch as a prefilter.
 
 1. Every window of words is counted in a count-min sketch, whose partition sketches are merged page by page.
-2. Only the windows that the sketch estimates to be repeated are fingerprinted and grouped exactly.
+2. Only the windows that the sketch estimates to be repeated are grouped exactly, by a SHA-256 digest of their words.
 3. The few that turn out to be alone are cleared, and the words of all other suspects are cut.
 
 A window is counted under its *anchor*, the shorter run of words in it that has the least hash. Equal windows have
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import (
     Words,
     binary_array,
+    digests_of,
     gram_hashes,
     list_array,
     offsets_of,
@@ -38,9 +39,10 @@ from footfall.llm.corpus import read_documents
 from footfall.llm.count_min import estimated_repeated
 from footfall.llm.expressions import words_of
 from footfall.operators.frames import column_named
-from footfall.sinks.scratch import materialize
+from footfall.sinks.scratch import materialize, staged
 
 _ROW_KEY = ["id_key", "text_key"]
+_DIGEST = ["high", "low"]
 _COUNTS = ("n_words", "n_removed")
 
 
@@ -48,11 +50,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, with_counts: boo
     """Cut from ``text`` each word in a run of ``window`` words that also starts anywhere else, in any document.
 
     Every occurrence goes, and windows are judged on the input, not on what is left. A word goes with the white space
-    after it; all else stays as it was. Windows count as equal if they agree in two 64-bit hashes, of their anchor and
-    of all their words. ``with_counts`` adds ``n_words`` and ``n_removed``, replacing any columns of those names.
+    after it; all else stays as it was. ``with_counts`` adds ``n_words`` and ``n_removed``, replacing any columns of
+    those names.
 
     A null text stays null and has no words; texts shorter than the window are unchanged. Each row is a document,
     whatever its ``doc_id``, null included, so repeated rows repeat each other's passages. Other columns pass through.
+    A long text is read whole, and needs about 30 times its size in memory. An empty table stays empty.
     """
     if window < 1:
         raise ValueError(f"window must be positive, got {window}")
@@ -65,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, with_counts: boo
         *[column_named(name).alias(inner) for name, inner in zip(names, inner_names)],
     )
     suspected = keyed.join(_suspect_runs(keyed, window), _ROW_KEY, "left")
-    judged = suspected.join(_lone_windows(suspected, window), _ROW_KEY, "left")
+    judged = suspected.join(_lone_windows(keyed, suspected, window), _ROW_KEY, "left")
     schema = keyed.drop(*_ROW_KEY).withColumns({name: F.lit(None).cast("long") for name in _COUNTS}).schema
     return judged.mapInArrow(partial(_cut, window=window), schema).select(*inner_names, *added).toDF(*names, *added)
 
@@ -73,23 +76,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, with_counts: boo
 def _suspect_runs(keyed: DataFrame, window: int) -> DataFrame:
     """For each row that has any, the ``suspects``: its runs of windows that the sketch estimates to be repeated."""
     run_list = "id_key long, text_key long, runs array<struct<anchor: long, first: int, n_windows: int>>"
-    listed = materialize(keyed.select(*_ROW_KEY, "text").mapInArrow(partial(_list_runs, window=window), run_list))
-    runs = listed.select(*_ROW_KEY, F.inline("runs"))
-    suspects = estimated_repeated(runs, "anchor", runs.count())
-    return suspects.groupBy(*_ROW_KEY).agg(F.collect_set(F.struct("anchor", "first", "n_windows")).alias("suspects"))
+    with staged(keyed.select(*_ROW_KEY, "text").mapInArrow(partial(_list_runs, window=window), run_list)) as listed:
+        runs = listed.select(*_ROW_KEY, F.inline("runs"))
+        suspects = estimated_repeated(runs, "anchor", runs.count()).groupBy(*_ROW_KEY)
+        return materialize(suspects.agg(F.collect_set(F.struct("first", "n_windows")).alias("suspects")))
 
 
-def _lone_windows(suspected: DataFrame, window: int) -> DataFrame:
+def _lone_windows(keyed: DataFrame, suspected: DataFrame, window: int) -> DataFrame:
     """For each row that has any, where its suspect windows start that in truth occur only once (``cleared``)."""
-    hashed = "id_key long, text_key long, anchor long, first int, hashes array<long>"
-    runs = suspected.mapInArrow(partial(_hash_suspects, window=window), hashed)
-
-    # Most suspects are copies of a whole run, so runs are grouped before they are taken apart.
-    place = [*_ROW_KEY, "first"]
-    only_place = [F.when(F.count("*") == 1, F.min(name)).alias(name) for name in place]
-    distinct_runs = runs.groupBy("anchor", "hashes").agg(*only_place)
-    windows = distinct_runs.select("anchor", *place, F.posexplode("hashes").alias("step", "hash"))
-    alone = windows.withColumn("first", F.col("first") + F.col("step")).groupBy("anchor", "hash").agg(*only_place)
+    place, digested = [*_ROW_KEY, "first"], "id_key long, text_key long, first int, high long, low long"
+
+    # Most suspects are copies of a whole run, so only one copy of each run is taken apart.
+    runs = suspected.mapInArrow(partial(_digest_runs, window=window), f"{digested}, n_windows int")
+    one_copy = F.min(F.struct(*place, "n_windows")).alias("run")
+    distinct = runs.groupBy(*_DIGEST).agg(one_copy, (F.count("*") > 1).alias("copied")).select("run.*", "copied")
+    by_row = distinct.groupBy(*_ROW_KEY).agg(F.collect_list(F.struct("first", "n_windows", "copied")).alias("suspects"))
+    windows = keyed.join(by_row, _ROW_KEY, "left").mapInArrow(partial(_digest_windows, window=window), digested)
+
+    alone = windows.groupBy(*_DIGEST).agg(*[F.when(F.count("*") == 1, F.min(name)).alias(name) for name in place])
     return alone.where(F.col("first").isNotNull()).groupBy(*_ROW_KEY).agg(F.collect_list("first").alias("cleared"))
 
 
@@ -111,14 +115,35 @@ def _list_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
         yield batch.select(_ROW_KEY).append_column("runs", runs)
 
 
-def _hash_suspects(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batch.filter(batch["suspects"].is_valid()) for batch in batches):
-        words = Words.of(batch["text"])
-        anchors, firsts, n_windows = batch["suspects"].flatten().flatten()
-        hashes = gram_hashes(words.hashes(), window)[_suspect_starts(words, batch["suspects"])].view(np.int64)
-        owners = batch.select(_ROW_KEY).take(_owners(batch["suspects"]))
-        columns = [*owners.columns, anchors, firsts, list_array(offsets_of(n_windows.to_numpy()), hashes)]
-        yield pa.record_batch(columns, names=[*_ROW_KEY, "anchor", "first", "hashes"])
+def _digest_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in _with_suspects(batches):
+        owners, (firsts, n_windows) = _owners(batch["suspects"]), batch["suspects"].flatten().flatten()
+        digests = _digests(batch["text"], owners, firsts.to_numpy(), n_windows.to_numpy() + (window - 1))
+        rows = {name: batch[name].take(owners) for name in _ROW_KEY}
+        yield pa.record_batch(rows | {"first": firsts} | digests | {"n_windows": n_windows})
+
+
+def _digest_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """A window of a run that has copies cannot be alone, and comes without its place."""
+    for batch in _with_suspects(batches):
+        firsts, n_windows, copied = (part.to_numpy(False) for part in batch["suspects"].flatten().flatten())
+        owners, firsts = np.repeat(_owners(batch["suspects"]), n_windows), ranges(firsts, n_windows)
+        placeless = np.repeat(copied, n_windows)
+        rows = {name: batch[name].take(pa.array(owners, mask=placeless)) for name in _ROW_KEY}
+        rows["first"] = pa.array(firsts, pa.int32(), mask=placeless)
+        yield pa.record_batch(rows | _digests(batch["text"], owners, firsts, window))
+
+
+def _with_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return small_batches(batch.filter(batch["suspects"].is_valid()) for batch in batches)
+
+
+def _digests(texts: pa.Array, owners: np.ndarray, firsts: np.ndarray, n_words: np.ndarray | int) -> dict:
+    """The digests of stretches of words, however they are spaced."""
+    spaced = Words.of(pa.array([b" ".join(text.split()) for text in texts.cast(pa.large_binary()).to_pylist()]))
+    firsts = spaced.offsets[owners] + firsts
+    digests = digests_of(spaced.data.tobytes(), spaced.starts[firsts], spaced.ends[firsts + n_words - 1])
+    return dict(zip(_DIGEST, digests.T))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -147,7 +172,7 @@ def _without(words: Words, removed: np.ndarray) -> pa.Array:
 
 def _suspect_starts(words: Words, suspects: pa.ListArray) -> np.ndarray:
     """The numbers, among all ``words``, of the first words of the suspect windows."""
-    _, firsts, n_windows = suspects.flatten().flatten()
+    firsts, n_windows = suspects.flatten().flatten()
     return ranges(words.offsets[_owners(suspects)] + firsts.to_numpy(), n_windows.to_numpy())
 
 

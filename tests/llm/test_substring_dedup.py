@@ -4,13 +4,15 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import Words
 from footfall.llm.corpus import read_table
 from footfall.llm.count_min import estimated_repeated
 from footfall.llm.substring_dedup import remove_repeated_passages, repeated_passages_query
-from tests.llm.corpora import ODD_TEXTS, frame, numbered, prose, split_words, with_clashing_columns
+from tests.llm.corpora import COLLIDING_WORDS, ODD_TEXTS, frame, numbered, prose, split_words, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -51,6 +53,12 @@ def test_passages_go_wherever_they_repeat_and_near_misses_stay(spark):
     assert_like_brute_force(spark, [*enumerate(texts), *repeated_and_nameless], 35)
 
 
+def test_windows_that_only_hash_alike_lose_no_word(spark):
+    assert len(set(Words.of(pa.array(COLLIDING_WORDS)).hashes())) == 1
+    cut = remove_repeated_passages(numbered(spark, [f"{prose(0, 34)} {word}" for word in COLLIDING_WORDS]))
+    assert rows_of(cut.select("n_words", "n_removed")) == [(35, 0), (35, 0)]
+
+
 @pytest.mark.parametrize("window", [1, 7])
 def test_a_tiny_vocabulary_full_of_ties(spark, window):
     chance = random.Random(window)
