@@ -1,6 +1,6 @@
 """Judging URLs by fixed rules, and the rest by a tree of path templates learned for each host from labelled pages.
 
-The tree grows one level of the path at a time, for all hosts at once. Under each node a segment keeps a branch of
+The tree grows down the whole length of the paths, for all hosts at once. Under each node a segment keeps a branch of
 its own only if it is frequent and either the only one or significantly better or worse than its siblings. All
 others merge into the wildcard ``*``, and so do their subtrees. Branches that stand out in the same way merge with
 each other, as in ``ads|...``. A finished template is rejected if nearly all of its labelled pages are bad, after
@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_table
-from footfall.llm.expressions import ascii_lower
-from footfall.operators.frames import column_named, lookup
+from footfall.llm.expressions import ascii_lower, indices
+from footfall.operators.frames import column_named, lookup, stacked
 from footfall.sinks.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_NODE = ["host", "template"]
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
 _ADDED = ("host", "path", "rule", "verdict", "template", "bad_share")
 
@@ -52,7 +53,6 @@ class TreeSettings:
     """How templates are learned.
 
     Attributes:
-        max_depth: The levels of the tree. Whatever lies deeper in a path is the one wildcard ``**``.
         min_urls: A segment on fewer URLs under its node is variable.
         min_z: How many standard errors a branch's share of bad pages must lie from its siblings' to stay apart.
         band_width: Siblings that stay apart merge if their shares of bad pages round to the same multiple of this.
@@ -60,7 +60,6 @@ class TreeSettings:
         max_bad_share: A template whose smoothed share of bad pages is above this is rejected.
     """
 
-    max_depth: int = 6
     min_urls: int = 5
     min_z: float = 3.0
     band_width: float = 0.1
@@ -81,9 +80,10 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, and all of those form one template. Repeated rows
     each count and are each judged. Other columns pass through, but those with the added names are replaced.
+    Paths of any depth are read to their end, and an empty table stays empty.
     """
     own_columns = F.struct(*[column_named(name) for name in pages.columns if name.lower() not in _ADDED])
-    located = _located(pages, settings, own_columns.alias("page"))
+    located = _located(pages, own_columns.alias("page"))
     templates = learn_templates(pages, labelled, settings)
     judged = located.withColumn("fitting", _fitting_rule(rules)).join(templates, ["host", "shape"])
     learned = F.when(F.col("bad_share") > settings.max_bad_share, BLOCK).otherwise(ALLOW)
@@ -94,43 +94,63 @@ def judge_urls(
 def learn_templates(pages: DataFrame, labelled: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """For each ``host`` and ``shape`` of path (its segments, numbers masked), its ``template`` and ``bad_share``."""
     bad = F.col("bad").cast("int")
-    seen = _located(pages, settings, *map(F.lit, (1, 0, 0)))
-    rated = _located(labelled.where(bad.isNotNull()), settings, F.lit(0), F.lit(1), bad)
+    seen = _located(pages, *map(F.lit, (1, 0, 0)))
+    rated = _located(labelled.where(bad.isNotNull()), F.lit(0), F.lit(1), bad)
     rows = seen.union(rated).toDF("host", "path", "shape", *_COUNTS)
-    shapes = materialize(_totals(rows, ["host", "shape"]).withColumn("template", F.lit("")))
-
-    depth, prior = shapes.agg(F.max(F.size("shape")), F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()
-    for level in range(depth or 0):
-        shapes = materialize(_descend(shapes, level, settings))
-    weight = settings.prior_weight
+    growing = materialize(_totals(rows, ["host", "shape"]).withColumns({"template": F.lit(""), "depth": F.lit(0)}))
+    prior = growing.agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()[0]
+
+    finished, is_finished = [], F.col("depth") == F.size("shape")
+    while not finished or not growing.isEmpty():
+        grown = materialize(_grown_to_next_fork(growing, settings))
+        finished.append(grown.where(is_finished).drop("depth"))
+        growing = grown.where(~is_finished)
+    shapes, weight = stacked(finished), settings.prior_weight
     smoothed = F.try_divide(F.col("n_bad") + weight * (prior or 0.0), F.col("n_labelled") + weight)
-    shares = _totals(shapes, ["host", "template"]).select("host", "template", smoothed.alias("bad_share"))
-    return lookup(shapes.drop(*_COUNTS), shares, ["host", "template"], "inner")
+    shares = _totals(shapes, _NODE).select(*_NODE, smoothed.alias("bad_share"))
+    return lookup(shapes.drop(*_COUNTS), shares, _NODE, "inner")
+
 
+def _grown_to_next_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Lengthen each template down to the first level at which a branch of its node stands apart, or to its end.
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Lengthen each shape's template by its segment at ``level``, or by the wildcard that this merges into."""
-    node, branch = ["host", "template"], ["host", "template", "segment"]
-    shapes = shapes.withColumn("segment", F.get("shape", level))
-    branches = _totals(shapes.where(F.col("segment").isNotNull()), branch)
-    nodes = _totals(branches, node).toDF(*node, "node_urls", "node_labelled", "node_bad")
-    frequent = lookup(branches.where(F.col("n_urls") >= settings.min_urls), nodes, node, "inner")
+    Until such a fork all of a node's URLs stay together, so all those levels can be judged at once. The number of
+    passes therefore follows the forks on a path, and not its depth.
+    """
+    steps = shapes.select("*", F.posexplode("shape").alias("level", "segment")).where(F.col("level") >= F.col("depth"))
+    level = [*_NODE, "level"]
+    branches = _totals(steps, [*level, "segment"])
+    levels = _totals(branches, level).toDF(*level, "node_urls", "node_labelled", "node_bad")
+    frequent = lookup(branches.where(F.col("n_urls") >= settings.min_urls), levels, level, "inner")
 
     # The two-proportion z-test of the branch against all its siblings together.
     pooled = F.try_divide("node_bad", "node_labelled")
     variance = F.col("n_labelled") * pooled * (1 - pooled) * (1 - F.try_divide("n_labelled", "node_labelled"))
     z = F.try_divide(F.col("n_bad") - F.col("n_labelled") * pooled, F.sqrt(variance))
-    apart = frequent.where((F.col("n_urls") == F.col("node_urls")) | (F.abs(z) >= settings.min_z))
+    sole = (F.col("n_urls") == F.col("node_urls")) & (F.col("n_labelled") == F.col("node_labelled"))
+    named = materialize(frequent.withColumn("sole", sole).where(F.col("sole") | (F.abs(z) >= settings.min_z)))
 
-    marked = shapes.join(_merged_names(apart, node, settings).select(*branch, "name"), branch, "left")
-    step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
-    return marked.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "name")
+    nodes = named.groupBy(*_NODE).agg(
+        F.collect_set(F.when(F.col("sole"), F.col("level"))).alias("sole_levels"),
+        F.min(F.when(~F.col("sole"), F.col("level"))).alias("level"),
+    )
+    at_fork = lookup(shapes, nodes, _NODE).withColumn("segment", F.get("shape", "level"))
+    names = _merged_names(named.where(~F.col("sole")), level, settings).select(*level, "segment", "name")
+
+    def step(at: Column) -> Column:
+        common = F.when(F.array_contains("sole_levels", at), F.get("shape", at))
+        return F.coalesce(F.when(at == F.col("level"), F.col("name")), common, F.lit("*"))
+
+    depth = F.least(F.col("level") + 1, F.size("shape"))
+    added = F.transform(indices(depth - F.col("depth")), lambda number: step(F.col("depth") + number))
+    grown = {"template": F.concat_ws("/", "template", added), "depth": depth}
+    return at_fork.join(names, [*level, "segment"], "left").withColumns(grown).select(*shapes.columns)
 
 
 def _merged_names(branches: DataFrame, node: Sequence[str], settings: TreeSettings) -> DataFrame:
     """Give siblings whose shares of bad pages fall into the same band one ``name``, after the first of them."""
     band = F.round(F.try_divide("n_bad", "n_labelled") / settings.band_width).cast("int")
-    banded = branches.withColumn("band", F.coalesce(band, F.lit(-1)))
+    banded = branches.withColumn("band", band)
     name = F.concat_ws("|", F.min("segment"), F.when(F.count("*") > 1, "...")).alias("name")
     return lookup(banded, banded.groupBy(*node, "band").agg(name), [*node, "band"], "inner")
 
@@ -139,19 +159,13 @@ def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
-def _located(rows: DataFrame, settings: TreeSettings, *others: Column) -> DataFrame:
+def _located(rows: DataFrame, *others: Column) -> DataFrame:
     """Each ``url``'s ``host``, ``path`` and ``shape``, followed by ``others``."""
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     masked = F.replace(path, F.lit("*"), F.lit("%2A"))
     masked = F.regexp_replace(F.regexp_replace(masked, "[0-9a-fA-F-]{16,}", "{id}"), "[0-9]+", "{n}")
-    segments = F.split(masked, "/", settings.max_depth + 2)
-    levels = F.transform(segments, lambda segment, at: F.when(at > settings.max_depth, "**").otherwise(segment))
-    return rows.select(
-        ascii_lower(host).alias("host"),
-        path.alias("path"),
-        F.slice(levels, 2, settings.max_depth + 1).alias("shape"),
-        *others,
-    )
+    shape = F.regexp_extract_all(masked, F.lit("/([^/]*)"), 1)
+    return rows.select(ascii_lower(host).alias("host"), path.alias("path"), shape.alias("shape"), *others)
 
 
 def _fitting_rule(rules: Sequence[UrlRule]) -> Column:

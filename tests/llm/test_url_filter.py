@@ -1,7 +1,12 @@
 """Rules decide by their length, and the templates learned from labels decide the rest."""
 
+import math
+import random
+import re
+from collections import defaultdict
+
 from footfall.llm.corpus import read_table
-from footfall.llm.url_filter import DEFAULT_RULES, TreeSettings, judge_urls, url_verdicts_query
+from footfall.llm.url_filter import DEFAULT_RULES, UrlRule, judge_urls, url_verdicts_query
 from tests.llm.corpora import frame, made_up_words, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -17,13 +22,47 @@ def by_hand(url):
     return host, path, rule and str(rule), rule and rule.verdict
 
 
+def plain_tree(urls, labels):
+    """Each URL's template and its smoothed share of bad labels, by growing the tree one node and level at a time."""
+    prior, found = sum(bad for _, bad in labels) / max(len(labels), 1), {}
+
+    def counts(rows):
+        marks = [bad for _, _, bad in rows]
+        return marks.count(None), len(marks) - marks.count(None), marks.count(True)
+
+    def grow(rows, template, level):
+        branches, bands = defaultdict(list), defaultdict(list)
+        for row in rows:
+            branches[row[1][level] if level < len(row[1]) else None].append(row)
+        _, n_labelled, n_bad = counts(ended := branches.pop(None, []))
+        found.update({url: (template, (n_bad + 5 * prior) / (n_labelled + 5)) for url, _, _ in ended})
+        _, all_labelled, all_bad = counts(sum(branches.values(), []))
+        for segment, own in branches.items():
+            (n_urls, n_labelled, n_bad), pooled = counts(own), all_bad / max(all_labelled, 1)
+            error = math.sqrt(n_labelled * pooled * (1 - pooled) * (1 - n_labelled / max(all_labelled, 1)))
+            apart = n_urls >= 5 and (len(branches) == 1 or abs(n_bad - n_labelled * pooled) >= 3 * error > 0)
+            bands[int(n_bad / max(n_labelled, 1) / 0.1 + 0.5) if apart else None].append(segment)
+        for band, segments in bands.items():
+            name = "*" if band is None else min(segments) + "|..." * (len(segments) > 1)
+            grow([row for segment in segments for row in branches[segment]], f"{template}/{name}", level + 1)
+
+    hosts = defaultdict(list)
+    for url, bad in [*((url, None) for url in urls), *labels]:
+        host, path, *_ = by_hand(url)
+        masked = re.sub("[0-9]+", "{n}", re.sub("[0-9a-fA-F-]{16,}", "{id}", path))
+        hosts[host].append((url, masked.split("/")[1:], bad))
+    for rows in hosts.values():
+        grow(rows, "", 0)
+    return found
+
+
 def test_odd_urls_and_the_longest_rule(spark):
     # All these addresses are made up for the test.
     urls = [None, None, "", "example.com/en/", "://", "x://com", "x://com/", "x://a.NET/es/1?q=/fr/#/", "x://net/es"]
     urls += ["x://WWW.Example.com/en/A", "x://a.www.example.com/en/", "x://m.example.com/en/", "x://anexample.com/en/"]
     urls += ["x://ÉCOLE.İ.net?a/fr/", "x://u@a.net:80/fr/", "x://a.org/b://c.net/fr/\n*", f"x://a.com{'/deep' * 2000}"]
     pages = with_clashing_columns(frame(spark, [(url,) for url in urls], "url string"), "host", "shape", "fitting")
-    judged = judge_urls(pages, frame(spark, [], LABELLED), settings=TreeSettings(max_depth=1))
+    judged = judge_urls(pages, frame(spark, [], LABELLED))
     expected = [(url, "mine", *by_hand(url)[:3], by_hand(url)[3] or "allow") for url in urls]
     assert_same_rows(judged.select("url", "shape", "host", "path", "rule", "verdict"), expected)
 
@@ -52,12 +91,47 @@ def test_templates_generalise_to_unlabelled_urls_of_their_own_host(spark):
     assert judged["x://spam.com/99"].bad_share > 0.7 and judged["x://spam.com/99"].rule == "com/"
 
 
+def test_the_tree_equals_one_grown_level_by_level(spark):
+    # Made-up sites on which a page is likely to be bad where its second and fourth segments agree.
+    chance, labels = random.Random(0), []
+    for _ in range(3000):
+        path = chance.choices(["x", "y", "7", "rare"], [9, 9, 9, 0.1], k=chance.randrange(7))
+        bad = chance.random() < (0.9 if path[1:2] == path[3:4] == ["x"] else 0.5 if "7" in path else 0.1)
+        labels.append((f"x://{chance.choice('aab')}.org/site{''.join(f'/{segment}' for segment in path)}", bad))
+    urls, labels = [url for url, _ in labels], labels[::2]
+    judged = judge_urls(frame(spark, [(url,) for url in urls], "url string"), frame(spark, labels, LABELLED))
+    expected = plain_tree(urls, labels)
+    assert_same_rows(judged.select("url", "template", "bad_share"), [(url, *expected[url]) for url in urls])
+
+
+def test_the_query_blocks_spam_that_shows_only_deep_in_the_path(spark, tmp_path):
+    # Made-up sites whose good and bad pages differ only in their seventh or their 301st segment.
+    urls = [f"x://{n % 2}.org{'/p' * [6, 300][n % 2]}/{'spam' if n < 100 else 'good'}/{n}" for n in range(200)]
+    frame(spark, list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    labels = [(n, int(n >= 100), 0) for n in range(20, 180)]
+    frame(spark, labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    verdicts = url_verdicts_query(spark, str(tmp_path)).select("page_id", "verdict")
+    assert_same_rows(verdicts, [(n, "block" if n < 100 else "allow") for n in range(200)])
+
+
+def test_the_first_of_two_equally_long_rules_wins(spark):
+    rules = [UrlRule("block", "org", "/ab"), UrlRule("allow", "a.org", "/")]
+    judged = judge_urls(frame(spark, [("x://a.org/abc",)], "url string"), frame(spark, [], LABELLED), rules)
+    assert rows_of(judged.select("rule", "verdict")) == [("org/ab", "block")]
+
+
 def test_an_empty_table(spark):
     assert judge_urls(frame(spark, [], "url string"), frame(spark, [], LABELLED)).collect() == []
 
 
 def test_the_query_on_the_sample(spark, sample_folder):
-    judged = {row[0]: row[1:5] for row in rows_of(url_verdicts_query(spark, sample_folder))}
     pages = rows_of(read_table(spark, sample_folder, "pages").select("page_id", "url"))
-    assert judged == {page_id: (*by_hand(url)[:3], by_hand(url)[3] or judged[page_id][3]) for page_id, url in pages}
-    assert {row[3] for row in judged.values()} == {"allow", "block"}
+    rated = dict(rows_of(read_table(spark, sample_folder, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1")))
+    numbers = [(url, re.search(r"/([0-9]+)(\.\w+|/)?$", by_hand(url)[1])) for _, url in pages]
+    labels = [(url, rated[int(number[1])]) for url, number in numbers if number and int(number[1]) in rated]
+    tree, expected = plain_tree([url for _, url in pages], labels), []
+    for page_id, url in pages:
+        *located, verdict = by_hand(url)
+        expected.append((page_id, *located, verdict or ("block" if tree[url][1] > 0.7 else "allow"), *tree[url]))
+    assert_same_rows(url_verdicts_query(spark, sample_folder), expected)
+    assert {row[4] for row in expected} == {"allow", "block"}
