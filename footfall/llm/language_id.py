@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import text_slices
@@ -29,25 +29,29 @@ _ASCII_NON_LETTERS = bytes(code for code in range(128) if not (bytes([code]).isa
 
 
 def learn_dictionaries(
-    examples: DataFrame, docs_per_language: int = 256, excerpt_chars: int = 512, max_languages: int = 256
+    examples: DataFrame, docs_per_language: int = 256, excerpt_chars: int = 512, max_excerpts: int = 65_536
 ) -> dict[str, bytes]:
     """A zstandard raw-content dictionary for each ``lang`` of ``examples``.
 
     The middle ``excerpt_chars`` of every text are hashed into ``docs_per_language`` lots per language, and the one
-    with the least hash in each lot is drawn. Together with ``max_languages``, beyond which this fails, that bounds
-    the model's size. Rows without a language or a letter teach nothing, and copies of an excerpt count once.
+    with the least hash in each lot is drawn. Rows without a language or a letter teach nothing, and copies of an
+    excerpt count once. An empty table gives no dictionaries.
+
+    There may be any number of languages. ``max_excerpts`` bounds the whole sample; where it binds, they share it by the
+    square roots of their numbers of rows, so that stray labels cannot crowd out a real language.
     """
     start = F.greatest(F.lit(1), ((F.length("text") - excerpt_chars) / 2).cast("int"))
     usable = examples.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     excerpts = usable.select("lang", F.col("text").substr(start, F.lit(excerpt_chars)).alias("excerpt"))
     lots = excerpts.groupBy("lang", F.pmod(F.xxhash64("excerpt"), F.lit(docs_per_language)).alias("lot"))
-    drawn = lots.agg(F.min_by("excerpt", F.xxhash64("excerpt")).alias("excerpt"))
+    drawn = lots.agg(F.min_by("excerpt", F.xxhash64("excerpt")).alias("excerpt"), F.count("*").alias("n_rows"))
+    # The window holds one row per lot.
+    language = Window.partitionBy("lang")
+    turn = F.row_number().over(language.orderBy("lot")) / F.sqrt(F.sum("n_rows").over(language))
 
     contents = defaultdict(list)
-    for row in drawn.orderBy("lot", "lang").limit(max_languages * docs_per_language + 1).collect():
+    for row in drawn.withColumn("turn", turn).orderBy("turn", "lang").limit(max_excerpts).collect():
         contents[row.lang].append(row.excerpt)
-    if len(contents) > max_languages:
-        raise ValueError(f"the examples name more than {max_languages} languages")
     return {lang: b" ".join(_normalised(pa.array(texts))) for lang, texts in contents.items()}
 
 
@@ -62,6 +66,7 @@ def identify_languages(
 
     A null text, a text without a letter, and any text if there are no dictionaries, is ``und``, scores 0 and is
     rejected. Repeated rows and nulls in other columns pass through. Input columns with the added names are replaced.
+    A long text is packed whole, in frames, and an empty table stays empty.
     """
     verdict = _verdict(docs.sparkSession, dictionaries, min_margin)
     return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "kept")})
@@ -78,13 +83,10 @@ def _verdict(spark: SparkSession, dictionaries: Mapping[str, bytes], min_margin:
 
     @F.arrow_udf("lang_pred string, score double, kept boolean")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [_compressor(content) for content in contents.value]
         for texts in batches:
             known = texts.is_valid().to_numpy(zero_copy_only=False) & bool(languages)
             best, margins = np.full(len(texts), len(languages)), np.zeros(len(texts))
-            for at, text in enumerate(_normalised(texts)):
-                if known[at]:
-                    best[at], margins[at] = _smallest(text, compressors)
+            best[known], margins[known] = _smallest(texts.filter(known), contents.value)
             columns = [pa.array([*languages, UNDETERMINED]).take(best), margins, known & (margins >= min_margin)]
             yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "kept"])
 
@@ -108,12 +110,22 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False, write_dict_id=False)
 
 
-def _smallest(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> tuple[int, float]:
-    """The number of the compressor that packs ``text`` best, and its margin over the next best."""
-    frames = [text[at : at + _FRAME_BYTES] + _PADDING for at in range(0, len(text), _FRAME_BYTES)]
-    sizes = [sum(len(compressor.compress(frame)) for frame in frames) for compressor in compressors]
-    least, *others = sorted(sizes)
-    return sizes.index(least), (1 - least / others[0] if others else 1.0)
+def _smallest(texts: pa.Array, contents: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the dictionary that packs each text best, and its margin over the next best.
+
+    The dictionaries take turns, so memory does not grow with the number of languages.
+    """
+    frames = [
+        [text[at : at + _FRAME_BYTES] + _PADDING for at in range(0, len(text), _FRAME_BYTES)]
+        for text in _normalised(texts)
+    ]
+    best, (least, runner_up) = np.zeros(len(frames), np.int64), np.full((2, len(frames)), np.inf)
+    for number, content in enumerate(contents):
+        compress = _compressor(content).compress
+        sizes = np.array([sum(len(compress(frame)) for frame in own) for own in frames])
+        best[sizes < least] = number
+        least, runner_up = np.minimum(least, sizes), np.minimum(runner_up, np.maximum(least, sizes))
+    return best, 1 - least / runner_up
 
 
 def language_predictions_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Languages are recognised on held-out texts, and unclear texts are rejected."""
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_table
@@ -36,8 +37,28 @@ def test_the_model_is_bounded_and_does_not_depend_on_the_partitions(examples, di
     assert sorted(dictionaries) == list(LANGUAGES)
     assert learn_dictionaries(examples.repartition(7)) == dictionaries
     assert len(learn_dictionaries(examples, docs_per_language=3, excerpt_chars=10)["aa"]) == 32
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        learn_dictionaries(examples, docs_per_language=3, max_languages=2)
+
+
+def test_hundreds_of_stray_labels_are_learned_and_crowd_out_no_language(spark, examples):
+    strays = [(f"x{n}", "".join(chr(0x4E00 + 30 * n + at) for at in range(30))) for n in range(400)]
+    examples = examples.union(frame(spark, strays, "lang string, text string"))
+    cases = [*strays[::57], *((lang, prose(99, 80, lang)) for lang in LANGUAGES)]
+    found = verdicts(spark, [text for _, text in cases], learn_dictionaries(examples))
+    assert [lang for lang, _, _ in found] == [lang for lang, _ in cases]
+    assert sorted(learn_dictionaries(examples, max_excerpts=20)) == list(LANGUAGES)
+
+
+def test_predictions_and_margins_are_those_of_a_plain_compression_loop(spark, dictionaries):
+    def size(text, lang):
+        dictionary = zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=6)
+        packer = zstandard.ZstdCompressor(6, dictionary, write_content_size=False, write_dict_id=False)
+        return sum(len(packer.compress(text[at : at + 4096] + bytes(64))) for at in range(0, len(text), 4096))
+
+    texts = [f"{prose(50, count, lang)} {prose(51, 30)}" for lang in LANGUAGES for count in (5, 30, 2000)]
+    ranked = [sorted((size(text.encode(), lang), lang) for lang in LANGUAGES) for text in texts]
+    expected = [(lang, 1 - least / second) for (least, lang), (second, _), _ in ranked]
+    assert [row[:2] for row in verdicts(spark, texts, dictionaries)] == expected
 
 
 def test_unseen_texts_of_any_length_and_case(spark, dictionaries):
