@@ -55,10 +55,10 @@ def pack_documents(
     lies in exactly one piece.
 
     Every partition is packed by itself in one pass, so nothing is shuffled. A document first fills whole sequences,
-    and the rest of it goes in one piece to the window that ``SumOfSquares`` picks. When ``max_open`` windows are
-    partly filled, and at the end, the emptiest are cut up to close the others. So a sequence lacks at most
-    ``max_padding`` ids, or else its length is a power of two and it needs no padding. Rows are taken in order of
-    ``doc_id``, which makes a retried task give the same sequences.
+    and the rest of it goes in one piece to the window that ``SumOfSquares`` picks. Beyond ``max_open`` partly filled
+    windows, the fullest one is topped up and evicted; at the end, the emptiest are cut up to close the others. So a
+    sequence lacks at most ``max_padding`` ids, or else its length is a power of two and it needs no padding. Rows are
+    taken in order of ``doc_id``, which makes a retried task give the same sequences.
 
     A null or empty text is the end id alone. Repeated rows are each packed, a null ``doc_id`` stays null, other
     columns are ignored, and an empty table has no pieces.
@@ -111,25 +111,47 @@ class SumOfSquares:
 
     def place(self, piece: Piece) -> Window | None:
         """Add the piece, and return its window if that is now full."""
-        level, window = self.best_level(len(piece.ids)), []
-        if level:
-            window = self._windows[level].pop()
-            self._count(level, -1)
+        level = self.best_level(len(piece.ids))
+        window = self._take(level) if level else []
         window.append(piece)
-        level += len(piece.ids)
-        if level == self.capacity:
+        if level + len(piece.ids) == self.capacity:
             return window
-        self._windows[level].append(window)
-        self._count(level, 1)
+        self._put(window, level + len(piece.ids))
         return None
 
+    def evict(self, max_padding: int) -> Window | None:
+        """Take out the fullest window, topped up with ids cut from the emptiest. All others keep their levels.
+
+        If all open windows together cannot fill one, they are merged instead.
+        """
+        level = int(np.flatnonzero(self.counts)[-1])
+        window = self._take(level)
+        while self.capacity - level > max_padding:
+            if not self.n_open:
+                self._put(window, level)
+                return None
+            donor_level = int(np.flatnonzero(self.counts)[0])
+            *donor, piece = self._take(donor_level)
+            size = min(self.capacity - level, len(piece.ids))
+            window.append(piece.part(0, size))
+            level += size
+            if donor_level > size:
+                self._put([*donor, piece.part(size)] if size < len(piece.ids) else donor, donor_level - size)
+        return window
+
     def open_windows(self) -> list[Window]:
         """The partly filled windows, the emptiest first."""
         return [window for windows in self._windows for window in windows]
 
-    def _count(self, level: int, change: int) -> None:
-        self.counts[level] += change
-        self.n_open += change
+    def _take(self, level: int) -> Window:
+        self.counts[level] -= 1
+        self.n_open -= 1
+        return self._windows[level].pop()
+
+    def _put(self, window: Window, level: int) -> None:
+        self.counts[level] += 1
+        self.n_open += 1
+        self._windows[level].append(window)
 
 
 def pack_stream(documents: Iterable[Piece], capacity: int, max_padding: int, max_open: int) -> Iterator[Window]:
@@ -139,9 +161,8 @@ def pack_stream(documents: Iterable[Piece], capacity: int, max_padding: int, max
         for first in range(0, document.doc_tokens, capacity):
             if full := levels.place(document.part(first, first + capacity)):
                 yield full
-        if levels.n_open >= max_open:
-            yield from _closed(levels.open_windows(), capacity, max_padding)
-            levels = SumOfSquares(capacity)
+        if levels.n_open > max_open and (evicted := levels.evict(max_padding)):
+            yield evicted
     yield from _closed(levels.open_windows(), capacity, max_padding)
 
 

@@ -131,3 +131,12 @@ def test_the_query_on_the_sample(spark, sample_folder):
     assert covered == {doc_id: len(ids) for doc_id, ids in expected.items()}
     lengths = sequence_lengths(pieces)
     assert sum(padding(length, 2048) for length in lengths) < 0.005 * sum(lengths)
+
+
+def test_a_full_level_array_evicts_one_window_and_keeps_the_others():
+    levels = SumOfSquares(100)
+    for size in (55, 60, 70, 90):
+        assert levels.place(Piece(size, size, 0, np.arange(size))) is None
+    evicted = levels.evict(max_padding=0)
+    assert [(piece.doc_id, piece.start, len(piece.ids)) for piece in evicted] == [(90, 0, 90), (55, 0, 10)]
+    assert np.flatnonzero(levels.counts).tolist() == [45, 60, 70] and levels.n_open == 3
