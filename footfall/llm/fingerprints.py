@@ -4,7 +4,10 @@ The k-mers of a text are numbered by occurrence, so that repeats count. Each slo
 numbered k-mers that are least under its own random order, puts them back in the order of the text, and hashes that
 tuple. Two texts agree in a slot only if they select the same k-mers *and* hold them in the same order.
 
-One sort serves all slots: the k-mers' hashes lie on a ring, and a slot's order reads that ring from its own point.
+The orders are those of fast similarity sketching (Dahlgaard et al., 2017). Every k-mer is dealt to one slot, and a
+slot takes its own k-mers first, then all others under a hash of its own. So slots do not echo each other on a short
+text, while a long one, which leaves no slot short, needs just one sort for all of them.
+
 Everything here is a Spark SQL expression on one row.
 """
 
@@ -21,6 +24,10 @@ from footfall.llm.expressions import bind, count_below, indices, words_of
 _HASH_BITS, _POSITION_BITS = 32, 31
 _DIGITS_PER_SLOT = 4
 
+# More bytes than this without a space are not one word, and count as their overlapping runs of four characters.
+_LONGEST_WORD = 32
+_FOUR_CHARACTERS = "(?s)(?=(.{4}))."
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -29,7 +36,7 @@ class OrderMinHash:
     Attributes:
         k: The tokens in a k-mer. A text with fewer, even an empty one, is a single k-mer.
         tuple_size: The k-mers that a slot selects. With 1, their order plays no part.
-        by_characters: Tokens are code points and not words, for scripts without spaces.
+        by_characters: Tokens are single code points. Otherwise they are words, or short parts of unspaced text.
     """
 
     k: int = 2
@@ -43,8 +50,8 @@ class OrderMinHash:
 
     def of(self, text: Column) -> Column:
         """The fingerprint of the whole text, as four hexadecimal digits per slot. A null text is an empty one."""
-        tokens = F.split(F.coalesce(text, F.lit("")), "") if self.by_characters else words_of(text)
-        return bind(bind(bind(tokens, self._kmers_by_content), _ring_of_occurrences), self._slots)
+        tokens = F.split(F.coalesce(text, F.lit("")), "") if self.by_characters else _words_and_parts(text)
+        return bind(bind(bind(tokens, self._kmers_by_content), _numbered), self._slots)
 
     def likeness(self, one: Column, other: Column) -> Column:
         """The share of slots in which two fingerprints agree, from 0 to 1; null if either is null."""
@@ -59,23 +66,43 @@ class OrderMinHash:
         starts = indices(F.greatest(F.size(tokens) - (self.k - 1), F.lit(1)))
         return F.sort_array(F.transform(starts, lambda at: _entry(F.xxhash64(F.slice(tokens, at + 1, self.k)), at)))
 
-    def _slots(self, ring: Column) -> Column:
-        steps = indices(F.least(F.size(ring), F.lit(self.tuple_size)))
+    def _slots(self, kmers: Column) -> Column:
+        width = (2 ** (_HASH_BITS + _POSITION_BITS) - 1) // self.n_slots
 
-        def tuple_from(first: Column) -> Column:
-            selected = F.transform(steps, lambda step: ring[(first + step) % F.size(ring)])
-            placed = F.transform(selected, lambda entry: F.struct(_position(entry), _hash(entry).alias("hash")))
-            return F.sort_array(placed).hash
+        def selected(slot: Column) -> Column:
+            def topped_up(own: Column) -> Column:
+                rehashed = F.transform(kmers, lambda entry, at: _entry(F.xxhash64(slot, _hash(entry)), at))
+                least = F.slice(F.sort_array(rehashed), 1, self.tuple_size)
+                others = F.transform(least, lambda entry: kmers[_position(entry).cast("int")])
+                completed = F.slice(F.array_union(own, others), 1, self.tuple_size)
+                return F.when(F.size(own) == self.tuple_size, own).otherwise(completed)
+
+            first = slot.cast("long") * width
+            onward = F.slice(kmers, count_below(kmers, first) + 1, self.tuple_size)
+            return bind(F.filter(onward, lambda entry: entry - first < width), topped_up)
 
         def digits(slot: Column) -> Column:
-            point = slot.cast("long") * ((2 ** (_HASH_BITS + _POSITION_BITS) - 1) // self.n_slots)
-            value = F.pmod(F.xxhash64(slot, bind(count_below(ring, point), tuple_from)), F.lit(16**_DIGITS_PER_SLOT))
+            placed = F.transform(selected(slot), lambda entry: F.struct(_position(entry), _hash(entry).alias("hash")))
+            value = F.pmod(F.xxhash64(slot, F.sort_array(placed).hash), F.lit(16**_DIGITS_PER_SLOT))
             return F.lpad(F.hex(value), _DIGITS_PER_SLOT, "0")
 
         return F.lower(F.concat_ws("", F.transform(indices(F.lit(self.n_slots)), digits)))
 
 
-def _ring_of_occurrences(kmers: Column) -> Column:
+def _words_and_parts(text: Column) -> Column:
+    def is_long(word: Column) -> Column:
+        return F.octet_length(word) > _LONGEST_WORD
+
+    def parts(word: Column) -> Column:
+        return F.when(is_long(word), F.regexp_extract_all(word, F.lit(_FOUR_CHARACTERS), 1)).otherwise(F.array(word))
+
+    def tokens(words: Column) -> Column:
+        return F.when(F.exists(words, is_long), F.flatten(F.transform(words, parts))).otherwise(words)
+
+    return bind(words_of(text), tokens)
+
+
+def _numbered(kmers: Column) -> Column:
     """Hash each k-mer with its occurrence number, which is its distance from the first equal one in sorted order."""
 
     def numbered(entry: Column, at: Column) -> Column:
@@ -104,6 +131,7 @@ def fingerprint_documents(
     """Add the fingerprint of each whole text as the column ``into``, replacing any column of that name.
 
     Equal texts, and so repeated rows, get equal fingerprints, and null, empty and blank texts share one. K-mers
-    with the same hash are ordered by position. Other columns pass through, and nothing is shuffled.
+    with the same hash are ordered by position. Other columns pass through, and nothing is shuffled. A long text is
+    read whole, and an empty table stays empty.
     """
     return docs.withColumn(into, shape.of(F.col(text)))

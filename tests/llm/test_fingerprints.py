@@ -3,13 +3,14 @@
 import random
 import struct
 from collections import Counter
+from statistics import mean, stdev
 
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from footfall.llm.fingerprints import OrderMinHash, fingerprint_documents
-from tests.llm.corpora import ODD_TEXTS, made_up_words, numbered, prose, split_words, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, frame, made_up_words, numbered, prose, split_words, with_clashing_columns
 from tests.support.compare import rows_of
 
 
@@ -20,8 +21,12 @@ def spark_hash(*parts):
     return seed
 
 
+def parts(word):
+    return [word[at : at + 4] for at in range(len(word) - 3)] if len(word.encode()) > 32 else [word]
+
+
 def brute_force(text, shape):
-    tokens = list(text or [""]) if shape.by_characters else split_words(text)
+    tokens = list(text or [""]) if shape.by_characters else [part for word in split_words(text) for part in parts(word)]
     seen, entries = Counter(), []
     for at in range(max(len(tokens) - shape.k + 1, 1)):
         kmer = spark_hash(*(token.encode() for token in tokens[at : at + shape.k])) >> 32
@@ -29,8 +34,9 @@ def brute_force(text, shape):
         seen[kmer] += 1
     digits = ""
     for slot in range(shape.n_slots):
-        point = slot * ((2**63 - 1) // shape.n_slots)
-        least = sorted(entries, key=lambda entry: (entry - point) % 2**63)[: shape.tuple_size]
+        own = sorted(entry for entry in entries if entry // ((2**63 - 1) // shape.n_slots) == slot)
+        rehashed = {spark_hash(struct.pack("<i", slot), struct.pack("<q", entry >> 31)): entry for entry in entries}
+        least = list(dict.fromkeys([*own, *map(rehashed.get, sorted(rehashed))]))[: shape.tuple_size]
         in_text_order = [struct.pack("<q", entry >> 31) for entry in sorted(least, key=lambda entry: entry % 2**31)]
         digits += f"{spark_hash(struct.pack('<i', slot), *in_text_order) % 2**16:04x}"
     return digits
@@ -61,6 +67,27 @@ def test_likeness_falls_with_edit_distance(spark):
     assert 0.35 < swapped < 0.65 and tripled < 0.25
 
 
+def likenesses(spark, pairs):
+    shape, texts = OrderMinHash(), frame(spark, pairs, "one string, other string")
+    return [row[0] for row in rows_of(texts.select(shape.likeness(shape.of(F.col("one")), shape.of(F.col("other")))))]
+
+
+def test_slots_vary_like_independent_orders_on_short_texts(spark):
+    texts = [[f"{text}.{at}" for at in range(20)] for text in range(400)]
+    found = likenesses(spark, [(" ".join(words), " ".join([*words[:9], "edit", *words[10:]])) for words in texts])
+    # Both k-mers of a slot must be among the 17 that the texts share, of 21 in all.
+    agreeing = 17 / 21 * 16 / 20
+    assert mean(found) == pytest.approx(agreeing, abs=0.02)
+    assert stdev(found) < 1.15 * (agreeing * (1 - agreeing) / 64) ** 0.5
+
+
+@pytest.mark.parametrize("first", [ord("a"), 0x4E00, 0x1F600])
+def test_one_edit_in_an_unspaced_text_changes_little(spark, first):
+    text, other = ("".join(map(chr, random.Random(seed).choices(range(first, first + 26), k=2000))) for seed in (0, 1))
+    edited, unrelated = likenesses(spark, [(text, f"{text[:900]}#{text[901:]}"), (text, other)])
+    assert edited > 0.9 and unrelated < 0.1
+
+
 def test_an_empty_table_and_a_plan_without_python_or_shuffles(spark):
     result = fingerprint_documents(numbered(spark, []))
     assert result.collect() == []
