@@ -146,7 +146,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
 
     Each row is graded on its whole ``text`` alone, so repeated rows and nulls in other columns pass through. A null
     text is graded like an empty one, and a tie with ``min_probability`` is kept. Input columns with the added names
-    are replaced. The model's size is fixed by its number of features, so it is broadcast.
+    are replaced, and an empty table stays empty. The model's size is fixed by its features, so it is broadcast.
     """
     if not 0 <= min_grade <= len(model.thresholds):
         raise ValueError(f"the model's grades go from 0 to {len(model.thresholds)}, not to {min_grade}")

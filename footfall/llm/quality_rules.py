@@ -149,8 +149,8 @@ def profile_rules(
 
         return bind(clock(), outcome)
 
-    if not rules:
-        return []
+    if not rules or not sample_rows:
+        return [RuleProfile(rule, 0.0, 0.0) for rule in rules]
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     trials = sample.select(_on_text(report, lambda text: F.array(*[trial(rule, text) for rule in rules])).alias("all"))
     means = [F.array(*[F.avg(F.col("all")[at][part]) for part in ("rejected", "took")]) for at in range(len(rules))]
@@ -166,6 +166,7 @@ def judge_documents(
 
     The rules are tried in the order of ``profile_rules``, and none is evaluated after one has rejected. That order
     rests on timings, so ``rejected_by`` may differ between calls where several rules apply; ``kept`` never does.
+    To repeat a run, pass the rules in the order of its stored profile and set ``sample_rows`` to 0, which keeps it.
 
     Each row is judged on its whole ``text`` alone, so repeated rows and nulls in other columns pass through. A null
     text is an empty one: all its measures are 0. Input columns with the names of added ones are replaced.

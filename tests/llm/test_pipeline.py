@@ -14,12 +14,13 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark):
     unknown_language = [(40, "".join(chr(0x4E00 + at * 37) + " " * (at % 3 == 0) for at in range(150)), None)]
     copies = [(50, copied, "aa"), (50, copied, "aa"), (51, f"{copied} more", "aa"), (52, copied.title(), "aa")]
     sharing = [(60, f"{prose(60, 150)} {passage}", "aa"), (61, f"{passage}\n{prose(61, 150)}", "aa")]
+    sharing.append((62, f" {passage} ", "aa"))
     rows = [(*row, None, None) for row in clean + junk + unknown_language + copies + sharing]
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT_COLUMNS), "kept", "n_words", "score", "ids")
     columns, ids = docs.columns, {row[0] for row in rows}
 
     *cleaning, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), gone in zip(cleaning, [{30, 31, 32}, {40}, {51, 52}, set()], strict=True):
+    for (_, stage), gone in zip(cleaning, [{30, 31, 32}, {40}, {51, 52}, {62}], strict=True):
         docs, ids = materialize(stage(spark, docs, "")), ids - gone
         left = docs.collect()
         assert docs.columns == columns and {row.doc_id for row in left} == ids

@@ -1,12 +1,16 @@
 """The ordinal model recovers known parameters, and grades held-out documents rightly."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm import quality_classifier
 from footfall.llm.corpus import read_table
 from footfall.llm.quality_classifier import (
+    OrdinalModel,
     fit_ordinal,
     grade_documents,
     quality_grades_query,
@@ -15,7 +19,7 @@ from footfall.llm.quality_classifier import (
 )
 from footfall.llm.text_features import SparseRows, hashed_features
 from tests.llm.corpora import ODD_TEXTS, frame, made_up_words, numbered, prose, with_clashing_columns
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 RATINGS = "doc_id long, grade int"
 
@@ -88,3 +92,23 @@ def test_held_out_selection_on_the_sample(spark, large_folder):
 def test_the_query_grades_every_document(spark, sample_folder):
     ids = sorted(row[0] for row in rows_of(quality_grades_query(spark, sample_folder)) if None not in row)
     assert ids == sorted(row[0] for row in rows_of(read_table(spark, sample_folder, "documents").select("doc_id")))
+
+
+def test_grades_are_those_of_the_cumulative_link_written_out_and_a_tie_is_kept(spark):
+    model = OrdinalModel(np.random.default_rng(0).normal(0, 0.2, 512), thresholds=np.array([-1.0, 0.0, 1.5]))
+    texts, expected = [*ODD_TEXTS, *(text_of_grade(at % 3, at) for at in range(9))], []
+    for doc_id, text in enumerate(texts):
+        _, columns, values = hashed_features(pa.array([text], pa.string()), 512)
+        score = sum(model.weights[column] * float(value) for column, value in zip(columns, values))
+        at_most = [0, *(1 / (1 + math.exp(score - threshold)) for threshold in model.thresholds), 1]
+        mean = sum(grade * (at_most[grade + 1] - at_most[grade]) for grade in range(4))
+        expected.append((doc_id, mean, 1 - at_most[2], score >= 0))
+    assert_same_rows(grade_documents(numbered(spark, texts), model, min_grade=2).drop("text"), expected)
+    undecided = OrdinalModel(np.zeros(512), np.array([0.0]))
+    assert grade_documents(numbered(spark, ["any"]), undecided, min_grade=1).first()[-2:] == (0.5, True)
+
+
+def test_the_fit_sees_at_most_max_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "fit_ordinal", lambda features, grades, *settings: len(grades))
+    docs, ratings = numbered(spark, [prose(at, 9) for at in range(50)]), [(at, at % 2) for at in range(40)]
+    assert train_grader(docs, frame(spark, ratings, RATINGS), n_grades=2, max_rows=7) == 7

@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -33,6 +34,27 @@ def measures(text):
     return len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(covered)
 
 
+def passes_all_rules(text):
+    words, text = split_words(text), text or ""
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeat_words = measures(text)
+    shares = [
+        (n_repeat_words, 30, n_words),
+        (n_symbols, 10, n_words),
+        (n_dup_lines, 50, sum(map(bool, map(split_words, text.split("\n"))))),
+        (sum(one == other for one, other in zip(words, words[1:])), 30, n_words),
+        (sum(unicodedata.category(char) == "Lu" for char in text), 50, n_chars),
+        (len(re.findall("[0-9]", text)), 50, n_chars),
+    ]
+    ordinary = n_words >= 20 and 2 * n_words <= n_chars <= 12 * n_words
+    return ordinary and all(100 * part <= percent * whole for part, percent, whole in shares)
+
+
+def test_without_a_sample_the_given_order_names_the_rejection(spark):
+    docs = numbered(spark, ["x " * 15])
+    for rules in ([TOO_SHORT, REPEATED_PASSAGES], [REPEATED_PASSAGES, TOO_SHORT]):
+        assert judge_documents(docs, rules, sample_rows=0).first().rejected_by == rules[0].name
+
+
 def test_measures_of_odd_long_and_repetitive_texts(spark):
     chance = random.Random(0)
     jumbles = ["".join(chance.choices(["a ", "b\n", "<#> "], [5, 5, 1], k=count)) for count in range(0, 90, 3)]
@@ -85,6 +107,7 @@ def test_the_query_on_the_sample(spark, sample_folder):
     for doc_id, text in rows_of(read_table(spark, sample_folder, "documents").select("doc_id", "text")):
         counts = measures(text)
         assert verdicts[doc_id][:6] == (*counts, counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
+        assert verdicts[doc_id][6] == passes_all_rules(text)
     assert not any(base_failed and kept for *_, base_failed, kept in verdicts.values())
     labels = rows_of(read_table(spark, sample_folder, "labels").select("doc_id", "quality"))
     right = [verdicts[doc_id][6] == quality for doc_id, quality in labels if not verdicts[doc_id][5]]

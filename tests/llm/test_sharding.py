@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from footfall.llm.corpus import read_table
 from footfall.llm.sharding import SlotMap, balanced, document_shards_query, shard_documents, write_shards
@@ -71,3 +72,13 @@ def test_the_query_on_the_sample(spark, sample_folder):
     expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts]
     assert_same_rows(result.select("doc_id", "size", "text_crc32", "law", "grown_shard"), expected)
     assert_balanced(rows_of(result.select("shard", "slot", "size")), 8, 0.01)
+
+
+def test_places_follow_from_the_ids_hashes_and_the_stored_map(spark, store):
+    sharded = shard_documents(numbered(spark, ["z" * (at % 97) for at in range(900)]), store, 3, n_slots=64)
+    slots = {at: xxh64_intdigest(at.to_bytes(8, "little"), 42) % 64 for at in range(900)}
+    shards, filled, expected = SlotMap.current(store).shards, Counter(), []
+    for doc_id in sorted(slots, key=slots.get):
+        expected.append((doc_id, slots[doc_id], shard := shards[slots[doc_id]], filled[shard]))
+        filled[shard] += 1
+    assert_same_rows(sharded.select("doc_id", "virtual_slot", "shard", "position"), expected)
