@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import read_documents, tokenizer_file
+from footfall.llm.expressions import BLANKS
 from footfall.llm.language_id import keep_identified, learn_dictionaries
 from footfall.llm.near_dedup import drop_near_duplicates
 from footfall.llm.packing import VOCABULARY, pack_documents
@@ -46,8 +47,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 35 words or more that occurs twice, and count ``n_chars`` anew. No row is dropped."""
-    return remove_repeated_passages(docs, with_counts=False).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut every passage of 35 words or more that occurs twice, and count ``n_chars`` anew.
+
+    A document that has no word left goes, as it would be packed as a bare end mark. Any other rest stays, however
+    short: it is text that occurs nowhere else.
+    """
+    cut = remove_repeated_passages(docs, with_counts=False).where(F.col("text").rlike(f"[^{BLANKS}]"))
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
