@@ -36,18 +36,20 @@ def even_ranges(ask: Ask, table: str, column: str, n_ranges: int) -> list[str]:
     if not isinstance(whole.lowest, int):
         return []
 
-    def cuts_in(cell: _Cell, ranks: list[float]) -> Iterator[int]:
-        """For each rank, counted from the cell's first row, the id before which about that many of its rows lie."""
-        if not ranks or cell.lowest == cell.highest or cell.n_rows <= share * _TOLERANCE:
-            yield from (cell.lowest if 2 * rank < cell.n_rows else cell.highest + 1 for rank in ranks)
-            return
-        for part in _histogram(ask, table, column, cell, _CELLS_PER_RANGE * n_ranges):
-            yield from cuts_in(part, [rank for rank in ranks if rank < part.n_rows])
-            ranks = [rank - part.n_rows for rank in ranks if rank >= part.n_rows]
+    def cuts_in(cell: _Cell, n_below: int) -> Iterator[tuple[int, int]]:
+        """For each cut that is due within the cell, how many rows lie below the nearest possible one, and its id."""
+        due = [number * share for number in range(1, n_ranges) if 0 <= number * share - n_below < cell.n_rows]
+        if due and cell.lowest < cell.highest and cell.n_rows > share * _TOLERANCE:
+            for part in _histogram(ask, table, column, cell, _CELLS_PER_RANGE * n_ranges):
+                yield from cuts_in(part, n_below)
+                n_below += part.n_rows
+        else:
+            edges = [(n_below, cell.lowest), (n_below + cell.n_rows, cell.highest + 1)]
+            yield from (edges[2 * (rank - n_below) >= cell.n_rows] for rank in due)
 
-    n_nulls = n_rows - whole.n_rows
-    found = cuts_in(whole, [number * share - n_nulls for number in range(1, n_ranges)])
-    cuts = sorted({cut for cut in found if cut <= whole.highest and (n_nulls or cut > whole.lowest)})
+    nulls = _Cell(whole.lowest - 1, whole.lowest - 1, n_rows - whole.n_rows)
+    found = dict([*cuts_in(nulls, 0), *cuts_in(whole, nulls.n_rows)])
+    cuts = sorted({cut for n_below, cut in found.items() if n_below and cut <= whole.highest})
     if not cuts:
         return []
     inner = [f"{column} >= {first} AND {column} < {end}" for first, end in pairwise(cuts)]
