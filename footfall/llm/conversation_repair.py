@@ -141,7 +141,10 @@ def _in_blocks(rows: DataFrame, costs: EditCosts, block_rows: int) -> DataFrame:
 
 
 def _fault(seen_before: Column) -> Column:
-    last = F.right(F.rtrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\v\f\r")), F.lit(1))
+    """Trimming copies a text several times, so it is spared the many that end right at their punctuation."""
+    ends_well = F.col("text").endswith(".") | F.col("text").endswith("!") | F.col("text").endswith("?")
+    trimmed = F.rtrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\v\f\r"))
+    last = F.when(ends_well, ".").otherwise(F.right(trimmed, F.lit(1)))
     return F.when(last == "", BLANK).when(seen_before, DUPLICATE).when(~last.isin(*".!?"), TRUNCATED)
 
 
