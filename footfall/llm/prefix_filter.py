@@ -15,11 +15,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.shingles import list_hashes
+from footfall.llm.shingles import index_hashes
 from footfall.operators.frames import lookup
 from footfall.sinks.scratch import materialize
 
-_HASHED = "id long, hashes array<long>"
+_INDEXED = "shingle long, holders array<struct<id: long, size: long>>, mark long"
 
 
 def prefix_entries(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -27,11 +27,12 @@ def prefix_entries(texts: DataFrame, shingle_words: int, min_percent: int) -> Da
 
     Any two texts with a Jaccard similarity of ``min_percent`` share a bucket in which they are not both ``passive``.
     """
-    hashed = texts.select("id", "text").mapInArrow(partial(list_hashes, length=shingle_words), _HASHED)
-    shingles = hashed.select("id", F.size("hashes").cast("long").alias("size"), F.explode("hashes").alias("shingle"))
-    holders = [F.count("*").alias("n_holders"), F.bit_xor(F.xxhash64("id")).alias("bucket")]
-    kinds = shingles.groupBy("shingle").agg(*holders).where(F.col("n_holders") > 1)
-    held = lookup(shingles, kinds, "shingle", "inner").groupBy("id", "size", "n_holders", "bucket").count()
+    # A template's shingle travels once for each batch of texts, and not once for each text.
+    shingles = texts.select("id", "text").mapInArrow(partial(index_hashes, length=shingle_words), _INDEXED)
+    all_holders = [F.sum(F.size("holders")).alias("n_holders"), F.bit_xor("mark").alias("bucket")]
+    kinds = shingles.groupBy("shingle").agg(*all_holders).where(F.col("n_holders") > 1)
+    shared = lookup(shingles, kinds, "shingle", "inner").select(F.inline("holders"), "n_holders", "bucket")
+    held = shared.groupBy(*shared.columns).count()
     from_the_end = Window.partitionBy("id", "size").orderBy(F.desc("n_holders"), F.desc("bucket"))
 
     def enough_for(partner_size: Column) -> Column:

@@ -69,14 +69,14 @@ def test_chains_crowds_and_pairs_on_the_threshold(spark):
 
 @pytest.mark.parametrize("fills", [[350], range(100, 400)])
 def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch, fills):
-    n_confirmed, n_met, confirmed, compared = [], [], near_dedup._confirmed, HammingIndex.pairs_across_groups
+    n_confirmed, n_active, confirmed, compared = [], [], near_dedup._confirmed, HammingIndex.pairs_across_groups
 
     def confirming(pairs, *others):
         n_confirmed.append(pairs.count())
         return confirmed(pairs, *others)
 
     def comparing(index, members, *others):
-        n_met.append(members.agg(F.sum("n_active")).first()[0] or 0)
+        n_active.append(members.agg(F.max("n_active")).first()[0] or 0)
         return compared(index, members, *others)
 
     monkeypatch.setattr(near_dedup, "_confirmed", confirming)
@@ -87,7 +87,9 @@ def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatc
     linked = [page for page, own in enumerate(lengths) if own + min(lengths) <= 411]
     expected = [(page, linked[0] if page in linked else page) for page in range(len(texts))]
     assert_same_rows(near_duplicate_groups(numbered(spark, texts), 4).select("doc_id", "component_id"), expected)
-    assert sum(n_confirmed) + sum(n_met) < 20 * len(texts), (n_confirmed, n_met)
+    assert sum(n_confirmed) < 6 * len(texts)
+    # In the tiles, a member of a bucket meets only its active members.
+    assert max(n_active) <= HammingIndex().crowd_size
 
 
 def test_the_prefix_filter_leaves_every_alike_pair_a_bucket(spark):
