@@ -7,7 +7,7 @@ finished block is one 64-bit mask, and the sketch is a table that any number of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import binary_array, offsets_of
+from footfall.sinks.scratch import staged
 
 _DEPTH, _WIDTH = 4, 16
 # At this load, under one in a hundred keys that occur once is estimated to occur twice.
@@ -23,6 +24,7 @@ _KEYS_PER_BLOCK = 4
 _ADDRESSES_PER_BLOCK = _WIDTH**_DEPTH
 _BLOCKS_PER_PAGE = 2**16
 _KEYS_AT_ONCE = 2**21
+_MAX_BROADCAST_BLOCKS = 2**21
 
 
 def estimated_repeated(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -30,15 +32,51 @@ def estimated_repeated(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
 
     ``n_rows`` only sizes the sketch: too low a number lets more of the others through, but never loses a row.
     """
-    n_blocks = max(1, n_rows // _KEYS_PER_BLOCK)
-    address = F.pmod(F.col(key), F.lit(n_blocks * _ADDRESSES_PER_BLOCK))
-    partial = rows.select(address.alias("address")).mapInArrow(_partition_sketch, "page long, addresses binary")
-    sketch = partial.groupBy("page").applyInArrow(_merge_page, "block long, repeated long")
+    address = F.pmod(F.col(key), F.lit(_n_addresses(n_rows)))
+    sketch = _merged(rows.select(address.alias("address")), _partition_sketch)
     cells = _cells(address)
     all_repeated = sketch.repeated.bitwiseAND(cells) == cells
     return rows.join(sketch, (sketch.block == F.shiftright(address, 16)) & all_repeated, "left_semi")
 
 
+def repeat_test(
+    rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], n_keys: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The same estimate as a function for tasks, for the unsigned keys that ``keys_of`` finds in ``rows``.
+
+    Keys then never become rows of their own. The blocks with a repeat are broadcast, so if they exceed a fixed number,
+    the function calls every key repeated, which is still never too low.
+    """
+    n_addresses = np.uint64(_n_addresses(n_keys))
+
+    def sketch_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        addresses = ((keys % n_addresses).view(np.int64) for keys in keys_of(batches))
+        return _partition_sketch(pa.record_batch({"address": some}) for some in addresses)
+
+    with staged(_merged(rows, sketch_of)) as sketch:
+        if sketch.count() > _MAX_BROADCAST_BLOCKS:
+            return lambda keys: np.ones(len(keys), bool)
+        blocks, masks = (column.to_numpy().view(np.uint64) for column in sketch.toArrow().sort_by("block").columns)
+    shared = rows.sparkSession.sparkContext.broadcast((np.append(blocks, n_addresses), np.append(masks, np.uint64(0))))
+
+    def may_repeat(keys: np.ndarray) -> np.ndarray:
+        (listed, repeated), addresses = shared.value, keys % n_addresses
+        at = np.searchsorted(listed, addresses >> 16)
+        cells = sum(np.uint64(1) << (row * _WIDTH + (addresses >> 4 * row) % _WIDTH) for row in range(_DEPTH))
+        return (listed[at] == addresses >> 16) & (repeated[at] & cells == cells)
+
+    return may_repeat
+
+
+def _n_addresses(n_keys: int) -> int:
+    return max(1, n_keys // _KEYS_PER_BLOCK) * _ADDRESSES_PER_BLOCK
+
+
+def _merged(rows: DataFrame, sketch_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    partial = rows.mapInArrow(sketch_of, "page long, addresses binary")
+    return partial.groupBy("page").applyInArrow(_merge_page, "block long, repeated long")
+
+
 def _cells(address: Column) -> Column:
     """The mask of the counters that ``address`` has in its block."""
     mask = F.lit(0).cast("long")

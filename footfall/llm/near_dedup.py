@@ -120,7 +120,8 @@ def _linked(
     members = stored(contested(_with_group(followers, groups).withColumn("passive", F.lit(False))))
     crowded = members.where(F.col("n_active") > index.crowd_size).select("id")
     if not crowded.isEmpty():
-        refiled = prefix_entries(texts.join(crowded.distinct(), "id", "left_semi"), shingle_words, min_percent)
+        crowd = stored(texts.select("id", "text", "n_shingles").join(crowded.distinct(), "id", "left_semi"))
+        refiled = prefix_entries(crowd, shingle_words, min_percent)
         refiled = stored(_with_group(refiled, groups).withColumn("probe", F.lit(NO_PROBE).cast("short")))
         members = members.where(F.col("n_active") <= index.crowd_size).unionByName(contested(refiled))
     found = index.pairs_across_groups(members, texts, partial(may_be_alike, min_percent=min_percent)).distinct()

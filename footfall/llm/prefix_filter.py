@@ -6,16 +6,22 @@ from their first common shingle on, so that shingle must come early in both. The
 bring two texts together only if the template alone is enough to link them.
 
 Shingles that are in exactly the same texts count as one *kind*, so a passage makes one bucket and not one per word.
+Before any shingle is shuffled, a count-min sketch dismisses the texts that have too many which occur nowhere else.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.shingles import index_hashes
+from footfall.llm.batches import list_array, offsets_of, scramble, small_batches
+from footfall.llm.count_min import repeat_test
+from footfall.llm.shingles import shingle_hashes
 from footfall.operators.frames import lookup
 from footfall.sinks.scratch import materialize
 
@@ -23,12 +29,14 @@ _INDEXED = "shingle long, holders array<struct<id: long, size: long>>, mark long
 
 
 def prefix_entries(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """File rows of ``id`` and ``text`` in each ``bucket`` that could hold their first shingle in common with a partner.
+    """File rows of ``id``, ``text`` and ``n_shingles`` in each ``bucket`` where they could first meet a partner.
 
     Any two texts with a Jaccard similarity of ``min_percent`` share a bucket in which they are not both ``passive``.
     """
-    # A template's shingle travels once for each batch of texts, and not once for each text.
-    shingles = texts.select("id", "text").mapInArrow(partial(index_hashes, length=shingle_words), _INDEXED)
+    n_shingles, texts = texts.agg(F.sum("n_shingles")).first()[0] or 0, texts.select("id", "text")
+    may_repeat = repeat_test(texts, partial(_all_hashes, length=shingle_words), n_shingles)
+    index = partial(_index_hashes, length=shingle_words, min_percent=min_percent, may_repeat=may_repeat)
+    shingles = texts.mapInArrow(index, _INDEXED)
     all_holders = [F.sum(F.size("holders")).alias("n_holders"), F.bit_xor("mark").alias("bucket")]
     kinds = shingles.groupBy("shingle").agg(*all_holders).where(F.col("n_holders") > 1)
     shared = lookup(shingles, kinds, "shingle", "inner").select(F.inline("holders"), "n_holders", "bucket")
@@ -45,3 +53,22 @@ def prefix_entries(texts: DataFrame, shingle_words: int, min_percent: int) -> Da
     smallest = entries.where(~F.col("passive")).groupBy("bucket").agg(F.min("size").alias("smallest"))
     hopeful = lookup(entries, smallest, "bucket", "inner").where(enough_for(F.col("smallest")))
     return hopeful.select("id", "bucket", "passive")
+
+
+def _all_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
+    return (np.concatenate(list(shingle_hashes(batch["text"], length))) for batch in small_batches(batches))
+
+
+def _index_hashes(
+    batches: Iterator[pa.RecordBatch], length: int, min_percent: int, may_repeat: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """A template's shingle travels once for each batch, with its ``holders`` there and a ``mark`` of that set."""
+    for batch in small_batches(batches):
+        sets = shingle_hashes(batch["text"], length)
+        sets = [own if 100 * may_repeat(own).sum() >= min_percent * len(own) else own[:0] for own in sets]
+        hashes, sizes = np.concatenate(sets).view(np.int64), np.array([len(own) for own in sets])
+        owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(hashes)]
+        (shingles, n_holders), ids = np.unique(hashes, return_counts=True), batch["id"].to_numpy()[owners]
+        holders = list_array(offsets_of(n_holders), pa.StructArray.from_arrays([ids, sizes[owners]], ["id", "size"]))
+        marks = np.bitwise_xor.reduceat(scramble(~ids.view(np.uint64)), offsets_of(n_holders)[:-1])
+        yield pa.record_batch({"shingle": shingles, "holders": holders, "mark": marks.view(np.int64)})

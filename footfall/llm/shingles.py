@@ -60,18 +60,6 @@ def sign(batches: Iterator[pa.RecordBatch], length: int, n_symbols: int, in_full
             yield signed.drop_columns("text")
 
 
-def index_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each ``shingle`` hash of a batch once, with the ``id`` and ``size`` of its ``holders`` and their ``mark``."""
-    for batch in small_batches(batches):
-        sets = list(shingle_hashes(batch["text"], length))
-        hashes, sizes = np.concatenate(sets).view(np.int64), np.array([len(own) for own in sets])
-        owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(hashes)]
-        (shingles, n_holders), ids = np.unique(hashes, return_counts=True), batch["id"].to_numpy()[owners]
-        holders = list_array(offsets_of(n_holders), pa.StructArray.from_arrays([ids, sizes[owners]], ["id", "size"]))
-        marks = np.bitwise_xor.reduceat(scramble(~ids.view(np.uint64)), offsets_of(n_holders)[:-1])
-        yield pa.record_batch({"shingle": shingles, "holders": holders, "mark": marks.view(np.int64)})
-
-
 def confirm(batches: Iterator[pa.RecordBatch], length: int, min_percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs ``a``, ``b`` for which the full sets of ``text_a`` and ``text_b``, as words, are alike enough."""
     shingles = partial(shingles_of, length=length)

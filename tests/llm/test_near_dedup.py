@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import near_dedup
+from footfall.llm import count_min, near_dedup
 from footfall.llm.corpus import read_table
 from footfall.llm.hamming_index import HammingIndex
 from footfall.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, near_duplicates_query
@@ -92,14 +92,17 @@ def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatc
     assert max(n_active) <= HammingIndex().crowd_size
 
 
-def test_the_prefix_filter_leaves_every_alike_pair_a_bucket(spark):
+@pytest.mark.parametrize("sketch_bound", [0, 10**6])
+def test_the_prefix_filter_leaves_every_alike_pair_a_bucket(spark, monkeypatch, sketch_bound):
+    monkeypatch.setattr(count_min, "_MAX_BROADCAST_BLOCKS", sketch_bound)
     chance = random.Random(0)
-    sets = [set(chance.sample(range(14), chance.randint(1, 14))) for _ in range(150)]
-    texts = numbered(spark, [" ".join(map(str, words)) for words in sets]).toDF("id", "text")
+    sets = [set(chance.sample([*range(14), f"own{at}", f"more{at}"], chance.randint(1, 16))) for at in range(150)]
+    rows = [(at, " ".join(map(str, words)), len(words)) for at, words in enumerate(sets)]
+    texts = frame(spark, rows, "id long, text string, n_shingles long")
     buckets = [{} for _ in sets]
-    for number, bucket, passive in rows_of(prefix_entries(texts, shingle_words=1, min_percent=80)):
+    for number, bucket, passive in rows_of(prefix_entries(texts, shingle_words=1, min_percent=60)):
         buckets[number][bucket] = passive
-    alike = [(a, b) for a, b in combinations(range(150), 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    alike = [(a, b) for a, b in combinations(range(150), 2) if 5 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
     assert len(alike) > 100
     for one, other in ((buckets[a], buckets[b]) for a, b in alike):
         assert any(not (one[bucket] and other[bucket]) for bucket in one.keys() & other.keys())
