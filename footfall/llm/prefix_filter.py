@@ -16,22 +16,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import list_array, offsets_of, scramble, small_batches
+from footfall.llm.batches import list_array, offsets_of, ranges, scramble, small_batches
 from footfall.llm.count_min import repeat_test
 from footfall.llm.shingles import shingle_hashes
 from footfall.operators.frames import lookup
 from footfall.sinks.scratch import materialize
 
-_INDEXED = "shingle long, holders array<struct<id: long, size: long>>, mark long"
+_INDEXED = "lot long, shingle long, holders array<struct<id: long, size: long>>, mark long"
 
 
 def prefix_entries(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """File rows of ``id``, ``text`` and ``n_shingles`` in each ``bucket`` where they could first meet a partner.
 
     Any two texts with a Jaccard similarity of ``min_percent`` share a bucket in which they are not both ``passive``.
+    ``texts`` must be a stored table, so that a task which is run again finds it in the same batches.
     """
     n_shingles, texts = texts.agg(F.sum("n_shingles")).first()[0] or 0, texts.select("id", "text")
     may_repeat = repeat_test(texts, partial(_all_hashes, length=shingle_words), n_shingles)
@@ -39,15 +40,15 @@ def prefix_entries(texts: DataFrame, shingle_words: int, min_percent: int) -> Da
     shingles = texts.mapInArrow(index, _INDEXED)
     all_holders = [F.sum(F.size("holders")).alias("n_holders"), F.bit_xor("mark").alias("bucket")]
     kinds = shingles.groupBy("shingle").agg(*all_holders).where(F.col("n_holders") > 1)
-    shared = lookup(shingles, kinds, "shingle", "inner").select(F.inline("holders"), "n_holders", "bucket")
-    held = shared.groupBy(*shared.columns).count()
-    from_the_end = Window.partitionBy("id", "size").orderBy(F.desc("n_holders"), F.desc("bucket"))
+    shared = lookup(shingles.drop("mark"), kinds, "shingle", "inner").drop("shingle")
+
+    def prefixes(lot: pa.Table) -> pa.Table:
+        return _early_kinds(lot, min_percent)
 
     def enough_for(partner_size: Column) -> Column:
         return (100 + min_percent) * F.col("n_left") >= min_percent * (F.col("size") + partner_size)
 
-    placed = held.withColumn("n_left", F.sum("count").over(from_the_end))
-    early = materialize(placed.where(100 * F.col("n_left") >= min_percent * F.col("size")))
+    early = materialize(shared.groupBy("lot").applyInArrow(prefixes, "id long, size long, bucket long, n_left long"))
     # The smaller text of a pair has enough left for a partner of its own size. All others can only be the larger one.
     entries = early.withColumn("passive", ~enough_for(F.col("size")))
     smallest = entries.where(~F.col("passive")).groupBy("bucket").agg(F.min("size").alias("smallest"))
@@ -62,7 +63,7 @@ def _all_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.n
 def _index_hashes(
     batches: Iterator[pa.RecordBatch], length: int, min_percent: int, may_repeat: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """A template's shingle travels once for each batch, with its ``holders`` there and a ``mark`` of that set."""
+    """A shingle travels once for each ``lot`` of texts, with its ``holders`` there and a ``mark`` of that set."""
     for batch in small_batches(batches):
         sets = shingle_hashes(batch["text"], length)
         sets = [own if 100 * may_repeat(own).sum() >= min_percent * len(own) else own[:0] for own in sets]
@@ -71,4 +72,19 @@ def _index_hashes(
         (shingles, n_holders), ids = np.unique(hashes, return_counts=True), batch["id"].to_numpy()[owners]
         holders = list_array(offsets_of(n_holders), pa.StructArray.from_arrays([ids, sizes[owners]], ["id", "size"]))
         marks = np.bitwise_xor.reduceat(scramble(~ids.view(np.uint64)), offsets_of(n_holders)[:-1])
-        yield pa.record_batch({"shingle": shingles, "holders": holders, "mark": marks.view(np.int64)})
+        lot = np.repeat(ids[:1], len(shingles))
+        yield pa.record_batch({"lot": lot, "shingle": shingles, "holders": holders, "mark": marks.view(np.int64)})
+
+
+def _early_kinds(lot: pa.Table, min_percent: int) -> pa.Table:
+    """The kinds from which on a text still has enough shared shingles for a link, and how many that is."""
+    commonest_first = lot.sort_by([("n_holders", "descending"), ("bucket", "descending")])
+    holders = commonest_first["holders"].combine_chunks()
+    ids, sizes = (part.to_numpy() for part in holders.flatten().flatten())
+    buckets = np.repeat(commonest_first["bucket"].to_numpy(), holders.value_lengths().to_numpy())
+    ids, sizes, buckets = np.stack([ids, sizes, buckets])[:, np.lexsort((sizes, ids))]
+    firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (sizes[1:] != sizes[:-1])))
+    n_left = ranges(np.ones_like(firsts), np.diff(firsts, append=len(ids)))
+    kind_is_whole = np.append((buckets[1:] != buckets[:-1]) | (n_left[1:] == 1), True)
+    placed = pa.table({"id": ids, "size": sizes, "bucket": buckets, "n_left": n_left})
+    return placed.filter(kind_is_whole & (100 * n_left >= min_percent * sizes))
