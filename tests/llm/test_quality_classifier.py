@@ -95,16 +95,16 @@ def test_the_query_grades_every_document(spark, sample_folder):
 
 
 def test_grades_are_those_of_the_cumulative_link_written_out_and_a_tie_is_kept(spark):
-    model = OrdinalModel(np.random.default_rng(0).normal(0, 0.2, 512), thresholds=np.array([-1.0, 0.0, 1.5]))
+    model = OrdinalModel(np.random.default_rng(0).normal(0, 0.2, 4096), thresholds=np.array([-1.0, 0.0, 1.5]))
     texts, expected = [*ODD_TEXTS, *(text_of_grade(at % 3, at) for at in range(9))], []
     for doc_id, text in enumerate(texts):
-        _, columns, values = hashed_features(pa.array([text], pa.string()), 512)
+        _, columns, values = hashed_features(pa.array([text], pa.string()), 4096)
         score = sum(model.weights[column] * float(value) for column, value in zip(columns, values))
         at_most = [0, *(1 / (1 + math.exp(score - threshold)) for threshold in model.thresholds), 1]
         mean = sum(grade * (at_most[grade + 1] - at_most[grade]) for grade in range(4))
         expected.append((doc_id, mean, 1 - at_most[2], score >= 0))
     assert_same_rows(grade_documents(numbered(spark, texts), model, min_grade=2).drop("text"), expected)
-    undecided = OrdinalModel(np.zeros(512), np.array([0.0]))
+    undecided = OrdinalModel(np.zeros(4096), np.array([0.0]))
     assert grade_documents(numbered(spark, ["any"]), undecided, min_grade=1).first()[-2:] == (0.5, True)
 
 
