@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from footfall.llm.batches import list_array, offsets_of, ranges
 
-_QUERIES_AT_ONCE, _ROWS_AT_ONCE = 256, 512
+_QUERIES_AT_ONCE, _ROWS_AT_ONCE, _GATHERED_AT_ONCE = 128, 512, 2**15
 # Summaries are stored in single precision. This share of the product of two lengths covers all rounding many times.
 _SLACK = 1e-6
 # Once fewer pairs than this share are left, multiplying them one by one beats a whole matrix product.
@@ -83,7 +83,7 @@ def best_in_tile(tile: pa.Table, lengths: Sequence[int], same_label: bool, count
             eligible = ((queries.labels[:, None] == rows.labels) == same_label) & (queries.ids[:, None] != rows.ids)
             wanted = np.minimum.reduceat(floors[:end], firsts), np.maximum.reduceat(ceilings[:end], firsts)
             query, row = not_ruled_out(queries, rows, *np.nonzero(eligible), *wanted)
-            scores = np.einsum("ij,ij->i", queries.values[query], rows.values[row])
+            scores = _one_by_one(queries.values, rows.values, query, row)
 
             repeats = n_bands[chosen][query]
             scored = np.stack([ranges(firsts[query], repeats), scores.repeat(repeats), rows.ids[row].repeat(repeats)])
@@ -112,10 +112,18 @@ def not_ruled_out(
 
 def _products(left: np.ndarray, right: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
     if len(query) < _SPARSE * len(left) * len(right):
-        return np.einsum("ij,ij->i", left[query], right[row])
+        return _one_by_one(left, right, query, row)
     return (left @ right.T).take(query * len(right) + row)
 
 
+def _one_by_one(left: np.ndarray, right: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The pairs' vectors are gathered a few at a time, so that the copies stay in the processor's cache."""
+    products, step = np.empty(len(query), left.dtype), _GATHERED_AT_ONCE // left.shape[1] + 1
+    for some in (slice(first, first + step) for first in range(0, len(query), step)):
+        products[some] = np.einsum("ij,ij->i", left.take(query[some], axis=0), right.take(row[some], axis=0))
+    return products
+
+
 def _ranked(scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Columns of band, score and id in the order of the result, and the rank of each within its band."""
     scored = scored[:, np.lexsort((scored[2], -scored[1], scored[0]))]
