@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import before, day_of
 from footfall.functions.predicates import is_deletion
-from footfall.operators.bitmaps import united
-from footfall.operators.frames import added_up, lacking_keys, stacked
+from footfall.jobs.tills import SALES, sale_changes_since
+from footfall.operators.bitmaps import bitmaps_of, united, without
+from footfall.operators.frames import added_up, having_keys, lacking_keys, stacked
 from footfall.operators.members import last_changes
-from footfall.operators.sales import SOLD_AT
+from footfall.operators.sales import SOLD_AT, purchase_rows
 from footfall.periods import Period, as_date
 from footfall.plans.buyers import lifetime_buyers, shop_buyers
 from footfall.plans.mall_report import sales_report
 from footfall.presets import REPORT_WEEK
 from footfall.rules import DEFAULT_RULES, Rules
+from footfall.sinks.scratch import staged
 from footfall.sinks.store import Dataset, Store
 from footfall.sources.tables import Tables
 
@@ -34,30 +36,74 @@ def advance_register(tables: Tables, store: Store, end: date) -> DataFrame:
     at once; a source without that column gives no way to tell late sales, and is read whole.
 
     Adding a sale twice is harmless, so a run can be stopped or repeated. No bit is ever cleared: the register cannot
-    go back to an earlier ``end``, and after a sale's shop, member or invoice was amended it must be started anew.
+    go back to an earlier ``end``, and does not see amendments. For sales that get amended, use ``follow_sales``.
     """
-    sales, sold_before = tables.before("shop_sales", end), store.notes.get("sold_before")
-    if sold_before and as_date(sold_before) > end:
-        raise ValueError(f"cannot count the buyers before {end}: the register has moved on to {sold_before}")
+    sales, sold_before = tables.before("shop_sales", end), _reached(store, end)
     posted_before = store.notes.get("posted_before")
     if _POSTED_AT in sales.columns:
         if posted_before:
-            sales = sales.where(~before(SOLD_AT, as_date(sold_before)) | ~before(_POSTED_AT, as_date(posted_before)))
+            sales = sales.where(~before(SOLD_AT, sold_before) | ~before(_POSTED_AT, as_date(posted_before)))
         # The source may lag behind ``end``, so only the days before its latest posting are known to be complete.
         latest = sales.where(before(_POSTED_AT, end)).agg(F.max(day_of(_POSTED_AT)).cast("string")).first()[0]
         posted_before = max(filter(None, [latest, posted_before]), default=None)
-    with store.revise(sold_before=end.isoformat(), posted_before=posted_before) as revision:
+    with store.revise(sold_before=end.isoformat(), posted_before=posted_before, followed={}) as revision:
         bitmaps = stacked([store.read(SHOP_BUYER_BITMAPS), shop_buyers(sales)])
         revision.replace(SHOP_BUYER_BITMAPS, united(bitmaps, ["shop_id"]))
     return store.read(SHOP_BUYER_BITMAPS)
 
 
+def follow_sales(sales: Store, store: Store, end: date) -> DataFrame:
+    """Bring the register up to the stored ``sales`` made before ``end``, amendments included, and return its bitmaps.
+
+    The first run on that table builds the register anew. A later one adds the sales made since, and replays the merges
+    that it has not seen, however many. An amendment may have taken a member's only purchase at a shop away, by giving
+    it another shop, member, time or invoice. Only then are old sales read, to see which of those members have another
+    purchase there; while they are few, that scan shuffles nothing else. The bits of the others are cleared.
+
+    The bitmaps and the place in the log are committed together, so a run can be stopped or repeated.
+    """
+    sold_before, seen = _reached(store, end), store.notes.get("followed", {}).get(sales.root.address)
+    current, followed = sales.read(SALES).where(before(SOLD_AT, end)), {sales.root.address: sales.revision}
+    with store.revise(sold_before=end.isoformat(), posted_before=None, followed=followed) as revision:
+        if seen and seen <= sales.revision:
+            changes = sale_changes_since(sales, seen)
+            set_anew = changes.select("after.*").where(before(SOLD_AT, end))
+            replaced = changes.select("before.*").where(before(SOLD_AT, sold_before))
+            added = shop_buyers(stacked([current.where(~before(SOLD_AT, sold_before)), set_anew]))
+            bitmaps = united(stacked([store.read(SHOP_BUYER_BITMAPS), added]), ["shop_id"])
+            with staged(lacking_keys(_who_bought_where(replaced), _who_bought_where(set_anew))) as in_doubt:
+                revision.replace(SHOP_BUYER_BITMAPS, _without_lost_buyers(bitmaps, in_doubt, current))
+        else:
+            revision.replace(SHOP_BUYER_BITMAPS, shop_buyers(current))
+    return store.read(SHOP_BUYER_BITMAPS)
+
+
 def update_buyer_register(tables: Tables, store: Store, end: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the new sales to the buyer register, and return each mall's exact lifetime buyers before ``end``."""
     tables.check(["shop_sales", "members", "shops", "malls"])
     return lifetime_buyers(advance_register(tables, store, end), tables, rules)
 
 
+def _reached(store: Store, end: date) -> date | None:
+    """The ``end`` of the register's last run, if it had one. That must not lie after this run's."""
+    sold_before = store.notes.get("sold_before")
+    if sold_before and as_date(sold_before) > end:
+        raise ValueError(f"cannot count the buyers before {end}: the register has moved on to {sold_before}")
+    return sold_before and as_date(sold_before)
+
+
+def _who_bought_where(sales: DataFrame) -> DataFrame:
+    return purchase_rows(sales, having=["shop_id"]).select("shop_id", "member_id").distinct()
+
+
+def _without_lost_buyers(bitmaps: DataFrame, in_doubt: DataFrame, sales: DataFrame) -> DataFrame:
+    """Clear the shops and members ``in_doubt`` that have no purchase among ``sales``."""
+    if in_doubt.isEmpty():
+        return bitmaps
+    lost = lacking_keys(in_doubt, having_keys(_who_bought_where(sales), in_doubt))
+    return without(bitmaps, ["shop_id"], bitmaps_of(lost, ["shop_id"], "member_id"))
+
+
 def _after_changes(tables: Tables) -> Tables:
     """The tables with each member's status as the change log will leave it."""
     changed = last_changes(tables["member_changes"])

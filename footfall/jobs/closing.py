@@ -6,12 +6,15 @@ from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.jobs.buyer_register import follow_sales
 from footfall.jobs.member_changes import merge_member_changes, preload_members
 from footfall.jobs.publishing import REPORTS, control_totals, publish_reports
 from footfall.jobs.tills import merge_till_lines, preload_sales
 from footfall.operators.frames import stacked
 from footfall.periods import Period
+from footfall.plans.buyers import lifetime_buyers
 from footfall.presets import ALL_WEEKS
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sinks.archive import Archive
@@ -21,13 +24,27 @@ from footfall.sources.progress import FeedProgress
 from footfall.sources.schemas import REPORT_TABLES
 from footfall.sources.tables import Tables
 
+# What ``amended_lifetime_buyers_query`` gives for one ``$end``, on tables into which the feeds are merged up to then.
+SHOP_LIFETIME_BUYERS_SQL = """
+SELECT CAST($end AS DATE) AS period_end, shop_id, count(DISTINCT member_id) AS cum_unique_purchaser
+FROM shop_sales
+JOIN shops USING (shop_id)
+JOIN malls USING (mall_id)
+ANTI JOIN (SELECT member_id FROM members WHERE status <> 0) USING (member_id)
+WHERE invoice_original_amount > 0 AND transaction_datetime < $end AND shop_id NOT IN (49, 58, 160, 161)
+GROUP BY shop_id
+"""
 
-def close_week(tables: Tables, output: str, run_date: date, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+
+def close_week(
+    tables: Tables, output: str, run_date: date, rules: Rules = DEFAULT_RULES, register: Store | None = None
+) -> dict[str, DataFrame]:
     """Merge both feeds up to the run date into the stored tables, and publish the last seven days' reports from those.
 
     ``output`` holds the stores ``sales`` (with the quarantined lines) and ``members``, which the first close starts
     from the source's tables, and the archive ``reports``. Each of the three steps commits on its own and can be
-    repeated, so a stopped close is resumed by running it again, and its reports appear last.
+    repeated, so a stopped close is resumed by running it again, and its reports appear last. A buyer ``register``
+    follows the merged sales in a step of its own, and the mall report then counts its lifetime buyers from that.
 
     Once a later close has begun, the tables no longer show this week as it was. Its published reports are then
     returned as they are, and if there are none, the close is refused.
@@ -39,7 +56,8 @@ def close_week(tables: Tables, output: str, run_date: date, rules: Rules = DEFAU
             raise ValueError(f"cannot close {run_date}: the stored tables have moved on to {latest}")
         return {name: shelf.read(Dataset(name)) for name in REPORTS}
     merged = merge_feeds(tables, output, run_date)
-    return publish_reports(merged, f"{output}/reports", Period.ending(run_date), run_date, rules)
+    buyers = None if register is None else follow_sales(Store(tables.spark, f"{output}/sales"), register, run_date)
+    return publish_reports(merged, f"{output}/reports", Period.ending(run_date), run_date, rules, buyers=buyers)
 
 
 def merge_feeds(tables: Tables, folder: str, until: date | None = None) -> Tables:
@@ -68,3 +86,14 @@ def weekly_close_query(spark: SparkSession, folder: str) -> DataFrame:
     tables, output = Tables.from_folder(spark, folder), scratch_folder(spark, "closes")
     run_dates = [ALL_WEEKS.end + timedelta(days) for days in (7, 14)]
     return stacked(control_totals(close_week(tables, output, run_date), run_date) for run_date in run_dates)
+
+
+def amended_lifetime_buyers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's lifetime buyers after each of the feeds' two weeks, from a register that follows the amendments."""
+    tables, output = Tables.from_folder(spark, folder), scratch_folder(spark, "merged")
+    register, counts = Store(spark, f"{output}/buyers"), []
+    for end in (ALL_WEEKS.end + timedelta(days) for days in (7, 14)):
+        merged = merge_feeds(tables, output, end)
+        buyers = follow_sales(Store(spark, f"{output}/sales"), register, end)
+        counts.append(lifetime_buyers(buyers, merged, by="shop_id").select(F.lit(end).alias("period_end"), "*"))
+    return stacked(counts)

@@ -57,7 +57,9 @@ def publish_weekly_reports(
     today = date.today()
     period = Period.ending(today if end is None else end, days)
     run_date = today if run_date is None else as_date(run_date)
-    return publish_reports(tables, output, period, run_date, rules, file_format, register=register)
+    tables.check(REPORT_TABLES)
+    buyers = None if register is None else advance_register(tables, register, period.end)
+    return publish_reports(tables, output, period, run_date, rules, file_format, buyers=buyers)
 
 
 def publish_monthly_reports(
@@ -80,15 +82,15 @@ def publish_reports(
     rules: Rules = DEFAULT_RULES,
     file_format: FileFormat = PARQUET,
     prefix: str = "",
-    register: Store | None = None,
+    buyers: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Write the member, mall and tenant reports under ``<output>/run_date=<run_date>``, and return them read back.
 
     The three replace those of an earlier run on that date in one step, or not at all. In that folder, ``current.txt``
     says where their files are. ``prefix`` is put before their names, so that several sets can share a run date.
+    ``buyers`` are the bitmaps of a buyer register at the period's end, if one is kept.
     """
     tables.check(REPORT_TABLES)
-    buyers = None if register is None else advance_register(tables, register, period.end)
     shelf = Archive(tables.spark, output)[run_date]
     with shelf.revise(**{f"{prefix}period": str(period)}) as revision:
         write_reports(revision, tables, period, rules, file_format, prefix, buyers)

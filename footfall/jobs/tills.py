@@ -39,6 +39,9 @@ SALES = Dataset(
     partition_by=ID_RANGE,
 )
 
+# Each sale that a merge set, as it was ``before`` (null if it is new) and ``after``, under that merge's revision.
+SALE_CHANGES = Dataset("sale_changes", partition_by="merged_in")
+
 
 def parse_till_lines(lines: DataFrame) -> DataFrame:
     """Add the six sale columns and a ``reject_reason``. A rejected line has the first reason and no values."""
@@ -85,31 +88,49 @@ def preload_sales(sales: DataFrame, store: Store, ids_per_range: int = IDS_PER_R
 def merge_till_lines(lines: DataFrame, store: Store, **notes: object) -> DataFrame:
     """Let the latest valid line for each sale set it in the preloaded table, and quarantine the invalid lines.
 
-    Only the ranges of ids that the lines name are read, and only the sales that they change are written. Returns
-    the whole table, with the ``origin`` of each sale.
+    Only the ranges of ids that the lines name are read, and only the sales that they change are written. The same
+    commit logs those for ``sale_changes_since``. Returns the whole table, with the ``origin`` of each sale.
     """
-    ranges, version = IdRanges.of(store), F.struct("received_datetime", "line_id", *SALE_COLUMNS[1:])
+    ranges, version = IdRanges.of(store), _version()
     with staged(parse_till_lines(lines)) as parsed, store.revise(**notes) as revision:
         valid = parsed.where(_is_accepted()).drop("raw_line", "reject_reason").withColumn("preloaded", F.lit(False))
         stored = store.read(SALES, ranges.touched_by(valid), matching=valid.select("sales_id").distinct())
-        merged = (
-            stacked([stored.withColumn("stored_line", F.col("line_id")), valid])
+        changes = (
+            stacked([stored.withColumn("before", version), valid])
             .groupBy("sales_id")
-            .agg(F.max(version).alias("latest"), *[F.max(name).alias(name) for name in ("preloaded", "stored_line")])
-            .where(~F.col("latest.line_id").eqNullSafe(F.col("stored_line")))
+            .agg(F.max(version).alias("after"), *[F.max(name).alias(name) for name in ("before", "preloaded")])
+            .where(~F.col("after.line_id").eqNullSafe(F.col("before.line_id")))
         )
-        revision.upsert(SALES, ranges.placed(merged.select("sales_id", "latest.*", "preloaded")))
+        logged = revision.append(SALE_CHANGES, changes.withColumn("merged_in", F.lit(revision.number)))
+        revision.upsert(SALES, ranges.placed(logged.select("sales_id", "after.*", "preloaded")))
         _quarantine(revision, parsed)
     origin = F.when(~F.col("preloaded"), "inserted").when(F.col("line_id").isNotNull(), "updated").otherwise("kept")
     return store.read(SALES).select(*SALE_COLUMNS, origin.alias("origin"))
 
 
+def sale_changes_since(store: Store, revision: int) -> DataFrame:
+    """One row for each sale that was set after ``revision``: ``before`` as it was then, and ``after`` as it is now.
+
+    ``before`` is null for a sale that did not exist. Only the logs of the later merges are opened.
+    """
+    if SALE_CHANGES not in store:
+        return store.read(SALES, []).select("sales_id", _version().alias("before"), _version().alias("after"))
+    later = [number for number in store.partitions(SALE_CHANGES) if int(number) > revision]
+    by_sale = store.read(SALE_CHANGES, later).groupBy("sales_id")
+    return by_sale.agg(F.min_by("before", "merged_in").alias("before"), F.max_by("after", "merged_in").alias("after"))
+
+
 def upsert_till_sales(tables: Tables, store: Store) -> DataFrame:
     """Merge the uploaded lines into the stored sales table, which the first run starts from the source's sales."""
     preload_sales(tables["shop_sales"], store)
     return merge_till_lines(tables["till_lines"], store)
 
 
+def _version() -> Column:
+    """A sale's values behind the line that gave them, so that the latest version is the greatest."""
+    return F.struct("received_datetime", "line_id", *SALE_COLUMNS[1:])
+
+
 def _is_accepted() -> Column:
     return F.col("reject_reason").isNull()
 

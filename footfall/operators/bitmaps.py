@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK, BITS = "id_block", "bits"
 
+_BLOCK_BYTES, _WORD_BYTES = 4096, 4
+
 
 def bitmaps_of(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """The set of ids under each of ``keys``. A null id sets no bit, but leaves a row with a null block."""
@@ -28,9 +30,35 @@ def united(bitmaps: DataFrame, keys: Sequence[str]) -> DataFrame:
     return bitmaps.groupBy(*keys, BLOCK).agg(F.bitmap_or_agg(BITS).alias(BITS))
 
 
+def without(bitmaps: DataFrame, keys: Sequence[str], removed: DataFrame) -> DataFrame:
+    """Each set less the ids of the one set in ``removed`` with the same ``keys``, null being equal to null.
+
+    A block that loses its last id loses its row, and so does the null id. Other blocks are passed on untouched.
+    """
+    place = [*keys, BLOCK]
+    other = removed.select(*[F.col(name).alias(f"_removed_{name}") for name in [*place, BITS]])
+    paired = bitmaps.join(other, [F.col(name).eqNullSafe(F.col(f"_removed_{name}")) for name in place], "left")
+    mask = F.col(f"_removed_{BITS}")
+    rest = paired.withColumn(BITS, F.when(mask.isNull(), F.col(BITS)).otherwise(_cleared(F.col(BITS), mask)))
+    return rest.where(mask.isNull() | (F.bitmap_count(BITS) > 0)).select(*bitmaps.columns)
+
+
 def counts_outside(bitmaps: DataFrame, keys: Sequence[str], mask: DataFrame) -> DataFrame:
     """For each of ``keys`` and block, ``n_ids``: how many ids are in any of its sets but not in the set ``mask``."""
     paired = united(bitmaps, keys).join(mask.toDF(BLOCK, "mask"), BLOCK, "left")
     masked = F.coalesce(F.bitmap_count("mask"), F.lit(0)).alias("n_masked")
     either = paired.select(*keys, BLOCK, masked, F.explode(F.array(BITS, "mask")).alias(BITS))
     return either.groupBy(*keys, BLOCK).agg((F.bitmap_count(F.bitmap_or_agg(BITS)) - F.max("n_masked")).alias("n_ids"))
+
+
+def _cleared(bits: Column, mask: Column) -> Column:
+    """``bits`` and not ``mask``. Spark has bitwise operators only for integers, so this goes word by word."""
+
+    def cleared_word(first_byte: Column) -> Column:
+        own, masked = (
+            F.conv(F.hex(F.substring(bitmap, first_byte, _WORD_BYTES)), 16, 10).cast("long") for bitmap in (bits, mask)
+        )
+        return F.lpad(F.hex(own.bitwiseAND(F.bitwise_not(masked))), 2 * _WORD_BYTES, "0")
+
+    first_bytes = F.sequence(F.lit(1), F.lit(_BLOCK_BYTES), F.lit(_WORD_BYTES))
+    return F.unhex(F.array_join(F.transform(first_bytes, cleared_word), ""))

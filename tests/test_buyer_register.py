@@ -2,16 +2,20 @@
 
 import random
 from datetime import date
+from itertools import count
 
 import pytest
 
 from footfall import Period
-from footfall.jobs.buyer_register import advance_register, update_buyer_register
+from footfall.jobs.buyer_register import advance_register, follow_sales, update_buyer_register
 from footfall.jobs.publishing import publish_weekly_reports
-from footfall.operators.bitmaps import bitmaps_of, counts_outside
+from footfall.jobs.tills import SALES, merge_till_lines, preload_sales, sale_changes_since
+from footfall.operators.bitmaps import bitmaps_of, counts_outside, without
 from footfall.plain_sql import plain_sql
+from footfall.plans.buyers import shop_buyers
 from footfall.plans.mall_report import sales_report
 from footfall.presets import REPORT_WEEK
+from footfall.sinks.store import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.failures import stopped_at_commit
@@ -71,3 +75,69 @@ def test_the_published_mall_report_needs_only_its_own_weeks_sales(example, store
     recent = example.replacing(shop_sales=example.during("shop_sales", week))
     reports = publish_weekly_reports(recent, str(tmp_path / "reports"), week.end, register=store)
     assert rows_of(reports["sales_report"]) == rows_of(sales_report(example, week))
+
+
+def blocks_of(bitmaps):
+    return {(key, block): bytes(bits) for key, block, bits in bitmaps.collect()}
+
+
+def blocks_for(spark, ids):
+    return blocks_of(bitmaps_of(frame_of(spark, "shop long, id long", list(ids)), ["shop"], "id"))
+
+
+def test_taking_ids_out_leaves_the_bitmaps_of_the_rest(spark):
+    chance = random.Random(1)
+    ids = [None, -(2**63), 2**63 - 1, *range(-40, 100), *range(32700, 32800)]
+    held = [(shop, value) for shop in (1, 2, None) for value in ids] + [(3, 5), (4, None)]
+    removed = [*chance.sample(held[:-2], 300), (1, None), (2, 2**63 - 1), (3, 5), (1, 500), (9, 1)]
+    whole, part = (bitmaps_of(frame_of(spark, "shop long, id long", rows), ["shop"], "id") for rows in (held, removed))
+    assert blocks_of(without(whole, ["shop"], part)) == blocks_for(spark, set(held) - set(removed))
+
+
+@pytest.fixture
+def stored_sales(spark, tmp_path):
+    """Sales 1 to 6 are those of members 1 to 6 at shop 10. Member 6 also has sale 7 there, and 8 is anonymous."""
+    bought = [*((number, 10, number) for number in range(1, 7)), (7, 10, 6), (8, 11, None)]
+    rows = [(*sale, "2016-01-01", 5, 5) for sale in bought] + [(9, 12, 9, "2016-03-08", 5, 5)]
+    sales = Store(spark, str(tmp_path / "stored-sales"))
+    preload_sales(frame_of(spark, "shop_sales", rows), sales)
+    return sales
+
+
+@pytest.fixture
+def upload(spark, stored_sales):
+    """Merge lines given as sale, shop, member, day and invoice, each later than all before."""
+    line_ids = count(1)
+
+    def merge(*sales):
+        lines = [(next(line_ids), "2016-03-06", "{},{},{},{} 10:00:00,{},5".format(*sale)) for sale in sales]
+        merge_till_lines(frame_of(spark, "till_lines", lines), stored_sales)
+
+    return merge
+
+
+def test_a_register_follows_every_kind_of_amendment_over_several_merges(spark, stored_sales, upload, store):
+    loaded, old = stored_sales.revision, "2016-01-01"
+    for _ in range(2):
+        follow_sales(stored_sales, store, date(2016, 3, 5))
+    other_shop, other_member, refund = (1, 20, 1, old, 5), (2, 10, 22, old, 5), (3, 10, 3, old, -5)
+    postponed, one_of_two, named = (4, 10, 4, "2016-03-15", 5), (6, 20, 6, old, 5), (8, 11, 8, old, 5)
+    upload(other_shop, other_member, refund, postponed, one_of_two, named, (5, 30, 5, old, 5), (50, 30, 50, old, 5))
+    upload((5, 10, 5, old, 7), (50, 31, 50, old, 5))
+    shops = sale_changes_since(stored_sales, loaded).select("sales_id", "before.shop_id", "after.shop_id")
+    assert {(1, 10, 20), (5, 10, 10), (50, None, 31)} <= set(map(tuple, shops.collect()))
+
+    with stopped_at_commit():
+        follow_sales(stored_sales, store, date(2016, 3, 12))
+    store = Store(spark, store.root.path)
+    buyers = [(20, 1), (10, 22), (10, 5), (10, 6), (20, 6), (11, 8), (12, 9), (31, 50)]
+    assert blocks_of(follow_sales(stored_sales, store, date(2016, 3, 12))) == blocks_for(spark, buyers)
+    assert blocks_of(follow_sales(stored_sales, store, date(2016, 3, 19))) == blocks_for(spark, [*buyers, (10, 4)])
+    with pytest.raises(ValueError, match="moved on to 2016-03-19"):
+        follow_sales(stored_sales, store, date(2016, 3, 12))
+
+
+def test_a_register_kept_from_other_sales_is_built_anew(example, stored_sales, store):
+    advance_register(example, store, REPORT_WEEK.end)
+    followed = follow_sales(stored_sales, store, date(2016, 3, 12))
+    assert blocks_of(followed) == blocks_of(shop_buyers(stored_sales.read(SALES)))

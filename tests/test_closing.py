@@ -6,7 +6,14 @@ import pytest
 
 from footfall import Tables
 from footfall.jobs import erasure
-from footfall.jobs.closing import close_week, merge_feeds, weekly_close_query
+from footfall.jobs.buyer_register import follow_sales
+from footfall.jobs.closing import (
+    SHOP_LIFETIME_BUYERS_SQL,
+    amended_lifetime_buyers_query,
+    close_week,
+    merge_feeds,
+    weekly_close_query,
+)
 from footfall.jobs.publishing import control_totals
 from footfall.plain_sql import plain_sql
 from footfall.sinks.archive import Archive, Shelf
@@ -20,8 +27,8 @@ from tests.support.tables import deliver, write_tables
 FIRST, SECOND = date(2016, 3, 12), date(2016, 3, 19)
 
 
-def totals_by_sql(folder, run_date):
-    """The weekly bundle's statement, moved to the run date, on the tables that the two merges' statements give."""
+def merged_by_sql(folder, run_date):
+    """A database of the tables that the two merges' statements give on the run date."""
     database = duck(folder)
     for table, statement in [
         ("till_lines", f"SELECT * FROM till_lines WHERE received_datetime < '{run_date}'"),
@@ -30,6 +37,12 @@ def totals_by_sql(folder, run_date):
         ("members", plain_sql("member_upsert")),
     ]:
         database.execute(f"CREATE TABLE next AS {statement}; DROP VIEW {table}; ALTER TABLE next RENAME TO {table}")
+    return database
+
+
+def totals_by_sql(folder, run_date):
+    """The weekly bundle's statement, moved to the run date, on the merged tables."""
+    database = merged_by_sql(folder, run_date)
     bundle = plain_sql("weekly_report_bundle").replace("2016-02-13", str(run_date))
     return database.execute(bundle.replace("2016-02-06", str(run_date - timedelta(7)))).fetchall()
 
@@ -40,6 +53,25 @@ def test_two_closes_report_on_what_each_had_seen(spark, sample_folder):
     assert_same_rows(weekly_close_query(spark, sample_folder), expected)
 
 
+def test_lifetime_buyers_from_a_following_register_equal_a_count_over_the_merged_sales(spark, sample_folder):
+    expected = [
+        row
+        for end in (FIRST, SECOND)
+        for row in merged_by_sql(sample_folder, end).execute(SHOP_LIFETIME_BUYERS_SQL, {"end": end}).fetchall()
+    ]
+    assert expected
+    assert_same_rows(amended_lifetime_buyers_query(spark, sample_folder), expected)
+
+
+def test_a_close_with_a_register_publishes_the_same_reports(spark, awkward, awkward_folder, store, tmp_path):
+    output = str(tmp_path / "closes")
+    merge_feeds(awkward, output, FIRST)
+    follow_sales(Store(spark, f"{output}/sales"), store, FIRST)
+    reports = close_week(awkward, output, SECOND, register=store)
+    assert store.notes["sold_before"] == str(SECOND)
+    assert_same_rows(control_totals(reports, SECOND), totals_by_sql(awkward_folder, SECOND))
+
+
 def test_a_stopped_close_publishes_nothing_and_resumes(spark, awkward, awkward_folder, tmp_path):
     output = str(tmp_path)
     with stopped_at_commit(4):
