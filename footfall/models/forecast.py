@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import before, day_of
+from footfall.functions.dates import day_of
 from footfall.functions.measures import ratio
 from footfall.operators.sales import SOLD_AT, once_each, purchase_rows
 from footfall.operators.series import fill_gaps
@@ -31,7 +31,7 @@ def mall_traffic_forecast(tables: Tables, period: Period, half_life_days: float
 
     After the purchases are counted, all windows run over one row per mall and day.
     """
-    rows = at_malls(purchase_rows(tables["shop_sales"]).where(before(SOLD_AT, period.end)), tables)
+    rows = at_malls(purchase_rows(tables.before("shop_sales", period.end)), tables)
     counts = once_each(rows, "mall_id", day_of(SOLD_AT).alias("mydate")).groupBy("mall_id", "mydate").count()
     series = fill_gaps(counts.withColumnRenamed("count", "actual"), ["mall_id"], "mydate", last=period.last_day)
     # Days are numbered from the start of the period. Only the counts in "seen" may be learned from.

@@ -32,7 +32,7 @@ def buyer_histories(tables: Tables, *periods: Period) -> list[DataFrame]:
     One pass over the sales serves all periods.
     """
     end = max(period.end for period in periods)
-    rows = purchase_rows(tables["shop_sales"], having=["member_id"]).where(before(SOLD_AT, end))
+    rows = purchase_rows(tables.before("shop_sales", end), having=["member_id"])
     histories = {f"history_{at}": _history(period) for at, period in enumerate(periods)}
     by_member = once_each(rows, "member_id", SOLD_AT, INVOICED).groupBy("member_id")
     buyers = by_member.agg(*[history.alias(name) for name, history in histories.items()])
