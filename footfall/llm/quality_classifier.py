@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import list_array, small_batches, text_slices
 from footfall.llm.corpus import read_documents, read_table
 from footfall.llm.text_features import N_SHARES, SparseRows, hashed_features
+from footfall.operators.bloom import screened_join
 
 _NEW_WEIGHTS_PER_SWEEP = 32
 
@@ -58,8 +59,7 @@ def train_grader(
     usable = ratings.where(F.col("grade").between(0, n_grades - 1))
     grades = usable.groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    sized = texts.select("doc_id", "text_key", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).distinct()
-    candidates = sized.where(F.col("size") <= max_bytes).join(grades, "doc_id")
+    candidates = _rated(texts, grades).where(F.col("size") <= max_bytes)
     drawn = candidates.orderBy(F.xxhash64("doc_id"), "text_key").limit(max_rows).toArrow()
     n_fitting = sum(total <= max_bytes for total in accumulate(drawn["size"].to_pylist()))
     sample = F.broadcast(docs.sparkSession.createDataFrame(drawn[:n_fitting]))
@@ -80,6 +80,12 @@ def train_grader(
     return fit_ordinal(features, grade.to_numpy(), n_grades, n_features, sparsity)
 
 
+def _rated(texts: DataFrame, grades: DataFrame) -> DataFrame:
+    """The key, size and grade of each distinct rated text. Most documents have no grade, and go before any shuffle."""
+    sized = texts.select("doc_id", "text_key", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    return screened_join(sized, grades, ["doc_id"], "inner").distinct()
+
+
 def fit_ordinal(
     features: SparseRows, grades: np.ndarray, n_grades: int, n_features: int, sparsity: float, n_sweeps: int = 40
 ) -> OrdinalModel:

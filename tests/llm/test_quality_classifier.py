@@ -20,6 +20,7 @@ from footfall.llm.quality_classifier import (
 from footfall.llm.text_features import SparseRows, hashed_features
 from tests.llm.corpora import ODD_TEXTS, frame, made_up_words, numbered, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import NO_BROADCASTS, measured
 
 RATINGS = "doc_id long, grade int"
 
@@ -112,3 +113,12 @@ def test_the_fit_sees_at_most_max_rows(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "fit_ordinal", lambda features, grades, *settings: len(grades))
     docs, ratings = numbered(spark, [prose(at, 9) for at in range(50)]), [(at, at % 2) for at in range(40)]
     assert train_grader(docs, frame(spark, ratings, RATINGS), n_grades=2, max_rows=7) == 7
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_unrated_documents_are_not_shuffled_for_the_sample(spark, configure, settings):
+    configure(settings)
+    texts = spark.range(40_000).selectExpr("id % 20000 AS doc_id", "0L AS text_key", "'text' AS text")
+    rated = quality_classifier._rated(texts, spark.range(0, 20_000, 100).selectExpr("id AS doc_id", "1 AS grade"))
+    assert sum(measured(rated, "Exchange", "shuffleRecordsWritten")) < 2000
+    assert_same_rows(rated, [(doc_id, 0, 4, 1) for doc_id in range(0, 20_000, 100)])
