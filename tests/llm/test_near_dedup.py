@@ -25,14 +25,12 @@ from tests.llm.corpora import (
     split_words,
     with_clashing_columns,
 )
+from tests.llm.overlaps import components, overlapping_pairs, shingle_sets
 from tests.support.compare import assert_same_rows, rows_of
 
 
 def brute_force(rows, length):
-    sets = {}
-    for doc_id, text in rows:
-        words = [word.encode().lower() for word in split_words(text)]
-        sets[doc_id] = {b" ".join(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
+    sets = shingle_sets(rows, length)
     component = {doc_id: doc_id for doc_id in sets}
     for (a, one), (b, other) in combinations(sorted(sets.items(), key=lambda item: len(item[1])), 2):
         if one and 100 * len(one) >= 80 * len(other) and component[a] != component[b]:
@@ -161,3 +159,11 @@ def test_an_empty_table(spark):
 def test_the_query_on_the_sample(spark, sample_folder):
     rows = rows_of(read_table(spark, sample_folder, "documents").select("doc_id", "text"))
     assert_same_rows(near_duplicates_query(spark, sample_folder), brute_force(rows, 4))
+
+
+def test_no_link_is_lost_or_invented_in_the_large_sample(spark, large_folder):
+    sets = shingle_sets(rows_of(read_table(spark, large_folder, "documents").select("doc_id", "text")), 4)
+    links = [(a, b) for a, b, _ in overlapping_pairs(sets, min_percent=80)]
+    assert len(links) > 100
+    expected = [(own, len(sets[own]), least, own == least) for own, least in components(sets, links).items()]
+    assert_same_rows(near_duplicates_query(spark, large_folder), expected)
