@@ -87,6 +87,8 @@ def _add_options(command: ArgumentParser, function: Callable) -> None:
         command.add_argument("--model", metavar="FOLDER", required=True, help="output of the run that trained it")
     if "register" in takes:
         command.add_argument("--register", metavar="FOLDER", help="buyer register to keep up and to count from")
+    if "ledger" in takes:
+        command.add_argument("--ledger", metavar="FOLDER", help="spend ledger to keep up and to report tenants from")
     if "rules" in takes:
         command.add_argument("--locale", help="order mall names as this locale does, for example zh for pinyin")
         command.add_argument("--non-shops", nargs="*", type=int, metavar="ID", help=f"(default: {NON_SHOPS})")
@@ -138,6 +140,7 @@ def _run(spark: SparkSession, options: Namespace, values: dict[str, object]) ->
         "feeds": lambda: Feeds(spark, options.source, options.files_per_batch, options.poll_every),
         "store": lambda: Store(spark, options.output),
         "register": lambda: Store(spark, options.register) if options.register else None,
+        "ledger": lambda: Store(spark, options.ledger) if options.ledger else None,
         "model": lambda: load_model(Store(spark, options.model)),
         "archive": lambda: Archive(spark, options.output),
         "shelf": lambda: Shelf(spark, options.output),

@@ -13,9 +13,11 @@ from pyspark.sql.types import DecimalType, LongType
 
 from footfall.functions.measures import TOTAL_AMOUNT, total_amount
 from footfall.jobs.buyer_register import advance_register
+from footfall.jobs.spend_ledger import advance_ledger
 from footfall.operators.frames import stacked
 from footfall.periods import Month, Period, as_date
 from footfall.plans.mall_report import dated_sales_report, sales_report, watching_grants
+from footfall.plans.settled import SettledSpend
 from footfall.plans.signups import member_report
 from footfall.plans.tenant_report import tenant_report
 from footfall.presets import ALL_WEEKS, REPORT_WEEK
@@ -48,18 +50,21 @@ def publish_weekly_reports(
     run_date: date | str | None = None,
     file_format: FileFormat = PARQUET,
     register: Store | None = None,
+    ledger: Store | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the member, mall and tenant reports for the last week, together, under the run date.
 
     The period is ``days`` long and stops before ``end``. Both dates default to today, for which the clock is read once.
     With a buyer ``register``, which this run keeps up, the mall report does not read the sales of earlier weeks.
+    A spend ``ledger`` does the same for the tenant report, so with both no report needs them.
     """
     today = date.today()
     period = Period.ending(today if end is None else end, days)
     run_date = today if run_date is None else as_date(run_date)
     tables.check(REPORT_TABLES)
     buyers = None if register is None else advance_register(tables, register, period.end)
-    return publish_reports(tables, output, period, run_date, rules, file_format, buyers=buyers)
+    settled = None if ledger is None else advance_ledger(tables, ledger, period, rules)
+    return publish_reports(tables, output, period, run_date, rules, file_format, buyers=buyers, settled=settled)
 
 
 def publish_monthly_reports(
@@ -83,17 +88,18 @@ def publish_reports(
     file_format: FileFormat = PARQUET,
     prefix: str = "",
     buyers: DataFrame | None = None,
+    settled: SettledSpend | None = None,
 ) -> dict[str, DataFrame]:
     """Write the member, mall and tenant reports under ``<output>/run_date=<run_date>``, and return them read back.
 
     The three replace those of an earlier run on that date in one step, or not at all. In that folder, ``current.txt``
     says where their files are. ``prefix`` is put before their names, so that several sets can share a run date.
-    ``buyers`` are the bitmaps of a buyer register at the period's end, if one is kept.
+    ``buyers`` are the bitmaps of a buyer register at the period's end, and ``settled`` is a ledger's spend, if kept.
     """
     tables.check(REPORT_TABLES)
     shelf = Archive(tables.spark, output)[run_date]
     with shelf.revise(**{f"{prefix}period": str(period)}) as revision:
-        write_reports(revision, tables, period, rules, file_format, prefix, buyers)
+        write_reports(revision, tables, period, rules, file_format, prefix, buyers, settled)
         revision.withdraw(Dataset(prefix + RESTATED_FIGURES))
     finished = f"{datetime.now():%F %T}"
     log.info("Published the reports for %s in %s; finished at %s", period, shelf.folder.path, finished)
@@ -108,13 +114,14 @@ def write_reports(
     file_format: FileFormat,
     prefix: str = "",
     buyers: DataFrame | None = None,
+    settled: SettledSpend | None = None,
 ) -> None:
     """Compute the three reports side by side into an open revision, and warn of sales with several grants."""
     with watching_grants(tables, period) as watch:
         plans = {
             "member_report": lambda: member_report(tables, period, rules),
             "sales_report": lambda: sales_report(tables, period, rules, buyers=buyers, grant_watch=watch),
-            "tenant_report": lambda: tenant_report(tables, period, rules),
+            "tenant_report": lambda: tenant_report(tables, period, rules, settled=settled),
         }
 
         def write(name: str) -> None:

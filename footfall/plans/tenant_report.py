@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import before, within
 from footfall.functions.measures import decode, ratio, total, total_amount, zero_filled
 from footfall.functions.predicates import is_corrected, is_real_mall
+from footfall.operators.frames import added_up
 from footfall.operators.members import with_frozen_flag
 from footfall.operators.names import in_name_order, name_order
 from footfall.operators.sales import PAID, SALE_COLUMNS, SOLD_AT, once_each, purchase_rows, with_copy_count
 from footfall.operators.shops import active_links, at_reported_malls
 from footfall.periods import Period
+from footfall.plans.settled import SettledSpend, is_unsettled
 from footfall.presets import REPORT_WEEK
 from footfall.rules import DEFAULT_RULES, Rules
 from footfall.sources.tables import Tables
@@ -75,7 +77,11 @@ def _purchases_or_corrected(tables: Tables, period: Period, rules: Rules) -> Dat
 
 
 def shop_period_metrics(
-    tables: Tables, period: Period, rules: Rules = DEFAULT_RULES, monthly: bool = False
+    tables: Tables,
+    period: Period,
+    rules: Rules = DEFAULT_RULES,
+    monthly: bool = False,
+    settled: SettledSpend | None = None,
 ) -> DataFrame:
     """Buyers, amount and transactions of each shop in three overlapping ranges, from one scan of the sales.
 
@@ -84,8 +90,12 @@ def shop_period_metrics(
     rule covers, even those after the period.
 
     With ``monthly``, ``last_*`` and ``cum_*`` cover only last month and the current month, and a corrected sale
-    counts only in the range that holds it.
+    counts only in the range that holds it. Without, ``settled`` spend may stand in for the old sales that it covers.
     """
+    if settled:
+        if monthly:
+            raise ValueError("settled spend is not divided by month, so it cannot serve the monthly ranges")
+        settled.check(period, rules)
     regular = {
         "last": within(SOLD_AT, period.last_month) if monthly else before(SOLD_AT, period.start),
         "current": within(SOLD_AT, period),
@@ -97,11 +107,16 @@ def shop_period_metrics(
 
     def counted_once(part: Tables) -> DataFrame:
         rows = _purchases_or_corrected(part, all_ranges, rules)
+        if settled:
+            rows = rows.where(is_unsettled(settled.until))
         rows = rows.where(F.col("shop_id").isNotNull() & (regular["last"] | regular["cum"] | corrected))
         return with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID)
 
     # Both outcomes are added up before the block list says which applies, so that it meets one row per buyer.
-    buyers = with_frozen_flag(_sums_per_buyer(tables.per_sale(counted_once), regular | if_frozen), tables["members"])
+    sums = _sums_per_buyer(tables.per_sale(counted_once), regular | if_frozen)
+    if settled:
+        sums = added_up([sums, _settled_sums(settled)], ["shop_id", "member_id"])
+    buyers = with_frozen_flag(sums, tables["members"])
     return buyers.groupBy("shop_id").agg(
         *[
             F.count(F.when(_applying(name, "transactions") > 0, F.col("member_id"))).alias(f"{name}_unique_purchaser")
@@ -122,6 +137,17 @@ def _sums_per_buyer(sales: DataFrame, ranges: Mapping[str, Column]) -> DataFrame
     return sales.groupBy("shop_id", "member_id").agg(*sums)
 
 
+def _settled_sums(settled: SettledSpend) -> DataFrame:
+    """Settled spend in the form of ``_sums_per_buyer``. It precedes the period, so it is in both lifetime ranges."""
+    sums = [
+        F.col(f"{stored}{measure}").alias(f"{outcome}{name}_{measure}")
+        for outcome, stored in (("", ""), ("frozen_", "corrected_"))
+        for name in ("last", "cum")
+        for measure in ("amount", "transactions")
+    ]
+    return settled.totals.select("shop_id", "member_id", *sums)
+
+
 def _applying(name: str, measure: str) -> Column:
     """A buyer's measure for a range: for a frozen one, only what the corrections admit."""
     if_frozen = F.lit(0) if name == "current" else F.col(f"frozen_{name}_{measure}")
@@ -129,17 +155,22 @@ def _applying(name: str, measure: str) -> Column:
 
 
 def tenant_report(
-    tables: Tables, period: Period, rules: Rules = DEFAULT_RULES, monthly: bool = False, trading_only: bool = False
+    tables: Tables,
+    period: Period,
+    rules: Rules = DEFAULT_RULES,
+    monthly: bool = False,
+    trading_only: bool = False,
+    settled: SettledSpend | None = None,
 ) -> DataFrame:
     """Every tenant's buyers, spend and transactions before the period, in it and to date.
 
     It is ``tenant_directory`` with ``shop_period_metrics``, ordered by mall name (missing ones last) and shop id.
     A shop with several active contracts repeats its full figures on each row, so column totals count it several
     times. Idle tenants show zeros, or are left out with ``trading_only``. Names go by code point unless the rules
-    name a locale.
+    name a locale. With the ``settled`` spend of a ledger, only the sales made or posted since are needed.
     """
     tables.check(["shop_sales", "members", *DIRECTORY_TABLES])
-    metrics = shop_period_metrics(tables, period, rules, monthly)
+    metrics = shop_period_metrics(tables, period, rules, monthly, settled)
     rows = tenant_directory(tables, rules).join(metrics, "shop_id", "left")
     if trading_only:
         rows = rows.where((F.col("last_transactions") > 0) | (F.col("cum_transactions") > 0))

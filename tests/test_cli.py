@@ -27,7 +27,7 @@ def test_reports_are_published_from_a_snapshot(spark, example_folder, tmp_path):
     extract = ["--source", example_folder, "--output", snapshots, "--run-date", "2016-3-5", "--buckets", 2]
     assert run("extract_snapshot", *extract) == 0
     period = ["--end", "2016-2-10", "--days", 2, "--run-date", "2016-03-06", "--non-shops", 10, 12]
-    period += ["--register", tmp_path / "buyers", "--locale", "zh"]
+    period += ["--register", tmp_path / "buyers", "--ledger", tmp_path / "spend", "--locale", "zh"]
     assert run("publish_weekly_reports", "--snapshot", snapshots, "2016-03-05", "--output", reports, *period) == 0
     published = Archive(spark, str(reports))[date(2016, 3, 6)]
     assert published.notes == {"period": "[2016-02-08, 2016-02-10)"}
