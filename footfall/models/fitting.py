@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sinks.scratch import scratch_folder
 from footfall.sinks.store import Store
 
 # A light penalty keeps coefficients finite when features are collinear or a class can be separated perfectly.
@@ -21,7 +22,8 @@ _PENALTY = 1e-3
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: Column) -> PipelineModel:
     """A logistic regression of the condition ``label`` on ``features``."""
     learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, tol=1e-5)
-    return _fit(learner, examples, features, label, F.lit(1))
+    assembler, classifier = _fit(learner, examples, features, label, F.lit(1)).stages
+    return PipelineModel([assembler, _without_summary(classifier, examples.sparkSession)])
 
 
 def fit_regression(examples: DataFrame, features: Sequence[str], label: Column, weight: Column) -> PipelineModel:
@@ -66,3 +68,14 @@ def _fit(
     prior = examples.sparkSession.range(0, 2, 1, 1).select(*[F.lit(0.0)] * len(features), outcome, F.lit(0.01))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return Pipeline(stages=[assembler, learner]).fit(examples.select(*columns).union(prior))
+
+
+def _without_summary(classifier: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """The same classifier in a form that can always be sent to tasks.
+
+    A newly fitted one holds the session through its training summary, and a session that has ever used an
+    ``Observation`` cannot be serialized. The summary is not saved, so a copy that is read back has none.
+    """
+    path = f"{scratch_folder(spark, 'classifier')}/model"
+    classifier.save(path)
+    return LogisticRegressionModel.load(path)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from footfall import Period, Tables
@@ -129,6 +130,19 @@ def test_models_score_exactly_the_right_members_of_hostile_tables(awkward, awkwa
     assert_same_rows(risks.drop("risk"), sql_rows(awkward_folder, LABELS))
 
 
+@pytest.fixture
+def after_an_observation(spark, make_tables):
+    """Three buyers, in a session that has collected an observed metric, as publishing a mall report does."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    return make_tables(shop_sales=[(member, 10, member, "2016-01-05", 5, 5) for member in (1, 2, 7)])
+
+
+def test_lapses_are_predicted_in_a_session_that_has_observed_metrics(after_an_observation, store):
+    fresh = member_lapse_prediction(after_an_observation, store, HOLDOUT)
+    assert rows_of(fresh.orderBy("member_id")) == [(member, pytest.approx(0.5), True) for member in (1, 2, 7)]
+    assert_same_rows(predict_lapses(after_an_observation, load_model(store), HOLDOUT), fresh)
+
+
 @pytest.mark.parametrize("n_sales", [1, 3])
 def test_models_cope_with_next_to_no_history(make_tables, store, n_sales):
     tables = make_tables(shop_sales=[(member, 10, member, "2016-01-05", 5, 5) for member in [1, 2, 7][:n_sales]])
