@@ -143,6 +143,11 @@ def test_lapses_are_predicted_in_a_session_that_has_observed_metrics(after_an_ob
     assert_same_rows(predict_lapses(after_an_observation, load_model(store), HOLDOUT), fresh)
 
 
+def test_freeze_risk_is_scored_in_a_session_that_has_observed_metrics(after_an_observation):
+    risks = freeze_risk_scores(after_an_observation).where("risk BETWEEN 0 AND 1")
+    assert_same_rows(risks.drop("risk"), [(member, False) for member in (1, 2, 7)])
+
+
 @pytest.mark.parametrize("n_sales", [1, 3])
 def test_models_cope_with_next_to_no_history(make_tables, store, n_sales):
     tables = make_tables(shop_sales=[(member, 10, member, "2016-01-05", 5, 5) for member in [1, 2, 7][:n_sales]])
