@@ -14,7 +14,15 @@ from footfall.functions.predicates import is_corrected, is_real_mall
 from footfall.operators.frames import added_up
 from footfall.operators.members import with_frozen_flag
 from footfall.operators.names import in_name_order, name_order
-from footfall.operators.sales import PAID, SALE_COLUMNS, SOLD_AT, once_each, purchase_rows, with_copy_count
+from footfall.operators.sales import (
+    PAID,
+    SALE_COLUMNS,
+    SOLD_AT,
+    in_small_parts,
+    once_each,
+    purchase_rows,
+    with_copy_count,
+)
 from footfall.operators.shops import active_links, at_reported_malls
 from footfall.periods import Period
 from footfall.plans.settled import SettledSpend, is_unsettled
@@ -110,7 +118,7 @@ def shop_period_metrics(
         if settled:
             rows = rows.where(is_unsettled(settled.until))
         rows = rows.where(F.col("shop_id").isNotNull() & (regular["last"] | regular["cum"] | corrected))
-        return with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID)
+        return in_small_parts(with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID), part)
 
     # Both outcomes are added up before the block list says which applies, so that it meets one row per buyer.
     sums = _sums_per_buyer(tables.per_sale(counted_once), regular | if_frozen)

@@ -1,12 +1,14 @@
 """The shapes of the plans that decide whether the jobs hold up on large data."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall import Tables
 from footfall.drilldowns.sales import corrected_history_query, grants_with_sales_query
+from footfall.drilldowns.tenants import labelled_shop_metrics_query
 from footfall.jobs.sales_fact import sales_facts
 from footfall.jobs.shop_totals import counted_purchases
 from footfall.operators.frames import stacked
@@ -31,6 +33,7 @@ from tests.support.plans import NO_BROADCASTS, final_plan, measured
 from tests.support.queries import ready_made_queries
 
 SPLIT_JOIN = "SortMergeJoin(skew=true)"
+PART_BYTES = "footfall.operators.sales._STORED_BYTES_PER_PART"
 
 # Thresholds scaled down with the data: shops and malls can be broadcast, the block list cannot.
 SCALED_DOWN = {
@@ -177,3 +180,20 @@ def test_nothing_depends_on_a_broadcast(spark, awkward_folder, configure, name):
     result = ready_made_queries()[name](spark, awkward_folder)
     assert "Broadcast" not in final_plan(result)
     assert_matches_sql(result, awkward_folder, plain_sql(name))
+
+
+@pytest.fixture
+def twenty_parts(awkward_folder, monkeypatch):
+    """Parts scaled down with the data, to a twentieth of the awkward sales' files."""
+    stored = sum(file.stat().st_size for file in Path(awkward_folder, "shop_sales.parquet").glob("*.parquet"))
+    monkeypatch.setattr(PART_BYTES, stored // 20 + 1)
+
+
+def assert_summed_in_twenty_parts(result, folder: str, sql_name: str) -> None:
+    assert measured(result, "REPARTITION_BY_NUM", "numPartitions") == [20]
+    assert assert_matches_sql(result, folder, plain_sql(sql_name)) > 0
+
+
+def test_labelled_shop_metrics_are_summed_in_small_parts(spark, awkward_folder, twenty_parts):
+    result = labelled_shop_metrics_query(spark, awkward_folder)
+    assert_summed_in_twenty_parts(result, awkward_folder, "labelled_shop_metrics")
