@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from footfall import Tables
 from footfall.drilldowns.sales import corrected_history_query, grants_with_sales_query
-from footfall.drilldowns.tenants import labelled_shop_metrics_query
+from footfall.drilldowns.tenants import labelled_shop_metrics_query, shop_period_metrics_query
 from footfall.jobs.sales_fact import sales_facts
 from footfall.jobs.shop_totals import counted_purchases
 from footfall.operators.frames import stacked
 from footfall.operators.members import without_frozen
+from footfall.operators.sales import in_small_parts, with_copy_count
 from footfall.plain_sql import plain_sql
 from footfall.plans.audits import refund_audit
 from footfall.plans.coupons import coupon_share_by_mall, non_coupon_sales
@@ -197,3 +198,17 @@ def assert_summed_in_twenty_parts(result, folder: str, sql_name: str) -> None:
 def test_labelled_shop_metrics_are_summed_in_small_parts(spark, awkward_folder, twenty_parts):
     result = labelled_shop_metrics_query(spark, awkward_folder)
     assert_summed_in_twenty_parts(result, awkward_folder, "labelled_shop_metrics")
+
+
+def test_shop_metrics_are_summed_in_small_parts(spark, awkward_folder, twenty_parts):
+    result = shop_period_metrics_query(spark, awkward_folder)
+    assert_summed_in_twenty_parts(result, awkward_folder, "shop_period_metrics")
+
+
+@pytest.mark.parametrize("n_sales", [5_000, 20_000])
+def test_parts_do_not_grow_with_the_sales_of_one_card_or_their_copies(make_tables, monkeypatch, n_sales):
+    monkeypatch.setattr(PART_BYTES, 2048)
+    tables = make_tables(shop_sales=[(max(at, 0), 10, 1, "2016-01-05", 5, 5) for at in range(-n_sales, n_sales)])
+    sales = in_small_parts(with_copy_count(tables["shop_sales"], "shop_id", "member_id"), tables)
+    sizes = [size for _, size in sales.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_sales and max(sizes) < 600
