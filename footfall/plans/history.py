@@ -14,7 +14,7 @@ from footfall.functions.measures import TOTAL_AMOUNT, total, total_amount
 from footfall.functions.predicates import is_corrected, is_invoiced
 from footfall.operators.frames import added_up
 from footfall.operators.members import with_frozen_flag
-from footfall.operators.sales import PAID, SOLD_AT, purchase_rows, with_copy_count
+from footfall.operators.sales import PAID, SOLD_AT, in_small_parts, purchase_rows, with_copy_count
 from footfall.operators.series import WEEKLY, fill_gaps, running_total
 from footfall.periods import Period
 from footfall.plans.mall_report import counted_grants, laid_out, member_activity, period_measures
@@ -58,7 +58,7 @@ def weekly_shop_metrics(tables: Tables, weeks: Period, rules: Rules = DEFAULT_RU
     copies = F.col("n_copies")
     rows = purchase_rows(tables["shop_sales"], having=["shop_id"]).where(before(SOLD_AT, weeks.end) | corrected)
     member_weeks = (
-        with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID)
+        in_small_parts(with_copy_count(rows, "shop_id", "member_id", SOLD_AT, PAID), tables)
         .groupBy("shop_id", "member_id", week_end_in(SOLD_AT, weeks).alias("period_end"))
         .agg(
             total_amount(PAID).alias("amount"),

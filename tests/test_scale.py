@@ -212,3 +212,7 @@ def test_parts_do_not_grow_with_the_sales_of_one_card_or_their_copies(make_table
     sales = in_small_parts(with_copy_count(tables["shop_sales"], "shop_id", "member_id"), tables)
     sizes = [size for _, size in sales.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == n_sales and max(sizes) < 600
+
+
+def test_weekly_shop_metrics_are_summed_in_small_parts(awkward, awkward_folder, twenty_parts):
+    assert_summed_in_twenty_parts(weekly_shop_metrics(awkward, ALL_WEEKS), awkward_folder, "tenant_metrics_backfill")
