@@ -216,3 +216,12 @@ def test_parts_do_not_grow_with_the_sales_of_one_card_or_their_copies(make_table
 
 def test_weekly_shop_metrics_are_summed_in_small_parts(awkward, awkward_folder, twenty_parts):
     assert_summed_in_twenty_parts(weekly_shop_metrics(awkward, ALL_WEEKS), awkward_folder, "tenant_metrics_backfill")
+
+
+def test_the_tenant_report_is_summed_in_small_parts(awkward, awkward_folder, twenty_parts):
+    assert_summed_in_twenty_parts(tenant_report(awkward, REPORT_WEEK), awkward_folder, "tenant_report")
+
+
+def test_bucketed_sales_are_not_dealt_out_again(spark, awkward, twenty_parts):
+    sales = awkward["shop_sales"]
+    assert in_small_parts(sales, Tables(spark, awkward.__getitem__, bucketed=True)) is sales
