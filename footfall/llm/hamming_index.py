@@ -83,9 +83,10 @@ class HammingIndex:
 
         The leader has the greatest ``n_shared``, which makes it the most typical of a group of near copies. The deputy
         has the least ``n_shingles``, and is the likeliest partner for pages that each add something to one template.
+        Of equally short texts it is the most typical, so it adds no pairs where the leader is as short as any.
         """
         entries = self.entries(signatures, "n_shared", "n_shingles")
-        leader, deputy = (F.min(F.struct(merit, "id"))["id"] for merit in (-F.col("n_shared"), F.col("n_shingles")))
+        leader, deputy = (F.min(F.struct(*first, -F.col("n_shared"), "id"))["id"] for first in ([], ["n_shingles"]))
         buckets = entries.groupBy(*BUCKET).agg(
             leader.alias("leader"),
             F.when(F.count("*") > self.crowd_size, deputy).alias("deputy"),
